@@ -87,10 +87,10 @@ def first_inserts(events: DataFrame) -> DataFrame:
     )
 
 
-def score_places(
+def explain_scores(
     places: DataFrame, events: DataFrame, now: datetime, rules: ScoringRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The score table for staged places and staged events.
+    """The staged places with their scores, their flags and every figure that went into these.
 
     The log is reduced to one row per place before it is joined, and only its recent updates
     have their images read.
@@ -100,7 +100,14 @@ def score_places(
         .join(rating_changes(recent_updates(events, now, rules)), "place_id", "left")
         .join(first_inserts(events), "place_id", "left")
     )
-    return with_scores(measured, timestamp_sql(now), rules).selectExpr(*SCORES)
+    return with_scores(measured, timestamp_sql(now), rules)
+
+
+def score_places(
+    places: DataFrame, events: DataFrame, now: datetime, rules: ScoringRules = DEFAULT_RULES
+) -> DataFrame:
+    """The score table for staged places and staged events."""
+    return explain_scores(places, events, now, rules).selectExpr(*SCORES)
 
 
 def compute_scores(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:

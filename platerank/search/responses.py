@@ -57,13 +57,16 @@ def rejected_responses(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").selectExpr(*REJECTS).distinct()
 
 
+def search_results(parsed: DataFrame) -> DataFrame:
+    """One row per result, usable or not: its ``pos``, ``place_id`` and the nested ``place``."""
+    # The outer form keeps the optimizer from adding a filter that repeats the parsing.
+    results = parsed.selectExpr("* EXCEPT (places)", "posexplode_outer(places) AS (pos, place)")
+    return results.where("pos IS NOT NULL").selectExpr("*", "place.id AS place_id")
+
+
 def returned_places(parsed: DataFrame) -> DataFrame:
-    """One row per result that has an id: ``place_id``, its ``pos`` and the nested ``place``."""
-    return (
-        parsed.selectExpr("* EXCEPT (places)", "posexplode_outer(places) AS (pos, place)")
-        .selectExpr("*", "place.id AS place_id")
-        .where("place_id <> ''")
-    )
+    """The results that have an id."""
+    return search_results(parsed).where("place_id <> ''")
 
 
 def flat_places(parsed: DataFrame) -> DataFrame:
@@ -86,10 +89,15 @@ def read_responses(spark: SparkSession, data_dir: str, fields: Schema = SEARCH_R
     return parse_responses(read_table(spark, data_dir, "search_responses"), fields)
 
 
+def read_distinct_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed responses, parsed, each once."""
+    responses = read_table(spark, data_dir, "search_responses")
+    return parse_responses(responses.dropDuplicates(["response_id"]))
+
+
 def flatten_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every place that every response returned, as a flat row with its position."""
-    responses = read_table(spark, data_dir, "search_responses").dropDuplicates(["response_id"])
-    return flat_places(parse_responses(responses))
+    return flat_places(read_distinct_responses(spark, data_dir))
 
 
 def failed_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

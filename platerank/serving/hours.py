@@ -84,7 +84,7 @@ def open_places_per_hour(places: DataFrame) -> DataFrame:
     full_hours = f"""transform(
         filter(sequence(open_minute div 60, close_minute div 60),
                h -> h * 60 >= open_minute AND h * 60 < close_minute),
-        h -> int(h % {_HOURS_PER_WEEK}))"""
+        h -> int(((weekday - 1) * 24 + h) % {_HOURS_PER_WEEK}))"""
     return (
         weekly_ranges(rated.select("place_id", "neighborhood", "rating", "hours"))
         .groupBy("place_id", "neighborhood", "rating")
