@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platerank.catalog import job
 from platerank.changes.history import placed_changes
 from platerank.operators.sequence import with_sequence
 from platerank.operators.skew import has_hot_key
@@ -38,6 +39,7 @@ def chain_problems(events: DataFrame) -> DataFrame:
     ).where("problem IS NOT NULL")
 
 
+@job
 def log_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the events that do not follow on from their place's previous event."""
     return chain_problems(read_table(spark, data_dir, "cdc_events"))

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platerank.catalog import job
 from platerank.changes.images import TRACKED_SQL, fingerprint_sql, image_sql
 from platerank.changes.observations import sightings, with_arrays
 from platerank.sources.runs import latest_run, run_label, runs_after
@@ -125,6 +126,7 @@ def capture_new_runs(observations: DataFrame, store: ChangeStore) -> None:
         store.capture(with_arrays(sightings(pending)), run_label(last_run))
 
 
+@job
 def cdc_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Capture the snapshots' changes against the stored state, and return the new events."""
     store = ChangeStore(spark, output_folder(spark, out_dir), seed_dir=data_dir)
@@ -132,6 +134,7 @@ def cdc_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return store.captured_events()
 
 
+@job
 def backfill_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build a whole change log from the snapshots, and a state that weekly capture can go on from."""
     store = ChangeStore(spark, output_folder(spark, out_dir))

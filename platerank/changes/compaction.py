@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.functions.times import DEFAULT_NOW, midnight_before_sql, timestamp_sql
 from platerank.operators.ranking import first_per_key
 from platerank.scoring.rules import DEFAULT_RULES, ScoringRules
@@ -62,6 +63,7 @@ class CompactedLog(Versions):
         return self.scan([f"{folder}/archive" for folder in self.committed()[-1:]], EVENTS)
 
 
+@job
 def compact_change_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:

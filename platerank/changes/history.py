@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platerank.catalog import job
 from platerank.changes.images import NUMBER_FIELDS, image_value, parse_image
 from platerank.functions.json_text import with_parsed
 from platerank.operators.ranking import first_per_key
@@ -86,12 +87,14 @@ def _change_sql(field: str) -> str:
             {number.format(old)} AS old_number, {number.format(new)} AS new_number) END"""
 
 
+@job
 def place_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild and store every version of every place, with the period in which it held."""
     versions = place_versions(read_table(spark, data_dir, "cdc_events"))
     return publish(versions, out_dir, "place_history")
 
 
+@job
 def field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each update into the fields that changed, with their values before and after."""
     return changed_fields(read_table(spark, data_dir, "cdc_events"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.changes.observations import with_arrays
 from platerank.functions.json_text import decimal_number, parse_object, whole_number
 from platerank.operators.skew import salted_join
@@ -55,6 +56,7 @@ def fingerprint_observations(observations: DataFrame) -> DataFrame:
     return joined.select(*prints.columns, "first_equal_id")
 
 
+@job
 def row_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint the tracked fields of every observation, so that equal content shows."""
     return fingerprint_observations(read_table(spark, data_dir, "place_snapshots"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.changes.observations import sightings
 from platerank.functions.geo import distance_m
 from platerank.operators.sequence import number_rows
@@ -63,11 +64,13 @@ def moves_and_switches(observations: DataFrame) -> DataFrame:
     )
 
 
+@job
 def presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which runs each place was present, since the log records no deletes."""
     return spells_of_presence(read_table(spark, data_dir, "place_snapshots"))
 
 
+@job
 def untracked_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report moves and neighborhood switches, which shift scores but leave no event."""
     return moves_and_switches(read_table(spark, data_dir, "place_snapshots"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platerank.catalog import job
 from platerank.changes.capture import (
     ChangeStore,
     capture_new_runs,
@@ -18,42 +19,50 @@ from platerank.sources.scratch import output_folder
 from platerank.sources.tables import read_table, read_table_or_empty
 
 
+@job
 def scan_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the state that capture starts from, with fresh fingerprints; empty if there is none."""
     return state_rows(read_table_or_empty(spark, data_dir, "restaurant_hashes"))
 
 
+@job
 def json_to_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each sighting's types and hours as they are parsed; null marks unreadable text."""
     return with_arrays(read_sightings(spark, data_dir)).select("run_ts", "place_id", *ARRAY_FIELDS)
 
 
+@job
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the events that capturing the snapshots would log. Nothing is written."""
     seen = with_arrays(read_sightings(spark, data_dir))
     return change_events(compare_sightings(seen, scan_state(spark, data_dir)))
 
 
+@job
 def cdc_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the events for places that the state does not know."""
     return detect_changes(spark, data_dir).where("change_type = 'INSERT'")
 
 
+@job
 def cdc_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the events for places whose tracked fields changed."""
     return detect_changes(spark, data_dir).where("change_type = 'UPDATE'")
 
 
+@job
 def change_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the images before and after each change."""
     return detect_changes(spark, data_dir).select("place_id", "detected_at", "old_value", "new_value")
 
 
+@job
 def event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the id under which each change will be logged."""
     return detect_changes(spark, data_dir).select("place_id", "detected_at", "event_id")
 
 
+@job
 def append_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Capture the snapshots' changes and return the whole log: the old rows and the new."""
     store = ChangeStore(spark, output_folder(spark, out_dir), seed_dir=data_dir)
@@ -61,6 +70,7 @@ def append_events(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return store.events()
 
 
+@job
 def json_path_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for both images of every log row whether it is readable, and the numbers in it."""
     return (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.functions.text import words
 from platerank.learning.metrics import report
 from platerank.learning.naive_bayes import predict_held_out
@@ -93,6 +94,7 @@ def cuisine_hit_rate(predictions: DataFrame) -> DataFrame:
     )
 
 
+@job
 def predict_price_tier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict a price tier for every rated place, and report the held-out accuracy."""
     predictions = publish(predict_tiers(read_staged_places(spark, data_dir)), out_dir, "price_tiers")
@@ -100,6 +102,7 @@ def predict_price_tier(spark: SparkSession, data_dir: str, out_dir: str | None =
     return predictions
 
 
+@job
 def infer_cuisine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict a cuisine from every rated place's name, and report the held-out hit rate."""
     places, terms = read_staged_places(spark, data_dir), read_table(spark, data_dir, "cuisine_terms")

@@ -27,7 +27,7 @@ def predict_held_out(examples: DataFrame, classes: int, smoothing: float = SMOOT
     """
     numbers = range(1, classes + 1)
     class_counts = f"array({', '.join(f'count_if(array_contains(labels, {c}))' for c in numbers)})"
-    sizes = examples.selectExpr(class_counts).first()[0]
+    sizes = examples.agg(F.expr(class_counts)).first()[0]
     if not any(sizes):
         return examples.selectExpr("id", "CAST(NULL AS int) AS predicted")
 

@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.changes.observations import sightings
 from platerank.functions.times import DEFAULT_NOW, timestamp_sql
 from platerank.learning.metrics import report
@@ -159,6 +160,7 @@ def ranking_quality(backtest: DataFrame) -> DataFrame:
     )
 
 
+@job
 def forecast_review_growth(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -169,6 +171,7 @@ def forecast_review_growth(
     return backtest
 
 
+@job
 def predict_hot_places(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate each place's chance of a higher rating in four weeks, and report how it ranks."""
     backtest = backtest_rises(read_table(spark, data_dir, "place_snapshots"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.changes.history import placed_changes
 from platerank.changes.observations import read_sightings
 from platerank.functions.json_text import with_parsed
@@ -101,6 +102,7 @@ def unusual_review_steps(seen: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+@job
 def suspicious_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag bursts and purges of reviews that distort a rating and could make a place look hot."""
     events = read_table(spark, data_dir, "cdc_events")

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.scoring.staging import read_staged_places
 from platerank.sources.scratch import materialize
 from platerank.sources.store import publish
@@ -103,6 +104,7 @@ def _starting_centres(weighted: DataFrame, segments: int) -> np.ndarray:
     return best[best[:, 0].argsort(kind="stable")]
 
 
+@job
 def place_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort the rated places into six segments, and store each segment's mean point and size."""
     segmented = segment_places(read_staged_places(spark, data_dir))

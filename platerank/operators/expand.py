@@ -25,8 +25,8 @@ def for_each_entry(
         listed = entries.selectExpr("array_sort(collect_list(struct(*)))").scalar()
         repeated = rows.select("*", F.posexplode(listed).alias("entry_index", "entry"))
     else:
-        numbered = number_rows(entries, entries.columns, "number").selectExpr(
-            "CAST(number - 1 AS int) AS entry_index", "struct(* EXCEPT (number)) AS entry"
+        numbered = number_rows(entries, entries.columns, "_number").selectExpr(
+            "CAST(_number - 1 AS int) AS entry_index", "struct(* EXCEPT (_number)) AS entry"
         )
         slots = rows.selectExpr("*", f"explode(sequence(0, {count - 1})) AS entry_index")
         repeated = salted_join(slots, numbered, ["entry_index"], spread_by=", ".join(rows.columns))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platerank.catalog import job
 from platerank.operators.similar_sets import most_similar_sets
 from platerank.places.nearby import SUGGESTIONS
 from platerank.scoring.staging import read_staged_places
@@ -24,6 +25,7 @@ def places_with_similar_types(places: DataFrame, count: int = SUGGESTIONS) -> Da
     return similar.toDF("place_id", "rank", "similar_place_id", "similarity")
 
 
+@job
 def similar_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest for every rated place the five of its neighborhood with the most similar types."""
     return places_with_similar_types(read_staged_places(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.operators.proximity import POSITION, aggregate_within, cluster_within
 from platerank.operators.skew import salted_join
 from platerank.places.nearby import IS_LOCATED_SQL
@@ -51,6 +52,7 @@ def find_districts(
     )
 
 
+@job
 def food_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find dense food districts from coordinates, as an alternative to search labels."""
     return find_districts(read_table(spark, data_dir, "raw_restaurants"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.functions.text import character_runs, letters_and_digits
 from platerank.operators.near_duplicates import near_duplicate_pairs
 from platerank.operators.proximity import POSITION, cluster_within
@@ -58,11 +59,13 @@ def listings_with_similar_text(
     return near_duplicate_pairs(items, threshold).toDF("place_id_a", "place_id_b", "similarity")
 
 
+@job
 def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the listings of one business by name and position, and pick the one to keep."""
     return group_listings(read_table(spark, data_dir, "raw_restaurants"))
 
 
+@job
 def similar_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find likely duplicates by name and address, even where coordinates are missing or wrong."""
     return listings_with_similar_text(read_table(spark, data_dir, "raw_restaurants"))

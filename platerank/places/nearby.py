@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.functions.times import DEFAULT_NOW
 from platerank.operators.proximity import POSITION, aggregate_within, nearest_within
 from platerank.operators.skew import salted_join
@@ -67,11 +68,13 @@ def best_places_nearby(
     )
 
 
+@job
 def nearby_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each rated place's popularity against the places within a kilometre."""
     return local_popularity(read_staged_places(spark, data_dir))
 
 
+@job
 def nearest_best_places(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW
 ) -> DataFrame:

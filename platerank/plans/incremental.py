@@ -10,6 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platerank.catalog import job
 from platerank.functions.times import DEFAULT_NOW
 from platerank.operators.merge import upsert
 from platerank.plans.refresh import Warehouse
@@ -44,6 +45,7 @@ def apply_score_changes(standings: DataFrame, changes: DataFrame) -> DataFrame:
     return upsert(standings, changes, ["place_id"], deleted="action = 'delete'")
 
 
+@job
 def incremental_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platerank.catalog import job
 from platerank.changes.capture import state_rows
 from platerank.changes.observations import latest_sightings, read_sightings, with_arrays
 from platerank.operators.merge import upsert
@@ -41,18 +42,21 @@ def _read_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_arrays(latest_sightings(read_table(spark, data_dir, "place_snapshots")))
 
 
+@job
 def upsert_restaurants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the flat snapshots into the place table. Places in no run stay as they are."""
     places = seeded_table(spark, output_folder(spark, out_dir), data_dir, "raw_restaurants")
     return places.replace(upsert(places.read(), _read_latest(spark, data_dir), _KEY))
 
 
+@job
 def upsert_photos(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the snapshots' photos into the photo table. A place that loses its photo keeps it."""
     photos = seeded_table(spark, output_folder(spark, out_dir), data_dir, "raw_restaurant_photos")
     return merge_runs(photos, photos_of(read_sightings(spark, data_dir)))
 
 
+@job
 def upsert_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge every observed place into the capture state, and fingerprint all rows anew."""
     state = seeded_table(spark, output_folder(spark, out_dir), data_dir, "restaurant_hashes")

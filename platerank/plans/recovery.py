@@ -7,6 +7,7 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platerank.catalog import job
 from platerank.functions.times import timestamp_sql
 from platerank.plans.refresh import Step, Warehouse
 from platerank.sources.runs import latest_run
@@ -31,6 +32,7 @@ def stop_at(last: Step) -> Callable[[Step], None]:
     return listener
 
 
+@job
 def resume_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh with two stops in the latest run, and return the events that were logged.
 

@@ -13,6 +13,7 @@ from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platerank.catalog import job
 from platerank.changes.capture import ChangeStore
 from platerank.functions.times import DEFAULT_NOW
 from platerank.plans.loads import merge_runs, photos_of, seeded_table
@@ -136,6 +137,7 @@ class Warehouse:
         return self.extracts.snapshots(after=done) if done < self.extracts.label() else None
 
 
+@job
 def weekly_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the new runs of search responses to all tables, and return the published scores."""
     warehouse = Warehouse(spark, out_dir, seed_dir=data_dir)
@@ -143,6 +145,7 @@ def weekly_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return warehouse.scores.read()
 
 
+@job
 def extract_and_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract the new runs, merge them into the place and photo tables, and return the places."""
     warehouse = Warehouse(spark, out_dir, seed_dir=data_dir)

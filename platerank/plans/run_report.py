@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.plans.loads import photos_of
 from platerank.plans.refresh import Warehouse
 from platerank.sources.store import publish
@@ -54,6 +55,7 @@ def _newcomers(snapshots: DataFrame, seed: DataFrame) -> DataFrame:
     return first_runs.join(seed.select("place_id"), "place_id", "left_anti")
 
 
+@job
 def ingest_and_capture(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract, merge and capture the new runs without scoring, and report on every run."""
     warehouse = Warehouse(spark, out_dir, seed_dir=data_dir)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platerank.catalog import job
 from platerank.changes.observations import read_sightings
 from platerank.plans.loads import photos_of
 from platerank.plans.refresh import Warehouse
@@ -12,22 +13,26 @@ from platerank.sources.schemas import PLACES
 from platerank.sources.tables import read_table
 
 
+@job
 def scan_table(spark: SparkSession, data_dir: str, table: str = "raw_restaurants") -> DataFrame:
     """Read one input table by its declared schema, by default the place table."""
     return read_table(spark, data_dir, table)
 
 
+@job
 def typed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the snapshots from whatever types their files have to those of the place table."""
     given = spark.read.parquet(f"{data_dir}/place_snapshots.parquet")
     return conform(given, {"observation_id": "bigint", **PLACES})
 
 
+@job
 def photo_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that each run contributes to the photo table."""
     return photos_of(read_sightings(spark, data_dir))
 
 
+@job
 def refresh_pipeline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the weekly refresh and return its quality report."""
     warehouse = Warehouse(spark, out_dir, seed_dir=data_dir)

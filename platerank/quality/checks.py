@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.functions.text import quoted
 from platerank.functions.times import DEFAULT_NOW
 from platerank.scoring.scores import SCORES_TABLE, score_places
@@ -133,6 +134,7 @@ def _read_models(spark: SparkSession, data_dir: str, now: datetime) -> dict[str,
     return {PLACES_VIEW: places, EVENTS_VIEW: events, SCORES_TABLE: score_places(places, events, now)}
 
 
+@job
 def quality_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
@@ -142,6 +144,7 @@ def quality_report(
     return report
 
 
+@job
 def check_not_null(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:

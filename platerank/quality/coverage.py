@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.changes.observations import sightings
 from platerank.functions.json_text import parse_string_array
 from platerank.sources.runs import latest_run, run_label, runs_after
@@ -65,11 +66,13 @@ def estimate_places(sketches: DataFrame) -> DataFrame:
     )
 
 
+@job
 def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how often each field is filled, to notice when the source stops sending one."""
     return filled_shares(read_table(spark, data_dir, "place_snapshots"))
 
 
+@job
 def approx_distinct_places(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

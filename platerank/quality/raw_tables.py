@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.changes.images import TRACKED_SQL
 from platerank.functions.text import quoted
 from platerank.scoring.staging import CHANGE_TYPES, PRICE_LEVELS
@@ -77,6 +78,7 @@ def disagreements(
     )
 
 
+@job
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """List repeated keys in the change log and the snapshots, and whether their rows differ."""
     events = repeated_keys(read_table(spark, data_dir, "cdc_events"), ["event_id"])
@@ -87,6 +89,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     ).union(events.selectExpr("'cdc_events'", "event_id", "NULL", *counts))
 
 
+@job
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the change types and price levels that staging would silently drop or blank."""
 
@@ -99,6 +102,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find places on which the stored tables disagree, as after a load whose capture failed."""
     tables = ("raw_restaurants", "raw_restaurant_photos", "restaurant_hashes", "cdc_events")

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.changes.history import placed_changes
 from platerank.changes.images import NUMBER_FIELDS, image_value, parse_image
 from platerank.functions.times import DEFAULT_NOW, midnight_before_sql, timestamp_sql
@@ -105,6 +106,7 @@ def compute_score_history(spark: SparkSession, data_dir: str, now: datetime) ->
     return scores_over_time(places, read_table(spark, data_dir, "cdc_events"), month_starts(now))
 
 
+@job
 def score_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:

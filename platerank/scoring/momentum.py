@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.functions.times import DEFAULT_NOW
 from platerank.operators.skew import salted_join
 from platerank.scoring.scores import recent_updates
@@ -36,6 +37,7 @@ def rank_by_reviews_gained(places: DataFrame, events: DataFrame, now: datetime)
     return ranked.select(*gained.columns, "neighborhood_rank")
 
 
+@job
 def review_momentum(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Rank places within their neighborhood by the reviews they gained in the last 30 days."""
     return rank_by_reviews_gained(

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.functions.times import DEFAULT_NOW, midnight_before_sql, timestamp_sql
 from platerank.operators.skew import salted_join
 from platerank.scoring.rules import (
@@ -117,6 +118,7 @@ def compute_scores(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_N
     )
 
 
+@job
 def restaurant_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
@@ -125,11 +127,13 @@ def restaurant_scores(
     return as_view(publish(scores, out_dir, SCORES_TABLE), SCORES_TABLE)
 
 
+@job
 def neighborhood_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each neighborhood's mean rating and mean review count, the scores' yardsticks."""
     return with_means(neighborhood_totals(read_staged_places(spark, data_dir)))
 
 
+@job
 def rating_velocity(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Sum each place's rating changes of the last 30 days."""
     changes = rating_changes(recent_updates(read_staged_events(spark, data_dir), now))

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.functions.times import DEFAULT_NOW
 from platerank.scoring.scores import compute_scores
 
@@ -43,6 +44,7 @@ def score_quantiles(scores: DataFrame) -> DataFrame:
     )
 
 
+@job
 def approx_score_quantiles(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platerank.catalog import job
 from platerank.changes.images import NUMBER_FIELDS, image_value, parse_image
 from platerank.functions.text import quoted
 from platerank.sources.tables import read_table
@@ -83,11 +84,13 @@ def read_staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_events(read_table(spark, data_dir, "cdc_events"))
 
 
+@job
 def stg_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the rated places and publish them as the view ``stg_restaurants``."""
     return as_view(read_staged_places(spark, data_dir), PLACES_VIEW)
 
 
+@job
 def stg_cdc_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the change log and publish it as the view ``stg_cdc_events``."""
     return as_view(read_staged_events(spark, data_dir), EVENTS_VIEW)

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.functions.json_text import with_parsed
 from platerank.functions.times import (
     DEFAULT_NOW,
@@ -42,12 +43,14 @@ def _workings(spark: SparkSession, data_dir: str, now: datetime, columns: str) -
     )
 
 
+@job
 def price_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the tier that each place's price level maps to."""
     places = read_table(spark, data_dir, "raw_restaurants")
     return places.selectExpr("place_id", "price_level", f"{PRICE_TIER_SQL} AS price_tier")
 
 
+@job
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both staging views, and count their rows and places through SQL."""
     stg_restaurants(spark, data_dir)
@@ -59,6 +62,7 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(" UNION ALL ".join(sizes))
 
 
+@job
 def time_cutoffs(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Show which of the three look-backs each staged event falls in."""
     moment, rules = timestamp_sql(now), DEFAULT_RULES
@@ -71,6 +75,7 @@ def time_cutoffs(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW
     )
 
 
+@job
 def recent_rating_updates(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
@@ -83,67 +88,80 @@ def recent_rating_updates(
     )
 
 
+@job
 def first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the time of each place's first insert."""
     return first_inserts(read_table(spark, data_dir, "cdc_events"))
 
 
+@job
 def join_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each rated place beside the means that it is measured against."""
     return _workings(spark, data_dir, DEFAULT_NOW, "neighborhood avg_rating avg_review_count")
 
 
+@job
 def join_velocity(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Show each rated place's recent net rating change; null if it had no update."""
     return _workings(spark, data_dir, now, "rating net_change")
 
 
+@job
 def join_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when each rated place was first and last seen; null if its insert was never logged."""
     return _workings(spark, data_dir, DEFAULT_NOW, "first_seen_at ingested_at")
 
 
+@job
 def rating_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the rating score: twice the rating."""
     return _workings(spark, data_dir, DEFAULT_NOW, "rating rating_score")
 
 
+@job
 def popularity_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the popularity score: 5 at the neighborhood's mean review count, at most 10."""
     return _workings(spark, data_dir, DEFAULT_NOW, "review_count avg_review_count popularity_score")
 
 
+@job
 def velocity_score(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Explain the velocity score: twice the net rating change of the last 30 days."""
     return _workings(spark, data_dir, now, "net_change velocity_score")
 
 
+@job
 def hidden_gem_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the hidden-gem score: the rating over the logarithm of the review count plus 1."""
     return _workings(spark, data_dir, DEFAULT_NOW, "rating review_count hidden_gem_score")
 
 
+@job
 def newcomer_score(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Explain the newcomer score: rated at or above the mean, and first seen in 180 whole days."""
     return _workings(spark, data_dir, now, "rating avg_rating first_seen_at newcomer_score")
 
 
+@job
 def is_best_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain best overall: rated 4 or more, with at least the mean review count."""
     columns = "rating review_count avg_review_count is_best_overall"
     return _workings(spark, data_dir, DEFAULT_NOW, columns)
 
 
+@job
 def is_hot_right_now(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Explain hot right now: a net rise of the rating in the last 30 days."""
     return _workings(spark, data_dir, now, "net_change is_hot_right_now")
 
 
+@job
 def is_hidden_gem(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain hidden gem: an unrounded gem score of 1.8 or more, from at least 30 reviews."""
     return _workings(spark, data_dir, DEFAULT_NOW, "review_count hidden_gem_score is_hidden_gem")
 
 
+@job
 def is_new_spot(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Explain new spot: rated at or above the mean, and first seen within 180 days of now."""
     return _workings(spark, data_dir, now, "rating avg_rating first_seen_at is_new_spot")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.operators.components import connected_components
 from platerank.operators.expand import for_each_entry
 from platerank.operators.set_cover import minimal_cover
@@ -116,22 +117,26 @@ def fewest_searches(parsed: DataFrame) -> DataFrame:
     )
 
 
+@job
 def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per run whether each planned search was answered, what it added and if it was full."""
     tables = ("search_areas", "search_types", "search_responses")
     return yield_per_search(*(read_table(spark, data_dir, name) for name in tables))
 
 
+@job
 def search_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find neighborhoods that return the same places, so that search order decides the label."""
     return overlapping_neighborhoods(read_responses(spark, data_dir, ID_ONLY))
 
 
+@job
 def search_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the neighborhoods that compete for places and so have to be refreshed together."""
     return neighborhood_zones(read_responses(spark, data_dir, ID_ONLY))
 
 
+@job
 def minimal_search_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose few searches that still return every known place, to save paid calls."""
     return fewest_searches(read_responses(spark, data_dir, ID_ONLY))

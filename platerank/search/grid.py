@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platerank.catalog import job
 from platerank.operators.expand import for_each_entry
 from platerank.operators.sequence import number_rows
 from platerank.sources.tables import read_table
@@ -29,6 +30,7 @@ def plan_searches(areas: DataFrame, place_types: DataFrame) -> DataFrame:
     )
 
 
+@job
 def search_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a run's searches: each neighborhood with each place type, in search order."""
     return plan_searches(

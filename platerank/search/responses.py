@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.functions.json_text import parse_object, with_parsed
 from platerank.operators.skew import salted_join
 from platerank.sources.schemas import REJECTS, SEARCH_RESULT, Schema, struct_type
@@ -95,11 +96,13 @@ def read_distinct_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_responses(responses.dropDuplicates(["response_id"]))
 
 
+@job
 def flatten_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every place that every response returned, as a flat row with its position."""
     return flat_places(read_distinct_responses(spark, data_dir))
 
 
+@job
 def failed_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the failed responses, and show whether a retry has since made up for each."""
     outcomes = materialize(read_responses(spark, data_dir, ID_ONLY).drop("places"))

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.operators.ranking import first_per_key
 from platerank.search.responses import flat_places, parse_responses, rejected_responses
 from platerank.sources.runs import latest_run, run_label, runs_after
@@ -68,6 +69,7 @@ class Extracts(Versions):
         return runs_after(self.scan(folders, schema), after)
 
 
+@job
 def build_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each run's snapshot, its rejected responses and its number of unique places."""
     out_dir = output_folder(spark, out_dir)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platerank.catalog import job
 from platerank.search.responses import (
     ID_ONLY,
     read_distinct_responses,
@@ -21,6 +22,7 @@ from platerank.search.snapshots import (
 from platerank.sources.schemas import ARRAY_FIELDS
 
 
+@job
 def scan_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every search result as the service sent it, before ids are checked or gaps filled."""
     return search_results(read_distinct_responses(spark, data_dir)).selectExpr(
@@ -41,18 +43,21 @@ def scan_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def filter_valid_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the search results that have a usable id."""
     results = returned_places(read_responses(spark, data_dir, ID_ONLY))
     return results.select("response_id", "pos", "place_id").distinct()
 
 
+@job
 def dedup_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which search won each place in each run, and so gave it its neighborhood."""
     winners = first_occurrences(returned_places(read_responses(spark, data_dir, ID_ONLY)))
     return winners.select(*SNAPSHOT_KEY, *SEARCH_ORDER, "neighborhood")
 
 
+@job
 def arrays_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each snapshot row's types and hours as the JSON text in which they are stored."""
     snapshots = with_json_arrays(snapshot_rows(read_responses(spark, data_dir)))

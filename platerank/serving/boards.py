@@ -9,6 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.functions.times import DEFAULT_NOW, midnight_before_sql, timestamp_sql
 from platerank.operators.ranking import top_per_group
 from platerank.scoring.history import compute_score_history, month_starts
@@ -105,6 +106,7 @@ def stale_board_holders(places: DataFrame, scores: DataFrame, now: datetime) ->
     )
 
 
+@job
 def category_boards(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Give the top five places of each category, for a dashboard's opening page."""
     return top_boards(compute_scores(spark, data_dir, now)).selectExpr(
@@ -120,6 +122,7 @@ def category_boards(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_
     )
 
 
+@job
 def filter_boards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
@@ -129,17 +132,20 @@ def filter_boards(
     return publish(boards, out_dir, "filter_boards")
 
 
+@job
 def facet_counts(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Count the places and category members behind every choice of filters."""
     cuisines = read_table(spark, data_dir, "cuisine_terms")
     return counts_per_choice(compute_scores(spark, data_dir, now), cuisines)
 
 
+@job
 def board_movements(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Show who entered, left, rose or fell on each neighborhood's boards, month by month."""
     return movements(compute_score_history(spark, data_dir, now), month_starts(now))
 
 
+@job
 def stale_places(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """List scored places that no run has returned for 30 days, and the board slots they take."""
     scores = compute_scores(spark, data_dir, now)

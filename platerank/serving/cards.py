@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.functions.times import DEFAULT_NOW
 from platerank.scoring.scores import compute_scores
 from platerank.serving.choices import CATEGORIES
@@ -36,6 +37,7 @@ def place_cards(scores: DataFrame, photo_base: str = DEFAULT_PHOTO_BASE) -> Data
     )
 
 
+@job
 def restaurant_cards(
     spark: SparkSession,
     data_dir: str,

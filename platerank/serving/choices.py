@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platerank.catalog import job
 from platerank.operators.patterns import match_patterns
 from platerank.operators.sequence import number_rows
 from platerank.scoring.staging import read_staged_places
@@ -89,11 +90,13 @@ def neighborhood_list(places: DataFrame) -> DataFrame:
     return numbered.select("sort_order", "neighborhood")
 
 
+@job
 def list_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the neighborhoods that have a scored place, for a filter menu."""
     return neighborhood_list(read_staged_places(spark, data_dir))
 
 
+@job
 def cuisine_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the rated places under every cuisine on offer that finds them."""
     places = read_staged_places(spark, data_dir).select("place_id", "all_types")

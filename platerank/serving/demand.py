@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.functions.times import DEFAULT_NOW
 from platerank.scoring.scores import compute_scores
 from platerank.scoring.staging import read_staged_places
@@ -83,6 +84,7 @@ def common_filters(requests: DataFrame, one_in: int = FREQUENT_ONE_IN) -> DataFr
     )
 
 
+@job
 def unanswered_requests(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
@@ -91,12 +93,14 @@ def unanswered_requests(
     return filters_without_places(read_requests(spark, data_dir), scores)
 
 
+@job
 def place_exposure(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Measure how often each scored place is recommended, including those never shown."""
     scores = compute_scores(spark, data_dir, now)
     return exposure(read_requests(spark, data_dir), scores, read_staged_places(spark, data_dir))
 
 
+@job
 def frequent_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the combinations of filters that take 0.5% of requests or more, for caching."""
     return common_filters(read_requests(spark, data_dir))

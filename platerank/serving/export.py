@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.functions.times import DEFAULT_NOW
 from platerank.scoring.scores import compute_scores
 from platerank.serving.recommend import RECORD_COLUMNS
@@ -20,6 +21,11 @@ RECORDS = {name: SCORES[name] for name in RECORD_COLUMNS}
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def as_json(rows: DataFrame) -> DataFrame:
+    """Each row as the text of one JSON object."""
+    return rows.select(F.to_json(F.struct("*"), _JSON_OPTIONS).alias("value"))
+
+
 def write_records(scores: DataFrame, out_dir: str) -> str:
     """Replace the export with one JSON object per place, and return the folder that holds it."""
     with Versions(scores.sparkSession, f"{out_dir}/records").commit() as folder:
@@ -37,6 +43,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def export_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.changes.observations import latest_sightings
 from platerank.functions.json_text import parse_string_array
 from platerank.functions.text import quoted, strip
@@ -105,17 +106,20 @@ def open_places_per_hour(places: DataFrame) -> DataFrame:
     )
 
 
+@job
 def opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each place's latest opening hours into the day and hours rows of its card."""
     return hours_for_display(latest_sightings(read_table(spark, data_dir, "place_snapshots")))
 
 
+@job
 def opening_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every place's opening hours into weekly time ranges."""
     places = read_table(spark, data_dir, "raw_restaurants")
     return weekly_ranges(places.select("place_id", "hours")).distinct()
 
 
+@job
 def open_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the open places per neighborhood and hour of the week, and name the best rated."""
     return open_places_per_hour(read_table(spark, data_dir, "raw_restaurants"))

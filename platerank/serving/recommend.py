@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.functions.times import DEFAULT_NOW
 from platerank.operators.patterns import contains_pattern
 from platerank.operators.ranking import MAX_TOP_ROWS, top_per_group
@@ -169,6 +170,7 @@ def answer_requests(requests: DataFrame, scores: DataFrame) -> DataFrame:
     ).select("request_id", "rank", "record.*")
 
 
+@job
 def recommendations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.functions.times import DEFAULT_NOW
 from platerank.scoring.scores import compute_scores, neighborhood_stats
 from platerank.serving.cards import DEFAULT_PHOTO_BASE, restaurant_cards
@@ -14,6 +15,7 @@ from platerank.serving.recommend import RECORD_COLUMNS, filter_places, recommend
 from platerank.serving.requests import DEFAULT_LIMIT
 
 
+@job
 def category_top_k(
     spark: SparkSession,
     data_dir: str,
@@ -25,6 +27,7 @@ def category_top_k(
     return recommend(compute_scores(spark, data_dir, now), category, limit=limit)
 
 
+@job
 def filter_category(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, category: str = "hidden_gem"
 ) -> DataFrame:
@@ -32,6 +35,7 @@ def filter_category(
     return filter_places(compute_scores(spark, data_dir, now), category=category)
 
 
+@job
 def filter_neighborhood(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, neighborhood: str | None = None
 ) -> DataFrame:
@@ -43,6 +47,7 @@ def filter_neighborhood(
     return filter_places(compute_scores(spark, data_dir, now), neighborhood=neighborhood)
 
 
+@job
 def filter_cuisine(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, cuisine: str = "burger"
 ) -> DataFrame:
@@ -50,6 +55,7 @@ def filter_cuisine(
     return filter_places(compute_scores(spark, data_dir, now), cuisine=cuisine)
 
 
+@job
 def filter_price(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, price: str = "2"
 ) -> DataFrame:
@@ -57,6 +63,7 @@ def filter_price(
     return filter_places(compute_scores(spark, data_dir, now), price=price)
 
 
+@job
 def project_recommendation(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
@@ -64,11 +71,13 @@ def project_recommendation(
     return compute_scores(spark, data_dir, now).selectExpr(*RECORD_COLUMNS)
 
 
+@job
 def price_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each scored place's price as dollar signs, or 'N/A'."""
     return restaurant_cards(spark, data_dir).select("place_id", "price_label")
 
 
+@job
 def photo_media_url(
     spark: SparkSession, data_dir: str, photo_base: str = DEFAULT_PHOTO_BASE
 ) -> DataFrame:
@@ -77,11 +86,13 @@ def photo_media_url(
     return cards.select("place_id", "photo_link")
 
 
+@job
 def badges(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Give each scored place's category badges in display order."""
     return restaurant_cards(spark, data_dir, now).select("place_id", "badges")
 
 
+@job
 def score_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the lengths, from 0 to 1, of each scored place's three score bars."""
     return restaurant_cards(spark, data_dir).select(

@@ -34,6 +34,15 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed when the application ends. Fail if it already exists."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if it is already there."""
     file_system, location = _locate(spark, path)

@@ -7,23 +7,32 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from platerank.sources import files
+
+# The folder that each application has made for itself.
+_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new path in the shared folder that the session names in ``spark.checkpoint.dir``.
+    """A new path for data that is needed only until the application ends.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    It lies in the shared folder that the session names in ``spark.checkpoint.dir``. Only a local
+    session may leave that setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if context not in _roots:
+        shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        shared = tempfile.mkdtemp(prefix="platerank-")
-        context.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/platerank-{context.applicationId}/{uuid.uuid4().hex}"
+        shared = shared or f"file://{tempfile.gettempdir()}"
+        _roots[context] = f"{shared.rstrip('/')}/platerank-{uuid.uuid4().hex}"
+        files.make_temporary_folder(spark, _roots[context])
+    return f"{_roots[context]}/{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

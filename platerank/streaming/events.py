@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.functions.json_text import with_parsed
 from platerank.operators.merge import upsert
 from platerank.scoring.rules import DEFAULT_RULES, RATING_CHANGE_SQL, ScoringRules
@@ -65,6 +66,7 @@ def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("week_start", "neighborhood").agg(*totals)
 
 
+@job
 def stream_velocity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track each place's 30-day rating change, week by week, as change events land."""
     path = f"{output_folder(spark, out_dir)}/weekly_velocity"
@@ -77,6 +79,7 @@ def stream_velocity(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return velocity.read()
 
 
+@job
 def stream_change_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

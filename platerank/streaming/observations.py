@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platerank.catalog import job
 from platerank.changes.capture import ChangeStore
 from platerank.changes.observations import latest_sightings, sightings, with_arrays
 from platerank.sources.schemas import PLACES
@@ -30,6 +31,7 @@ def unseen_sightings(observations: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
+@job
 def stream_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log inserts and updates as observations land in run order. State never expires."""
     store = ChangeStore(spark, f"{output_folder(spark, out_dir)}/live")
@@ -41,6 +43,7 @@ def stream_changes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return store.captured_events()
 
 
+@job
 def stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the place table current as observations land in any order."""
     unobserved = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _ORIGIN.items())

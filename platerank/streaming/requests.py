@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.functions.times import DEFAULT_NOW
 from platerank.operators.skew import salted_join
 from platerank.scoring.scores import SCORES_TABLE, compute_scores
@@ -35,6 +36,7 @@ def answer_lists(requests: DataFrame, scores: DataFrame) -> DataFrame:
     ).union(rejected_requests(requests).selectExpr("request_id", "'rejected'", "NULL"))
 
 
+@job
 def stream_recommendations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerank.catalog import job
 from platerank.functions.times import timestamp_sql
 from platerank.operators.merge import upsert
 from platerank.plans.refresh import Warehouse
@@ -55,6 +56,7 @@ def search_health(responses: DataFrame) -> DataFrame:
     )
 
 
+@job
 def stream_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply each newly landed run by itself and in order, then publish and check the scores.
 
@@ -72,6 +74,7 @@ def stream_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return warehouse.scores.read()
 
 
+@job
 def stream_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each run's snapshot current while its responses land in any order, however late."""
     out_dir = output_folder(spark, out_dir)
@@ -94,6 +97,7 @@ def live_rejects(spark: SparkSession, out_dir: str) -> PeriodTable:
     return PeriodTable(spark, f"{out_dir}/live_rejects", REJECTS, "date(run_ts)")
 
 
+@job
 def stream_search_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
