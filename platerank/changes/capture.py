@@ -107,11 +107,16 @@ class ChangeStore(Versions):
         """The whole change log."""
         return self.seed_events.union(self.captured_events().selectExpr(*EVENTS))
 
+    def unused(self) -> list[str]:
+        """The failed writes, and all states but the newest. Every version's events stay in use."""
+        return super().unused() + [f"{folder}/state" for folder in self.committed()[:-1]]
+
     def capture(
         self, seen: DataFrame, label: str, on_events_written: Callable[[], None] = lambda: None
     ) -> None:
         """Log the changes among the sightings and save the new state: both, or neither."""
-        with cached(compare_sightings(seen, self.state())) as compared, self.commit(label) as folder:
+        compared = compare_sightings(seen, self.state())
+        with cached(compared), self.commit(label) as folder:
             # In time order, so that a scan for recent events skips the older row groups.
             events = change_events(compared.sortWithinPartitions("seen_at"))
             events.write.parquet(f"{folder}/events")
@@ -135,8 +140,10 @@ def cdc_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 
 @job
-def backfill_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build a whole change log from the snapshots, and a state that weekly capture can go on from."""
+def backfill_change_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Build a whole change log from the snapshots, and a state for weekly capture to go on from."""
     store = ChangeStore(spark, output_folder(spark, out_dir))
     capture_new_runs(read_table(spark, data_dir, "place_snapshots"), store)
     return store.captured_events()

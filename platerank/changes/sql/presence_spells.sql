@@ -1,5 +1,6 @@
 WITH present AS (
-    SELECT DISTINCT place_id, run_ts, dense_rank() OVER (ORDER BY run_ts) AS run FROM place_snapshots
+    SELECT DISTINCT place_id, run_ts, dense_rank() OVER (ORDER BY run_ts) AS run
+    FROM place_snapshots
 ), marked AS (
     SELECT *, run - 1 IS DISTINCT FROM lag(run) OVER (PARTITION BY place_id ORDER BY run) AS begins
     FROM present

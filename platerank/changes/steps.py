@@ -53,7 +53,8 @@ def cdc_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def change_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the images before and after each change."""
-    return detect_changes(spark, data_dir).select("place_id", "detected_at", "old_value", "new_value")
+    events = detect_changes(spark, data_dir)
+    return events.select("place_id", "detected_at", "old_value", "new_value")
 
 
 @job

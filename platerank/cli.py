@@ -7,12 +7,16 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
 
 from platerank.catalog import all_jobs, summary
 from platerank.plans.refresh import Warehouse
+from platerank.quality.checks import quality_report
 from platerank.scoring.scores import SCORES_TABLE
+from platerank.search.fanout import fetch_searches
+from platerank.search.grid import search_grid
 from platerank.serving.choices import CATEGORIES, neighborhood_list
 from platerank.serving.export import as_json
 from platerank.serving.recommend import recommend
@@ -21,7 +25,7 @@ from platerank.session import start_session
 from platerank.sources.store import publish, read_published
 from platerank.sources.tables import read_table
 
-# The exit status of a refresh that published its tables but failed a data check.
+# The exit status of a command that published its tables but saw a data check fail.
 CHECKS_FAILED = 3
 
 
@@ -48,7 +52,13 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{folder}", required=True, help=f"folder of the {folder} tables")
         return added
 
+    fetching = add("fetch", _fetch, "input")
+    fetching.add_argument("--run", required=True, type=datetime.fromisoformat, help="its UTC time")
+    fetching.add_argument("--fetcher", required=True, type=resolve_name, help="module:function")
+
     add("refresh", _refresh, "input", "output")
+    add("check", _check, "input", "output")
+    add("unused", _unused, "output")
 
     asking = add("recommend", _recommend, "output")
     asking.add_argument("--category", choices=[category.name for category in CATEGORIES])
@@ -66,6 +76,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _fetch(arguments: argparse.Namespace) -> int:
+    """Make a run's searches and land their responses among the input tables."""
+    searches = search_grid(start_session(), arguments.input)
+    fetch_searches(searches, arguments.fetcher, arguments.run, arguments.input)
+    return 0
+
+
 def _refresh(arguments: argparse.Namespace) -> int:
     """Apply the new runs, publish the scores and check them."""
     spark = start_session()
@@ -74,6 +91,19 @@ def _refresh(arguments: argparse.Namespace) -> int:
     return 0 if passed else CHECKS_FAILED
 
 
+def _check(arguments: argparse.Namespace) -> int:
+    """Run the data checks on the input tables as they are, and store the report."""
+    report = quality_report(start_session(), arguments.input, arguments.output)
+    return 0 if report.where("NOT passed").isEmpty() else CHECKS_FAILED
+
+
+def _unused(arguments: argparse.Namespace) -> int:
+    """List the folders that earlier refreshes left behind and that may be deleted."""
+    for folder in Warehouse(start_session(), arguments.output).unused_folders():
+        print(folder)
+    return 0
+
+
 def _recommend(arguments: argparse.Namespace) -> int:
     """Print the best places of the published score table as JSON lines."""
     filters = (arguments.category, arguments.neighborhood, arguments.cuisine, arguments.price)

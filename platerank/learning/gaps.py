@@ -97,7 +97,8 @@ def cuisine_hit_rate(predictions: DataFrame) -> DataFrame:
 @job
 def predict_price_tier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict a price tier for every rated place, and report the held-out accuracy."""
-    predictions = publish(predict_tiers(read_staged_places(spark, data_dir)), out_dir, "price_tiers")
+    places = read_staged_places(spark, data_dir)
+    predictions = publish(predict_tiers(places), out_dir, "price_tiers")
     report(tier_accuracy(predictions), out_dir, "price_tier_metrics")
     return predictions
 
@@ -105,7 +106,8 @@ def predict_price_tier(spark: SparkSession, data_dir: str, out_dir: str | None =
 @job
 def infer_cuisine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict a cuisine from every rated place's name, and report the held-out hit rate."""
-    places, terms = read_staged_places(spark, data_dir), read_table(spark, data_dir, "cuisine_terms")
+    places = read_staged_places(spark, data_dir)
+    terms = read_table(spark, data_dir, "cuisine_terms")
     predictions = publish(predict_cuisines(places, terms), out_dir, "cuisines")
     report(cuisine_hit_rate(predictions), out_dir, "cuisine_metrics")
     return predictions.drop("hit")

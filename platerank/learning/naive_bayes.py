@@ -42,10 +42,11 @@ def predict_held_out(examples: DataFrame, classes: int, smoothing: float = SMOOT
         support = f"coalesce(counts[{c - 1}] - {own(c)}, 0) / {prior(c)} + {smoothing}"
         return f"sum(bigint({_UNITS} * ln({support}))) + bigint({_UNITS} * ln({prior(c)}))"
 
-    features = examples.selectExpr("id", "labels", "explode_outer(features) AS feature")
-    model = materialize(
-        features.where("size(labels) > 0").groupBy("feature").agg(F.expr(f"{class_counts} AS counts"))
-    )
+    unfolded = ("id", "labels", "explode_outer(features) AS feature")
+    labelled = examples.where("size(labels) > 0").selectExpr(*unfolded)
+    model = materialize(labelled.groupBy("feature").agg(F.expr(f"{class_counts} AS counts")))
+    # Where the model is small enough to broadcast, this is the only shuffle of the examples.
+    features = examples.repartition("id").selectExpr(*unfolded)
     return (
         salted_join(features, model, ["feature"], spread_by="id", how="left")
         .groupBy("id", "labels")

@@ -77,8 +77,8 @@ def rise_probabilities(seen: DataFrame, cutoff: datetime) -> DataFrame:
     """
     place = "PARTITION BY place_id ORDER BY run_ts"
     so_far = f"OVER ({place} ROWS UNBOUNDED PRECEDING)"
-    later = f"""OVER ({place} RANGE BETWEEN INTERVAL {(HORIZON - _OUTCOME_SLACK).days} DAYS FOLLOWING
-                                        AND INTERVAL {HORIZON.days} DAYS FOLLOWING)"""
+    first, last = (f"INTERVAL {t.days} DAYS FOLLOWING" for t in (HORIZON - _OUTCOME_SLACK, HORIZON))
+    later = f"OVER ({place} RANGE BETWEEN {first} AND {last})"
     features = ", ".join(sql.format(so_far=so_far) for sql in _RATING_FEATURES.values())
     ratings = materialize(
         seen.where(f"run_ts <= {timestamp_sql(cutoff)} AND rating IS NOT NULL").selectExpr(
@@ -89,7 +89,8 @@ def rise_probabilities(seen: DataFrame, cutoff: datetime) -> DataFrame:
             f"lead(run_ts) OVER ({place}) IS NULL AS is_last",
         )
     )
-    log_odds = _fit_log_odds(ratings.where("label IS NOT NULL").groupBy("features", "label").count())
+    examples = ratings.where("label IS NOT NULL")
+    log_odds = _fit_log_odds(examples.groupBy("features", "label").count())
     return ratings.where("is_last").selectExpr(
         "place_id",
         "rating AS last_rating",
@@ -104,7 +105,7 @@ def _fit_log_odds(counts: DataFrame) -> str:
         f"array_repeat(0D, {len(_RATING_FEATURES)})", "double(id)", "1L"
     )
     # At most 41 * 7 * 4 * 6 * 2 rows. In one fixed order, the same counts give the same fit.
-    ordered = counts.union(neutral).repartition(1).sortWithinPartitions("features", "label", "count")
+    ordered = counts.union(neutral).repartition(1).sortWithinPartitions(*counts.columns)
     training = materialize(ordered).withColumn("features", array_to_vector("features"))
     model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(training)
     terms = (f"{weight}D * features[{i}]" for i, weight in enumerate(model.coefficients.toArray()))

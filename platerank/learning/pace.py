@@ -62,8 +62,9 @@ def review_steps(readings: DataFrame) -> DataFrame:
             "*",
             f"""CASE WHEN steps >= {MIN_STEPS} AND surprise >= {BURST_DEVIATIONS}
                       AND gained >= {BURST_FACTOR} * expected THEN 'burst'
-                     WHEN -gained >= greatest({PURGE_REVIEWS}, {PURGE_SHARE}D * previous.review_count)
-                     THEN 'purge' END AS anomaly""",
+                     WHEN -gained >= {PURGE_REVIEWS}
+                      AND -gained >= {PURGE_SHARE}D * previous.review_count THEN 'purge'
+                END AS anomaly""",
         )
     )
 

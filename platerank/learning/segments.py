@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from platerank.sources.store import publish
 
 SEGMENTS = 6
 
+_POINT = ("rating_z", "exposure_z")
+
 # Refinement ends when no more than this share of places would still change segment.
 _SETTLED_SHARE = 0.005
 _MAX_PASSES = 30
@@ -30,21 +34,24 @@ def standardize(places: DataFrame) -> DataFrame:
         "place_id", "rating", "log10(review_count + 1D) AS exposure"
     )
     axes = ("rating", "exposure")
-    moments = measured.selectExpr(*(f"struct(avg({a}), stddev_pop({a}))" for a in axes)).first()
-    # The last digits of a floating-point sum depend on row order, so they are left out.
-    return measured.selectExpr(
-        "place_id",
-        *(
-            f"({axis} - {mean:.11g}D) / {spread:.11g}D AS {axis}_z" if spread else f"0D AS {axis}_z"
-            for axis, (mean, spread) in zip(axes, moments)
-        ),
-    )
+    # Decimal sums, unlike floating-point ones, do not depend on the order of the rows.
+    sums = """struct(min({0}) < max({0}), count(*), sum(CAST({0} AS decimal(24, 20))),
+                     sum(CAST({0} * {0} AS decimal(24, 20))))"""
+    moments = measured.selectExpr(*map(sums.format, axes)).first()
+    return measured.selectExpr("place_id", *(_z_sql(axis, *m) for axis, m in zip(axes, moments)))
+
+
+def _z_sql(axis: str, varies: bool, count: int, total: Decimal, squares: Decimal) -> str:
+    variance = squares / count - (total / count) ** 2 if varies else 0
+    if variance <= 0:
+        return f"0D AS {axis}_z"
+    return f"({axis} - {float(total / count)}D) / {float(variance.sqrt())}D AS {axis}_z"
 
 
 def segment_places(places: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each counted place's standardized point and ``segment``, numbered by rising rating."""
     points = standardize(places)
-    weighted = materialize(points.groupBy("rating_z", "exposure_z").count())
+    weighted = materialize(points.groupBy(*_POINT).count())
     centres = _starting_centres(weighted, segments)
     for _ in range(_MAX_PASSES):
         assigned = weighted.selectExpr("*", f"{_nearest_sql(centres)} AS segment")
@@ -61,7 +68,7 @@ def segment_places(places: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 def segment_means(points: DataFrame, weight: str = "1") -> DataFrame:
     """Each segment's mean point and number of places."""
     return points.groupBy("segment").agg(
-        *(F.expr(f"sum({z} * {weight}) / sum({weight}) AS {z}") for z in ("rating_z", "exposure_z")),
+        *(F.expr(f"sum({z} * {weight}) / sum({weight}) AS {z}") for z in _POINT),
         F.expr(f"sum({weight}) AS places"),
     )
 
@@ -76,10 +83,8 @@ def _nearest_sql(centres: np.ndarray) -> str:
 
 def _starting_centres(weighted: DataFrame, segments: int) -> np.ndarray:
     """The best of several k-means++ starts on a histogram, so that few passes are left to make."""
-    bins = (
-        F.expr(f"floor(least(greatest({z}, -{_HISTOGRAM_REACH}), {_HISTOGRAM_REACH}) * {_BINS_PER_UNIT})")
-        for z in ("rating_z", "exposure_z")
-    )
+    clamped = (f"least(greatest({z}, -{_HISTOGRAM_REACH}), {_HISTOGRAM_REACH})" for z in _POINT)
+    bins = (F.expr(f"floor({z} * {_BINS_PER_UNIT})") for z in clamped)
     cells = np.array(sorted(weighted.groupBy(*bins).sum("count").collect()), dtype=float)
     if not len(cells):
         return np.zeros((1, 2))

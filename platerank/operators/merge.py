@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def upsert(
@@ -17,3 +18,9 @@ def upsert(
     """
     kept = stored.join(batch.select(*keys), list(keys), "left_anti")
     return batch.where(f"NOT ({deleted})").selectExpr(*stored.columns).unionByName(kept)
+
+
+def add_counts(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sums of both tables' other columns per key. Null is a key like any other."""
+    sums = (F.expr(f"sum({name}) AS {name}") for name in stored.columns if name not in keys)
+    return stored.unionByName(batch).groupBy(*keys).agg(*sums)

@@ -35,11 +35,9 @@ def near_duplicate_pairs(
 
     ``items`` has an ``id`` and ``pieces``, an array of distinct strings.
     """
-    items = materialize(
-        items.selectExpr("id", "sort_array(transform(pieces, p -> xxhash64(p))) AS codes").selectExpr(
-            "*", "unhex(md5(string(codes))) AS set_id"
-        )
-    ).where("size(codes) > 0")
+    coded = items.selectExpr("id", "sort_array(transform(pieces, p -> xxhash64(p))) AS codes")
+    named = coded.selectExpr("*", "unhex(md5(string(codes))) AS set_id")
+    items = materialize(named).where("size(codes) > 0")
     sets = materialize(
         items.groupBy("set_id").agg(F.expr("first(codes) AS codes"), F.expr("count(*) AS copies"))
     )
@@ -60,17 +58,20 @@ def near_duplicate_pairs(
 def _band_buckets(sets: DataFrame, threshold: float) -> DataFrame:
     """One row per set and band, with a ``bucket`` that hashes the band's minimum values."""
     bands = int(np.ceil(np.log(MISS_RATE) / np.log1p(-(threshold**_HASHES_PER_BAND))))
-    factors = np.random.default_rng(0).integers(2**64, size=(bands, _HASHES_PER_BAND), dtype="u8") | 1
+    # Multiplying by an odd number permutes the 64-bit codes.
+    random = np.random.default_rng(0)
+    factors = random.integers(2**64, size=(bands, _HASHES_PER_BAND), dtype="u8") | 1
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = batch["codes"].values.to_numpy().view("u8")
-            starts = batch["codes"].offsets.to_numpy()[:-1]
+            codes = batch["codes"].flatten().to_numpy().view("u8")
+            sizes = batch["codes"].value_lengths().to_numpy()
+            starts = sizes.cumsum() - sizes
             for band in factors:
                 bucket = sum(np.minimum.reduceat(codes * factor, starts) for factor in band)
                 yield pa.record_batch({"set_id": batch["set_id"], "bucket": bucket.view("i8")})
 
-    return materialize(sets.select("set_id", "codes").mapInArrow(sign, "set_id binary, bucket long"))
+    return materialize(sets.mapInArrow(sign, "set_id binary, bucket bigint"))
 
 
 def _split_crowded(buckets: DataFrame, sets: DataFrame, threshold: float, limit: int) -> DataFrame:

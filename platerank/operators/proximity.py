@@ -193,7 +193,7 @@ class _Search:
 
     def _visit_parts(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
         """Move each probe on to the parts of its cube that it can reach, judged by their bounds."""
-        bounds = [f"{end}(target_{axis}) AS {end}_{axis}" for axis in _AXES for end in ("min", "max")]
+        bounds = [f"{f}(target_{axis}) AS {f}_{axis}" for axis in _AXES for f in ("min", "max")]
         parts = targets.groupBy(*self.by, "cube", "part").agg(
             *map(F.expr, ["count(*) AS size", *bounds, *self.totals()])
         )

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-# The longest list below Spark's default spark.sql.optimizer.windowGroupLimitThreshold.
-MAX_TOP_ROWS = 999
+# Spark's default for spark.sql.optimizer.windowGroupLimitThreshold.
+MAX_TOP_ROWS = 1000
 
 
 def top_per_group(

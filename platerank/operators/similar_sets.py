@@ -34,7 +34,7 @@ def most_similar_sets(members: DataFrame, count: int) -> DataFrame:
     Ties go to the higher merit, then the lower id. Returns ``id``, ``rank``, ``other_id`` and
     ``similarity``.
     """
-    tails = materialize(_rarest_first(members.where("size(elements) > 0"))).selectExpr(
+    tails = materialize(_rarest_first(members)).selectExpr(
         "id",
         "group",
         "merit",
@@ -68,7 +68,7 @@ def _rarest_first(members: DataFrame) -> DataFrame:
     )
     codes = f"CAST(array({', '.join(str(row.code) for row in commonest[::-1])}) AS array<bigint>)"
     keyed = f"transform(elements, e -> struct(array_position({codes}, xxhash64(e)), e AS element))"
-    return members.withColumn("elements", F.expr(f"sort_array({keyed}).element"))
+    return members.repartition("id").withColumn("elements", F.expr(f"sort_array({keyed}).element"))
 
 
 def _shortlists(tails: DataFrame, length: int) -> DataFrame:

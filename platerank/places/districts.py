@@ -31,9 +31,8 @@ def find_districts(
             F.expr("count(*) AS places"), F.expr("min(place_id) AS lowest_id")
         )
     )
-    crowds = materialize(
-        aggregate_within(sites, sites.withColumnRenamed("places", "close"), radius_m, {"close": "sum"})
-    )
+    neighbors = sites.withColumnRenamed("places", "close")
+    crowds = materialize(aggregate_within(sites, neighbors, radius_m, {"close": "sum"}))
 
     clustered = materialize(cluster_within(crowds.where(f"close >= {min_places}"), radius_m))
     names = clustered.groupBy("cluster").agg(F.expr("min(lowest_id) AS district_id"))

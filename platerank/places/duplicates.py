@@ -53,6 +53,7 @@ def listings_with_similar_text(
     """The pairs of places whose name and address share nearly all runs of three characters."""
     items = (
         places.where("name <> '' AND address <> ''")
+        .repartition("place_id")
         .withColumn("text", letters_and_digits("concat(name, address)"))
         .select(F.col("place_id").alias("id"), character_runs("text", 3).alias("pieces"))
     )

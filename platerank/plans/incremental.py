@@ -61,7 +61,8 @@ def incremental_scores(
 
     def apply_stored_changes() -> None:
         if not standings.covers(changes.label()):
-            standings.replace(apply_score_changes(standings.read(), changes.read()), changes.label())
+            updated = apply_score_changes(standings.read(), changes.read())
+            standings.replace(updated, changes.label())
 
     # An earlier call may have stopped between publishing its changes and applying them.
     apply_stored_changes()

@@ -35,7 +35,8 @@ def photos_of(snapshots: DataFrame) -> DataFrame:
 
 def merge_runs(table: Table, rows: DataFrame, label: str = "") -> DataFrame:
     """Overwrite each place's stored row with that of its latest run, nulls included."""
-    return table.replace(upsert(table.read(), first_per_key(rows, _KEY, "run_ts DESC"), _KEY), label)
+    latest = first_per_key(rows, _KEY, "run_ts DESC")
+    return table.replace(upsert(table.read(), latest, _KEY), label)
 
 
 def _read_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,6 +132,11 @@ class Warehouse:
         now = run_time(label) if label else DEFAULT_NOW
         return score_places(self.staged_places(), self.staged_events(), now)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that can be deleted once the queries now running have ended."""
+        tables = (self.extracts, self.places, self.photos, self.changes, self.scores, self.quality)
+        return [folder for table in tables for folder in table.unused()]
+
     def _pending(self, table: Versions) -> DataFrame | None:
         done = table.label()
         return self.extracts.snapshots(after=done) if done < self.extracts.label() else None

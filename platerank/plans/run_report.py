@@ -47,7 +47,8 @@ def report_runs(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def _per_run(rows: DataFrame, **measures: str) -> DataFrame:
-    return rows.groupBy("run_ts").agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+    aggregates = (F.expr(f"{sql} AS {name}") for name, sql in measures.items())
+    return rows.groupBy("run_ts").agg(*aggregates)
 
 
 def _newcomers(snapshots: DataFrame, seed: DataFrame) -> DataFrame:

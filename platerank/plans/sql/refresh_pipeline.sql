@@ -1,9 +1,5 @@
 -- No check depends on the time of scoring.
-WITH merged AS {{extract_and_load}}, extended AS (
-    FROM cdc_events
-    UNION ALL
-    SELECT event_id, place_id, change_type, old_value, new_value, detected_at FROM {{resume_refresh}}
-)
+WITH merged AS {{extract_and_load}}, extended AS {{refreshed_log}}
 FROM (
     WITH raw_restaurants AS (FROM merged), cdc_events AS (FROM extended)
     FROM {{quality_report}}

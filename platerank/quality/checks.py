@@ -103,8 +103,8 @@ def _tally(rows: DataFrame, model: str, counts: Sequence[tuple[str, str, str]])
 def all_passed(report: DataFrame) -> bool:
     """Whether every check of a report passed. Each failed one is logged as a warning."""
     failed = report.where("NOT passed").collect()
-    for row in failed:
-        log.warning("%s.%s: %s failed for %d", row.model, row.column_name, row.check_name, row.failures)
+    for model, column, check, failures, _ in failed:
+        log.warning("Check %s on %s.%s has %d failures", check, model, column, failures)
     return not failed
 
 
@@ -131,7 +131,8 @@ def rows_with_nulls(
 
 def _read_models(spark: SparkSession, data_dir: str, now: datetime) -> dict[str, DataFrame]:
     places, events = read_staged_places(spark, data_dir), read_staged_events(spark, data_dir)
-    return {PLACES_VIEW: places, EVENTS_VIEW: events, SCORES_TABLE: score_places(places, events, now)}
+    scores = score_places(places, events, now)
+    return {PLACES_VIEW: places, EVENTS_VIEW: events, SCORES_TABLE: scores}
 
 
 @job

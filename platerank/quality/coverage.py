@@ -28,13 +28,14 @@ def filled_shares(observations: DataFrame) -> DataFrame:
         "run_ts", "place_id", "observation_id", *(_is_filled(f).alias(f) for f in EXTRACTED_FIELDS)
     )
     counts = ", ".join(f"struct('{f}' AS field, count_if({f}) AS filled)" for f in EXTRACTED_FIELDS)
+    previous = "lag(filled_share) OVER (PARTITION BY field ORDER BY run_ts)"
     return (
         sightings(flags)
         .groupBy("run_ts")
         .agg(F.expr("count(*) AS places"), F.expr(f"array({counts}) AS counts"))
         .selectExpr("run_ts", "places", "inline(counts)")
         .selectExpr("run_ts", "field", "places", "filled", "filled / places AS filled_share")
-        .selectExpr("*", "lag(filled_share) OVER (PARTITION BY field ORDER BY run_ts) previous_share")
+        .selectExpr("*", f"{previous} AS previous_share")
     )
 
 

@@ -1,4 +1,4 @@
-"""Each score and flag beside what it is computed from, for explaining why a place ranks as it does."""
+"""Each score and flag beside what it is computed from, for explaining a place's rank."""
 
 from __future__ import annotations
 
@@ -55,11 +55,9 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both staging views, and count their rows and places through SQL."""
     stg_restaurants(spark, data_dir)
     stg_cdc_events(spark, data_dir)
-    sizes = (
-        f"SELECT '{view}' view_name, count(*) row_count, count(DISTINCT place_id) places FROM {view}"
-        for view in (PLACES_VIEW, EVENTS_VIEW)
-    )
-    return spark.sql(" UNION ALL ".join(sizes))
+    size = """SELECT '{0}' AS view_name, count(*) AS row_count, count(DISTINCT place_id) AS places
+              FROM {0}"""
+    return spark.sql(f"{size.format(PLACES_VIEW)} UNION ALL {size.format(EVENTS_VIEW)}")
 
 
 @job

@@ -2,68 +2,63 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from platerank.functions.times import timestamp_sql
-from platerank.operators.sequence import number_rows
-from platerank.sources.runs import run_label
 from platerank.sources.schemas import RESPONSES, ddl
 from platerank.sources.scratch import materialize
-from platerank.sources.store import Log
+from platerank.sources.tables import read_table_or_empty, table_path
 
 # Takes a row of the search grid as a dict, and returns the response body or raises.
 Fetcher = Callable[[dict], str | None]
 
-
-def landed_responses(spark: SparkSession, out_dir: str) -> Log:
-    """The responses fetched so far, in the shape that the refresh reads."""
-    return Log(spark, f"{out_dir}/search_responses", RESPONSES)
+# Lands each task's file as soon as the task ends, rather than when the whole job does.
+_LAND_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 def fetch_searches(
     searches: DataFrame,
     fetch: Fetcher,
     run_ts: datetime,
-    out_dir: str,
+    data_dir: str,
     *,
-    wave_size: int = 100_000,
-    tasks: int | None = None,
-    calls_per_task: int = 4,
+    searches_per_task: int = 500,
+    parallel_calls: int = 4,
 ) -> DataFrame:
-    """Land one response, or one error, for each search of a run, and return the run's responses.
+    """Add a body or an error for each search to ``search_responses``, and return the run's rows.
 
-    Calls cost money, so their results are written before anything reads them, in waves that
-    each commit by themselves. A restart fetches only what has not landed. The calls of a wave
-    that was cut off are made again; ``wave_size`` bounds that loss. At most ``tasks`` times
-    ``calls_per_task`` calls are open at once. Keep speculative execution off for this job.
+    Calls cost money, so their results land before anything reads them, task by task, and a
+    restart fetches only what has not landed. Only the calls of a task that was cut off are made
+    again. Each task keeps ``parallel_calls`` calls open. Keep speculative execution off.
     """
-    spark = searches.sparkSession
-    landing = landed_responses(spark, out_dir)
-    this_run = f"run_ts = {timestamp_sql(run_ts)}"
-    landed = landing.read().where(this_run).select("request_seq")
-    missing = searches.join(landed, "request_seq", "left_anti")
-    queue = materialize(number_rows(missing, ["request_seq"], "turn"))
-
-    for start in range(0, queue.count(), wave_size):
-        wave = queue.where(f"turn > {start} AND turn <= {start + wave_size}").drop("turn")
-        shares = wave.repartition(tasks or spark.sparkContext.defaultParallelism, "request_seq")
-        responses = _call(shares, fetch, calls_per_task).selectExpr(
+
+    def landed() -> DataFrame:
+        responses = read_table_or_empty(searches.sparkSession, data_dir, "search_responses")
+        return responses.where(f"run_ts = {run}")
+
+    run = timestamp_sql(run_ts)
+    missing = materialize(searches.join(landed(), "request_seq", "left_anti"))
+    if tasks := math.ceil(missing.count() / searches_per_task):
+        responses = _call(missing.repartition(tasks, "request_seq"), fetch, parallel_calls)
+        stamped = responses.selectExpr(
             "*",
-            f"{timestamp_sql(run_ts)} AS run_ts",
-            # Unique within a run by construction, and the same on a retry.
-            f"shiftrightunsigned(xxhash64({timestamp_sql(run_ts)}), 2) + request_seq AS response_id",
+            f"{run} AS run_ts",
+            # Each run counts on from its own far-apart base, so a retry gives the same ids.
+            f"shiftrightunsigned(xxhash64({run}), 2) + request_seq AS response_id",
         )
-        landing.append(responses, run_label(run_ts))
-    return landing.read().where(this_run)
+        writer = stamped.selectExpr(*RESPONSES).write.options(**_LAND_PER_TASK)
+        writer.parquet(table_path(data_dir, "search_responses"), mode="append")
+    return landed()
 
 
-def _call(searches: DataFrame, fetch: Fetcher, calls_per_task: int) -> DataFrame:
-    added = pa.schema({"body": pa.string(), "error": pa.string(), "received_at": pa.timestamp("us")})
+def _call(searches: DataFrame, fetch: Fetcher, parallel_calls: int) -> DataFrame:
+    added = {"body": pa.string(), "error": pa.string(), "received_at": pa.timestamp("us")}
 
     def attempt(search: dict) -> dict:
         try:
@@ -73,10 +68,10 @@ def _call(searches: DataFrame, fetch: Fetcher, calls_per_task: int) -> DataFrame
         return {**search, **outcome, "received_at": datetime.now(timezone.utc).replace(tzinfo=None)}
 
     def attempt_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(calls_per_task) as pool:
+        with ThreadPoolExecutor(parallel_calls) as pool:
             for batch in batches:
-                outcomes = list(pool.map(attempt, batch.to_pylist()))
-                yield pa.RecordBatch.from_pylist(outcomes, pa.schema([*batch.schema, *added]))
+                fields = pa.schema([*batch.schema, *added.items()])
+                yield pa.RecordBatch.from_pylist(list(pool.map(attempt, batch.to_pylist())), fields)
 
-    schema = {**dict(searches.dtypes), **{name: RESPONSES[name] for name in added.names}}
+    schema = {**dict(searches.dtypes), **{name: RESPONSES[name] for name in added}}
     return searches.mapInArrow(attempt_all, ddl(schema))

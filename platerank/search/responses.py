@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from platerank.catalog import job
 from platerank.functions.json_text import parse_object, with_parsed

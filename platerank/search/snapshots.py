@@ -57,8 +57,8 @@ class Extracts(Versions):
 
     def snapshots(self, after: str = "") -> DataFrame:
         """The snapshots of the runs after the labelled one, with real arrays."""
-        stored = self._read("snapshots", SNAPSHOTS, after)
-        return stored.withColumns({name: F.from_json(name, "array<string>") for name in ARRAY_FIELDS})
+        arrays = {name: F.from_json(name, "array<string>") for name in ARRAY_FIELDS}
+        return self._read("snapshots", SNAPSHOTS, after).withColumns(arrays)
 
     def rejects(self) -> DataFrame:
         """Every failed response, with its body and the reason."""
@@ -77,6 +77,6 @@ def build_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     extracts.add(read_table(spark, data_dir, "search_responses"))
     snapshots = extracts.snapshots()
     sizes = snapshots.groupBy("run_ts").agg(F.expr("count(*) AS places"))
-    publish(sizes, out_dir, "places_per_run")
-    log.info("Unique places per run are in %s/places_per_run", out_dir)
+    for run_ts, places in sorted(publish(sizes, out_dir, "places_per_run").collect()):
+        log.info("Run %s: %d unique places", run_ts, places)
     return snapshots

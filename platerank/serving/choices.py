@@ -67,7 +67,10 @@ def by_cuisine(places: DataFrame, cuisines: DataFrame) -> DataFrame:
 
 
 def by_filters(scores: DataFrame, cuisines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per place and fitting choice of ``neighborhood``, ``cuisine`` and ``tier``."""
+    """One row per place and fitting choice of ``neighborhood``, ``cuisine`` and ``tier``.
+
+    That is about a dozen rows per place, so the places are first dealt out evenly over the tasks.
+    """
     narrow = scores.selectExpr(
         "place_id",
         *columns,
@@ -76,7 +79,7 @@ def by_filters(scores: DataFrame, cuisines: DataFrame, columns: Sequence[str]) -
         "string(price_level) AS own_tier",
     )
     return (
-        by_cuisine(narrow, cuisines)
+        by_cuisine(narrow.repartition("place_id"), cuisines)
         .selectExpr("* EXCEPT (own_label)", "explode(array('', own_label)) AS neighborhood")
         .selectExpr("* EXCEPT (own_tier)", "explode(array('', own_tier)) AS tier")
         .where("neighborhood IS NOT NULL AND tier IS NOT NULL")

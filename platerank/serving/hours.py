@@ -48,29 +48,24 @@ def weekly_ranges(places: DataFrame) -> DataFrame:
     """Replace the array ``hours`` by a row per range: ``weekday``, and its two minutes.
 
     Minutes count from the day's midnight, so a range that runs overnight closes after 1440.
-    Entries that are not a weekday with ranges, such as 'Monday: Closed', give no rows.
+    Entries that are not a weekday with ranges, such as 'Monday: Closed', give no rows. Places
+    are partitioned before they multiply, so that grouping their ranges needs no further shuffle.
     """
     kept = [column for column in places.columns if column != "hours"]
+    weekday = f"int(array_position(array({quoted(*WEEKDAYS)}), substring_index(entry, ':', 1)))"
     ranges = "replace(substring_index(entry, ': ', -1), 'Open 24 hours', '12:00 - 12:00 AM')"
+    # A range's parts are such as [11, 30, AM, -, 2, 30, PM]. A start may leave its half to the end.
+    opens = _minute_sql(hour=1, minute=2, half="if(size(parts) = 7, 3, -1)")
+    ends = _minute_sql(hour=-3, minute=-2, half="-1")
+    closes = f"if(ends > open_minute, ends, ends + {_MINUTES_PER_DAY})"
     return (
-        places.selectExpr(*kept, "explode(hours) AS text")
+        places.repartition("place_id")
+        .selectExpr(*kept, "explode(hours) AS text")
         .selectExpr(*kept, r"trim(regexp_replace(text, r'(?U)\s+', ' ')) AS entry")
-        .selectExpr(
-            *kept,
-            f"array_position(array({quoted(*WEEKDAYS)}), substring_index(entry, ':', 1)) AS weekday",
-            f"explode(if(entry RLIKE r'{_ENTRY}', split({ranges}, ', '), NULL)) AS span",
-        )
-        # Such as [11, 30, AM, -, 2, 30, PM]. A start without AM or PM takes the end's.
-        .selectExpr(*kept, "weekday", "split(replace(span, ':', ' '), ' ') AS parts")
-        .selectExpr(
-            *kept,
-            "int(weekday) AS weekday",
-            _minute_sql(hour=1, minute=2, half="if(size(parts) = 7, 3, -1)") + " AS open_minute",
-            _minute_sql(hour=-3, minute=-2, half="-1") + " AS end",
-        )
-        .selectExpr(
-            "* EXCEPT (end)", f"if(end > open_minute, end, end + {_MINUTES_PER_DAY}) AS close_minute"
-        )
+        .selectExpr("*", f"explode(if(entry RLIKE r'{_ENTRY}', split({ranges}, ', '), NULL)) span")
+        .selectExpr(*kept, f"{weekday} AS weekday", "split(replace(span, ':', ' '), ' ') AS parts")
+        .selectExpr(*kept, "weekday", f"{opens} AS open_minute", f"{ends} AS ends")
+        .selectExpr(*kept, "weekday", "open_minute", f"{closes} AS close_minute")
     )
 
 

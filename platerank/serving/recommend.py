@@ -132,7 +132,8 @@ def answer_questions(accepted: DataFrame, scores: DataFrame, page: int = MAX_TOP
 
     answers = top_per_group(pool, FILTERS, BEST_FIRST, min(depth, page)).join(questions, FILTERS)
     if depth > page:
-        answers = answers.unionByName(_later_pages(questions.where(f"row_limit > {page}"), pool, page))
+        deep = questions.where(f"row_limit > {page}")
+        answers = answers.unionByName(_later_pages(deep, pool, page))
     return answers.where("rank <= row_limit").select(*QUESTION, "requests", "rank", "place_id")
 
 
@@ -150,9 +151,8 @@ def _later_pages(questions: DataFrame, pool: DataFrame, page: int) -> DataFrame:
         *questions.columns,
         f"explode(sequence(1, least(last_page, (row_limit - 1) div {page}))) AS page",
     )
-    return (
-        ranked.join(pages, [*FILTERS, "page"])
-        .selectExpr("* EXCEPT (page, position)", "try_cast(position AS int) AS rank")
+    return ranked.join(pages, [*FILTERS, "page"]).selectExpr(
+        "* EXCEPT (page, position)", "try_cast(position AS int) AS rank"
     )
 
 

@@ -4,7 +4,8 @@ WITH scores AS (FROM {{score_history}} WHERE neighborhood IS NOT NULL), boards A
     WINDOW board AS (PARTITION BY as_of, neighborhood, category ORDER BY score DESC, place_id)
     QUALIFY rank <= 5
 ), earlier AS (
-    SELECT as_of + INTERVAL 1 MONTH AS as_of, neighborhood, category, place_id, rank AS previous_rank
+    SELECT as_of + INTERVAL 1 MONTH AS as_of, neighborhood, category, place_id,
+           rank AS previous_rank
     FROM boards
 )
 SELECT *, CASE sign(rank - previous_rank) WHEN -1 THEN 'up' WHEN 0 THEN 'same' WHEN 1 THEN 'down'

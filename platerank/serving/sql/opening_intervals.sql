@@ -5,7 +5,7 @@ WITH entries AS (
     FROM raw_restaurants
 ), spans AS (
     SELECT *, regexp_extract(
-        unnest(string_split(if(entry.rest = 'Open 24 hours', '12:00 AM - 12:00 AM', entry.rest), ', ')),
+        unnest(split(if(entry.rest = 'Open 24 hours', '12:00 AM - 12:00 AM', entry.rest), ', ')),
         '^((?:1[0-2]|[1-9]):[0-5]\d)( [AP]M)? [–-] ((?:1[0-2]|[1-9]):[0-5]\d)( [AP]M)$',
         ['opens', 'opens_half', 'closes', 'closes_half']) AS span
     FROM entries

@@ -40,13 +40,13 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir).rstrip("/") if out_dir else scratch_folder(spark)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back, in ``spark`` or their own session.
 
     This cuts the lineage, lets several readers share one computation, and gives the optimizer
     the true size, so that it broadcasts the result only if it really is small.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

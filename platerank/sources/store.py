@@ -55,6 +55,14 @@ class Versions:
         yield folder
         files.touch(self.spark, f"{folder}/{MARKER}")
 
+    def unused(self) -> list[str]:
+        """The folders that no new reader needs: here, those of writes that failed."""
+        committed = self.committed()
+        names = files.find(self.spark, self.path, _VERSION_PATTERN)
+        failed = {f"{self.path}/{name}" for name in names} - set(committed)
+        # One that is newer than every commit may still be in the making.
+        return sorted(folder for folder in failed if committed and folder < committed[-1])
+
     def scan(self, folders: Sequence[str], schema: Schema) -> DataFrame:
         """The rows of all Parquet files under ``folders``."""
         if not folders:
@@ -90,6 +98,10 @@ class Table(Versions):
             rows.selectExpr(*self.schema).write.parquet(folder)
         return self.scan([folder], self.schema)
 
+    def unused(self) -> list[str]:
+        """The failed writes, and all versions but the newest."""
+        return super().unused() + self.committed()[:-1]
+
 
 class Log(Versions):
     """A table that each write extends."""
@@ -138,7 +150,7 @@ class PeriodTable(Versions):
             stored = self.scan([current[p] for p in sorted(touched) if p in current], self.schema)
             merged = combine(stored, rows).selectExpr(*self.schema, self.period)
             with self.commit(label) as folder:
-                merged.write.partitionBy("period").parquet(folder)
+                merged.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
 
     def _current_folders(self) -> dict[str, str]:
         committed = set(self.committed())

@@ -8,27 +8,28 @@ from platerank.sources import files
 from platerank.sources.schemas import INPUT_TABLES, Schema, ddl
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table by its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
 
 
 def read_table_or_empty(spark: SparkSession, data_dir: str | None, name: str) -> DataFrame:
     """Scan a table that does not exist before the very first run."""
-    if data_dir and files.exists(spark, f"{data_dir}/{name}.parquet"):
+    if data_dir and files.exists(spark, table_path(data_dir, name)):
         return read_table(spark, data_dir, name)
     return empty_table(spark, INPUT_TABLES[name])
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_delivery: int | None = None
-) -> DataFrame:
-    """Read an input table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
-    if files_per_delivery:
-        reader = reader.option("maxFilesPerTrigger", files_per_delivery)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table as a stream. A delivery is all files that landed since the last one."""
     # A file source takes a single file only through a pattern, hence the braces.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    pattern = table_path(data_dir, f"{{{name}}}")
+    return spark.readStream.schema(ddl(INPUT_TABLES[name])).parquet(pattern)
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:

@@ -2,7 +2,7 @@
 
 After a stop, Spark replays the delivery that was under way. Each sink commits its output under
 the delivery's label, so a replay of a delivery that had already landed is recognized and skipped.
-A checkpoint and its tables therefore belong together, and lie in the same output folder.
+A checkpoint and its table therefore belong together, and lie in the same folder.
 """
 
 from __future__ import annotations
@@ -10,39 +10,67 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from platerank.sources.scratch import materialize
 from platerank.sources.store import Versions
 
+# Commits a delivery's rows to the sink under the given label.
+Apply = Callable[[DataFrame, str], object]
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the delivery that first brings it. For ``drain_updates``.
+
+    ``dropDuplicates`` on a stream would shuffle all copies of a row to one task, whereas an
+    aggregation folds them first. A delivery has one timestamp, which a replay keeps.
+    """
+    return (
+        stream.withColumn("delivered_at", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.expr("min(delivered_at) = max(delivered_at) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
-def drain(
-    stream: DataFrame,
-    sink: Versions,
-    apply: Callable[[DataFrame, str], object],
-    output_mode: str = "append",
-) -> None:
-    """Pass all that has landed to ``apply(rows, label)``, which commits to ``sink``, then stop."""
 
-    def apply_once(rows: DataFrame, number: int) -> None:
-        label = f"delivery{number:010d}"
-        if sink.covers(label):
-            # Stateful operators still have to see the rows, to bring their own state up to date.
-            rows.write.format("noop").mode("append").save()
-        else:
-            apply(rows, label)
+def drain(stream: DataFrame, sink: Versions, apply: Apply) -> None:
+    """Apply each delivery of a stream without state, until all that has landed is done."""
+    run_until_drained(stream, sink, lambda rows, number: _apply_once(sink, apply, rows, number))
 
-    drain_into(stream, f"{sink.path}/_checkpoint", apply_once, output_mode)
 
+def drain_updates(stream: DataFrame, sink: Versions, apply: Apply) -> None:
+    """As ``drain``, for the rows that each delivery changes in a streaming aggregation."""
 
-def drain_into(
+    def settle(rows: DataFrame, number: int) -> None:
+        # The state advances when the rows are computed, which has to happen once, even on a
+        # replay. They are read back in the sink's session, which still has adaptive execution.
+        _apply_once(sink, apply, materialize(rows, sink.spark), number)
+
+    run_until_drained(stream, sink, settle, "update")
+
+
+def run_until_drained(
     stream: DataFrame,
-    checkpoint: str,
-    apply: Callable[[DataFrame, int], None],
+    sink: Versions,
+    handle: Callable[[DataFrame, int], None],
     output_mode: str = "append",
 ) -> None:
-    """Pass all that has landed to ``apply(rows, number)``, which must bear a replay, then stop."""
-    writer = stream.writeStream.foreachBatch(apply).outputMode(output_mode)
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    """Pass each delivery and its number to ``handle``, which has to bear a replay, then stop."""
+    query = (
+        stream.writeStream.foreachBatch(handle)
+        .outputMode(output_mode)
+        .option("checkpointLocation", f"{sink.path}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _apply_once(sink: Versions, apply: Apply, rows: DataFrame, number: int) -> None:
+    label = f"delivery{number:010d}"
+    if not sink.covers(label):
+        apply(rows, label)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from platerank.catalog import job
 from platerank.functions.json_text import with_parsed
-from platerank.operators.merge import upsert
+from platerank.operators.merge import add_counts, upsert
 from platerank.scoring.rules import DEFAULT_RULES, RATING_CHANGE_SQL, ScoringRules
 from platerank.scoring.staging import stage_events
 from platerank.sources.scratch import output_folder
 from platerank.sources.store import PeriodTable
 from platerank.sources.tables import read_table, stream_table
-from platerank.streaming.deliveries import drain
+from platerank.streaming.deliveries import drain_updates, first_arrivals
 
 _VELOCITY_KEY = {"as_of_date": "date", "place_id": "string"}
 _VELOCITY = {**_VELOCITY_KEY, "updates": "bigint", "net_change": "double", "is_hot": "boolean"}
@@ -25,7 +25,8 @@ _COUNTED = {
     "rating_rises": "change_type = 'UPDATE' AND new_rating > old_rating",
     "rating_falls": "change_type = 'UPDATE' AND new_rating < old_rating",
 }
-_COUNTS = {"week_start": "date", "neighborhood": "string", **dict.fromkeys(_COUNTED, "bigint")}
+_COUNTS_KEY = {"week_start": "date", "neighborhood": "string"}
+_COUNTS = {**_COUNTS_KEY, **dict.fromkeys(_COUNTED, "bigint")}
 
 
 def weekly_velocity(events: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
@@ -58,12 +59,11 @@ def weekly_counts(staged: DataFrame, places: DataFrame) -> DataFrame:
     per_place = staged.groupBy("place_id", week).agg(
         *(F.expr(f"count_if({test}) AS {name}") for name, test in _COUNTED.items())
     )
-    return _add_up(per_place.join(places.select("place_id", "neighborhood"), "place_id", "left"))
-
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    totals = (F.expr(f"sum({name}) AS {name}") for name in _COUNTED)
-    return counts.groupBy("week_start", "neighborhood").agg(*totals)
+    return (
+        per_place.join(places.select("place_id", "neighborhood"), "place_id", "left")
+        .groupBy(*_COUNTS_KEY)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in _COUNTED))
+    )
 
 
 @job
@@ -75,7 +75,7 @@ def stream_velocity(spark: SparkSession, data_dir: str, out_dir: str | None = No
     def apply(changed: DataFrame, label: str) -> None:
         velocity.merge(changed, lambda a, b: upsert(a, b, list(_VELOCITY_KEY)), label)
 
-    drain(weekly_velocity(stream_table(spark, data_dir, "cdc_events")), velocity, apply, "update")
+    drain_updates(weekly_velocity(stream_table(spark, data_dir, "cdc_events")), velocity, apply)
     return velocity.read()
 
 
@@ -89,8 +89,10 @@ def stream_change_counts(
     places = read_table(spark, data_dir, "raw_restaurants")
 
     def apply(events: DataFrame, label: str) -> None:
-        counts.merge(weekly_counts(events, places), lambda a, b: _add_up(a.unionByName(b)), label)
+        arrived = weekly_counts(events, places)
+        counts.merge(arrived, lambda a, b: add_counts(a, b, list(_COUNTS_KEY)), label)
 
-    dated = stage_events(stream_table(spark, data_dir, "cdc_events")).where("detected_at IS NOT NULL")
-    drain(dated.dropDuplicates(["event_id"]), counts, apply)
+    events = stage_events(stream_table(spark, data_dir, "cdc_events"))
+    dated = events.where("detected_at IS NOT NULL").drop("old_review_count", "new_review_count")
+    drain_updates(first_arrivals(dated), counts, apply)
     return counts.read()

@@ -14,10 +14,10 @@ from platerank.scoring.scores import SCORES_TABLE, compute_scores
 from platerank.serving.recommend import QUESTION, answer_questions
 from platerank.serving.requests import accepted_requests, rejected_requests
 from platerank.sources.schemas import SCORES
-from platerank.sources.scratch import materialize, output_folder
+from platerank.sources.scratch import output_folder
 from platerank.sources.store import Log, Table
 from platerank.sources.tables import stream_table
-from platerank.streaming.deliveries import drain
+from platerank.streaming.deliveries import drain_updates, first_arrivals
 
 _ANSWERS = {"request_id": "bigint", "status": "string", "place_ids": "array<string>"}
 
@@ -52,8 +52,8 @@ def stream_recommendations(
     answers = Log(spark, f"{out_dir}/answers", _ANSWERS)
 
     def apply(requests: DataFrame, label: str) -> None:
-        answers.append(answer_lists(materialize(requests), scores), label)
+        answers.append(answer_lists(requests, scores), label)
 
     requests = stream_table(spark, data_dir, "recommendation_requests")
-    drain(requests.dropDuplicates(["request_id"]), answers, apply)
+    drain_updates(first_arrivals(requests), answers, apply)
     return answers.read()

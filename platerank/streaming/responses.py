@@ -3,58 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from platerank.catalog import job
 from platerank.functions.times import timestamp_sql
 from platerank.operators.merge import upsert
 from platerank.plans.refresh import Warehouse
-from platerank.search.grid import RESULT_CAP
-from platerank.search.responses import ID_ONLY, parse_responses, rejected_responses
+from platerank.search.responses import parse_responses, rejected_responses
 from platerank.search.snapshots import SEARCH_ORDER, first_occurrences, snapshot_rows
 from platerank.sources.schemas import PLACES, REJECTS
 from platerank.sources.scratch import cached, output_folder
 from platerank.sources.store import PeriodTable
 from platerank.sources.tables import stream_table
-from platerank.streaming.deliveries import drain, drain_into
+from platerank.streaming.deliveries import drain, run_until_drained
 
 # Stored winners keep their search order, so that an earlier search can still displace them.
 _LIVE_SNAPSHOTS = {"run_ts": "timestamp_ntz", **PLACES, **SEARCH_ORDER}
 
-_HEALTH_KEY = {"window_start": "timestamp_ntz", "included_type": "string"}
-_HEALTH = {
-    **_HEALTH_KEY,
-    **dict.fromkeys(("responses", "failed", "empty", "at_cap", "elements"), "bigint"),
-    "failure_rate": "double",
-}
-
-
-def search_health(responses: DataFrame) -> DataFrame:
-    """Failed, empty and full responses per ten minutes and place type, for a table or a stream.
-
-    There is no watermark, because a response counts however late it comes.
-    """
-    outcomes = parse_responses(responses, ID_ONLY).selectExpr(
-        "response_id",
-        "received_at",
-        "included_type",
-        "if(reason IS NULL, coalesce(array_size(places), 0), NULL) AS results",
-    )
-    return (
-        outcomes.dropDuplicates(["response_id"])
-        .groupBy(F.window("received_at", "10 minutes"), "included_type")
-        .agg(
-            F.expr("count(*) AS responses"),
-            F.expr("count_if(results IS NULL) AS failed"),
-            F.expr("count_if(results = 0) AS empty"),
-            F.expr(f"count_if(results >= {RESULT_CAP}) AS at_cap"),
-            F.expr("coalesce(sum(results), 0) AS elements"),
-        )
-        .selectExpr(
-            "window.start AS window_start", "* EXCEPT (window)", "failed / responses AS failure_rate"
-        )
-    )
-
 
 @job
 def stream_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,8 +33,7 @@ def stream_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             warehouse.ingest(responses.where(f"run_ts = {timestamp_sql(run_ts)}"))
         warehouse.publish()
 
-    responses = stream_table(spark, data_dir, "search_responses")
-    drain_into(responses, f"{warehouse.extracts.path}/_checkpoint", apply)
+    run_until_drained(stream_table(spark, data_dir, "search_responses"), warehouse.extracts, apply)
     return warehouse.scores.read()
 
 
@@ -95,18 +58,3 @@ def stream_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def live_rejects(spark: SparkSession, out_dir: str) -> PeriodTable:
     """The failed responses that ``stream_snapshot`` has set aside, each once."""
     return PeriodTable(spark, f"{out_dir}/live_rejects", REJECTS, "date(run_ts)")
-
-
-@job
-def stream_search_health(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Watch a running collection for failed, empty and full responses."""
-    path = f"{output_folder(spark, out_dir)}/search_health"
-    health = PeriodTable(spark, path, _HEALTH, "trunc(date(window_start), 'week')")
-
-    def apply(changed: DataFrame, label: str) -> None:
-        health.merge(changed, lambda a, b: upsert(a, b, list(_HEALTH_KEY)), label)
-
-    drain(search_health(stream_table(spark, data_dir, "search_responses")), health, apply, "update")
-    return health.read()

@@ -1,5 +1,6 @@
 WITH answers AS (
-    SELECT request_id, list(place_id ORDER BY rank) AS place_ids FROM {{recommendations}} GROUP BY ALL
+    SELECT request_id, list(place_id ORDER BY rank) AS place_ids
+    FROM {{recommendations}} GROUP BY ALL
 ), valid AS {{valid_requests}}
 SELECT request_id, 'ok' AS status, coalesce(place_ids, []) AS place_ids
 FROM valid LEFT JOIN answers USING (request_id)

@@ -33,7 +33,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    """The sample tables, with enough places to judge a model on."""
+    """The sample tables, with enough places to test a model on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

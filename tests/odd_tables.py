@@ -8,6 +8,7 @@ import random
 from datetime import datetime, timedelta
 
 from platerank.scoring.staging import PRICE_LEVELS
+from platerank.serving.choices import CATEGORIES
 from platerank.sources.schemas import ARRAY_FIELDS, TRACKED_FIELDS
 from tests.support import observation, place, response, week
 
@@ -58,10 +59,10 @@ VALUES = {
 # The poles, both sides of the 180th meridian, and the point that missing coordinates turn into.
 CENTRES = [(0.0, 0.0), (10.0, 179.9999), (89.9995, 0.0)]
 
-UNREADABLE_ARRAYS = ['["a"', '["a"] x', '["a"]["b"]', "['a']", '["a", 1]', "[null]", "{}", "Open", ""]
-UNREADABLE_OBJECTS = [None, "", "null", "[]", '"text"', '{"rating": 4', '{"rating": 4} x', "{}{}"]
+BAD_ARRAYS = ['["a"', '["a"] x', '["a"]["b"]', "['a']", '["a", 1]', "[null]", "{}", "Open", ""]
+BAD_OBJECTS = [None, "", "null", "[]", '"text"', '{"rating": 4', '{"rating": 4} x', "{}{}"]
 ODD_BODIES = [
-    *UNREADABLE_OBJECTS,
+    *BAD_OBJECTS,
     " ",
     "{}",
     "<html></html>",
@@ -94,9 +95,7 @@ TIMES = [
 def odd_tables(seed=0):
     """Rows for all ten input tables."""
     draw = random.Random(seed)
-    places = [
-        place(place_id, **_values(draw), ingested_at=draw.choice(TIMES[:-1])) for place_id in IDS[:48]
-    ]
+    places = [place(i, **_values(draw), ingested_at=draw.choice(TIMES[:-1])) for i in IDS[:48]]
     state = [
         {**(row if draw.random() < 0.7 else _changed(draw, row)), "hash": "x", "last_seen": week(9)}
         for row in [*places[4:], place("gone", **_values(draw))]
@@ -188,7 +187,7 @@ def _observations(draw, state):
             flat = {name: values[name] for name in (*TRACKED_FIELDS, "lat", "lng")}
             for name in ARRAY_FIELDS:
                 unreadable = draw.random() < 0.1
-                flat[name] = draw.choice(UNREADABLE_ARRAYS) if unreadable else _spell(draw, flat[name])
+                flat[name] = draw.choice(BAD_ARRAYS) if unreadable else _spell(draw, flat[name])
             number = draw.randrange(10**12)
             label = values["neighborhood"] or ""
             rows.append(observation(number, run, place_id, neighborhood=label, **flat))
@@ -197,7 +196,7 @@ def _observations(draw, state):
 
 def _image(draw):
     if draw.random() < 0.15:
-        return draw.choice(UNREADABLE_OBJECTS)
+        return draw.choice(BAD_OBJECTS)
     values = _values(draw)
     image = {name: values[name] for name in draw.sample(TRACKED_FIELDS, 8)}
     if draw.random() < 0.3:
@@ -227,7 +226,7 @@ def _request(draw, number):
     return {
         "request_id": number,
         "requested_at": week(0) + timedelta(seconds=number),
-        "category": sometimes("best_overall", "hot_right_now", "hidden_gem", "new_spot", "new_spots"),
+        "category": sometimes(*(category.name for category in CATEGORIES), "new_spots"),
         "neighborhood": sometimes(*LABELS, "nowhere", "n%"),
         "cuisine": sometimes("CAFE", "café", "s_shi", "%", "_", "0\\", '","', "(a.*", "'", " bar"),
         "price": sometimes("1", "2", "002", "0", "-1", "2.0", " 2", "2\n", "٢", "9" * 50),

@@ -1,14 +1,17 @@
 """Fetching a run's searches. The search service is made up for the test."""
 
 import json
+import os
+import time
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from platerank.search.fanout import fetch_searches, landed_responses
+from platerank.search.fanout import fetch_searches
 from platerank.search.grid import plan_searches
-from platerank.search.responses import parse_responses, returned_places
+from platerank.search.responses import flatten_places
 from platerank.sources.schemas import INPUT_TABLES
-from platerank.sources.store import Log
+from platerank.sources.tables import read_table
 from tests.support import frame, rows_of, week
 
 
@@ -30,32 +33,34 @@ def service(call_log):
     return fetch
 
 
-def test_a_restart_fetches_only_what_has_not_landed(spark, searches, tmp_path, monkeypatch):
+def test_bodies_and_errors_land_where_the_other_jobs_read_them(spark, searches, tmp_path):
     call_log = tmp_path / "calls.txt"
-    arguments = (searches, service(call_log), week(0), str(tmp_path))
-    append = Log.append
-
-    def append_and_fail(*values):
-        append(*values)
-        raise OSError("machine lost")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Log, "append", append_and_fail)
-        fetch_searches(*arguments, wave_size=4)
-    assert landed_responses(spark, str(tmp_path)).read().count() == 4
-
-    fetch_searches(*arguments, wave_size=4)
-    responses = fetch_searches(*arguments)
-    assert rows_of(responses, "request_seq", "error") == [
-        (n, "TimeoutError: no answer" if n in (2, 3) else None) for n in range(6)
-    ]
-    found = returned_places(parse_responses(responses))
-    assert set(rows_of(found, "place_id")) == {("food in North",), ("food in Époque",)}
-    assert sorted(call_log.read_text().split()) == list("012345")
-
-
-def test_each_run_is_fetched_anew_under_its_own_ids(spark, searches, tmp_path):
-    for run in (0, 1):
-        fetch_searches(searches, service(tmp_path / "calls.txt"), week(run), str(tmp_path))
-    ids = rows_of(landed_responses(spark, str(tmp_path)).read(), "response_id")
-    assert len(set(ids)) == 12
+    for run in (0, 1, 1):
+        responses = fetch_searches(searches, service(call_log), week(run), str(tmp_path))
+        assert rows_of(responses, "request_seq", "error") == [
+            (n, "TimeoutError: no answer" if n in (2, 3) else None) for n in range(6)
+        ]
+    found = rows_of(flatten_places(spark, str(tmp_path)), "place_id")
+    assert found == [("food in North",)] * 4 + [("food in Époque",)] * 4
+    assert sorted(call_log.read_text().split()) == sorted("012345" * 2)
+
+
+def test_a_restart_fetches_only_what_has_not_landed(spark, searches, tmp_path):
+    def lose_a_machine(search):
+        if search["request_seq"] == 5:
+            deadline = time.monotonic() + 30
+            while not any(tmp_path.glob("*.parquet/part-*")) and time.monotonic() < deadline:
+                time.sleep(0.1)
+            os._exit(1)
+        return "{}"
+
+    with pytest.raises(Py4JJavaError):
+        fetch_searches(searches, lose_a_machine, week(0), str(tmp_path), searches_per_task=1)
+    stored = read_table(spark, str(tmp_path), "search_responses")
+    landed = [row.request_seq for row in stored.collect()]
+    assert landed
+
+    call_log = tmp_path / "calls.txt"
+    responses = fetch_searches(searches, service(call_log), week(0), str(tmp_path))
+    assert sorted([*landed, *map(int, call_log.read_text().split())]) == list(range(6))
+    assert responses.count() == 6

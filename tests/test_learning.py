@@ -4,7 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from platerank.learning.gaps import infer_cuisine, predict_cuisines, predict_price_tier, predict_tiers
+from platerank.learning.gaps import (
+    infer_cuisine,
+    predict_cuisines,
+    predict_price_tier,
+    predict_tiers,
+)
 from platerank.learning.outlook import (
     HORIZON,
     backtest_counts,
@@ -69,7 +74,8 @@ def test_forecasts_beat_assuming_no_change(spark, large_sample_dir, tmp_path):
 def test_places_that_rose_were_given_higher_chances(spark, large_sample_dir, tmp_path):
     chances = predict_hot_places(spark, large_sample_dir, str(tmp_path)).collect()
     assert all(0 <= row.rise_probability <= 1 for row in chances)
-    rose, stayed = ([r.rise_probability for r in chances if r.rose is kind] for kind in (True, False))
+    rose = [row.rise_probability for row in chances if row.rose]
+    stayed = [row.rise_probability for row in chances if row.rose is False]
     auc = (np.sign(np.subtract.outer(rose, stayed)).mean() + 1) / 2
     assert auc >= 0.6
     metrics = read_published(spark, str(tmp_path), "rise_probability_metrics").first()
@@ -80,7 +86,7 @@ def test_places_that_rose_were_given_higher_chances(spark, large_sample_dir, tmp
     ("backtest", "prediction"),
     [(backtest_counts, "forecast_count"), (backtest_rises, "rise_probability")],
 )
-def test_neither_later_runs_nor_row_order_change_an_outlook(spark, sample_dir, backtest, prediction):
+def test_an_outlook_ignores_later_runs_and_row_order(spark, sample_dir, backtest, prediction):
     observations = read_table(spark, sample_dir, "place_snapshots")
     later = f"run_ts > TIMESTAMP_NTZ '{latest_run(observations) - HORIZON}'"
     altered = observations.withColumns(
@@ -140,7 +146,8 @@ def test_distinct_places_are_estimated_closely(spark, large_sample_dir):
                   count(DISTINCT run_ts), count(DISTINCT place_id)
            FROM place_snapshots GROUP BY CUBE (neighborhood, run_month)""",
     )
-    estimates = {row[:3]: row[3] for row in rows_of(approx_distinct_places(spark, large_sample_dir))}
+    estimated = approx_distinct_places(spark, large_sample_dir)
+    estimates = {row[:3]: row[3] for row in estimated.collect()}
     assert estimates == pytest.approx({row[:3]: row[3] for row in exact}, rel=0.05, abs=2)
 
 

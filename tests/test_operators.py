@@ -108,7 +108,8 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark, links_per_task):
     links = [(f"chain{i}", f"chain{i + 1}") for i in range(200)]
     links += [(f"ray{i}", "hub") for i in range(100)] + [("hub", "hub"), ("hub", "ray1")]
     links += [tuple(map(str, draw.sample(range(150), 2))) for _ in range(70)]
-    found = connected_components(frame(spark, {"a": "string", "b": "string"}, links), links_per_task)
+    graph = frame(spark, {"a": "string", "b": "string"}, links)
+    found = connected_components(graph, links_per_task)
     nodes = {node for link in links for node in link}
     assert found.count() == len(nodes)
     assert labelled_groups(found.collect()) == linked_groups(nodes, links)

@@ -44,14 +44,15 @@ def in_reach(origin):
 def test_aggregates_cover_exactly_the_targets_in_reach(sites, max_cube_targets):
     targets = sites.selectExpr("lat", "lng", "target_id AS total", "target_id AS lowest")
     measures = {"total": "sum", "lowest": "min"}
-    found = aggregate_within(sites.select("lat", "lng"), targets, RADIUS_M, measures, max_cube_targets)
+    origins = sites.select("lat", "lng")
+    found = aggregate_within(origins, targets, RADIUS_M, measures, max_cube_targets)
     assert set(rows_of(found)) == {(*p, sum(in_reach(p)), min(in_reach(p))) for p in POINTS}
 
 
 @cube_limits
 def test_nearest_targets_come_in_order(sites, max_cube_targets):
     found = nearest_within(sites, sites, RADIUS_M, 4, max_cube_targets)
-    nearest = {(lat, lng): ids for lat, lng, ids in rows_of(found, "lat", "lng", "nearest.target_id")}
+    nearest = {row[:2]: row[2] for row in rows_of(found, "lat", "lng", "nearest.target_id")}
     assert nearest == {point: in_reach(point)[:4] for point in POINTS}
 
 

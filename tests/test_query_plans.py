@@ -47,7 +47,7 @@ def test_no_product_no_single_task_and_no_python(spark, sample_dir, plan_of, nam
 
 @pytest.mark.parametrize("count", [1, MAX_TOP_ROWS])
 def test_top_rows_are_cut_before_the_shuffle(spark, plan_of, count):
-    plan = plan_of(top_per_group(spark.range(9), ["id % 2"], "id", count))
+    plan = plan_of(top_per_group(spark.range(1_000_000), ["id % 2"], "id", count))
     assert f"row_number(), {count}, Partial" in plan
 
 

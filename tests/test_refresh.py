@@ -90,15 +90,22 @@ def test_a_second_refresh_writes_nothing(spark, unbroken):
 def test_a_refresh_that_is_stopped_at_every_step_ends_the_same(spark, unbroken, tmp_path):
     reader = Warehouse(spark, str(tmp_path))
     reader.refresh(frame(spark, RESPONSES, RUNS[0]))
-    log_and_state = rows_of(reader.changes.events()), rows_of(reader.changes.state())
+    log, state = rows_of(reader.changes.events()), rows_of(reader.changes.state())
     for step in Step:
         with pytest.raises(Stopped):
             restarted = Warehouse(spark, str(tmp_path), on_step=stop_at(step))
             restarted.refresh(frame(spark, RESPONSES, ALL_RUNS if step is Step.EXTRACTED else []))
         if step is Step.EVENTS_WRITTEN:
-            assert (rows_of(reader.changes.events()), rows_of(reader.changes.state())) == log_and_state
+            assert rows_of(reader.changes.events()) == log
+            assert rows_of(reader.changes.state()) == state
     assert contents(reader) == contents(unbroken)
 
+    in_use = [reader.changes.events(), reader.changes.state(), reader.extracts.snapshots()]
+    in_use += [table.read() for table in (reader.places, reader.photos, reader.scores)]
+    used_files = " ".join(file for rows in in_use for file in rows.inputFiles())
+    unused = reader.unused_folders()
+    assert len(unused) == 6 and not any(folder in used_files for folder in unused)
+
 
 def test_failed_checks_do_not_hold_the_scores_back(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))

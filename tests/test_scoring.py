@@ -3,8 +3,6 @@
 import bisect
 from datetime import datetime
 
-import pytest
-
 from platerank.changes.compaction import CompactedLog
 from platerank.functions.times import DEFAULT_NOW
 from platerank.quality.checks import ModelChecks, all_passed, run_checks

@@ -95,7 +95,8 @@ def test_ranges_take_the_end_half_and_run_overnight(spark):
         "Friday: Closed",
         None,
     ]
-    assert rows_of(weekly_ranges(frame(spark, {"hours": "array<string>"}, [(entries,)]))) == [
+    places = frame(spark, {"place_id": "string", "hours": "array<string>"}, [("a", entries)])
+    assert rows_of(weekly_ranges(places).drop("place_id")) == [
         (1, 1020, 1320),
         (1, 690, 870),
         (2, 0, 1440),

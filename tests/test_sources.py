@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from platerank.functions.times import timestamp_sql
 from platerank.sources.conform import conform
+from platerank.sources.schemas import PLACES
 from platerank.sources.scratch import materialize, scratch_folder
 from platerank.sources.store import Log, PeriodTable, Table, publish, read_published
 from platerank.sources.tables import read_table_or_empty
@@ -91,8 +92,8 @@ def test_foreign_types_are_brought_into_the_schema(spark):
     foreign = spark.sql("""
         SELECT * FROM VALUES (float(4.3), 12.5, '["a"]', '2024-07-07T01:02:03.5', 1),
                              (NULL, 4.4, '["a"', 'soon', 2)
-        AS t(RATING, REVIEWS, TYPES, SEEN, UNUSED)""")
-    schema = {"rating": "double", "reviews": "bigint", "types": "array<string>", "seen": "timestamp_ntz"}
+        AS t(RATING, REVIEW_COUNT, TYPES, INGESTED_AT, UNUSED)""")
+    schema = {name: PLACES[name] for name in ("rating", "review_count", "types", "ingested_at")}
     conformed = conform(foreign, schema)
     assert dict(conformed.dtypes) == schema
     assert rows_of(conformed) == [

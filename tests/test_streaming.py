@@ -54,7 +54,7 @@ def test_a_stream_survives_a_stop_right_after_a_commit(spark, tmp_path, monkeypa
         raise OSError("machine lost")
 
     land(data_dir, source, second)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="machine lost"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
         patch.setattr(files, "touch", commit_and_fail)
         job(spark, data_dir, out_dir)
 
