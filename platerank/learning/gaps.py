@@ -9,7 +9,7 @@ from platerank.catalog import job
 from platerank.functions.text import words
 from platerank.learning.metrics import report
 from platerank.learning.naive_bayes import predict_held_out
-from platerank.operators.patterns import contains_pattern
+from platerank.operators.patterns import with_pattern_hits
 from platerank.scoring.staging import PRICE_LEVELS, read_staged_places
 from platerank.serving.choices import TYPES_TEXT_SQL
 from platerank.sources.scratch import materialize
@@ -65,18 +65,11 @@ def predict_cuisines(places: DataFrame, cuisines: DataFrame) -> DataFrame:
     terms = sorted(row.term for row in cuisines.where("term <> ''").take(MAX_CUISINES + 1))
     if len(terms) > MAX_CUISINES:
         raise ValueError(f"At most {MAX_CUISINES} cuisines can be learned at once.")
-    types = F.col("types_text")
-    matched = (
-        F.when(contains_pattern(types, F.lower(F.lit(term))), number)
-        for number, term in enumerate(terms, 1)
-    )
     examples = materialize(
-        places.where("name <> ''")
-        .selectExpr("place_id AS id", "name", f"lower({TYPES_TEXT_SQL}) AS types_text")
-        .select(
-            "id",
+        with_pattern_hits(places.where("name <> ''"), TYPES_TEXT_SQL, terms).select(
+            F.expr("place_id AS id"),
             words("name").alias("features"),
-            F.array_compact(F.array(*matched).cast("array<int>")).alias("labels"),
+            F.expr("array_compact(transform(hits, (hit, i) -> nvl2(hit, i + 1, NULL))) AS labels"),
         )
     )
     return examples.join(predict_held_out(examples, len(terms)), "id").select(

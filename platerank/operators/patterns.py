@@ -1,4 +1,4 @@
-"""Matching texts against many substring patterns at once.
+"""Matching texts against many substring patterns at once, ignoring case.
 
 In a pattern ``_`` matches any one character and ``%`` any run; everything else is literal.
 """
@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platerank.functions.text import character_runs
@@ -21,12 +21,6 @@ _ANCHOR_LENGTH = 3
 _TEXTS_PER_TASK = 10_000
 
 
-def contains_pattern(text: Column, pattern: Column) -> Column:
-    """Whether ``pattern`` occurs anywhere in ``text``; null if either is null."""
-    escaped = F.replace(pattern, F.lit("\\"), F.lit("\\\\"))
-    return F.like(text, F.concat(F.lit("%"), escaped, F.lit("%")))
-
-
 def match_patterns(
     rows: DataFrame,
     text: str,
@@ -35,40 +29,50 @@ def match_patterns(
     row_key: str,
     max_inline: int = MAX_INLINE_PATTERNS,
 ) -> DataFrame:
-    """One row per input row and ``pattern`` that its ``text`` column holds, ignoring case.
+    """One row per input row and ``pattern`` that occurs in the SQL expression ``text``.
 
     ``patterns`` has distinct, non-empty values. Every row also comes once with the pattern '',
     which stands for no filter and is all that a null text matches.
     """
-    lowered = rows.withColumn(text, F.lower(text))
-    listed = [row.pattern for row in patterns.limit(max_inline + 1).collect()]
+    listed = sorted(row.pattern for row in patterns.take(max_inline + 1))
     if len(listed) <= max_inline:
-        matched = _match_inline(lowered, text, sorted(listed))
-    else:
-        lowered = materialize(lowered)
-        hits = _match_by_anchor(lowered.select(text).distinct(), text, patterns)
-        filtered = salted_join(lowered, hits, [text], spread_by=row_key)
-        matched = lowered.selectExpr("*", "'' AS pattern").unionByName(filtered)
-    return matched.drop(text)
-
-
-def _match_inline(rows: DataFrame, text: str, patterns: Sequence[str]) -> DataFrame:
-    searched = F.col(text)
-    hits = [
-        F.when(contains_pattern(searched, F.lower(pattern)), pattern)
-        for pattern in map(F.lit, patterns)
-    ]
-    return rows.withColumn("pattern", F.explode(F.array(F.lit(""), *hits))).where(
-        "pattern IS NOT NULL"
-    )
+        return (
+            with_pattern_hits(rows, text, listed)
+            .selectExpr(*rows.columns, "explode(concat(array(''), hits)) AS pattern")
+            .where("pattern IS NOT NULL")
+        )
+    texts = materialize(rows.selectExpr("*", f"lower({text}) AS _text"))
+    hits = _match_by_anchor(texts.select("_text").distinct(), patterns)
+    filtered = salted_join(texts, hits, ["_text"], spread_by=row_key)
+    return texts.selectExpr("*", "'' AS pattern").unionByName(filtered).drop("_text")
+
+
+def with_pattern_hits(rows: DataFrame, text: str, patterns: Sequence[str]) -> DataFrame:
+    """Add ``hits``: a few ``patterns`` in their order, with null for each that the text lacks."""
+    # Patterns enter as values, never as SQL. The optimizer folds them into the tests.
+    offered = rows.withColumns({"_text": F.lower(F.expr(text)), "_all": F.lit(list(patterns))})
+    listed = (f"_all[{i}]" for i in range(len(patterns)))
+    tests = ", ".join(f"if({_occurs_sql(pattern)}, {pattern}, NULL)" for pattern in listed)
+    return offered.selectExpr(*rows.columns, f"CAST(array({tests}) AS array<string>) AS hits")
+
+
+def _occurs_sql(pattern: str) -> str:
+    """SQL for whether ``pattern`` occurs in the lower-case column ``_text``.
+
+    ``LIKE`` backtracks without end on a pattern such as '%_%_%_%_%_%_x', and patterns come from
+    users. Here each piece between two ``%`` settles for its first match, which is just as exact.
+    """
+    escaped = rf"regexp_replace(lower({pattern}), r'[\p{{Punct}}&&[^%_]]', r'\\$0')"
+    pieces = f"replace(replace({escaped}, '_', '.'), '%', ')(?>.*?')"
+    return rf"""if({pattern} RLIKE '[%_]',
+                   _text RLIKE concat(r'(?s)\A(?>.*?', {pieces}, ')'),
+                   contains(_text, lower({pattern})))"""
 
 
-def _match_by_anchor(texts: DataFrame, text: str, patterns: DataFrame) -> DataFrame:
+def _match_by_anchor(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     """Try each pattern only on the texts that hold its rarest run of literal characters."""
-    runs = [character_runs(text, length) for length in range(1, _ANCHOR_LENGTH + 1)]
-    index = materialize(
-        texts.select(text, F.explode(F.concat(F.array(F.lit("")), *runs)).alias("anchor"))
-    )
+    runs = [character_runs("_text", length) for length in range(1, _ANCHOR_LENGTH + 1)]
+    index = materialize(texts.withColumn("anchor", F.explode(F.concat(F.lit([""]), *runs))))
     literals = patterns.selectExpr("pattern", "explode(split(lower(pattern), '[%_]')) AS literal")
     anchors = F.when(F.length("literal") < _ANCHOR_LENGTH, F.array("literal")).otherwise(
         character_runs("literal", _ANCHOR_LENGTH)
@@ -81,7 +85,7 @@ def _match_by_anchor(texts: DataFrame, text: str, patterns: DataFrame) -> DataFr
         .agg(F.expr("min(struct(coalesce(count, 0), anchor)).anchor AS anchor"))
     )
     return (
-        salted_join(index, rarest, ["anchor"], spread_by=text, rows_per_task=_TEXTS_PER_TASK)
-        .where(contains_pattern(F.col(text), F.lower("pattern")))
-        .select(text, "pattern")
+        salted_join(index, rarest, ["anchor"], spread_by="_text", rows_per_task=_TEXTS_PER_TASK)
+        .where(_occurs_sql("pattern"))
+        .select("_text", "pattern")
     )

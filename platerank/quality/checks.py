@@ -63,6 +63,8 @@ CHECKS = (
     ),
 )
 
+_CHECK_KEY = ("model", "column_name", "check_name")
+
 
 def run_checks(
     models: Mapping[str, DataFrame], checks: Sequence[ModelChecks] = CHECKS
@@ -70,33 +72,34 @@ def run_checks(
     """One row per check with its number of ``failures``.
 
     Failures are rows for 'not_null', and distinct values for 'unique' and 'accepted_values'.
-    A model's column checks share one scan, and only its key is shuffled.
+    Each model is scanned once, and all checks are counted in the same two shuffles.
     """
-    return reduce(DataFrame.union, (_check_model(models[c.model], c) for c in checks))
-
-
-def _check_model(rows: DataFrame, checks: ModelChecks) -> DataFrame:
-    strays = {
-        column: f"if({column} IN ({quoted(*values)}), NULL, {column})"
-        for column, values in checks.accepted.items()
-    }
-    counts = [(column, "not_null", f"count_if({column} IS NULL)") for column in checks.not_null]
-    counts += [(c, "accepted_values", f"count(DISTINCT {stray})") for c, stray in strays.items()]
-    repeats = [(checks.key, "unique", f"count_if({checks.key} IS NOT NULL AND count > 1)")]
-    return _tally(rows, checks.model, counts).union(
-        _tally(rows.groupBy(checks.key).count(), checks.model, repeats)
+    failures = """CASE WHEN check_name = 'not_null' THEN copies
+                       WHEN check_name = 'unique' THEN int(copies > 1)
+                       ELSE int(copies > 0) END"""
+    return (
+        reduce(DataFrame.union, (_suspects(models[check.model], check) for check in checks))
+        .groupBy(*_CHECK_KEY, "value")
+        .agg(F.expr("count_if(suspect) AS copies"))
+        .groupBy(*_CHECK_KEY)
+        .agg(F.expr(f"sum({failures}) AS failures"))
+        .selectExpr("*", "failures = 0 AS passed")
     )
 
 
-def _tally(rows: DataFrame, model: str, counts: Sequence[tuple[str, str, str]]) -> DataFrame:
-    results = ", ".join(
-        f"struct('{column}' AS column_name, '{check}' AS check_name, {count} AS failures)"
-        for column, check, count in counts
-    )
+def _suspects(rows: DataFrame, checks: ModelChecks) -> DataFrame:
+    """The values that may fail a check, and one blank per check so that each gets its row."""
+    tests = [(checks.key, "unique", "IS NOT NULL")]
+    tests += [(column, "not_null", "IS NULL") for column in checks.not_null]
+    tests += [(c, "accepted_values", f"NOT IN ({quoted(*v)})") for c, v in checks.accepted.items()]
+    names = [quoted(checks.model, column, check) for column, check, _ in tests]
+    cells = [f"{name}, string({c}), {c} {test}" for name, (c, _, test) in zip(names, tests)]
+    blanks = ", ".join(f"({name}, NULL, false)" for name in names)
     return (
-        rows.selectExpr(f"array({results}) AS results")
-        .selectExpr(f"{quoted(model)} AS model", "inline(results)")
-        .selectExpr("*", "failures = 0 AS passed")
+        rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)})")
+        .toDF(*_CHECK_KEY, "value", "suspect")
+        .where("suspect")
+        .union(rows.sparkSession.sql(f"VALUES {blanks}").coalesce(1))
     )
 
 

@@ -58,11 +58,10 @@ def by_category(scores: DataFrame, categories: Sequence[Category] = CATEGORIES)
 def by_cuisine(places: DataFrame, cuisines: DataFrame) -> DataFrame:
     """One row per place and ``cuisine`` that finds it, and one with ''.
 
-    ``cuisines`` has a single text column. The result no longer has ``all_types``.
+    ``cuisines`` has a single text column.
     """
     patterns = cuisines.toDF("pattern").where("pattern <> ''").distinct()
-    texts = places.selectExpr("* EXCEPT (all_types)", f"{TYPES_TEXT_SQL} AS types_text")
-    matched = match_patterns(texts, "types_text", patterns, row_key="place_id")
+    matched = match_patterns(places, TYPES_TEXT_SQL, patterns, row_key="place_id")
     return matched.withColumnRenamed("pattern", "cuisine")
 
 

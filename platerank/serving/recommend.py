@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from platerank.catalog import job
 from platerank.functions.times import DEFAULT_NOW
-from platerank.operators.patterns import contains_pattern
+from platerank.operators.patterns import with_pattern_hits
 from platerank.operators.ranking import MAX_TOP_ROWS, top_per_group
 from platerank.operators.sequence import with_sequence
 from platerank.operators.skew import salted_join
@@ -80,8 +80,8 @@ def filter_places(
     if neighborhood:
         places = places.where(F.lower("neighborhood") == F.lower(F.lit(neighborhood)))
     if cuisine:
-        types = F.lower(F.expr(TYPES_TEXT_SQL))
-        places = places.where(contains_pattern(types, F.lower(F.lit(cuisine))))
+        tested = with_pattern_hits(places, TYPES_TEXT_SQL, [cuisine])
+        places = tested.where("hits[0] IS NOT NULL").drop("hits")
     if price not in (None, ""):
         if not re.fullmatch(WHOLE_NUMBER, str(price)):
             raise ValueError(f"price must be an integer, got {price!r}")

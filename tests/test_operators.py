@@ -86,6 +86,7 @@ def test_for_each_entry_repeats_rows_in_entry_order(spark, max_inline):
 def test_patterns_match_like_regular_expressions(spark, max_inline):
     texts = ["Sushi bar", "sashimi", "100\\", "a\nb", "É", "🌱x", "", None, "sashimi"]
     patterns = ["s_shi", "SUSHI", "%", "_", "__", "\\", "a_b", "s%r", "é", "_x", ".*", "zzzz"]
+    patterns += ["s%s%i", "i%s%h", "%%b%", "(", "${env:HOME}"]
     matched = match_patterns(
         frame(spark, {"id": "int", "text": "string"}, enumerate(texts)),
         "text",
@@ -102,6 +103,13 @@ def test_patterns_match_like_regular_expressions(spark, max_inline):
     assert_same_rows(rows_of(matched, "id", "pattern"), expected)
 
 
+def test_a_pattern_full_of_wildcards_does_not_stall(spark):
+    texts = frame(spark, {"id": "int", "text": "string"}, [(1, "a" * 500), (2, "a" * 500 + "x")])
+    patterns = frame(spark, {"pattern": "string"}, [("%_" * 40 + "x",)])
+    matched = match_patterns(texts, "text", patterns, row_key="id")
+    assert rows_of(matched.where("pattern <> ''"), "id") == [(2,)]
+
+
 @pytest.mark.parametrize("links_per_task", [25, 10_000])
 def test_components_of_a_chain_a_star_and_a_random_graph(spark, links_per_task):
     draw = random.Random(1)
