@@ -55,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     fetching = add("fetch", _fetch, "input")
     fetching.add_argument("--run", required=True, type=datetime.fromisoformat, help="its UTC time")
     fetching.add_argument("--fetcher", required=True, type=resolve_name, help="module:function")
+    fetching.add_argument("--attempts", type=int, default=1, help="the most calls per search")
 
     add("refresh", _refresh, "input", "output")
     add("check", _check, "input", "output")
@@ -79,7 +80,9 @@ def _parser() -> argparse.ArgumentParser:
 def _fetch(arguments: argparse.Namespace) -> int:
     """Make a run's searches and land their responses among the input tables."""
     searches = search_grid(start_session(), arguments.input)
-    fetch_searches(searches, arguments.fetcher, arguments.run, arguments.input)
+    fetch_searches(
+        searches, arguments.fetcher, arguments.run, arguments.input, attempts=arguments.attempts
+    )
     return 0
 
 

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from platerank.operators.skew import salted_join
 from platerank.sources.scratch import materialize
 
+# An option is taken if it is the best for this share of its open items. Asking for all of them
+# is the sequential rule, which takes many more passes where options overlap heavily.
+_WINNING_SHARE = 0.75
+
 
 def minimal_cover(covers: DataFrame) -> DataFrame:
     """Choose options that together cover every item of the pairs ``(option, item)``.
@@ -27,7 +31,7 @@ def minimal_cover(covers: DataFrame) -> DataFrame:
 
 
 def _choose_greedily(uncovered: DataFrame) -> DataFrame:
-    """Take, all at once, each option that beats every rival on open items; then repeat."""
+    """Let each open item vote for its largest option, take the clear winners, and repeat."""
     chosen = [uncovered.select("option").limit(0)]
     while not uncovered.isEmpty():
         winners = materialize(
@@ -36,7 +40,7 @@ def _choose_greedily(uncovered: DataFrame) -> DataFrame:
             .agg(F.expr("max(merit) AS merit"))
             .groupBy("merit")
             .count()
-            .where("count = merit.size")
+            .where(f"count >= {_WINNING_SHARE} * merit.size")
             .select("merit.option")
         )
         chosen.append(winners)

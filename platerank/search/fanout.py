@@ -9,8 +9,10 @@ from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from platerank.functions.times import timestamp_sql
+from platerank.search.responses import ID_ONLY, parse_responses
 from platerank.sources.schemas import RESPONSES, ddl
 from platerank.sources.scratch import materialize
 from platerank.sources.tables import read_table_or_empty, table_path
@@ -28,35 +30,50 @@ def fetch_searches(
     run_ts: datetime,
     data_dir: str,
     *,
+    attempts: int = 1,
     searches_per_task: int = 500,
     parallel_calls: int = 4,
 ) -> DataFrame:
     """Add a body or an error for each search to ``search_responses``, and return the run's rows.
 
     Calls cost money, so their results land before anything reads them, task by task, and a
-    restart fetches only what has not landed. Only the calls of a task that was cut off are made
-    again. Each task keeps ``parallel_calls`` calls open. Keep speculative execution off.
+    restart with the same searches fetches only what has not landed. Only the calls of a task
+    that was cut off are made again. A search that fails is tried up to ``attempts`` times in
+    all. Each task keeps ``parallel_calls`` calls open. Keep speculative execution off.
     """
 
     def landed() -> DataFrame:
         responses = read_table_or_empty(searches.sparkSession, data_dir, "search_responses")
-        return responses.where(f"run_ts = {run}")
-
-    run = timestamp_sql(run_ts)
-    missing = materialize(searches.join(landed(), "request_seq", "left_anti"))
-    if tasks := math.ceil(missing.count() / searches_per_task):
-        responses = _call(missing.repartition(tasks, "request_seq"), fetch, parallel_calls)
-        stamped = responses.selectExpr(
-            "*",
-            f"{run} AS run_ts",
-            # Each run counts on from its own far-apart base, so a retry gives the same ids.
-            f"shiftrightunsigned(xxhash64({run}), 2) + request_seq AS response_id",
-        )
-        writer = stamped.selectExpr(*RESPONSES).write.options(**_LAND_PER_TASK)
+        return responses.where(f"run_ts = {timestamp_sql(run_ts)}")
+
+    planned = searches.selectExpr("*", f"{timestamp_sql(run_ts)} AS run_ts")
+    for _ in range(attempts):
+        due = materialize(_due_searches(planned, landed(), attempts))
+        tasks = math.ceil(due.count() / searches_per_task)
+        if not tasks:
+            break
+        responses = _call(due.repartition(tasks, "request_seq"), fetch, parallel_calls)
+        writer = responses.selectExpr(*RESPONSES).write.options(**_LAND_PER_TASK)
         writer.parquet(table_path(data_dir, "search_responses"), mode="append")
     return landed()
 
 
+def _due_searches(planned: DataFrame, landed: DataFrame, attempts: int) -> DataFrame:
+    """The searches with no good response and an attempt left, with the next ``response_id``."""
+    history = (
+        parse_responses(landed, ID_ONLY)
+        .groupBy("request_seq")
+        .agg(F.expr("count(DISTINCT response_id) AS made"), F.expr("bool_or(reason IS NULL) AS ok"))
+    )
+    # Each attempt of each run counts on from its own far-apart base, so a restart agrees on ids.
+    response_id = "shiftrightunsigned(xxhash64(run_ts, made), 2) + request_seq AS response_id"
+    return (
+        planned.join(history, "request_seq", "left")
+        .where(f"made IS NULL OR (made < {attempts} AND NOT ok)")
+        .selectExpr(*planned.columns, response_id)
+    )
+
+
 def _call(searches: DataFrame, fetch: Fetcher, parallel_calls: int) -> DataFrame:
     added = {"body": pa.string(), "error": pa.string(), "received_at": pa.timestamp("us")}
 

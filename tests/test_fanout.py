@@ -45,11 +45,20 @@ def test_bodies_and_errors_land_where_the_other_jobs_read_them(spark, searches,
     assert sorted(call_log.read_text().split()) == sorted("012345" * 2)
 
 
+def test_only_failed_searches_are_tried_again_and_only_so_often(spark, searches, tmp_path):
+    call_log = tmp_path / "calls.txt"
+    for _ in range(2):
+        responses = fetch_searches(searches, service(call_log), week(0), str(tmp_path), attempts=3)
+    assert "".join(sorted(call_log.read_text().split())) == "0122233345"
+    assert len(set(rows_of(responses, "response_id"))) == 10
+
+
 def test_a_restart_fetches_only_what_has_not_landed(spark, searches, tmp_path):
     def lose_a_machine(search):
         if search["request_seq"] == 5:
+            # Wait for two files, since the first task writes one even if it has no rows.
             deadline = time.monotonic() + 30
-            while not any(tmp_path.glob("*.parquet/part-*")) and time.monotonic() < deadline:
+            while len(list(tmp_path.glob("*.parquet/part-*"))) < 2 and time.monotonic() < deadline:
                 time.sleep(0.1)
             os._exit(1)
         return "{}"
