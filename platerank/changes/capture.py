@@ -10,18 +10,9 @@ from platerank.catalog import job
 from platerank.changes.images import TRACKED_SQL, fingerprint_sql, image_sql
 from platerank.changes.observations import sightings, with_arrays
 from platerank.sources.runs import latest_run, run_label, runs_after
-from platerank.sources.schemas import EVENTS, STATE
+from platerank.sources.schemas import STATE
 from platerank.sources.scratch import cached, output_folder
-from platerank.sources.store import Versions
-from platerank.sources.tables import read_table, read_table_or_empty
-
-# Captured events repeat these numbers from their images, so that scoring need not parse them.
-EVENT_NUMBERS = {
-    "old_rating": "double",
-    "new_rating": "double",
-    "old_review_count": "bigint",
-    "new_review_count": "bigint",
-}
+from platerank.sources.tables import ChangeStore, read_table
 
 
 def compare_sightings(seen: DataFrame, state: DataFrame) -> DataFrame:
@@ -81,54 +72,24 @@ def state_rows(places: DataFrame) -> DataFrame:
     )
 
 
-class ChangeStore(Versions):
-    """The change log and the state, which have to move together.
-
-    A version holds the events of some runs and the whole state after them, under one commit.
-    Before the first, the log and the state are those in ``seed_dir``, or empty.
-    """
-
-    def __init__(self, spark: SparkSession, out_dir: str, seed_dir: str | None = None) -> None:
-        super().__init__(spark, f"{out_dir}/changes")
-        self.seed_events = read_table_or_empty(spark, seed_dir, "cdc_events")
-        self.seed_state = read_table_or_empty(spark, seed_dir, "restaurant_hashes")
-
-    def state(self) -> DataFrame:
-        """Each place's last tracked values."""
-        newest = [f"{folder}/state" for folder in self.committed()[-1:]]
-        return self.scan(newest, STATE) if newest else self.seed_state
-
-    def captured_events(self) -> DataFrame:
-        """The events that were added to the seed's."""
-        folders = [f"{folder}/events" for folder in self.committed()]
-        return self.scan(folders, {**EVENTS, **EVENT_NUMBERS})
-
-    def events(self) -> DataFrame:
-        """The whole change log."""
-        return self.seed_events.union(self.captured_events().selectExpr(*EVENTS))
-
-    def unused(self) -> list[str]:
-        """The failed writes, and all states but the newest. Every version's events stay in use."""
-        return super().unused() + [f"{folder}/state" for folder in self.committed()[:-1]]
-
-    def capture(
-        self, seen: DataFrame, label: str, on_events_written: Callable[[], None] = lambda: None
-    ) -> None:
-        """Log the changes among the sightings and save the new state: both, or neither."""
-        compared = compare_sightings(seen, self.state())
-        with cached(compared), self.commit(label) as folder:
-            # In time order, so that a scan for recent events skips the older row groups.
-            events = change_events(compared.sortWithinPartitions("seen_at"))
-            events.write.parquet(f"{folder}/events")
-            on_events_written()
-            next_state(compared).write.parquet(f"{folder}/state")
+def capture_changes(
+    seen: DataFrame,
+    store: ChangeStore,
+    label: str,
+    on_events_written: Callable[[], None] = lambda: None,
+) -> None:
+    """Log the changes among the sightings and save the new state, in one commit."""
+    with cached(compare_sightings(seen, store.state())) as compared:
+        # In time order, so that a scan for recent events skips the older row groups.
+        events = change_events(compared.sortWithinPartitions("seen_at"))
+        store.save(events, next_state(compared), label, on_events_written)
 
 
 def capture_new_runs(observations: DataFrame, store: ChangeStore) -> None:
     """Capture the runs that the store has not taken in yet. Without any, write nothing."""
     pending = runs_after(observations, store.label())
     if last_run := latest_run(pending):
-        store.capture(with_arrays(sightings(pending)), run_label(last_run))
+        capture_changes(with_arrays(sightings(pending)), store, run_label(last_run))
 
 
 @job

@@ -5,24 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platerank.catalog import job
-from platerank.changes.capture import (
-    ChangeStore,
-    capture_new_runs,
-    change_events,
-    compare_sightings,
-    state_rows,
-)
+from platerank.changes.capture import capture_new_runs, change_events, compare_sightings, state_rows
 from platerank.changes.images import NUMBER_FIELDS, image_value, parse_image
-from platerank.changes.observations import read_sightings, with_arrays
+from platerank.changes.observations import read_sightings, sightings, with_arrays
+from platerank.sources.runs import runs_after
 from platerank.sources.schemas import ARRAY_FIELDS
 from platerank.sources.scratch import output_folder
-from platerank.sources.tables import read_table, read_table_or_empty
+from platerank.sources.tables import ChangeStore, read_table
 
 
 @job
 def scan_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the state that capture starts from, with fresh fingerprints; empty if there is none."""
-    return state_rows(read_table_or_empty(spark, data_dir, "restaurant_hashes"))
+    return state_rows(ChangeStore(spark, data_dir, seed_dir=data_dir).state())
 
 
 @job
@@ -33,9 +28,10 @@ def json_to_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the events that capturing the snapshots would log. Nothing is written."""
-    seen = with_arrays(read_sightings(spark, data_dir))
-    return change_events(compare_sightings(seen, scan_state(spark, data_dir)))
+    """Preview the events that capturing the new snapshots would log. Nothing is written."""
+    store = ChangeStore(spark, data_dir, seed_dir=data_dir)
+    pending = runs_after(read_table(spark, data_dir, "place_snapshots"), store.label())
+    return change_events(compare_sightings(with_arrays(sightings(pending)), store.state()))
 
 
 @job

@@ -73,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
 
     running = add("run", _run, "input", "output")
     running.add_argument("job", choices=all_jobs(), metavar="JOB")
-    running.add_argument("--now", type=datetime.fromisoformat, help="the reporting time, in UTC")
+    running.add_argument("--now", type=datetime.fromisoformat, help="UTC; default: the last run")
     return parser
 
 
@@ -131,11 +131,11 @@ def _run(arguments: argparse.Namespace) -> int:
     takes = inspect.signature(job).parameters
     if arguments.now and "now" not in takes:
         raise ValueError(f"{arguments.job} takes no reporting time")
-    options = {"now": arguments.now} if arguments.now else {}
-    if "out_dir" in takes:
-        result = job(start_session(), arguments.input, out_dir=arguments.output, **options)
-    else:
-        result = job(start_session(), arguments.input, **options)
+    spark = start_session()
+    now = arguments.now or Warehouse(spark, arguments.input).now()
+    offered = {"now": now, "out_dir": arguments.output}
+    result = job(spark, arguments.input, **{name: offered[name] for name in offered.keys() & takes})
+    if "out_dir" not in takes:
         result = publish(result, arguments.output, arguments.job)
     result.show()
     return 0

@@ -12,17 +12,18 @@ from platerank.changes.capture import state_rows
 from platerank.changes.observations import latest_sightings, read_sightings, with_arrays
 from platerank.operators.merge import upsert
 from platerank.operators.ranking import first_per_key
+from platerank.sources.inputs import read_input_or_empty
 from platerank.sources.schemas import INPUT_TABLES
 from platerank.sources.scratch import output_folder
 from platerank.sources.store import Table
-from platerank.sources.tables import read_table, read_table_or_empty
+from platerank.sources.tables import read_table
 
 _KEY = ["place_id"]
 
 
 def seeded_table(spark: SparkSession, out_dir: str, seed_dir: str | None, name: str) -> Table:
     """A stored table that starts out as the input table of the same name, or empty."""
-    seed = read_table_or_empty(spark, seed_dir, name)
+    seed = read_input_or_empty(spark, seed_dir, name)
     return Table(spark, f"{out_dir}/{name}", INPUT_TABLES[name], seed)
 
 

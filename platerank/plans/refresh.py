@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from datetime import datetime
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platerank.catalog import job
-from platerank.changes.capture import ChangeStore
+from platerank.changes.capture import capture_changes
 from platerank.functions.times import DEFAULT_NOW
 from platerank.plans.loads import merge_runs, photos_of, seeded_table
 from platerank.quality.checks import all_passed, run_checks
@@ -25,7 +27,7 @@ from platerank.sources.runs import run_time
 from platerank.sources.schemas import QUALITY_REPORT, SCORES
 from platerank.sources.scratch import output_folder
 from platerank.sources.store import Table, Versions
-from platerank.sources.tables import read_table
+from platerank.sources.tables import ChangeStore, read_table
 
 log = logging.getLogger(__name__)
 
@@ -97,9 +99,8 @@ class Warehouse:
     def capture(self) -> None:
         """Log the stored snapshots' changes and save the state."""
         if (snapshots := self._pending(self.changes)) is not None:
-            self.changes.capture(
-                snapshots, self.extracts.label(), lambda: self._on_step(Step.EVENTS_WRITTEN)
-            )
+            halfway = partial(self._on_step, Step.EVENTS_WRITTEN)
+            capture_changes(snapshots, self.changes, self.extracts.label(), halfway)
             self._on_step(Step.STATE_SAVED)
 
     def publish(self) -> bool:
@@ -126,11 +127,14 @@ class Warehouse:
         seeded = stage_events(self.changes.seed_events)
         return seeded.union(self.changes.captured_events().selectExpr(*seeded.columns))
 
+    def now(self) -> datetime:
+        """The reporting time: that of the last captured run, if there is one."""
+        label = self.changes.label()
+        return run_time(label) if label else DEFAULT_NOW
+
     def current_scores(self) -> DataFrame:
         """The scores as of the last captured run."""
-        label = self.changes.label()
-        now = run_time(label) if label else DEFAULT_NOW
-        return score_places(self.staged_places(), self.staged_events(), now)
+        return score_places(self.staged_places(), self.staged_events(), self.now())
 
     def unused_folders(self) -> list[str]:
         """The folders that can be deleted once the queries now running have ended."""

@@ -9,20 +9,21 @@ from platerank.changes.observations import read_sightings
 from platerank.plans.loads import photos_of
 from platerank.plans.refresh import Warehouse
 from platerank.sources.conform import conform
+from platerank.sources.inputs import input_path
 from platerank.sources.schemas import PLACES
 from platerank.sources.tables import read_table
 
 
 @job
 def scan_table(spark: SparkSession, data_dir: str, table: str = "raw_restaurants") -> DataFrame:
-    """Read one input table by its declared schema, by default the place table."""
+    """Read one table by its declared schema, by default the place table."""
     return read_table(spark, data_dir, table)
 
 
 @job
 def typed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the snapshots from whatever types their files have to those of the place table."""
-    given = spark.read.parquet(f"{data_dir}/place_snapshots.parquet")
+    given = spark.read.parquet(input_path(data_dir, "place_snapshots"))
     return conform(given, {"observation_id": "bigint", **PLACES})
 
 

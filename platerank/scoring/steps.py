@@ -16,12 +16,7 @@ from platerank.functions.times import (
     timestamp_sql,
 )
 from platerank.scoring.rules import DEFAULT_RULES
-from platerank.scoring.scores import (
-    explain_scores,
-    first_inserts,
-    recent_updates,
-    with_means,
-)
+from platerank.scoring.scores import explain_scores, first_inserts, recent_updates, with_means
 from platerank.scoring.staging import (
     EVENTS_VIEW,
     PLACES_VIEW,

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from platerank.functions.times import timestamp_sql
 from platerank.search.responses import ID_ONLY, parse_responses
+from platerank.sources.inputs import input_path, read_input_or_empty
 from platerank.sources.schemas import RESPONSES, ddl
 from platerank.sources.scratch import materialize
-from platerank.sources.tables import read_table_or_empty, table_path
 
 # Takes a row of the search grid as a dict, and returns the response body or raises.
 Fetcher = Callable[[dict], str | None]
@@ -43,7 +43,7 @@ def fetch_searches(
     """
 
     def landed() -> DataFrame:
-        responses = read_table_or_empty(searches.sparkSession, data_dir, "search_responses")
+        responses = read_input_or_empty(searches.sparkSession, data_dir, "search_responses")
         return responses.where(f"run_ts = {timestamp_sql(run_ts)}")
 
     planned = searches.selectExpr("*", f"{timestamp_sql(run_ts)} AS run_ts")
@@ -54,7 +54,7 @@ def fetch_searches(
             break
         responses = _call(due.repartition(tasks, "request_seq"), fetch, parallel_calls)
         writer = responses.selectExpr(*RESPONSES).write.options(**_LAND_PER_TASK)
-        writer.parquet(table_path(data_dir, "search_responses"), mode="append")
+        writer.parquet(input_path(data_dir, "search_responses"), mode="append")
     return landed()
 
 

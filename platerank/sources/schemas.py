@@ -72,6 +72,15 @@ EVENTS = {
     "detected_at": "timestamp_ntz",
 }
 
+# Captured events repeat four numbers from their images, so that scoring need not parse them.
+CAPTURED_EVENTS = {
+    **EVENTS,
+    "old_rating": "double",
+    "new_rating": "double",
+    "old_review_count": "bigint",
+    "new_review_count": "bigint",
+}
+
 RESPONSES = {
     "response_id": "bigint",
     "run_ts": "timestamp_ntz",

@@ -1,38 +1,75 @@
-"""Readers for the input tables. A table is ``<folder>/<name>.parquet``, a file or a folder."""
+"""Tables by name, as they stand now.
+
+Four tables move on with each refresh: the places, the photos, the change log and its state. Their
+input files are only a *seed*, which stays as it is while new versions are written beside it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from platerank.sources import files
-from platerank.sources.schemas import INPUT_TABLES, Schema, ddl
+from platerank.sources.inputs import read_input, read_input_or_empty
+from platerank.sources.schemas import CAPTURED_EVENTS, EVENTS, INPUT_TABLES, STATE
+from platerank.sources.store import Table, Versions
 
+_CHANGES_FOLDER = "changes"
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies."""
-    return f"{data_dir}/{name}.parquet"
 
+def seeded_table(spark: SparkSession, out_dir: str, seed_dir: str | None, name: str) -> Table:
+    """A stored table that starts out as the input table of the same name, or empty."""
+    seed = read_input_or_empty(spark, seed_dir, name)
+    return Table(spark, f"{out_dir}/{name}", INPUT_TABLES[name], seed)
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan an input table by its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
 
+class ChangeStore(Versions):
+    """The change log and the state, which have to move together.
+
+    A version holds the events of some runs and the whole state after them, under one commit.
+    Before the first, the log and the state are those in ``seed_dir``, or empty.
+    """
 
-def read_table_or_empty(spark: SparkSession, data_dir: str | None, name: str) -> DataFrame:
-    """Scan a table that does not exist before the very first run."""
-    if data_dir and files.exists(spark, table_path(data_dir, name)):
-        return read_table(spark, data_dir, name)
-    return empty_table(spark, INPUT_TABLES[name])
+    def __init__(self, spark: SparkSession, out_dir: str, seed_dir: str | None = None) -> None:
+        super().__init__(spark, f"{out_dir}/{_CHANGES_FOLDER}")
+        self.seed_events = read_input_or_empty(spark, seed_dir, "cdc_events")
+        self.seed_state = read_input_or_empty(spark, seed_dir, "restaurant_hashes")
 
+    def state(self) -> DataFrame:
+        """Each place's last tracked values."""
+        newest = [f"{folder}/state" for folder in self.committed()[-1:]]
+        return self.scan(newest, STATE) if newest else self.seed_state
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table as a stream. A delivery is all files that landed since the last one."""
-    # A file source takes a single file only through a pattern, hence the braces.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(ddl(INPUT_TABLES[name])).parquet(pattern)
+    def captured_events(self) -> DataFrame:
+        """The events that were added to the seed's."""
+        return self.scan([f"{folder}/events" for folder in self.committed()], CAPTURED_EVENTS)
 
+    def events(self) -> DataFrame:
+        """The whole change log."""
+        return self.seed_events.union(self.captured_events().selectExpr(*EVENTS))
 
-def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
-    """A table without rows, which the optimizer removes from joins and unions."""
-    columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items())
-    return spark.sql(f"SELECT {columns} LIMIT 0")
+    def save(
+        self, events: DataFrame, state: DataFrame, label: str, on_events_written: Callable[[], None]
+    ) -> None:
+        """Append the events and replace the state: both, or neither."""
+        with self.commit(label) as folder:
+            events.write.parquet(f"{folder}/events")
+            on_events_written()
+            state.write.parquet(f"{folder}/state")
+
+    def unused(self) -> list[str]:
+        """The failed writes, and all states but the newest. Every version's events stay in use."""
+        return super().unused() + [f"{folder}/state" for folder in self.committed()[:-1]]
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table by its declared schema, with all that refreshes have written into its folder."""
+    if name in ("cdc_events", "restaurant_hashes"):
+        if Versions(spark, f"{data_dir}/{_CHANGES_FOLDER}").committed():
+            changes = ChangeStore(spark, data_dir, seed_dir=data_dir)
+            return changes.events() if name == "cdc_events" else changes.state()
+    elif name in ("raw_restaurants", "raw_restaurant_photos"):
+        stored = Table(spark, f"{data_dir}/{name}", INPUT_TABLES[name])
+        if stored.committed():
+            return stored.read()
+    return read_input(spark, data_dir, name)

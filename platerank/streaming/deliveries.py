@@ -71,6 +71,8 @@ def run_until_drained(
 
 
 def _apply_once(sink: Versions, apply: Apply, rows: DataFrame, number: int) -> None:
-    label = f"delivery{number:010d}"
-    if not sink.covers(label):
+    label, stored = f"delivery{number:010d}", sink.label()
+    if label < stored:
+        raise RuntimeError(f"{sink.path} is ahead of its checkpoint; was that lost or replaced?")
+    if label > stored:
         apply(rows, label)

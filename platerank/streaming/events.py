@@ -10,9 +10,10 @@ from platerank.functions.json_text import with_parsed
 from platerank.operators.merge import add_counts, upsert
 from platerank.scoring.rules import DEFAULT_RULES, RATING_CHANGE_SQL, ScoringRules
 from platerank.scoring.staging import stage_events
+from platerank.sources.inputs import stream_input
 from platerank.sources.scratch import output_folder
 from platerank.sources.store import PeriodTable
-from platerank.sources.tables import read_table, stream_table
+from platerank.sources.tables import read_table
 from platerank.streaming.deliveries import drain_updates, first_arrivals
 
 _VELOCITY_KEY = {"as_of_date": "date", "place_id": "string"}
@@ -75,7 +76,7 @@ def stream_velocity(spark: SparkSession, data_dir: str, out_dir: str | None = No
     def apply(changed: DataFrame, label: str) -> None:
         velocity.merge(changed, lambda a, b: upsert(a, b, list(_VELOCITY_KEY)), label)
 
-    drain_updates(weekly_velocity(stream_table(spark, data_dir, "cdc_events")), velocity, apply)
+    drain_updates(weekly_velocity(stream_input(spark, data_dir, "cdc_events")), velocity, apply)
     return velocity.read()
 
 
@@ -92,7 +93,7 @@ def stream_change_counts(
         arrived = weekly_counts(events, places)
         counts.merge(arrived, lambda a, b: add_counts(a, b, list(_COUNTS_KEY)), label)
 
-    events = stage_events(stream_table(spark, data_dir, "cdc_events"))
+    events = stage_events(stream_input(spark, data_dir, "cdc_events"))
     dated = events.where("detected_at IS NOT NULL").drop("old_review_count", "new_review_count")
     drain_updates(first_arrivals(dated), counts, apply)
     return counts.read()

@@ -9,9 +9,9 @@ from platerank.catalog import job
 from platerank.operators.merge import add_counts
 from platerank.search.grid import RESULT_CAP
 from platerank.search.responses import ID_ONLY, parse_responses
+from platerank.sources.inputs import stream_input
 from platerank.sources.scratch import output_folder
 from platerank.sources.store import PeriodTable
-from platerank.sources.tables import stream_table
 from platerank.streaming.deliveries import drain_updates, first_arrivals
 
 _KEY = {"window_start": "timestamp_ntz", "included_type": "string"}
@@ -60,6 +60,6 @@ def stream_search_health(
     def apply(sizes: DataFrame, label: str) -> None:
         health.merge(count_outcomes(sizes), _add_outcomes, label)
 
-    responses = stream_table(spark, data_dir, "search_responses")
+    responses = stream_input(spark, data_dir, "search_responses")
     drain_updates(first_arrivals(response_sizes(responses)), health, apply)
     return health.read()

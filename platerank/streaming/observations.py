@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platerank.catalog import job
-from platerank.changes.capture import ChangeStore
+from platerank.changes.capture import capture_changes
 from platerank.changes.observations import latest_sightings, sightings, with_arrays
+from platerank.sources.inputs import read_input_or_empty, stream_input
 from platerank.sources.schemas import PLACES
 from platerank.sources.scratch import output_folder
 from platerank.sources.store import Table
-from platerank.sources.tables import read_table_or_empty, stream_table
+from platerank.sources.tables import ChangeStore
 from platerank.streaming.deliveries import drain
 
 # Where each stored row came from, so that a late row of an earlier run cannot replace it.
@@ -37,9 +38,9 @@ def stream_changes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     store = ChangeStore(spark, f"{output_folder(spark, out_dir)}/live")
 
     def apply(observations: DataFrame, label: str) -> None:
-        store.capture(with_arrays(unseen_sightings(observations, store.state())), label)
+        capture_changes(with_arrays(unseen_sightings(observations, store.state())), store, label)
 
-    drain(stream_table(spark, data_dir, "place_snapshots"), store, apply)
+    drain(stream_input(spark, data_dir, "place_snapshots"), store, apply)
     return store.captured_events()
 
 
@@ -47,7 +48,7 @@ def stream_changes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the place table current as observations land in any order."""
     unobserved = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _ORIGIN.items())
-    seed = read_table_or_empty(spark, data_dir, "raw_restaurants").selectExpr("*", *unobserved)
+    seed = read_input_or_empty(spark, data_dir, "raw_restaurants").selectExpr("*", *unobserved)
     path = f"{output_folder(spark, out_dir)}/live_restaurants"
     places = Table(spark, path, {**PLACES, **_ORIGIN}, seed)
 
@@ -55,5 +56,5 @@ def stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
         arrived = with_arrays(latest_sightings(observations))
         places.replace(latest_sightings(places.read().unionByName(arrived)), label)
 
-    drain(stream_table(spark, data_dir, "place_snapshots"), places, apply)
+    drain(stream_input(spark, data_dir, "place_snapshots"), places, apply)
     return places.read().drop(*_ORIGIN)

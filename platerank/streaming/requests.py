@@ -13,10 +13,10 @@ from platerank.operators.skew import salted_join
 from platerank.scoring.scores import SCORES_TABLE, compute_scores
 from platerank.serving.recommend import QUESTION, answer_questions
 from platerank.serving.requests import accepted_requests, rejected_requests
+from platerank.sources.inputs import stream_input
 from platerank.sources.schemas import SCORES
 from platerank.sources.scratch import output_folder
 from platerank.sources.store import Log, Table
-from platerank.sources.tables import stream_table
 from platerank.streaming.deliveries import drain_updates, first_arrivals
 
 _ANSWERS = {"request_id": "bigint", "status": "string", "place_ids": "array<string>"}
@@ -54,6 +54,6 @@ def stream_recommendations(
     def apply(requests: DataFrame, label: str) -> None:
         answers.append(answer_lists(requests, scores), label)
 
-    requests = stream_table(spark, data_dir, "recommendation_requests")
+    requests = stream_input(spark, data_dir, "recommendation_requests")
     drain_updates(first_arrivals(requests), answers, apply)
     return answers.read()

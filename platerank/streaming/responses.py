@@ -10,10 +10,10 @@ from platerank.operators.merge import upsert
 from platerank.plans.refresh import Warehouse
 from platerank.search.responses import parse_responses, rejected_responses
 from platerank.search.snapshots import SEARCH_ORDER, first_occurrences, snapshot_rows
+from platerank.sources.inputs import stream_input
 from platerank.sources.schemas import PLACES, REJECTS
 from platerank.sources.scratch import cached, output_folder
 from platerank.sources.store import PeriodTable
-from platerank.sources.tables import stream_table
 from platerank.streaming.deliveries import drain, run_until_drained
 
 # Stored winners keep their search order, so that an earlier search can still displace them.
@@ -33,7 +33,7 @@ def stream_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             warehouse.ingest(responses.where(f"run_ts = {timestamp_sql(run_ts)}"))
         warehouse.publish()
 
-    run_until_drained(stream_table(spark, data_dir, "search_responses"), warehouse.extracts, apply)
+    run_until_drained(stream_input(spark, data_dir, "search_responses"), warehouse.extracts, apply)
     return warehouse.scores.read()
 
 
@@ -51,7 +51,7 @@ def stream_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = No
                 snapshot_rows(parsed), lambda a, b: first_occurrences(a.unionByName(b)), label
             )
 
-    drain(stream_table(spark, data_dir, "search_responses"), snapshots, apply)
+    drain(stream_input(spark, data_dir, "search_responses"), snapshots, apply)
     return snapshots.read().drop(*SEARCH_ORDER)
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from platerank import cli
 from platerank.sources.store import read_published
-from tests.support import land, response
+from tests.support import land, place, response, rows_of
 
 
 @pytest.fixture
@@ -33,6 +33,22 @@ def test_refresh_and_then_ask(run, tmp_path):
     assert run("refresh", *folders)[0] == cli.CHECKS_FAILED
 
 
+def test_other_jobs_see_what_a_refresh_wrote_into_their_folder(spark, run, tmp_path):
+    folders = ("--input", tmp_path, "--output", tmp_path)
+    land(tmp_path, "raw_restaurants", [place("seeded", rating=3.0)])
+    runs = [response(n, 20 + n, 0, [{"id": "new", "rating": 4 + n / 2}]) for n in (0, 1)]
+    land(tmp_path, "search_responses", runs)
+    run("refresh", *folders)
+    run("run", "badges", *folders)
+    assert rows_of(read_published(spark, str(tmp_path), "badges")) == [
+        ("new", ["Hot Right Now", "New Spot"]),
+        ("seeded", []),
+    ]
+    run("run", "stale_places", *folders)
+    stale = read_published(spark, str(tmp_path), "stale_places")
+    assert rows_of(stale, "place_id", "days_unseen") == [("seeded", 22 * 7)]
+
+
 def test_a_job_is_run_by_name_and_its_result_stored(spark, run, sample_dir, tmp_path):
     assert any(line.startswith("rating_velocity") for line in run("jobs")[1])
     for now, has_rows in [("2024-07-07", True), ("2030-01-01", False)]:

@@ -4,13 +4,14 @@ from pathlib import Path
 
 import pytest
 
-from platerank.changes.capture import ChangeStore, backfill_change_log, capture_new_runs, cdc_cycle
+from platerank.changes.capture import backfill_change_log, capture_new_runs, cdc_cycle
 from platerank.plans.incremental import STANDINGS, apply_score_changes, incremental_scores
 from platerank.plans.recovery import Stopped, stop_at
 from platerank.plans.refresh import Step, Warehouse, weekly_refresh
 from platerank.search.snapshots import build_snapshot
 from platerank.sources.schemas import OBSERVATIONS, RESPONSES
 from platerank.sources.store import read_published
+from platerank.sources.tables import ChangeStore
 from tests.support import frame, land, observation, response, rows_of, week, write_tables
 
 

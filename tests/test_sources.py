@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from platerank.functions.times import timestamp_sql
 from platerank.sources.conform import conform
+from platerank.sources.inputs import read_input_or_empty
 from platerank.sources.schemas import PLACES
 from platerank.sources.scratch import materialize, scratch_folder
 from platerank.sources.store import Log, PeriodTable, Table, publish, read_published
-from platerank.sources.tables import read_table_or_empty
 from tests.support import frame, rows_of, week
 
 NUMBERS = {"id": "bigint"}
@@ -71,7 +71,7 @@ def test_a_published_table_is_found_by_name(spark, tmp_path):
 
 
 def test_a_missing_table_reads_as_empty(spark, tmp_path):
-    state = read_table_or_empty(spark, str(tmp_path), "restaurant_hashes")
+    state = read_input_or_empty(spark, str(tmp_path), "restaurant_hashes")
     assert state.isEmpty() and "last_seen" in state.columns
 
 

@@ -6,6 +6,9 @@ from pyspark.errors import StreamingQueryException
 from platerank.catalog import all_jobs
 from platerank.plain_sql import sql_for
 from platerank.sources import files
+from platerank.sources.inputs import read_input, stream_input
+from platerank.sources.store import Log
+from platerank.streaming.deliveries import drain
 from platerank.streaming.responses import live_rejects
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, land, rows_of, run_sql, write_tables
@@ -69,3 +72,11 @@ def test_a_failed_response_is_set_aside_once_however_often_it_lands(spark, tmp_p
         all_jobs()["stream_snapshot"](spark, data_dir, out_dir)
     _, failed = run_sql(data_dir, f"SELECT response_id, reason FROM ({sql_for('failed_requests')})")
     assert_same_rows(rows_of(live_rejects(spark, out_dir).read(), "response_id", "reason"), failed)
+
+
+def test_a_table_that_is_ahead_of_its_checkpoint_is_not_silently_skipped(spark, tmp_path):
+    land(tmp_path, "cuisine_terms", [("thai",)])
+    sink = Log(spark, str(tmp_path / "terms"), {"term": "string"})
+    sink.append(read_input(spark, str(tmp_path), "cuisine_terms"), "delivery0000000007")
+    with pytest.raises(StreamingQueryException, match="ahead of its checkpoint"):
+        drain(stream_input(spark, str(tmp_path), "cuisine_terms"), sink, sink.append)
