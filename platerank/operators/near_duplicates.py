@@ -1,9 +1,10 @@
 """Pairs of nearly equal sets, found by MinHash banding and then checked exactly.
 
-Equal sets are folded into one beforehand, so copies are never compared and never missed. Where
-many different sets share a bucket, as the branches of a chain with a long name do, they are told
-apart by their rarest pieces. That loses nothing: two sets that reach the threshold must share
-one of their first few pieces in any fixed order (prefix filtering).
+Equal sets are folded into one beforehand, so copies are never compared and never missed. Many
+different sets can still share a bucket, as the branches of a chain with a long name do. There, two
+filters that lose nothing pick the candidates. Sets that reach the threshold must share one of their
+rarest few pieces (prefix filter), and they differ in at least as many pieces as their parity
+bitmaps differ in bits (bitmap filter).
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ MISS_RATE = 0.002
 MAX_BUCKET_SETS = 32
 
 _HASHES_PER_BAND = 10
+_BITMAP_WORDS = 4
 _SETS_PER_TASK = 1000
 
 
@@ -36,22 +38,19 @@ def near_duplicate_pairs(
     ``items`` has an ``id`` and ``pieces``, an array of distinct strings.
     """
     coded = items.selectExpr("id", "sort_array(transform(pieces, p -> xxhash64(p))) AS codes")
-    named = coded.selectExpr("*", "unhex(md5(string(codes))) AS set_id")
-    items = materialize(named).where("size(codes) > 0")
-    sets = materialize(
-        items.groupBy("set_id").agg(F.expr("first(codes) AS codes"), F.expr("count(*) AS copies"))
-    )
-    buckets = _split_crowded(_band_buckets(sets, threshold), sets, threshold, max_bucket_sets)
+    named = coded.selectExpr("*", "unhex(md5(string(codes))) AS set_id", "size(codes) AS size")
+    items = materialize(named).where("size > 0")
+    sets = materialize(items.groupBy("set_id", "codes").agg(F.expr("count(*) AS copies")))
+    candidates = _candidates(_band_buckets(sets, threshold), sets, threshold, max_bucket_sets)
     equal = sets.where("copies > 1").selectExpr("set_id", "set_id", "1D")
-    matches = materialize(_verify(_bucket_mates(buckets), sets, threshold).union(equal))
+    matches = materialize(_verify(candidates, sets, threshold).union(equal))
 
-    for side in "ab":
-        members = items.selectExpr(f"set_id AS set_{side}", f"id AS {side}")
-        matches = salted_join(
-            members, matches, [f"set_{side}"], spread_by=side, rows_per_task=_SETS_PER_TASK
-        )
-    return matches.where("set_a <> set_b OR a < b").selectExpr(
-        "least(a, b) AS id_a", "greatest(a, b) AS id_b", "similarity"
+    a, b = (items.selectExpr(f"set_id AS set_{side}", f"id AS {side}") for side in "ab")
+    halves = salted_join(a, matches, ["set_a"], spread_by="a")
+    return (
+        salted_join(b, halves, ["set_b"], spread_by="b", rows_per_task=_SETS_PER_TASK, fan_out=True)
+        .where("set_a <> set_b OR a < b")
+        .selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "similarity")
     )
 
 
@@ -67,40 +66,64 @@ def _band_buckets(sets: DataFrame, threshold: float) -> DataFrame:
             codes = batch["codes"].flatten().to_numpy().view("u8")
             sizes = batch["codes"].value_lengths().to_numpy()
             starts = sizes.cumsum() - sizes
-            for band in factors:
-                bucket = sum(np.minimum.reduceat(codes * factor, starts) for factor in band)
-                yield pa.record_batch({"set_id": batch["set_id"], "bucket": bucket.view("i8")})
-
-    return materialize(sets.mapInArrow(sign, "set_id binary, bucket bigint"))
-
-
-def _split_crowded(buckets: DataFrame, sets: DataFrame, threshold: float, limit: int) -> DataFrame:
-    """The rows of buckets that hold several sets, with crowded buckets split by rare pieces."""
-    sizes = buckets.groupBy("bucket").count().where("count > 1")
-    shared = materialize(salted_join(buckets, sizes, ["bucket"], spread_by="set_id"))
-    small = shared.where(f"count <= {limit}").select("set_id", "bucket")
+            permuted = np.empty_like(codes)
+            buckets = np.zeros((len(batch), bands), dtype="u8")
+            for (band, _), factor in np.ndenumerate(factors):
+                np.multiply(codes, factor, out=permuted)
+                buckets[:, band] += np.minimum.reduceat(permuted, starts)
+            ends = pa.array(np.arange(len(batch) + 1) * bands, pa.int32())
+            lists = pa.ListArray.from_arrays(ends, buckets.view("i8").ravel())
+            yield pa.record_batch({"set_id": batch["set_id"], "buckets": lists})
+
+    signed = materialize(sets.mapInArrow(sign, "set_id binary, buckets array<bigint>"))
+    return signed.selectExpr("set_id", "explode(buckets) AS bucket")
+
+
+def _candidates(buckets: DataFrame, sets: DataFrame, threshold: float, limit: int) -> DataFrame:
+    """The distinct pairs ``set_a < set_b`` that are worth checking."""
+    # Both sides are stored tables, so adaptive execution can split a hot bucket's join.
+    sizes = materialize(buckets.groupBy("bucket").count().where("count > 1"))
+    shared = materialize(buckets.join(sizes, "bucket"))
+    pairs = _bucket_mates(shared.where(f"count <= {limit}"), "true")
     crowded = shared.where(f"count > {limit}")
-    if crowded.isEmpty():
-        return small
+    if not crowded.isEmpty():
+        pairs = pairs.union(_mates_in_crowds(crowded, sets, threshold))
+    return pairs.distinct()
+
 
+def _mates_in_crowds(crowded: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     pieces = materialize(
         sets.join(crowded, "set_id", "left_semi").selectExpr("set_id", "explode(codes) AS code")
     )
     prefix_length = f"int(count(*) - ceil({threshold} * count(*)) + 1)"
     rarest = f"slice(sort_array(collect_list(struct(count, code))).code, 1, {prefix_length})"
-    prefixes = (
+    words = range(_BITMAP_WORDS)
+    word, bit = f"pmod(code >> 6, {_BITMAP_WORDS})", "shiftleft(1L, int(code & 63))"
+    profiles = (
         salted_join(pieces, pieces.groupBy("code").count(), ["code"], spread_by="set_id")
         .groupBy("set_id")
-        .agg(F.expr(f"{rarest} AS prefix"))
+        .agg(
+            F.expr(f"{rarest} AS prefix"),
+            F.expr("count(*) AS size"),
+            *(F.expr(f"bit_xor(if({word} = {i}, {bit}, 0)) AS bits{i}") for i in words),
+        )
     )
-    split = "explode(transform(prefix, code -> xxhash64(bucket, code)))"
-    return materialize(small.union(crowded.join(prefixes, "set_id").selectExpr("set_id", split)))
+    split = materialize(crowded.join(profiles, "set_id")).selectExpr(
+        "* EXCEPT (bucket, prefix)",
+        "explode(transform(prefix, code -> xxhash64(bucket, code))) AS bucket",
+    )
+    differing = " + ".join(f"bit_count(a.bits{i} ^ b.bits{i})" for i in words)
+    allowed = f"ceil((a.size + b.size) * {(1 - threshold) / (1 + threshold)}D)"
+    return _bucket_mates(split, f"{differing} <= {allowed}")
 
 
-def _bucket_mates(buckets: DataFrame) -> DataFrame:
-    a, b = (buckets.withColumnRenamed("set_id", f"set_{side}") for side in "ab")
-    mates = salted_join(a, b, ["bucket"], spread_by="set_a", rows_per_task=_SETS_PER_TASK)
-    return mates.where("set_a < set_b").select("set_a", "set_b").distinct()
+def _bucket_mates(buckets: DataFrame, condition: str) -> DataFrame:
+    a, b = (buckets.selectExpr("bucket", f"struct(* EXCEPT (bucket)) AS {side}") for side in "ab")
+    return (
+        salted_join(a, b, ["bucket"], spread_by="a.set_id", rows_per_task=_SETS_PER_TASK)
+        .where(f"{condition} AND a.set_id < b.set_id")
+        .selectExpr("a.set_id AS set_a", "b.set_id AS set_b")
+    )
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

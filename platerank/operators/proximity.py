@@ -125,29 +125,9 @@ class _Search:
 
     def run(self, origins: DataFrame, targets: DataFrame, payload: Sequence[str]) -> DataFrame:
         """The origins' columns with the ``payload`` of each target, or whole cube, in reach."""
-        keys = [*self.by, "cube"]
-        probes = self._first_probes(origins)
         targets = targets.withColumnsRenamed({name: f"target_{name}" for name in POSITION})
         targets = _in_space(targets, "target_").selectExpr("*", f"{self._cube(0)} AS cube")
-
-        found = []
-        level = 0
-        while self._edge_m(level) > _SLACK_M:
-            sizes = targets.groupBy(*keys).count()
-            crowded = sizes.where(f"count > {self.max_cube_targets}").select(*keys)
-            if crowded.isEmpty():
-                break
-            crowded = materialize(crowded)
-            found.append(self._check_each(probes, self._filter(targets, crowded, "left_anti")))
-            level += 1
-            targets = self._filter(targets, crowded, "left_semi")
-            targets = materialize(targets.selectExpr("*", f"{self._cube(level)} AS part"))
-            visits = materialize(self._visit_parts(probes, targets))
-            if self.measures:
-                found.append(visits.where("whole"))
-            probes = visits.where("NOT whole").selectExpr(*probes.columns)
-            targets = targets.drop("cube").withColumnRenamed("part", "cube")
-        found.append(self._check_each(probes, targets))
+        found = self._descend(self._first_probes(origins), targets, level=0)
         return reduce(DataFrame.union, (f.selectExpr(*origins.columns, *payload) for f in found))
 
     def totals(self) -> list[str]:
@@ -158,6 +138,30 @@ class _Search:
         """SQL for the three indexes of a point's cube after ``level`` cuts."""
         return [f"floor({prefix}{axis} / {self._edge_m(level)}D)" for axis in _AXES]
 
+    def _descend(self, probes: DataFrame, targets: DataFrame, level: int) -> Iterator[DataFrame]:
+        """Yield what the probes find in the sparse cubes of a level, then go into the others."""
+        sizes = targets.groupBy(*self._keys).count()
+        crowded = sizes.where(f"count > {self.max_cube_targets}").select(*self._keys)
+        if self._edge_m(level) <= _SLACK_M or crowded.isEmpty():
+            yield self._check_each(probes, targets)
+            return
+        crowded = materialize(crowded)
+        yield self._check_each(probes, self._filter(targets, crowded, "left_anti"))
+
+        dense = self._filter(targets, crowded, "left_semi")
+        dense = materialize(dense.selectExpr("*", f"{self._cube(level + 1)} AS part"))
+        visits = materialize(self._visit_parts(probes, dense))
+        if self.measures:
+            yield visits.where("whole")
+        on_the_rim = visits.where("NOT whole").selectExpr(*probes.columns)
+        if not on_the_rim.isEmpty():
+            parts = dense.drop("cube").withColumnRenamed("part", "cube")
+            yield from self._descend(on_the_rim, parts, level + 1)
+
+    @property
+    def _keys(self) -> list[str]:
+        return [*self.by, "cube"]
+
     def _edge_m(self, level: int) -> float:
         return 2 * (self.radius_m + _SLACK_M) / _CUTS_PER_EDGE**level
 
@@ -174,13 +178,11 @@ class _Search:
         )
 
     def _filter(self, targets: DataFrame, cubes: DataFrame, how: str) -> DataFrame:
-        keys = [*self.by, "cube"]
-        return salted_join(targets, cubes, keys, spread_by="target_lat, target_lng", how=how)
+        return salted_join(targets, cubes, self._keys, spread_by="target_lat, target_lng", how=how)
 
     def _meet(self, probes: DataFrame, contents: DataFrame) -> DataFrame:
-        keys = [*self.by, "cube"]
         return salted_join(
-            probes, contents, keys, spread_by="lat, lng", rows_per_task=_PROBES_PER_TASK
+            probes, contents, self._keys, spread_by="lat, lng", rows_per_task=_PROBES_PER_TASK
         )
 
     def _check_each(self, probes: DataFrame, targets: DataFrame) -> DataFrame:

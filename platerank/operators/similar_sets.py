@@ -4,7 +4,8 @@ Sets are written rarest element first. What two sets share then lies in their *t
 at the first shared element, so sets with the same tail and size are interchangeable from there
 on. Only distinct tails that start with the same element are compared, and each keeps just its
 best few members. A rare element starts few tails because few sets hold it; a common one starts
-few because only still commoner elements can follow it.
+few because only still commoner elements can follow it. The work thus grows with the variety of
+a group's sets, and not with their number.
 
 Comparing tails that start after the first shared element understates a similarity. That is
 harmless: whatever outranks a member there outranks it in truth too.
@@ -19,12 +20,14 @@ from platerank.operators.ranking import top_per_group
 from platerank.operators.skew import salted_join
 from platerank.sources.scratch import materialize
 
-# This many elements are ordered by frequency, and the rest before them by value. Any fixed order
+# This many elements are ordered by frequency, and the rest before them by hash. Any fixed order
 # gives the same result.
 _RANKED_ELEMENTS = 500
 
 _TAILS_PER_TASK = 1000
-_TAIL = ("group", "tail", "size")
+
+# Names a tail and set size within a group. The number comes first because it sorts faster.
+_TAIL = ("tail_id", "group")
 
 
 def most_similar_sets(members: DataFrame, count: int) -> DataFrame:
@@ -32,19 +35,18 @@ def most_similar_sets(members: DataFrame, count: int) -> DataFrame:
 
     ``members`` has ``id``, ``group``, ``elements`` (distinct, not null) and a numeric ``merit``.
     Ties go to the higher merit, then the lower id. Returns ``id``, ``rank``, ``other_id`` and
-    ``similarity``.
+    ``similarity``. Elements and tails are compared by 64-bit hashes.
     """
-    tails = materialize(_rarest_first(members)).selectExpr(
-        "id",
-        "group",
-        "merit",
-        "size(elements) AS size",
-        "explode(transform(elements, (e, i) -> slice(elements, i + 1, size(elements)))) AS tail",
+    tails = (
+        materialize(_rarest_first(members))
+        .selectExpr("*", "size(codes) AS size", "posexplode(codes) AS (start, head)")
+        .selectExpr("id", "group", "merit", "size", "head", "slice(codes, start + 1, size) AS tail")
+        .selectExpr("*", "xxhash64(group, tail, size) AS tail_id")
     )
     # One more than asked for, since a member finds itself too.
     shortlists = _shortlists(tails, count + 1)
     offers = (
-        salted_join(tails.drop("merit"), shortlists, _TAIL, spread_by="id")
+        salted_join(tails.select("id", *_TAIL), shortlists, _TAIL, spread_by="id")
         .groupBy("id")
         .agg(F.expr("sort_array(flatten(collect_list(offers))) AS offers"))
     )
@@ -58,35 +60,35 @@ def most_similar_sets(members: DataFrame, count: int) -> DataFrame:
 
 
 def _rarest_first(members: DataFrame) -> DataFrame:
+    """The members with their elements as hashed ``codes``, rarest first."""
     commonest = (
         members.selectExpr("explode(elements) AS element")
         .groupBy(F.expr("xxhash64(element) AS code"))
         .count()
         .orderBy(F.desc("count"), "code")
-        .limit(_RANKED_ELEMENTS)
-        .collect()
+        .take(_RANKED_ELEMENTS)
+    )
+    ranking = f"CAST(array({', '.join(str(row.code) for row in commonest[::-1])}) AS array<bigint>)"
+    keyed = f"struct(array_position({ranking}, xxhash64(e)), xxhash64(e) AS code)"
+    return members.repartition("id").selectExpr(
+        "id", "group", "merit", f"sort_array(transform(elements, e -> {keyed})).code AS codes"
     )
-    codes = f"CAST(array({', '.join(str(row.code) for row in commonest[::-1])}) AS array<bigint>)"
-    keyed = f"transform(elements, e -> struct(array_position({codes}, xxhash64(e)), e AS element))"
-    return members.repartition("id").withColumn("elements", F.expr(f"sort_array({keyed}).element"))
 
 
 def _shortlists(tails: DataFrame, length: int) -> DataFrame:
     """Per distinct tail, its best ``length`` offers, as structs that sort best first."""
-    classes = materialize(
+    distinct = materialize(
         top_per_group(tails, _TAIL, "merit DESC, id", length)
-        .groupBy(*_TAIL)
+        .groupBy(*_TAIL, "head", "tail", "size")
         .agg(F.expr("collect_list(struct(-merit AS minus_merit, id AS other_id)) AS best"))
     )
-    own = classes.selectExpr(*_TAIL, "tail[0] AS head")
-    other = classes.selectExpr(
-        "group", "tail[0] AS head", "tail AS other_tail", "size AS other_size", "best"
+    own = distinct.drop("best")
+    other = distinct.selectExpr("group", "head", "tail AS other_tail", "size AS other_size", "best")
+    pairs = salted_join(
+        own, other, ["head", "group"], spread_by="tail_id", rows_per_task=_TAILS_PER_TASK
     )
     offers = (
-        salted_join(
-            own, other, ["group", "head"], spread_by="tail, size", rows_per_task=_TAILS_PER_TASK
-        )
-        .selectExpr("*", "size(array_intersect(tail, other_tail)) AS shared")
+        pairs.selectExpr("*", "size(array_intersect(tail, other_tail)) AS shared")
         .selectExpr(*_TAIL, "-shared / (size + other_size - shared) AS minus_similarity", "best")
         .selectExpr(*_TAIL, "minus_similarity", "inline(best)")
     )

@@ -43,13 +43,16 @@ def salted_join(
     spread_by: str,
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
+    fan_out: bool = False,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)``, with the hot keys of ``rows`` spread over many tasks.
 
     A hot key's rows are dealt out by a hash of ``spread_by``, so a retried task deals them the
     same way, and its lookup rows are copied to each share. Other keys are not copied. ``how`` is
-    an inner or left join, and the keys have the same types on both sides. The key columns of
+    inner or a left kind, and the keys have the same types on both sides. The key columns of
     ``rows`` are read twice. Lower ``rows_per_task`` where each row meets many lookup rows.
+    Pass ``fan_out`` where tiny inputs can give a huge result: it keeps Spark from broadcasting
+    or coalescing them, which would put the shares back into one task.
     """
     hot = F.broadcast(hot_keys(rows, keys, rows_per_task))
     key_hash = f"xxhash64({', '.join(keys)}) AS _key"
@@ -60,4 +63,7 @@ def salted_join(
 
     dealt = with_salt(rows, f"coalesce(pmod(xxhash64({spread_by}), _salts), 0)")
     copied = with_salt(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    if fan_out:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = dealt.repartition(tasks, *keys, "_salt").hint("merge")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

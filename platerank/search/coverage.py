@@ -56,26 +56,17 @@ def yield_per_search(areas: DataFrame, place_types: DataFrame, responses: DataFr
 def overlapping_neighborhoods(parsed: DataFrame) -> DataFrame:
     """The pairs of labels that share a place, with the Jaccard overlap of their places."""
     found = materialize(returned_places(parsed).select("place_id", "neighborhood").distinct())
-    a, b = (found.withColumnRenamed("neighborhood", f"neighborhood_{side}") for side in "ab")
-    pairs = materialize(
-        salted_join(a, b, ["place_id"], spread_by="neighborhood_a", rows_per_task=_LABELS_PER_TASK)
-        .where("neighborhood_a < neighborhood_b")
-        .groupBy("neighborhood_a", "neighborhood_b")
-        .agg(F.expr("count(*) AS shared_places"))
-    )
     sizes = found.groupBy("neighborhood").count()
-    for side, other in ("ab", "ba"):
-        of_side = sizes.toDF(f"neighborhood_{side}", f"places_{side}")
-        pairs = salted_join(
-            pairs, of_side, [f"neighborhood_{side}"], spread_by=f"neighborhood_{other}"
-        )
-    return pairs.selectExpr(
-        "neighborhood_a",
-        "neighborhood_b",
-        "places_a",
-        "places_b",
-        "shared_places",
-        "shared_places / (places_a + places_b - shared_places) AS overlap",
+    sized = materialize(salted_join(found, sizes, ["neighborhood"], spread_by="place_id"))
+    a, b = (sized.toDF(f"neighborhood_{side}", "place_id", f"places_{side}") for side in "ab")
+    pairs = salted_join(
+        a, b, ["place_id"], spread_by="neighborhood_a", rows_per_task=_LABELS_PER_TASK, fan_out=True
+    )
+    return (
+        pairs.where("neighborhood_a < neighborhood_b")
+        .groupBy("neighborhood_a", "neighborhood_b", "places_a", "places_b")
+        .agg(F.expr("count(*) AS shared_places"))
+        .selectExpr("*", "shared_places / (places_a + places_b - shared_places) AS overlap")
     )
 
 
