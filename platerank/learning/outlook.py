@@ -28,6 +28,9 @@ HORIZON = timedelta(days=28)
 # How many days' worth of the overall pace are mixed into each place's own.
 _PRIOR_DAYS = 2
 
+# No place adds more reviews a day than this to the overall pace, so that outliers cannot sway it.
+_MAX_PRIOR_PACE = 3
+
 # What is known about a rating when it is seen. Each takes few values, so that all examples fold
 # into a bounded table of counts before the model is fitted.
 _RATING_FEATURES = {
@@ -62,7 +65,8 @@ def forecast_counts(seen: DataFrame, cutoff: datetime, target: datetime) -> Data
             F.expr(f"sum(if({ordinary}, CAST(days AS decimal(12, 4)), 0)) AS days"),
         )
     )
-    overall = paces.selectExpr("coalesce(try_divide(double(sum(gained)), double(sum(days))), 0)")
+    capped = f"double(sum(least(gained, {_MAX_PRIOR_PACE} * days)))"
+    overall = paces.selectExpr(f"coalesce(try_divide({capped}, double(sum(days))), 0)")
     pace = f"(gained + overall * {_PRIOR_DAYS}) / (days + {_PRIOR_DAYS})"
     ahead = days_between_sql("last_run", timestamp_sql(target))
     return paces.withColumn("overall", overall.scalar()).selectExpr(

@@ -10,7 +10,7 @@ Callers pass distinct positions in ``lat`` and ``lng``, so that copies cost noth
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import product

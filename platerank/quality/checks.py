@@ -36,6 +36,17 @@ class ModelChecks:
     not_null: Sequence[str]
     accepted: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
+    def tests(self) -> list[tuple[str, str, str]]:
+        """Each check's column and name, and SQL for whether a row may count against it."""
+        return [
+            (self.key, "unique", f"{self.key} IS NOT NULL"),
+            *((column, "not_null", f"{column} IS NULL") for column in self.not_null),
+            *(
+                (column, "accepted_values", f"{column} NOT IN ({quoted(*values)})")
+                for column, values in self.accepted.items()
+            ),
+        ]
+
 
 CHECKS = (
     ModelChecks(
@@ -63,7 +74,12 @@ CHECKS = (
     ),
 )
 
-_CHECK_KEY = ("model", "column_name", "check_name")
+# How each kind of check turns the row counts of its suspect values into failures.
+_FAILURES = {
+    "not_null": "sum(count)",
+    "unique": "sum(int(count > 1))",
+    "accepted_values": "count(*)",
+}
 
 
 def run_checks(
@@ -72,34 +88,25 @@ def run_checks(
     """One row per check with its number of ``failures``.
 
     Failures are rows for 'not_null', and distinct values for 'unique' and 'accepted_values'.
-    Each model is scanned once, and all checks are counted in the same two shuffles.
+    Each model is scanned once, however many checks it has.
     """
-    failures = """CASE WHEN check_name = 'not_null' THEN copies
-                       WHEN check_name = 'unique' THEN int(copies > 1)
-                       ELSE int(copies > 0) END"""
-    return (
-        reduce(DataFrame.union, (_suspects(models[check.model], check) for check in checks))
-        .groupBy(*_CHECK_KEY, "value")
-        .agg(F.expr("count_if(suspect) AS copies"))
-        .groupBy(*_CHECK_KEY)
-        .agg(F.expr(f"sum({failures}) AS failures"))
-        .selectExpr("*", "failures = 0 AS passed")
-    )
+    return reduce(DataFrame.union, (_check_model(models[c.model], c) for c in checks))
 
 
-def _suspects(rows: DataFrame, checks: ModelChecks) -> DataFrame:
-    """The values that may fail a check, and one blank per check so that each gets its row."""
-    tests = [(checks.key, "unique", "IS NOT NULL")]
-    tests += [(column, "not_null", "IS NULL") for column in checks.not_null]
-    tests += [(c, "accepted_values", f"NOT IN ({quoted(*v)})") for c, v in checks.accepted.items()]
-    names = [quoted(checks.model, column, check) for column, check, _ in tests]
-    cells = [f"{name}, string({c}), {c} {test}" for name, (c, _, test) in zip(names, tests)]
-    blanks = ", ".join(f"({name}, NULL, false)" for name in names)
+def _check_model(rows: DataFrame, checks: ModelChecks) -> DataFrame:
+    suspects, results = [], []
+    for number, (column, name, condition) in enumerate(checks.tests()):
+        suspects.append(f"if({condition}, {number}, NULL), string({column})")
+        failures = f"coalesce({_FAILURES[name]} FILTER (WHERE test = {number}), 0)"
+        results.append(f"struct({quoted(checks.model, column, name)}, {failures})")
     return (
-        rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)})")
-        .toDF(*_CHECK_KEY, "value", "suspect")
-        .where("suspect")
-        .union(rows.sparkSession.sql(f"VALUES {blanks}").coalesce(1))
+        rows.selectExpr(f"stack({len(suspects)}, {', '.join(suspects)}) AS (test, value)")
+        .where("test IS NOT NULL")
+        .groupBy("test", "value")
+        .count()
+        .agg(F.expr(f"array({', '.join(results)}) AS results"))
+        .selectExpr("inline(results) AS (model, column_name, check_name, failures)")
+        .selectExpr("*", "failures = 0 AS passed")
     )
 
 

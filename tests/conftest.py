@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from platerank.session import start_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,10 +18,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "3g",
-        # Thousands of tiny queries gain nothing from the optimizing compiler.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
-        ),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = start_session("local[*]", settings)
@@ -41,6 +38,12 @@ def large_sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """Small tables made of awkward rows."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
 @pytest.fixture
 def as_on_a_cluster(spark):
     """Keep small test data from being broadcast or merged into one partition."""

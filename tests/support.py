@@ -125,6 +125,7 @@ def run_sql(data_dir, sql):
 
 def assert_matches_sql(result, data_dir, name):
     columns, rows = run_sql(data_dir, sql_for(name))
+    assert rows, "an empty result would prove nothing"
     assert result.columns == columns
     assert_same_rows(result.collect(), rows)
 

@@ -71,6 +71,18 @@ def test_forecasts_beat_assuming_no_change(spark, large_sample_dir, tmp_path):
     assert metrics.forecast_error <= 0.8 * metrics.no_change_error
 
 
+def test_one_runaway_place_does_not_distort_the_other_forecasts(spark):
+    gains = {"steady": 7, "also steady": 7, "quiet": 0, "runaway": 10**12}
+    seen = [
+        observation(0, run, name, review_count=100 + run * gain)
+        for name, gain in gains.items()
+        for run in range(10)
+    ]
+    forecasts = backtest_counts(frame(spark, OBSERVATIONS, seen))
+    for row in forecasts.where("place_id <> 'runaway'").collect():
+        assert row.forecast_count == pytest.approx(row.actual_count, abs=3)
+
+
 def test_places_that_rose_were_given_higher_chances(spark, large_sample_dir, tmp_path):
     chances = predict_hot_places(spark, large_sample_dir, str(tmp_path)).collect()
     assert all(0 <= row.rise_probability <= 1 for row in chances)

@@ -6,6 +6,7 @@ import pytest
 
 from platerank.catalog import all_jobs
 from platerank.operators.ranking import MAX_TOP_ROWS, top_per_group
+from platerank.operators.skew import salted_join
 from platerank.scoring.scores import compute_scores
 from platerank.search.responses import read_responses, rejected_responses
 from platerank.search.snapshots import snapshot_rows
@@ -51,6 +52,14 @@ def test_top_rows_are_cut_before_the_shuffle(spark, plan_of, count):
     assert f"row_number(), {count}, Partial" in plan
 
 
+def test_a_join_that_fans_out_is_not_folded_into_one_task(spark):
+    copies = spark.newSession().range(300, numPartitions=1).selectExpr("id", "id div 300 AS key")
+    pairs = salted_join(
+        copies, copies.select("key"), ["key"], spread_by="id", rows_per_task=10, fan_out=True
+    )
+    assert len(set(pairs.selectExpr("spark_partition_id()").collect())) == 4
+
+
 def test_scoring_reads_images_only_of_recent_updates(spark, sample_dir, plan_of):
     scans = plan_of(compute_scores(spark, sample_dir)).split("\n\n")
     (with_images,) = [scan for scan in scans if re.search("ReadSchema.*new_value", scan)]
