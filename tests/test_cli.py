@@ -5,8 +5,9 @@ import json
 import pytest
 
 from platerank import cli
+from platerank.sources.inputs import read_input
 from platerank.sources.store import read_published
-from tests.support import land, place, response, rows_of
+from tests.support import land, place, response, rows_of, week
 
 
 @pytest.fixture
@@ -33,6 +34,19 @@ def test_refresh_and_then_ask(run, tmp_path):
     assert run("refresh", *folders)[0] == cli.CHECKS_FAILED
 
 
+def test_a_fetcher_is_found_by_name(spark, run, tmp_path):
+    land(tmp_path, "search_areas", [(1, "North")])
+    land(tmp_path, "search_types", [(1, "bar")])
+    # This stand-in for a search service answers with the request that it was given.
+    run("fetch", "--input", tmp_path, "--run", "2024-07-14", "--fetcher", "builtins:str")
+    (landed,) = read_input(spark, str(tmp_path), "search_responses").collect()
+    assert landed.run_ts == week(0) and "food in North" in landed.body
+
+
+def test_failed_checks_show_in_the_exit_status(run, odd_dir, tmp_path):
+    assert run("check", "--input", odd_dir, "--output", tmp_path)[0] == cli.CHECKS_FAILED
+
+
 def test_other_jobs_see_what_a_refresh_wrote_into_their_folder(spark, run, tmp_path):
     folders = ("--input", tmp_path, "--output", tmp_path)
     land(tmp_path, "raw_restaurants", [place("seeded", rating=3.0)])
