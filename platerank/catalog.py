@@ -13,10 +13,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import platerank
-
 Job = Callable[..., DataFrame]
 
+_PACKAGES = "changes learning places plans quality scoring search serving streaming".split()
+
 _JOBS: dict[str, Job] = {}
 
 
@@ -28,8 +28,10 @@ def job(function: Job) -> Job:
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name, grouped by module."""
-    for module in pkgutil.walk_packages(platerank.__path__, "platerank."):
-        importlib.import_module(module.name)
+    for name in _PACKAGES:
+        package = importlib.import_module(f"platerank.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items(), key=lambda item: item[1].__module__))
 
 
