@@ -71,9 +71,9 @@ def from_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """32-bit hashes of all words, and each text's bounds in them.
 
-    Words are split at white space and compared in lower case.
+    Words are split at ASCII white space and compared in lower case.
     """
-    split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    split = pc.ascii_split_whitespace(pc.utf8_lower(texts))
     words = split.flatten()
     # White space at either end of a text gives an empty word.
     real = pc.binary_length(words).to_numpy() > 0
