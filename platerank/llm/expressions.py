@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from string import ascii_lowercase, ascii_uppercase
 
+from platerank.functions.text import quoted
+
+_RANGE = re.compile(r"0-9|A-Z|a-[fz]|\\x[0-7][0-9A-F]-\\x[0-7][0-9A-F]")
+
 
 def let(body: str, **values: str) -> str:
     """``body`` with names bound to values, each of which may use the names before it.
@@ -29,6 +34,20 @@ def running(numbers: str, combine: str) -> str:
     )
 
 
+def regex(pattern: str) -> str:
+    """A pattern as a literal, with the usual ASCII ranges spelled out character by character.
+
+    Java looks listed characters up in one table, but tests ranges one after another, which takes
+    several times as long.
+    """
+
+    def spelled_out(found: re.Match) -> str:
+        first, last = (int(end[2:], 16) if end[1:] else ord(end) for end in found[0].split("-"))
+        return "".join(f"\\x{code:02X}" for code in range(first, last + 1))
+
+    return quoted(_RANGE.sub(spelled_out, pattern))
+
+
 def ascii_lower(text: str) -> str:
     """The text with A to Z in lower case and all other characters as they are."""
     return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"

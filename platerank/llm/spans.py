@@ -12,8 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platerank.functions.text import quoted
-from platerank.llm.expressions import let, running
+from platerank.llm.expressions import let, regex, running
 from platerank.llm.tables import join_findings, keyed, store
 
 
@@ -31,17 +30,17 @@ class Detector(NamedTuple):
 
 def matches(pattern: str, needs: str = "") -> str:
     """Each match as ``(start, end, value)``, with the unmatched text ``before`` and ``after`` it."""
-    regex = quoted(pattern)
+    literal = regex(pattern)
     located = let(
         "transform(values, (value, i) -> named_struct('start', ends[i] - length(value), "
         "'end', ends[i], 'value', value, 'before', gaps[i], 'after', gaps[i + 1]))",
-        gaps=f"split(text, {regex}, -1)",
+        gaps=f"split(text, {literal}, -1)",
         ends=running("transform(values, (value, i) -> length(gaps[i]) + length(value))", "{} + {}"),
     )
     found = let(
-        f"if(size(values) = 0, array(), {located})", values=f"regexp_extract_all(text, {regex}, 0)"
+        f"if(size(values) = 0, array(), {located})", values=f"regexp_extract_all(text, {literal}, 0)"
     )
-    return f"if(text RLIKE {quoted(needs)}, {found}, array())" if needs else found
+    return f"if(text RLIKE {regex(needs)}, {found}, array())" if needs else found
 
 
 def detect(detectors: Sequence[Detector]) -> str:
