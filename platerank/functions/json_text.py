@@ -23,15 +23,26 @@ _DECIMAL_NUMBER = r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 def parse_object(text: str, members: Schema) -> Column:
     """The listed members as a struct; null unless ``text`` is one JSON object of that shape.
 
-    The text is parsed inside a wrapper whose last member is reached only if nothing trails it.
+    The text is parsed as the middle one of three elements. The outer two carry a seal that the
+    text cannot supply, so the list has that shape only if the text opens and closes nothing else.
     """
-    wrapper = f"found array<{struct_type(members)}>, closed boolean, unreadable string"
+    element = struct_type({**members, "_seal": "bigint"})
+    wrapper = f"found array<{element}>, unreadable string"
+    sealed = """concat('{"found":[{"_seal":', seal, '},', given, ',{"_seal":', seal, '}]}')"""
+    intact = "w.unreadable IS NULL AND size(w.found) = 3 AND w.found[1] IS NOT NULL"
+    found = ", ".join(f"w.found[1].{name} AS {name}" for name in members)
     return F.expr(f"""
-        transform(
-            array(from_json(
-                concat('{{"found":[', {text}, '],"closed":true}}'), '{wrapper}', {_STANDARD_JSON})),
-            w -> if(w.closed AND w.unreadable IS NULL AND size(w.found) = 1, w.found[0], NULL)
-        )[0]""")
+        transform(array({text}), given -> transform(array(xxhash64(given)), seal -> transform(
+            array(from_json({sealed}, '{wrapper}', {_STANDARD_JSON})),
+            w -> if({intact} AND w.found[0]._seal = seal AND w.found[2]._seal = seal,
+                    struct({found}), NULL)
+        )[0])[0])[0]""")
+
+
+def without_string_values(text: str) -> str:
+    """SQL for the same JSON text with every string but the keys emptied."""
+    content = r'(?:[^"\\]++|\\.)*+'
+    return rf"""regexp_replace({text}, r'("{content}"\s*:)|("){content}(")', '$1$2$3')"""
 
 
 def parse_string_array(text: str) -> Column:

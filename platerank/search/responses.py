@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platerank.catalog import job
-from platerank.functions.json_text import parse_object, with_parsed
+from platerank.functions.json_text import parse_object, with_parsed, without_string_values
 from platerank.operators.skew import salted_join
 from platerank.sources.schemas import REJECTS, SEARCH_RESULT, Schema, struct_type
 from platerank.sources.scratch import materialize
@@ -39,16 +39,20 @@ def parse_responses(responses: DataFrame, fields: Schema = SEARCH_RESULT) -> Dat
     result = struct_type(fields)
     typed = parse_object("if(error IS NULL, body, NULL)", {"places": f"array<{result}>"})
     # One ill-shaped result fails the typed parse. Such bodies are read again, result by result.
-    loose = parse_object(
-        "if(error IS NULL AND typed IS NULL, body, NULL)", {"places": "array<string>"}
-    )
-    return with_parsed(with_parsed(responses, "typed", typed), "loose", loose).selectExpr(
-        "* EXCEPT (body, typed, loose)",
+    as_texts = {"places": "array<string>"}
+    again = "if(error IS NULL AND typed IS NULL, body, NULL)"
+    loose = parse_object(again, as_texts)
+    # As text, an object and a string that holds one look alike, until the strings are emptied.
+    shapes = parse_object(without_string_values(again), as_texts)
+    objects = f"(text, shape) -> if(startswith(shape, '{{'), from_json(text, '{result}'), NULL)"
+    parsed = with_parsed(with_parsed(responses, "typed", typed), "loose", loose)
+    return parsed.withColumn("shapes", shapes).selectExpr(
+        "* EXCEPT (body, typed, loose, shapes)",
         "if(typed IS NULL AND loose IS NULL, body, NULL) AS body",
         """CASE WHEN error IS NOT NULL THEN 'error'
                 WHEN body IS NULL OR body = '' THEN 'no_body'
                 WHEN typed IS NULL AND loose IS NULL THEN 'malformed' END AS reason""",
-        f"coalesce(typed.places, transform(loose.places, p -> from_json(p, '{result}'))) AS places",
+        f"coalesce(typed.places, zip_with(loose.places, shapes.places, {objects})) AS places",
     )
 
 
