@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from platerank.catalog import job
 from platerank.changes.images import TRACKED_SQL, fingerprint_sql, image_sql
 from platerank.changes.observations import sightings, with_arrays
-from platerank.sources.runs import latest_run, run_label, runs_after
-from platerank.sources.schemas import STATE
+from platerank.functions.times import timestamp_sql
+from platerank.operators.merge import upsert
+from platerank.operators.ranking import first_per_key
+from platerank.sources.runs import Tallies, changed_runs, run_time
+from platerank.sources.schemas import STATE, TRACKED_FIELDS, struct_type
 from platerank.sources.scratch import cached, output_folder
 from platerank.sources.tables import ChangeStore, read_table
 
@@ -72,24 +75,70 @@ def state_rows(places: DataFrame) -> DataFrame:
     )
 
 
+def compare_since(seen: DataFrame, store: ChangeStore, first_run: str) -> DataFrame:
+    """``compare_sightings`` for all sightings from the labelled run on, even if it is captured.
+
+    For late rows the log winds the state back to that run. What the log and the state know of
+    later runs is then seen again, so nothing is lost that another feed has captured meanwhile.
+    """
+    state = store.state()
+    if first_run > store.label():
+        return compare_sightings(seen, state)
+
+    image = struct_type({field: STATE[field] for field in TRACKED_FIELDS})
+    sighting = ["place_id", "run_ts", *TRACKED_FIELDS]
+
+    def images(events: DataFrame, side: str) -> DataFrame:
+        values = f"inline(array(from_json({side}_value, '{image}')))"
+        return events.selectExpr("place_id", "change_type", "detected_at AS run_ts", values)
+
+    undone = store.captured_events(since=first_run)
+    before = images(first_per_key(undone, ["place_id"], "detected_at"), "old")
+    before = before.withColumnRenamed("run_ts", "last_seen")
+    wound_back = upsert(state.drop("hash"), before, ["place_id"], deleted="change_type = 'INSERT'")
+
+    last_seen = (
+        state.where(f"last_seen >= {timestamp_sql(run_time(first_run))}")
+        .join(store.seed_state, ["place_id", "last_seen"], "left_anti")
+        .withColumnRenamed("last_seen", "run_ts")
+    )
+    known = (
+        seen.selectExpr(*sighting, "0 AS source")
+        .union(last_seen.selectExpr(*sighting, "1"))
+        .union(images(undone, "new").selectExpr(*sighting, "2"))
+    )
+    return compare_sightings(first_per_key(known, ["place_id", "run_ts"], "source"), wound_back)
+
+
 def capture_changes(
     seen: DataFrame,
     store: ChangeStore,
-    label: str,
+    runs: tuple[str, str],
+    notes: dict,
     on_events_written: Callable[[], None] = lambda: None,
 ) -> None:
-    """Log the changes among the sightings and save the new state, in one commit."""
-    with cached(compare_sightings(seen, store.state())) as compared:
-        # In time order, so that a scan for recent events skips the older row groups.
-        events = change_events(compared.sortWithinPartitions("seen_at"))
-        store.save(events, next_state(compared), label, on_events_written)
+    """Log the changes from the first to the last of ``runs`` and save the state, in one commit."""
+    with cached(compare_since(seen, store, runs[0])) as compared:
+        store.save(change_events(compared), next_state(compared), runs, notes, on_events_written)
+
+
+def pending_sightings(observations: DataFrame, store: ChangeStore) -> tuple[DataFrame, Tallies]:
+    """The runs with rows that the store has not taken in, and all sightings from the first on."""
+    changed = changed_runs(observations, "observation_id", store.notes().get("observations", {}))
+    since = f"run_ts >= {timestamp_sql(run_time(min(changed)))}" if changed else "false"
+    return with_arrays(sightings(observations.where(since))), changed
+
+
+def observation_notes(store: ChangeStore, changed: Tallies) -> dict:
+    """The notes by which the store remembers that it has taken these runs in as well."""
+    return {"observations": store.notes().get("observations", {}) | changed}
 
 
 def capture_new_runs(observations: DataFrame, store: ChangeStore) -> None:
-    """Capture the runs that the store has not taken in yet. Without any, write nothing."""
-    pending = runs_after(observations, store.label())
-    if last_run := latest_run(pending):
-        capture_changes(with_arrays(sightings(pending)), store, run_label(last_run))
+    """Capture new runs and late rows. Without any, write nothing."""
+    seen, changed = pending_sightings(observations, store)
+    if changed:
+        capture_changes(seen, store, (min(changed), max(changed)), observation_notes(store, changed))
 
 
 @job

@@ -11,10 +11,13 @@ from platerank.catalog import job
 from platerank.functions.times import DEFAULT_NOW, midnight_before_sql, timestamp_sql
 from platerank.operators.ranking import first_per_key
 from platerank.scoring.rules import DEFAULT_RULES, ScoringRules
+from platerank.sources import files
+from platerank.sources.inputs import input_path
+from platerank.sources.runs import run_label
 from platerank.sources.schemas import EVENTS
 from platerank.sources.scratch import output_folder
 from platerank.sources.store import Versions
-from platerank.sources.tables import read_table
+from platerank.sources.tables import ChangeStore, read_table
 
 _LIVE_EVENTS = {**EVENTS, "reason": "string"}
 
@@ -44,10 +47,13 @@ def split_log(
 class CompactedLog(Versions):
     """A live log and its archive, committed together once they are known to be whole."""
 
-    def replace(self, events: DataFrame, now: datetime) -> None:
+    def __init__(self, spark: SparkSession, out_dir: str) -> None:
+        super().__init__(spark, f"{out_dir}/compacted_log")
+
+    def replace(self, events: DataFrame, now: datetime, sources: dict) -> None:
         """Split ``events`` and store both parts, unless rows were lost or doubled on the way."""
         live, archive = split_log(events, now)
-        with self.commit() as folder:
+        with self.commit(run_label(now), sources) as folder:
             live.write.parquet(f"{folder}/live")
             archive.write.parquet(f"{folder}/archive")
             given, written = events.count(), self.scan([folder], EVENTS).count()
@@ -63,13 +69,35 @@ class CompactedLog(Versions):
         return self.scan([f"{folder}/archive" for folder in self.committed()[-1:]], EVENTS)
 
 
+def _log_sources(spark: SparkSession, data_dir: str) -> dict:
+    seed = files.stamp(spark, input_path(data_dir, "cdc_events"))
+    return {"seed": seed, "captured": ChangeStore(spark, data_dir).run_folders()}
+
+
+def read_live_log(spark: SparkSession, data_dir: str, now: datetime) -> DataFrame:
+    """Events enough to score at ``now``: the live log and all that was captured since.
+
+    That is the whole log if the folder has no compaction, if ``now`` lies before it, or if
+    events that it covers have since been corrected.
+    """
+    compacted = CompactedLog(spark, data_dir)
+    if "" < compacted.label() <= run_label(now):
+        covered, sources = compacted.notes(), _log_sources(spark, data_dir)
+        if covered["seed"] == sources["seed"] and {*covered["captured"]} <= {*sources["captured"]}:
+            added = sorted({*sources["captured"]} - {*covered["captured"]})
+            since = ChangeStore(spark, data_dir).scan_runs(added, EVENTS)
+            return compacted.live().drop("reason").union(since)
+    return read_table(spark, data_dir, "cdc_events")
+
+
 @job
 def compact_change_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Archive the events that scoring no longer needs, and list those that stay live."""
-    compacted = CompactedLog(spark, f"{output_folder(spark, out_dir)}/compacted_log")
-    compacted.replace(read_table(spark, data_dir, "cdc_events"), now)
+    compacted = CompactedLog(spark, output_folder(spark, out_dir))
+    sources = _log_sources(spark, data_dir)
+    compacted.replace(read_table(spark, data_dir, "cdc_events"), now, sources)
     return (
         compacted.live()
         .groupBy("event_id", "place_id", "change_type", "detected_at", "reason")

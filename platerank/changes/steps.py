@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platerank.catalog import job
-from platerank.changes.capture import capture_new_runs, change_events, compare_sightings, state_rows
+from platerank.changes.capture import (
+    capture_new_runs,
+    change_events,
+    compare_since,
+    pending_sightings,
+    state_rows,
+)
 from platerank.changes.images import NUMBER_FIELDS, image_value, parse_image
-from platerank.changes.observations import read_sightings, sightings, with_arrays
-from platerank.sources.runs import runs_after
-from platerank.sources.schemas import ARRAY_FIELDS
+from platerank.changes.observations import read_sightings, with_arrays
+from platerank.sources.schemas import ARRAY_FIELDS, CAPTURED_EVENTS
 from platerank.sources.scratch import output_folder
+from platerank.sources.store import empty_table
 from platerank.sources.tables import ChangeStore, read_table
 
 
@@ -28,10 +34,12 @@ def json_to_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the events that capturing the new snapshots would log. Nothing is written."""
+    """Preview the events that capturing new runs and late rows would log. Nothing is written."""
     store = ChangeStore(spark, data_dir, seed_dir=data_dir)
-    pending = runs_after(read_table(spark, data_dir, "place_snapshots"), store.label())
-    return change_events(compare_sightings(with_arrays(sightings(pending)), store.state()))
+    seen, changed = pending_sightings(read_table(spark, data_dir, "place_snapshots"), store)
+    if not changed:
+        return empty_table(spark, CAPTURED_EVENTS)
+    return change_events(compare_since(seen, store, min(changed)))
 
 
 @job

@@ -67,7 +67,7 @@ def incremental_scores(
     # An earlier call may have stopped between publishing its changes and applying them.
     apply_stored_changes()
     warehouse.ingest(read_table(spark, data_dir, "search_responses"))
-    label = warehouse.changes.label()
+    label = warehouse.label()
     if not changes.covers(label):
         changes.replace(score_changes(standings.read(), warehouse.current_scores()), label)
         apply_stored_changes()

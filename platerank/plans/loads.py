@@ -8,25 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platerank.catalog import job
-from platerank.changes.capture import state_rows
+from platerank.changes.capture import observation_notes, state_rows
 from platerank.changes.observations import latest_sightings, read_sightings, with_arrays
-from platerank.operators.merge import upsert
 from platerank.operators.ranking import first_per_key
-from platerank.sources.inputs import read_input_or_empty
-from platerank.sources.schemas import INPUT_TABLES
+from platerank.sources.runs import changed_runs
 from platerank.sources.scratch import output_folder
-from platerank.sources.store import Table
-from platerank.sources.tables import read_table
+from platerank.sources.tables import ChangeStore, LatestTable, read_table
 
 _KEY = ["place_id"]
 
 
-def seeded_table(spark: SparkSession, out_dir: str, seed_dir: str | None, name: str) -> Table:
-    """A stored table that starts out as the input table of the same name, or empty."""
-    seed = read_input_or_empty(spark, seed_dir, name)
-    return Table(spark, f"{out_dir}/{name}", INPUT_TABLES[name], seed)
-
-
 def photos_of(snapshots: DataFrame) -> DataFrame:
     """The photo rows of the snapshot rows that have a photo."""
     return snapshots.where("photo_url <> ''").selectExpr(
@@ -34,10 +25,31 @@ def photos_of(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def merge_runs(table: Table, rows: DataFrame, label: str = "") -> DataFrame:
+def latest_runs(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each place's whole row of its latest run. A new row beats a stored one of the same run."""
+    both = rows.selectExpr(*stored.columns, "0 AS age").union(stored.selectExpr("*", "1"))
+    return first_per_key(both, _KEY, "run_ts DESC NULLS LAST, age").drop("age")
+
+
+def merge_places(places: LatestTable, rows: DataFrame, label: str, notes: dict) -> None:
     """Overwrite each place's stored row with that of its latest run, nulls included."""
-    latest = first_per_key(rows, _KEY, "run_ts DESC")
-    return table.replace(upsert(table.read(), latest, _KEY), label)
+    places.with_runs.replace(latest_runs(places.with_runs.read(), rows), label, notes)
+
+
+def merge_photos(
+    photos: LatestTable, snapshots: DataFrame, archive: DataFrame, label: str, notes: dict
+) -> None:
+    """Overwrite each place's stored photo with its latest one among ``snapshots``.
+
+    A late row without a photo may have displaced the very row that a stored photo came from. Such
+    a place falls back on its other photos in the ``archive`` of all snapshots, or in the seed.
+    """
+    stored, key = photos.with_runs.read(), [*_KEY, "run_ts"]
+    bare = snapshots.where("photo_url IS NULL OR photo_url = ''").select(*key)
+    if photos.committed() and not stored.join(bare, key, "left_semi").isEmpty():
+        stored = stored.join(bare, key, "left_anti").unionByName(photos.with_runs.seed)
+        snapshots = archive
+    photos.with_runs.replace(latest_runs(stored, photos_of(snapshots)), label, notes)
 
 
 def _read_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,20 +59,37 @@ def _read_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def upsert_restaurants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the flat snapshots into the place table. Places in no run stay as they are."""
-    places = seeded_table(spark, output_folder(spark, out_dir), data_dir, "raw_restaurants")
-    return places.replace(upsert(places.read(), _read_latest(spark, data_dir), _KEY))
+    places = LatestTable(spark, output_folder(spark, out_dir), data_dir, "raw_restaurants")
+    merge_places(places, _read_latest(spark, data_dir), places.label(), {})
+    return places.read()
 
 
 @job
 def upsert_photos(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the snapshots' photos into the photo table. A place that loses its photo keeps it."""
-    photos = seeded_table(spark, output_folder(spark, out_dir), data_dir, "raw_restaurant_photos")
-    return merge_runs(photos, photos_of(read_sightings(spark, data_dir)))
+    photos = LatestTable(spark, output_folder(spark, out_dir), data_dir, "raw_restaurant_photos")
+    seen = read_sightings(spark, data_dir)
+    merge_photos(photos, seen, seen, photos.label(), {})
+    return photos.read()
 
 
 @job
 def upsert_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge every observed place into the capture state, and fingerprint all rows anew."""
-    state = seeded_table(spark, output_folder(spark, out_dir), data_dir, "restaurant_hashes")
-    observed = _read_latest(spark, data_dir).withColumnRenamed("run_ts", "last_seen")
-    return state.replace(state_rows(upsert(state.read().drop("hash"), observed, _KEY)))
+    """Merge every observed place into the capture state, and fingerprint all rows anew.
+
+    Nothing is logged, and capture goes on from this state as if it had seen those runs.
+    """
+    store = ChangeStore(spark, output_folder(spark, out_dir), seed_dir=data_dir)
+    observations = read_table(spark, data_dir, "place_snapshots")
+    changed = changed_runs(observations, "observation_id", store.notes().get("observations", {}))
+    if changed or not store.committed():
+        # Any observation beats a row that is still the seed's, whatever its time.
+        stored = store.state().drop("hash").selectExpr("*", "true AS seeded")
+        if store.committed():
+            seeded = store.seed_state.selectExpr(*_KEY, "last_seen", "true AS seeded")
+            stored = stored.drop("seeded").join(seeded, [*_KEY, "last_seen"], "left")
+        stored = stored.selectExpr("* EXCEPT (seeded)", "if(seeded, NULL, last_seen) AS run_ts")
+        observed = _read_latest(spark, data_dir).selectExpr("*", "run_ts AS last_seen")
+        state = state_rows(latest_runs(stored, observed))
+        store.save_state(state, max(changed, default=""), observation_notes(store, changed))
+    return store.state()

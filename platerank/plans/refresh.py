@@ -1,15 +1,16 @@
 """The weekly refresh: from landed search responses to the score table and its quality report.
 
-Every step reads only stored data, and commits its output under the label of the last run it
-covers. A step that is up to date does nothing. So the job can be stopped anywhere and simply be
-started again, and runs that piled up are caught up in one pass.
+Every step reads only stored data, and commits its output with a note of how much it has taken in.
+A step that is up to date does nothing. So the job can be stopped anywhere and simply be started
+again, and runs that piled up are caught up in one pass. When responses land late, their run is
+applied again, and all tables end as if the responses had been there from the start.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from enum import Enum
 from functools import partial
 
@@ -18,19 +19,22 @@ from pyspark.sql import DataFrame, SparkSession
 from platerank.catalog import job
 from platerank.changes.capture import capture_changes
 from platerank.functions.times import DEFAULT_NOW
-from platerank.plans.loads import merge_runs, photos_of, seeded_table
+from platerank.plans.loads import merge_photos, merge_places
 from platerank.quality.checks import all_passed, run_checks
-from platerank.scoring.scores import SCORES_TABLE, score_places
+from platerank.scoring.rules import DEFAULT_RULES
+from platerank.scoring.scores import SCORES_TABLE, first_inserts, score_places
 from platerank.scoring.staging import EVENTS_VIEW, PLACES_VIEW, as_view, stage_events, stage_places
 from platerank.search.snapshots import Extracts
-from platerank.sources.runs import run_time
-from platerank.sources.schemas import QUALITY_REPORT, SCORES
+from platerank.sources.runs import run_label, run_time
+from platerank.sources.schemas import CAPTURED_EVENTS, QUALITY_REPORT, SCORES
 from platerank.sources.scratch import output_folder
-from platerank.sources.store import Table, Versions
-from platerank.sources.tables import ChangeStore, read_table
+from platerank.sources.store import Table, Versions, number_of
+from platerank.sources.tables import ChangeStore, LatestTable, read_table
 
 log = logging.getLogger(__name__)
 
+_FIRST_SEEN = {"place_id": "string", "first_seen_at": "timestamp_ntz"}
+
 
 class Step(Enum):
     """The points that a refresh passes, in order."""
@@ -64,9 +68,10 @@ class Warehouse:
     ) -> None:
         self.out_dir = output_folder(spark, out_dir)
         self.extracts = Extracts(spark, f"{self.out_dir}/extracts")
-        self.places = seeded_table(spark, self.out_dir, seed_dir, "raw_restaurants")
-        self.photos = seeded_table(spark, self.out_dir, seed_dir, "raw_restaurant_photos")
+        self.places = LatestTable(spark, self.out_dir, seed_dir, "raw_restaurants")
+        self.photos = LatestTable(spark, self.out_dir, seed_dir, "raw_restaurant_photos")
         self.changes = ChangeStore(spark, self.out_dir, seed_dir)
+        self.first_seen = Table(spark, f"{self.out_dir}/first_inserts", _FIRST_SEEN)
         self.scores = Table(spark, f"{self.out_dir}/{SCORES_TABLE}", SCORES)
         self.quality = Table(spark, f"{self.out_dir}/quality_report", QUALITY_REPORT)
         self._on_step = on_step
@@ -83,29 +88,34 @@ class Warehouse:
         self.capture()
 
     def extract(self, responses: DataFrame) -> None:
-        """Store the snapshots of the new runs. Responses of runs already stored are ignored."""
+        """Store the snapshots of the new runs, and of those that have gained responses."""
         if self.extracts.add(responses):
             self._on_step(Step.EXTRACTED)
 
     def load(self) -> None:
         """Merge the stored snapshots into the place table and the photo table."""
-        if (snapshots := self._pending(self.places)) is not None:
-            merge_runs(self.places, snapshots, self.extracts.label())
+        label, notes = self.extracts.label(), self._progress()
+        if (runs := self._pending(self.places)) is not None:
+            merge_places(self.places, self.extracts.snapshots(runs), label, notes)
             self._on_step(Step.PLACES_MERGED)
-        if (snapshots := self._pending(self.photos)) is not None:
-            merge_runs(self.photos, photos_of(snapshots), self.extracts.label())
+        if (runs := self._pending(self.photos)) is not None:
+            archive = self.extracts.snapshots()
+            merge_photos(self.photos, self.extracts.snapshots(runs), archive, label, notes)
             self._on_step(Step.PHOTOS_MERGED)
 
     def capture(self) -> None:
         """Log the stored snapshots' changes and save the state."""
-        if (snapshots := self._pending(self.changes)) is not None:
+        if (runs := self._pending(self.changes)) is not None:
+            last = self.extracts.label()
+            first = min(runs, default=last)
+            seen = self.extracts.snapshots([run for run in self.extracts.runs() if run >= first])
             halfway = partial(self._on_step, Step.EVENTS_WRITTEN)
-            capture_changes(snapshots, self.changes, self.extracts.label(), halfway)
+            capture_changes(seen, self.changes, (first, last), self._progress(), halfway)
             self._on_step(Step.STATE_SAVED)
 
     def publish(self) -> bool:
         """Publish the views, the scores and then the report. True if all checks passed."""
-        label = self.changes.label()
+        label = self.label()
         models = {PLACES_VIEW: self.staged_places(), EVENTS_VIEW: self.staged_events()}
         if not self.scores.covers(label):
             self.scores.replace(self.current_scores(), label)
@@ -122,10 +132,14 @@ class Warehouse:
         """The staging model of the place table."""
         return stage_places(self.places.read())
 
-    def staged_events(self) -> DataFrame:
-        """The staging model of the log. Only the seed's images have to be parsed."""
+    def staged_events(self, since: str = "") -> DataFrame:
+        """The staged seed of the log, and the events captured from the labelled run on."""
         seeded = stage_events(self.changes.seed_events)
-        return seeded.union(self.changes.captured_events().selectExpr(*seeded.columns))
+        return seeded.union(self.changes.captured_events(since).selectExpr(*seeded.columns))
+
+    def label(self) -> str:
+        """A label that moves on whenever the places or the log do."""
+        return f"{self.changes.label()}+{self.changes.number() + self.places.number():08d}"
 
     def now(self) -> datetime:
         """The reporting time: that of the last captured run, if there is one."""
@@ -133,17 +147,36 @@ class Warehouse:
         return run_time(label) if label else DEFAULT_NOW
 
     def current_scores(self) -> DataFrame:
-        """The scores as of the last captured run."""
-        return score_places(self.staged_places(), self.staged_events(), self.now())
+        """The scores as of the last captured run. Of the captured runs, only recent ones are read."""
+        now = self.now()
+        recent = self.staged_events(run_label(now - timedelta(DEFAULT_RULES.velocity_days + 1)))
+        return score_places(self.staged_places(), recent, now, first_seen=self._extend_first_seen())
 
     def unused_folders(self) -> list[str]:
         """The folders that can be deleted once the queries now running have ended."""
-        tables = (self.extracts, self.places, self.photos, self.changes, self.scores, self.quality)
+        tables = [self.extracts, self.places, self.photos, self.changes]
+        tables += [self.first_seen, self.scores, self.quality]
         return [folder for table in tables for folder in table.unused()]
 
-    def _pending(self, table: Versions) -> DataFrame | None:
-        done = table.label()
-        return self.extracts.snapshots(after=done) if done < self.extracts.label() else None
+    def _extend_first_seen(self) -> DataFrame:
+        """Late rows can only move an insert to an earlier run, so a running minimum is exact."""
+        done, newest = self.first_seen.notes().get("changes", -1), self.changes.number()
+        if done < newest:
+            added = [name for name in self.changes.run_folders() if number_of(name) > done]
+            columns = ["place_id", "change_type", "detected_at"]
+            known = self.first_seen.read().selectExpr("place_id", "'INSERT'", "first_seen_at")
+            events = self.changes.scan_runs(added, CAPTURED_EVENTS).select(columns)
+            events = events.union(known if done >= 0 else self.changes.seed_events.select(columns))
+            self.first_seen.replace(first_inserts(events), notes={"changes": newest})
+        return self.first_seen.read()
+
+    def _progress(self) -> dict:
+        return {"extracts": self.extracts.number()}
+
+    def _pending(self, table: Versions) -> list[str] | None:
+        """The runs that were extracted since ``table`` was written; None if it is up to date."""
+        done = table.notes().get("extracts", 0)
+        return self.extracts.runs(after_version=done) if done < self.extracts.number() else None
 
 
 @job

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from platerank.catalog import job
 from platerank.changes.observations import sightings
 from platerank.functions.json_text import parse_string_array
-from platerank.sources.runs import latest_run, run_label, runs_after
+from platerank.sources.runs import changed_runs, in_runs
 from platerank.sources.schemas import ARRAY_FIELDS, PLACES, TRACKED_FIELDS
 from platerank.sources.scratch import output_folder
 from platerank.sources.store import Log
@@ -77,9 +77,11 @@ def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_places(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the places seen per neighborhood and month. Only new runs are read and sketched."""
+    """Estimate the places per neighborhood and month. Only runs with new rows are sketched."""
     sketches = Log(spark, f"{output_folder(spark, out_dir)}/place_sketches", SKETCHES)
-    pending = runs_after(read_table(spark, data_dir, "place_snapshots"), sketches.label())
-    if last_run := latest_run(pending):
-        sketches.append(sketch_places(pending), run_label(last_run))
+    observations = read_table(spark, data_dir, "place_snapshots")
+    taken = sketches.notes().get("observations", {})
+    if changed := changed_runs(observations, "observation_id", taken):
+        pending = sketch_places(in_runs(observations, changed))
+        sketches.append(pending, max(taken | changed), {"observations": taken | changed})
     return estimate_places(sketches.read())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platerank.catalog import job
+from platerank.changes.compaction import read_live_log
 from platerank.functions.times import DEFAULT_NOW, midnight_before_sql, timestamp_sql
 from platerank.operators.skew import salted_join
 from platerank.scoring.rules import (
@@ -22,6 +23,7 @@ from platerank.scoring.staging import (
     as_view,
     read_staged_events,
     read_staged_places,
+    stage_events,
     stg_cdc_events,
     stg_restaurants,
 )
@@ -89,33 +91,40 @@ def first_inserts(events: DataFrame) -> DataFrame:
 
 
 def explain_scores(
-    places: DataFrame, events: DataFrame, now: datetime, rules: ScoringRules = DEFAULT_RULES
+    places: DataFrame,
+    events: DataFrame,
+    now: datetime,
+    rules: ScoringRules = DEFAULT_RULES,
+    first_seen: DataFrame | None = None,
 ) -> DataFrame:
     """The staged places with their scores, their flags and every figure that went into these.
 
     The log is reduced to one row per place before it is joined, and only its recent updates
-    have their images read.
+    have their images read. With stored ``first_inserts`` as ``first_seen``, those suffice.
     """
     measured = (
         with_neighborhood_totals(places)
         .join(rating_changes(recent_updates(events, now, rules)), "place_id", "left")
-        .join(first_inserts(events), "place_id", "left")
+        .join(first_inserts(events) if first_seen is None else first_seen, "place_id", "left")
     )
     return with_scores(measured, timestamp_sql(now), rules)
 
 
 def score_places(
-    places: DataFrame, events: DataFrame, now: datetime, rules: ScoringRules = DEFAULT_RULES
+    places: DataFrame,
+    events: DataFrame,
+    now: datetime,
+    rules: ScoringRules = DEFAULT_RULES,
+    first_seen: DataFrame | None = None,
 ) -> DataFrame:
     """The score table for staged places and staged events."""
-    return explain_scores(places, events, now, rules).selectExpr(*SCORES)
+    return explain_scores(places, events, now, rules, first_seen).selectExpr(*SCORES)
 
 
 def compute_scores(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The score table of the stored places and log, as a plan that callers can prune."""
-    return score_places(
-        read_staged_places(spark, data_dir), read_staged_events(spark, data_dir), now
-    )
+    events = stage_events(read_live_log(spark, data_dir, now))
+    return score_places(read_staged_places(spark, data_dir), events, now)
 
 
 @job
@@ -123,7 +132,9 @@ def restaurant_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Publish the staging views and replace the score table: one row per rated place."""
-    scores = score_places(stg_restaurants(spark, data_dir), stg_cdc_events(spark, data_dir), now)
+    stg_restaurants(spark, data_dir)
+    stg_cdc_events(spark, data_dir)
+    scores = compute_scores(spark, data_dir, now)
     return as_view(publish(scores, out_dir, SCORES_TABLE), SCORES_TABLE)
 
 

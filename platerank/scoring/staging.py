@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platerank.catalog import job
@@ -45,10 +47,11 @@ def stage_places(places: DataFrame) -> DataFrame:
     )
 
 
-def stage_events(events: DataFrame) -> DataFrame:
+def stage_events(events: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
     """The inserts and updates, with ratings and review counts in place of their images.
 
-    An image is read from storage and parsed only if the caller uses one of its numbers.
+    An image is read from storage and parsed only if the caller uses one of its numbers. The
+    further columns ``carry`` are kept.
     """
     images = {side: parse_image(f"{side}_value", list(NUMBER_FIELDS)) for side in ("new", "old")}
     return (
@@ -64,6 +67,7 @@ def stage_events(events: DataFrame) -> DataFrame:
                 for field in NUMBER_FIELDS
                 for side in images
             ),
+            *carry,
         )
     )
 

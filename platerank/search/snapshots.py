@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Container
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from platerank.catalog import job
 from platerank.operators.ranking import first_per_key
 from platerank.search.responses import flat_places, parse_responses, rejected_responses
-from platerank.sources.runs import latest_run, run_label, runs_after
-from platerank.sources.schemas import ARRAY_FIELDS, REJECTS, SNAPSHOTS, Schema
+from platerank.sources import files
+from platerank.sources.runs import changed_runs, in_runs
+from platerank.sources.schemas import ARRAY_FIELDS, REJECTS, SNAPSHOTS
 from platerank.sources.scratch import cached, output_folder
-from platerank.sources.store import Versions, label_of, publish
+from platerank.sources.store import RunTable, number_of, publish, run_of
 from platerank.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -40,33 +42,57 @@ def with_json_arrays(places: DataFrame) -> DataFrame:
     return places.withColumns({name: F.to_json(name) for name in ARRAY_FIELDS})
 
 
-class Extracts(Versions):
-    """The stored snapshots and rejected responses. Those of a run are committed together."""
+class Extracts(RunTable):
+    """The stored snapshots and rejected responses. Those of a run are committed together.
+
+    Stored winners keep their search order, so a late answer to an earlier search displaces them.
+    """
+
+    _PARTS = {"snapshots": {**SNAPSHOTS, **SEARCH_ORDER}, "rejects": REJECTS}
 
     def add(self, responses: DataFrame) -> bool:
-        """Extract the runs not stored yet, parsing each body once. False if there are none."""
-        pending = runs_after(responses, self.label())
-        last_run = latest_run(pending)
-        if last_run is None:
+        """Extract the runs that are new or have gained responses. False if there are none."""
+        taken = self.notes().get("responses", {})
+        changed = changed_runs(responses, "response_id", taken)
+        if not changed:
             return False
-        with cached(parse_responses(pending)) as parsed, self.commit(run_label(last_run)) as folder:
-            snapshots = with_json_arrays(snapshot_rows(parsed)).selectExpr(*SNAPSHOTS)
-            snapshots.write.parquet(f"{folder}/snapshots")
-            rejected_responses(parsed).write.parquet(f"{folder}/rejects")
+        notes = {
+            "responses": taken | changed,
+            "runs": [name for name in self.run_folders() if run_of(name) not in changed],
+        }
+        with cached(parse_responses(in_runs(responses, changed))) as parsed:
+            snapshots, rejects = with_json_arrays(snapshot_rows(parsed)), rejected_responses(parsed)
+            if changed.keys() & taken:
+                snapshots = first_occurrences(snapshots.union(self._read("snapshots", changed)))
+                rejects = rejects.union(self._read("rejects", changed)).distinct()
+            with self.commit(max(taken | changed), notes) as folder:
+                notes["runs"] += self.write_runs(snapshots, "run_ts", folder, "snapshots")
+                notes["runs"] += self.write_runs(rejects, "run_ts", folder, "rejects")
         return True
 
-    def snapshots(self, after: str = "") -> DataFrame:
-        """The snapshots of the runs after the labelled one, with real arrays."""
+    def runs(self, after_version: int = 0) -> list[str]:
+        """The labels of the runs whose rows were stored after the numbered version, in order."""
+        return sorted({run_of(name) for name in self.run_folders() if number_of(name) > after_version})
+
+    def snapshots(self, runs: Container[str] | None = None) -> DataFrame:
+        """The snapshots of all runs or of the labelled ones, with real arrays."""
         arrays = {name: F.from_json(name, "array<string>") for name in ARRAY_FIELDS}
-        return self._read("snapshots", SNAPSHOTS, after).withColumns(arrays)
+        return self._read("snapshots", runs).drop(*SEARCH_ORDER).withColumns(arrays)
 
     def rejects(self) -> DataFrame:
         """Every failed response, with its body and the reason."""
-        return self._read("rejects", REJECTS, "")
-
-    def _read(self, part: str, schema: Schema, after: str) -> DataFrame:
-        folders = [f"{folder}/{part}" for folder in self.committed() if label_of(folder) > after]
-        return runs_after(self.scan(folders, schema), after)
+        return self._read("rejects", None)
+
+    def unused(self) -> list[str]:
+        """The failed writes, and the folders of runs that were extracted again."""
+        newest, current = self.number(), set(self.run_folders())
+        stored = files.find(self.spark, self.path, "v*/*/run=*")
+        replaced = (name for name in stored if number_of(name) < newest and name not in current)
+        return super().unused() + [f"{self.path}/{name}" for name in replaced]
+
+    def _read(self, part: str, runs: Container[str] | None) -> DataFrame:
+        names = (name for name in self.run_folders() if runs is None or run_of(name) in runs)
+        return self.scan_runs([name for name in names if f"/{part}/" in name], self._PARTS[part])
 
 
 @job

@@ -6,6 +6,7 @@ They go through Hadoop's client, so they reach every location that Spark can rea
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The full address under which other clients find what Spark finds at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -43,6 +50,37 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def stamp(spark: SparkSession, path: str) -> list[int]:
+    """Numbers that change when a file or a folder's files do; none if there is nothing."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    content = file_system.getContentSummary(location)
+    changed_at = file_system.getFileStatus(location).getModificationTime()
+    return [content.getFileCount(), content.getLength(), changed_at]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, and fail if it is already there."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that is not taken."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if it is already there."""
     file_system, location = _locate(spark, path)

@@ -8,6 +8,8 @@ from platerank.sources import files
 from platerank.sources.schemas import INPUT_TABLES, ddl
 from platerank.sources.store import empty_table
 
+DELIVERY_BYTES = 256 << 30
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -26,8 +28,11 @@ def read_input_or_empty(spark: SparkSession, data_dir: str | None, name: str) ->
     return empty_table(spark, INPUT_TABLES[name])
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table as a stream. A delivery is all files that landed since the last one."""
+def stream_input(
+    spark: SparkSession, data_dir: str, name: str, max_bytes: int | None = DELIVERY_BYTES
+) -> DataFrame:
+    """Read an input table as a stream. A delivery is the new files, up to about ``max_bytes``."""
     # A file source takes a single file only through a pattern, hence the braces.
     pattern = input_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(ddl(INPUT_TABLES[name])).parquet(pattern)
+    limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+    return spark.readStream.schema(ddl(INPUT_TABLES[name])).options(**limit).parquet(pattern)

@@ -1,21 +1,31 @@
-"""Runs, and the labels by which a stored table remembers the last run it has taken in."""
+"""Runs, and how a stored table remembers how much of each run it has taken in."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from platerank.functions.times import timestamp_sql
 
 _LABEL_FORMAT = "%Y%m%dT%H%M%S.%f"
 
+# For each run's label: its number of rows and a checksum of their ids.
+Tallies = dict[str, list[int]]
+
 
 def run_label(run_ts: datetime | None) -> str:
     """A folder-safe name that sorts like the runs do; '' stands before all runs."""
     return run_ts.strftime(_LABEL_FORMAT) if run_ts else ""
 
 
+def run_label_sql(run_ts: str) -> str:
+    """SQL for ``run_label``."""
+    return f"""date_format({run_ts}, "yyyyMMdd'T'HHmmss.SSSSSS")"""
+
+
 def run_time(label: str) -> datetime:
     """The run that a label names."""
     return datetime.strptime(label, _LABEL_FORMAT)
@@ -26,6 +36,19 @@ def latest_run(rows: DataFrame) -> datetime | None:
     return rows.selectExpr("max(run_ts)").first()[0]
 
 
-def runs_after(rows: DataFrame, label: str) -> DataFrame:
-    """The rows of the runs that follow the labelled one."""
-    return rows.where(f"run_ts > {timestamp_sql(run_time(label))}") if label else rows
+def changed_runs(rows: DataFrame, row_id: str, taken: Mapping[str, list[int]]) -> Tallies:
+    """The tallies of the runs that are new, or that have other rows than when they were ``taken``.
+
+    Only two narrow columns are read. Unlike a list of files, a tally also holds when the input is
+    compacted, moved or replaced by a longer file.
+    """
+    checksum = f"sum(CAST(xxhash64({row_id}) AS decimal(20, 0)))"
+    counted = rows.groupBy("run_ts").agg(F.count("*"), F.expr(checksum)).collect()
+    tallies = {run_label(run_ts): [count, int(total)] for run_ts, count, total in counted if run_ts}
+    return {run: tally for run, tally in tallies.items() if tally != taken.get(run)}
+
+
+def in_runs(rows: DataFrame, labels: Iterable[str]) -> DataFrame:
+    """The rows of the labelled runs, by a filter that reaches the scan."""
+    times = ", ".join(timestamp_sql(run_time(label)) for label in labels)
+    return rows.where(f"run_ts IN ({times})" if times else "false")

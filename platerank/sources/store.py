@@ -7,16 +7,20 @@ marker file lies in it. Nothing is changed or deleted afterwards. A table has on
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platerank.sources import files
+from platerank.sources.runs import run_label_sql
 from platerank.sources.schemas import Schema, ddl
 from platerank.sources.scratch import cached, output_folder
 
 MARKER = "_COMMITTED"
+_NOTES = "_NOTES"
 _VERSION_PATTERN = "v[0-9]*"
 
 
@@ -30,7 +34,8 @@ class Versions:
     """The numbered folders under one path, such as ``v00000003-<label>``.
 
     A label says how far the input had got when the version was written (a run, or a stream's
-    delivery). It is committed with the data, so a restart knows exactly what is left to do.
+    delivery), and small *notes* can say more. Both are committed with the data, so a restart
+    knows exactly what is left to do.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -51,13 +56,34 @@ class Versions:
         """Whether a version with this label, or a later one, is complete."""
         return any(label_of(folder) >= label for folder in self.committed()[-1:])
 
+    def number(self) -> int:
+        """The newest complete version's number, or 0 if there is none."""
+        return max((number_of(folder.rpartition("/")[2]) for folder in self.committed()), default=0)
+
+    def notes(self) -> dict:
+        """The notes of the newest complete version."""
+        paths = [f"{folder}/{_NOTES}" for folder in self.committed()[-1:]]
+        if not paths or not files.exists(self.spark, paths[0]):
+            return {}
+        return json.loads(files.read_text(self.spark, paths[0]))
+
+    def is_same(self, other: Versions) -> bool:
+        """Whether both stand for one table, however their paths are spelled."""
+        identity = self.notes().get("identity", self.path)
+        return identity == other.notes().get("identity", other.path)
+
     @contextmanager
-    def commit(self, label: str = "") -> Iterator[str]:
-        """Yield a new folder. All that is written to it takes effect when the block ends."""
+    def commit(self, label: str = "", notes: dict | None = None) -> Iterator[str]:
+        """Yield a new folder. All that is written to it takes effect when the block ends.
+
+        So do the ``notes``, which the block may still add to. Older notes are carried forward.
+        """
         taken = files.find(self.spark, self.path, _VERSION_PATTERN)
-        number = int(taken[-1][1:].partition("-")[0]) + 1 if taken else 1
+        number = number_of(taken[-1]) + 1 if taken else 1
         folder = f"{self.path}/v{number:08d}" + (f"-{label}" if label else "")
         yield folder
+        carried = {"identity": uuid.uuid4().hex, **self.notes(), **(notes or {})}
+        files.write_text(self.spark, f"{folder}/{_NOTES}", json.dumps(carried))
         files.touch(self.spark, f"{folder}/{MARKER}")
 
     def unused(self) -> list[str]:
@@ -80,6 +106,37 @@ def label_of(folder: str) -> str:
     return folder.rpartition("/")[2].partition("-")[2]
 
 
+def number_of(path: str) -> int:
+    """The number of the version with whose name a relative path begins."""
+    return int(path[1:9])
+
+
+class RunTable(Versions):
+    """A table with a folder for each run, where a write adds runs or replaces them.
+
+    The notes list the current folders, so a reader of recent runs opens no others.
+    """
+
+    def run_folders(self, since: str = "") -> list[str]:
+        """The current folders of the labelled run and all later ones, relative to the table."""
+        return [name for name in self.notes().get("runs", []) if run_of(name) >= since]
+
+    def scan_runs(self, names: Sequence[str], schema: Schema) -> DataFrame:
+        """The rows of some run folders."""
+        return self.scan([f"{self.path}/{name}" for name in names], schema)
+
+    def write_runs(self, rows: DataFrame, time: str, folder: str, part: str) -> list[str]:
+        """Write ``rows`` into a new version, split by the run in ``time``; list the folders."""
+        labelled = rows.selectExpr("*", f"{run_label_sql(time)} AS run")
+        labelled.write.partitionBy("run").parquet(f"{folder}/{part}")
+        return files.find(self.spark, self.path, f"{folder.rpartition('/')[2]}/{part}/run=*")
+
+
+def run_of(folder: str) -> str:
+    """The label of the run that a folder holds."""
+    return folder.rpartition("run=")[2]
+
+
 class Table(Versions):
     """A table that each write replaces in full. Before the first write it reads as ``seed``."""
 
@@ -97,9 +154,9 @@ class Table(Versions):
             return self.seed
         return self.scan(newest, self.schema)
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = "", notes: dict | None = None) -> DataFrame:
         """Store ``rows``, which may be computed from this very table, and read them back."""
-        with self.commit(label) as folder:
+        with self.commit(label, notes) as folder:
             rows.selectExpr(*self.schema).write.parquet(folder)
         return self.scan([folder], self.schema)
 
@@ -119,51 +176,58 @@ class Log(Versions):
         """All rows appended so far."""
         return self.scan(self.committed(), self.schema)
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
+    def append(self, rows: DataFrame, label: str = "", notes: dict | None = None) -> None:
         """Add ``rows``, all of them or none."""
-        with self.commit(label) as folder:
+        with self.commit(label, notes) as folder:
             rows.selectExpr(*self.schema).write.parquet(folder)
 
 
-class PeriodTable(Versions):
-    """A table split by calendar period, where a write replaces only the periods it touches.
+class PartitionedTable(Versions):
+    """A table split into parts, where a write replaces only the parts that it touches.
 
-    ``period`` is a SQL expression that gives each row's period as a date.
+    ``part`` is a SQL expression with few values, such as a row's month or a hash of its key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, period: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, part: str) -> None:
         super().__init__(spark, path)
         self.schema = schema
-        self.period = f"CAST({period} AS string) AS period"
+        self.part = f"CAST({part} AS string) AS part"
 
     def read(self) -> DataFrame:
-        """The current rows of all periods."""
+        """The current rows of all parts."""
         return self.scan(list(self._current_folders().values()), self.schema)
 
+    def read_beside(self, rows: DataFrame) -> DataFrame | None:
+        """The current rows of the parts that ``rows`` fall in, or None if there are no ``rows``."""
+        touched = {row.part for row in rows.selectExpr(self.part).distinct().collect()}
+        folders = [folder for part, folder in self._current_folders().items() if part in touched]
+        return self.scan(folders, self.schema) if touched else None
+
+    def write_parts(self, rows: DataFrame, folder: str) -> None:
+        """Write whole parts into a new version."""
+        parted = rows.selectExpr(*self.schema, self.part)
+        parted.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+
     def merge(
         self,
         rows: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         label: str = "",
+        notes: dict | None = None,
     ) -> None:
-        """Replace the periods that ``rows`` fall in with ``combine(stored rows, rows)``."""
+        """Replace the parts that ``rows`` fall in with ``combine(stored rows, rows)``."""
         with cached(rows):
-            touched = {row.period for row in rows.selectExpr(self.period).distinct().collect()}
-            if not touched:
-                return
-            current = self._current_folders()
-            stored = self.scan([current[p] for p in sorted(touched) if p in current], self.schema)
-            merged = combine(stored, rows).selectExpr(*self.schema, self.period)
-            with self.commit(label) as folder:
-                merged.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
+            if (stored := self.read_beside(rows)) is not None:
+                with self.commit(label, notes) as folder:
+                    self.write_parts(combine(stored, rows), folder)
 
     def _current_folders(self) -> dict[str, str]:
         committed = set(self.committed())
         current = {}
-        for found in files.find(self.spark, self.path, f"{_VERSION_PATTERN}/period=*"):
-            version, _, period = found.partition("/period=")
+        for found in files.find(self.spark, self.path, f"{_VERSION_PATTERN}/*=*"):
+            version, _, part = found.partition("/")
             if f"{self.path}/{version}" in committed:
-                current[period] = f"{self.path}/{found}"
+                current[part.partition("=")[2]] = f"{self.path}/{found}"
         return current
 
 

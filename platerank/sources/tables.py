@@ -12,18 +12,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platerank.sources.inputs import read_input, read_input_or_empty
 from platerank.sources.schemas import CAPTURED_EVENTS, EVENTS, INPUT_TABLES, STATE
-from platerank.sources.store import Table, Versions
+from platerank.sources.store import RunTable, Table, Versions, run_of
 
 _CHANGES_FOLDER = "changes"
+_STORED_IN = {
+    "cdc_events": _CHANGES_FOLDER,
+    "restaurant_hashes": _CHANGES_FOLDER,
+    "raw_restaurants": "raw_restaurants",
+    "raw_restaurant_photos": "raw_restaurant_photos",
+}
 
 
-def seeded_table(spark: SparkSession, out_dir: str, seed_dir: str | None, name: str) -> Table:
-    """A stored table that starts out as the input table of the same name, or empty."""
-    seed = read_input_or_empty(spark, seed_dir, name)
-    return Table(spark, f"{out_dir}/{name}", INPUT_TABLES[name], seed)
+def versions_of(spark: SparkSession, folder: str, name: str) -> Versions:
+    """The versions that refreshes have written for one of the four tables."""
+    return Versions(spark, f"{folder}/{_STORED_IN[name]}")
 
 
-class ChangeStore(Versions):
+def _seed(spark: SparkSession, out_dir: str, seed_dir: str | None, name: str) -> DataFrame:
+    """What a table in ``out_dir`` starts from: another folder's current table, or input files."""
+    if seed_dir and (theirs := versions_of(spark, seed_dir, name)).committed():
+        if not theirs.is_same(versions_of(spark, out_dir, name)):
+            return read_table(spark, seed_dir, name)
+    return read_input_or_empty(spark, seed_dir, name)
+
+
+class LatestTable(Table):
+    """One row per place, starting as the table of the same name in ``seed_dir``, or empty.
+
+    A stored row remembers its run, so that no row of an earlier run can ever replace it.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, seed_dir: str | None, name: str) -> None:
+        seed = _seed(spark, out_dir, seed_dir, name)
+        super().__init__(spark, f"{out_dir}/{name}", INPUT_TABLES[name], seed)
+        self.with_runs = Table(
+            spark,
+            self.path,
+            {**self.schema, "run_ts": "timestamp_ntz"},
+            seed.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS run_ts"),
+        )
+
+
+class ChangeStore(RunTable):
     """The change log and the state, which have to move together.
 
     A version holds the events of some runs and the whole state after them, under one commit.
@@ -32,44 +62,53 @@ class ChangeStore(Versions):
 
     def __init__(self, spark: SparkSession, out_dir: str, seed_dir: str | None = None) -> None:
         super().__init__(spark, f"{out_dir}/{_CHANGES_FOLDER}")
-        self.seed_events = read_input_or_empty(spark, seed_dir, "cdc_events")
-        self.seed_state = read_input_or_empty(spark, seed_dir, "restaurant_hashes")
+        self.seed_events = _seed(spark, out_dir, seed_dir, "cdc_events")
+        self.seed_state = _seed(spark, out_dir, seed_dir, "restaurant_hashes")
 
     def state(self) -> DataFrame:
         """Each place's last tracked values."""
         newest = [f"{folder}/state" for folder in self.committed()[-1:]]
         return self.scan(newest, STATE) if newest else self.seed_state
 
-    def captured_events(self) -> DataFrame:
-        """The events that were added to the seed's."""
-        return self.scan([f"{folder}/events" for folder in self.committed()], CAPTURED_EVENTS)
+    def captured_events(self, since: str = "") -> DataFrame:
+        """The events that were added to the seed's, from the labelled run on."""
+        return self.scan_runs(self.run_folders(since), CAPTURED_EVENTS)
 
     def events(self) -> DataFrame:
         """The whole change log."""
         return self.seed_events.union(self.captured_events().selectExpr(*EVENTS))
 
     def save(
-        self, events: DataFrame, state: DataFrame, label: str, on_events_written: Callable[[], None]
+        self,
+        events: DataFrame,
+        state: DataFrame,
+        runs: tuple[str, str],
+        notes: dict,
+        on_events_written: Callable[[], None],
     ) -> None:
-        """Append the events and replace the state: both, or neither."""
-        with self.commit(label) as folder:
-            events.write.parquet(f"{folder}/events")
+        """Replace the state, and the events from the first of ``runs`` on: both, or neither."""
+        first, last = runs
+        notes = {**notes, "runs": [name for name in self.run_folders() if run_of(name) < first]}
+        with self.commit(max(last, self.label()), notes) as folder:
+            notes["runs"] += self.write_runs(events, "detected_at", folder, "events")
             on_events_written()
             state.write.parquet(f"{folder}/state")
 
+    def save_state(self, state: DataFrame, label: str, notes: dict) -> None:
+        """Replace the state, and log nothing."""
+        with self.commit(max(label, self.label()), notes) as folder:
+            state.write.parquet(f"{folder}/state")
+
     def unused(self) -> list[str]:
-        """The failed writes, and all states but the newest. Every version's events stay in use."""
+        """The failed writes, and all states but the newest. Streams still need replaced events."""
         return super().unused() + [f"{folder}/state" for folder in self.committed()[:-1]]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table by its declared schema, with all that refreshes have written into its folder."""
-    if name in ("cdc_events", "restaurant_hashes"):
-        if Versions(spark, f"{data_dir}/{_CHANGES_FOLDER}").committed():
-            changes = ChangeStore(spark, data_dir, seed_dir=data_dir)
-            return changes.events() if name == "cdc_events" else changes.state()
-    elif name in ("raw_restaurants", "raw_restaurant_photos"):
-        stored = Table(spark, f"{data_dir}/{name}", INPUT_TABLES[name])
-        if stored.committed():
-            return stored.read()
-    return read_input(spark, data_dir, name)
+    if name not in _STORED_IN or not versions_of(spark, data_dir, name).committed():
+        return read_input(spark, data_dir, name)
+    if _STORED_IN[name] == name:
+        return Table(spark, f"{data_dir}/{name}", INPUT_TABLES[name]).read()
+    changes = ChangeStore(spark, data_dir, seed_dir=data_dir)
+    return changes.events() if name == "cdc_events" else changes.state()

@@ -10,10 +10,10 @@ from platerank.functions.json_text import with_parsed
 from platerank.operators.merge import add_counts, upsert
 from platerank.scoring.rules import DEFAULT_RULES, RATING_CHANGE_SQL, ScoringRules
 from platerank.scoring.staging import stage_events
-from platerank.sources.inputs import stream_input
 from platerank.sources.scratch import output_folder
-from platerank.sources.store import PeriodTable
+from platerank.sources.store import PartitionedTable
 from platerank.sources.tables import read_table
+from platerank.streaming.change_feed import FEED_COLUMNS, stream_change_log
 from platerank.streaming.deliveries import drain_updates, first_arrivals
 
 _VELOCITY_KEY = {"as_of_date": "date", "place_id": "string"}
@@ -32,7 +32,7 @@ _COUNTS = {**_COUNTS_KEY, **dict.fromkeys(_COUNTED, "bigint")}
 
 def weekly_velocity(events: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """Each place's rating change over the look-back that ends on each Sunday, both ends in."""
-    updates = stage_events(events).where(
+    updates = stage_events(events, FEED_COLUMNS).where(
         "change_type = 'UPDATE' AND place_id IS NOT NULL AND detected_at IS NOT NULL"
     )
     sundays = f"""filter(
@@ -41,24 +41,24 @@ def weekly_velocity(events: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> D
     return (
         with_parsed(updates, "change", F.expr(RATING_CHANGE_SQL))
         .where("change IS NOT NULL")
-        .selectExpr("place_id", "change", f"explode({sundays}) AS as_of_date")
+        .selectExpr("place_id", "change", "sign", f"explode({sundays}) AS as_of_date")
         .groupBy(*_VELOCITY_KEY)
         .agg(
-            F.expr("count(*) AS updates"),
-            F.expr("double(sum(change)) AS net_change"),
-            F.expr("sum(change) > 0 AS is_hot"),
+            F.expr("sum(sign) AS updates"),
+            F.expr("double(sum(sign * change)) AS net_change"),
+            F.expr("sum(sign * change) > 0 AS is_hot"),
         )
     )
 
 
 def weekly_counts(staged: DataFrame, places: DataFrame) -> DataFrame:
-    """Inserts, updates and rating moves per week and neighborhood, for dated staged events.
+    """Inserts, updates and rating moves per week and neighborhood, for signed staged events.
 
     Events are counted per place and week first, so a busy place is one row a week in the join.
     """
     week = F.expr("trunc(date(detected_at), 'week') AS week_start")
     per_place = staged.groupBy("place_id", week).agg(
-        *(F.expr(f"count_if({test}) AS {name}") for name, test in _COUNTED.items())
+        *(F.expr(f"sum(if({test}, sign, 0)) AS {name}") for name, test in _COUNTED.items())
     )
     return (
         per_place.join(places.select("place_id", "neighborhood"), "place_id", "left")
@@ -71,13 +71,13 @@ def weekly_counts(staged: DataFrame, places: DataFrame) -> DataFrame:
 def stream_velocity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track each place's 30-day rating change, week by week, as change events land."""
     path = f"{output_folder(spark, out_dir)}/weekly_velocity"
-    velocity = PeriodTable(spark, path, _VELOCITY, "trunc(as_of_date, 'month')")
+    velocity = PartitionedTable(spark, path, _VELOCITY, "trunc(as_of_date, 'month')")
 
     def apply(changed: DataFrame, label: str) -> None:
         velocity.merge(changed, lambda a, b: upsert(a, b, list(_VELOCITY_KEY)), label)
 
-    drain_updates(weekly_velocity(stream_input(spark, data_dir, "cdc_events")), velocity, apply)
-    return velocity.read()
+    drain_updates(weekly_velocity(stream_change_log(spark, data_dir, velocity)), velocity, apply)
+    return velocity.read().where("updates > 0")
 
 
 @job
@@ -86,14 +86,14 @@ def stream_change_counts(
 ) -> DataFrame:
     """Count new places, updates and rating moves per neighborhood and week, each event once."""
     path = f"{output_folder(spark, out_dir)}/weekly_change_counts"
-    counts = PeriodTable(spark, path, _COUNTS, "trunc(week_start, 'month')")
+    counts = PartitionedTable(spark, path, _COUNTS, "trunc(week_start, 'month')")
     places = read_table(spark, data_dir, "raw_restaurants")
 
     def apply(events: DataFrame, label: str) -> None:
         arrived = weekly_counts(events, places)
         counts.merge(arrived, lambda a, b: add_counts(a, b, list(_COUNTS_KEY)), label)
 
-    events = stage_events(stream_input(spark, data_dir, "cdc_events"))
+    events = stage_events(stream_change_log(spark, data_dir, counts), FEED_COLUMNS)
     dated = events.where("detected_at IS NOT NULL").drop("old_review_count", "new_review_count")
     drain_updates(first_arrivals(dated), counts, apply)
-    return counts.read()
+    return counts.read().where("inserts <> 0 OR updates <> 0")

@@ -11,7 +11,7 @@ from platerank.search.grid import RESULT_CAP
 from platerank.search.responses import ID_ONLY, parse_responses
 from platerank.sources.inputs import stream_input
 from platerank.sources.scratch import output_folder
-from platerank.sources.store import PeriodTable
+from platerank.sources.store import PartitionedTable
 from platerank.streaming.deliveries import drain_updates, first_arrivals
 
 _KEY = {"window_start": "timestamp_ntz", "included_type": "string"}
@@ -55,7 +55,7 @@ def stream_search_health(
 ) -> DataFrame:
     """Watch a running collection for failed, empty and full responses, however late they land."""
     path = f"{output_folder(spark, out_dir)}/search_health"
-    health = PeriodTable(spark, path, _HEALTH, "trunc(date(window_start), 'week')")
+    health = PartitionedTable(spark, path, _HEALTH, "trunc(date(window_start), 'week')")
 
     def apply(sizes: DataFrame, label: str) -> None:
         health.merge(count_outcomes(sizes), _add_outcomes, label)

@@ -1,7 +1,8 @@
 """Jobs on the stream of flat observations.
 
 Their state is a stored table that is committed with each delivery. That keeps the work in the
-JVM, shares the batch jobs' rules, and thins out a place's repeated rows before any shuffle.
+JVM, shares the batch jobs' rules, and thins out a place's repeated rows before any shuffle. The
+table is split by a hash of the place, and a delivery rewrites only the parts that it touches.
 """
 
 from __future__ import annotations
@@ -9,15 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platerank.catalog import job
-from platerank.changes.capture import capture_changes
+from platerank.changes.capture import change_events, compare_sightings, next_state
 from platerank.changes.observations import latest_sightings, sightings, with_arrays
-from platerank.sources.inputs import read_input_or_empty, stream_input
-from platerank.sources.schemas import PLACES
-from platerank.sources.scratch import output_folder
-from platerank.sources.store import Table
-from platerank.sources.tables import ChangeStore
+from platerank.sources.inputs import stream_input
+from platerank.sources.schemas import CAPTURED_EVENTS, PLACES, STATE
+from platerank.sources.scratch import cached, output_folder
+from platerank.sources.store import PartitionedTable
+from platerank.sources.tables import LatestTable
 from platerank.streaming.deliveries import drain
 
+# Stored tables depend on this, so it cannot change once one is written.
+_PART = "pmod(xxhash64(place_id), 16)"
+
 # Where each stored row came from, so that a late row of an earlier run cannot replace it.
 _ORIGIN = {"run_ts": "timestamp_ntz", "observation_id": "bigint"}
 
@@ -35,26 +39,45 @@ def unseen_sightings(observations: DataFrame, state: DataFrame) -> DataFrame:
 @job
 def stream_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log inserts and updates as observations land in run order. State never expires."""
-    store = ChangeStore(spark, f"{output_folder(spark, out_dir)}/live")
+    state = PartitionedTable(spark, f"{output_folder(spark, out_dir)}/live_changes", STATE, _PART)
 
     def apply(observations: DataFrame, label: str) -> None:
-        capture_changes(with_arrays(unseen_sightings(observations, store.state())), store, label)
+        if (known := state.read_beside(observations)) is None:
+            return
+        seen = with_arrays(unseen_sightings(observations, known))
+        with cached(compare_sightings(seen, known)) as compared, state.commit(label) as folder:
+            state.write_parts(next_state(compared), folder)
+            change_events(compared).write.parquet(f"{folder}/events")
 
-    drain(stream_input(spark, data_dir, "place_snapshots"), store, apply)
-    return store.captured_events()
+    # A backlog is one delivery: cut by the files' times, it might not stay in run order.
+    drain(stream_input(spark, data_dir, "place_snapshots", max_bytes=None), state, apply)
+    return state.scan([f"{folder}/events" for folder in state.committed()], CAPTURED_EVENTS)
 
 
 @job
 def stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the place table current as observations land in any order."""
-    unobserved = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _ORIGIN.items())
-    seed = read_input_or_empty(spark, data_dir, "raw_restaurants").selectExpr("*", *unobserved)
+    """Keep a copy of the place table current as observations land in any order.
+
+    Places that were never observed follow the place table, also when a refresh has moved it on.
+    """
     path = f"{output_folder(spark, out_dir)}/live_restaurants"
-    places = Table(spark, path, {**PLACES, **_ORIGIN}, seed)
+    places = PartitionedTable(spark, path, {**PLACES, **_ORIGIN}, _PART)
+    original = LatestTable(spark, data_dir, data_dir, "raw_restaurants")
+
+    def latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return latest_sightings(stored.unionByName(arrived))
+
+    if (version := original.number()) != places.notes().get("copied"):
+        unobserved = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _ORIGIN.items())
+        places.merge(
+            original.read().selectExpr("*", *unobserved),
+            lambda stored, copy: latest(stored.where("run_ts IS NOT NULL"), copy),
+            places.label(),
+            {"copied": version},
+        )
 
     def apply(observations: DataFrame, label: str) -> None:
-        arrived = with_arrays(latest_sightings(observations))
-        places.replace(latest_sightings(places.read().unionByName(arrived)), label)
+        places.merge(with_arrays(latest_sightings(observations)), latest, label)
 
     drain(stream_input(spark, data_dir, "place_snapshots"), places, apply)
     return places.read().drop(*_ORIGIN)

@@ -13,7 +13,7 @@ from platerank.search.snapshots import SEARCH_ORDER, first_occurrences, snapshot
 from platerank.sources.inputs import stream_input
 from platerank.sources.schemas import PLACES, REJECTS
 from platerank.sources.scratch import cached, output_folder
-from platerank.sources.store import PeriodTable
+from platerank.sources.store import PartitionedTable
 from platerank.streaming.deliveries import drain, run_until_drained
 
 # Stored winners keep their search order, so that an earlier search can still displace them.
@@ -41,7 +41,7 @@ def stream_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def stream_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each run's snapshot current while its responses land in any order, however late."""
     out_dir = output_folder(spark, out_dir)
-    snapshots = PeriodTable(spark, f"{out_dir}/live_snapshots", _LIVE_SNAPSHOTS, "date(run_ts)")
+    snapshots = PartitionedTable(spark, f"{out_dir}/live_snapshots", _LIVE_SNAPSHOTS, "date(run_ts)")
     rejects = live_rejects(spark, out_dir)
 
     def apply(responses: DataFrame, label: str) -> None:
@@ -55,6 +55,6 @@ def stream_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return snapshots.read().drop(*SEARCH_ORDER)
 
 
-def live_rejects(spark: SparkSession, out_dir: str) -> PeriodTable:
+def live_rejects(spark: SparkSession, out_dir: str) -> PartitionedTable:
     """The failed responses that ``stream_snapshot`` has set aside, each once."""
-    return PeriodTable(spark, f"{out_dir}/live_rejects", REJECTS, "date(run_ts)")
+    return PartitionedTable(spark, f"{out_dir}/live_rejects", REJECTS, "date(run_ts)")

@@ -105,7 +105,7 @@ def test_a_refresh_that_is_stopped_at_every_step_ends_the_same(spark, unbroken,
     in_use += [table.read() for table in (reader.places, reader.photos, reader.scores)]
     used_files = " ".join(file for rows in in_use for file in rows.inputFiles())
     unused = reader.unused_folders()
-    assert len(unused) == 6 and not any(folder in used_files for folder in unused)
+    assert len(unused) == 7 and not any(folder in used_files for folder in unused)
 
 
 def test_failed_checks_do_not_hold_the_scores_back(spark, tmp_path):

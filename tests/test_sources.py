@@ -13,7 +13,7 @@ from platerank.sources.conform import conform
 from platerank.sources.inputs import read_input_or_empty
 from platerank.sources.schemas import PLACES
 from platerank.sources.scratch import materialize, scratch_folder
-from platerank.sources.store import Log, PeriodTable, Table, publish, read_published
+from platerank.sources.store import Log, PartitionedTable, Table, publish, read_published
 from tests.support import frame, rows_of, week
 
 NUMBERS = {"id": "bigint"}
@@ -53,12 +53,12 @@ def test_a_log_shows_only_whole_appends(spark, tmp_path):
 
 def test_a_merge_rewrites_only_the_periods_it_touches(spark, tmp_path):
     schema = {"at": "timestamp_ntz", "value": "int"}
-    table = PeriodTable(spark, str(tmp_path), schema, "date(at)")
+    table = PartitionedTable(spark, str(tmp_path), schema, "date(at)")
     table.merge(frame(spark, schema, [(week(0), 1), (week(1), 2)]), DataFrame.union)
     table.merge(frame(spark, schema, [(week(1), 3)]), DataFrame.union)
     table.merge(frame(spark, schema, []), DataFrame.union)
     assert rows_of(table.read(), "value") == [(1,), (2,), (3,)]
-    assert [len(list(Path(folder).glob("period=*"))) for folder in table.committed()] == [2, 1]
+    assert [len(list(Path(folder).glob("part=*"))) for folder in table.committed()] == [2, 1]
 
 
 def test_a_published_table_is_found_by_name(spark, tmp_path):
