@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import math
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platerank.functions.times import timestamp_sql
 from platerank.search.responses import ID_ONLY, parse_responses
+from platerank.sources import files
 from platerank.sources.inputs import input_path, read_input_or_empty
+from platerank.sources.runs import run_label
 from platerank.sources.schemas import RESPONSES, ddl
 from platerank.sources.scratch import materialize
 
@@ -36,10 +41,12 @@ def fetch_searches(
 ) -> DataFrame:
     """Add a body or an error for each search to ``search_responses``, and return the run's rows.
 
-    Calls cost money, so their results land before anything reads them, task by task, and a
-    restart with the same searches fetches only what has not landed. Only the calls of a task
-    that was cut off are made again. A search that fails is tried up to ``attempts`` times in
-    all. Each task keeps ``parallel_calls`` calls open. Keep speculative execution off.
+    Calls cost money, so each answer is put in the run's folder under ``fetch_receipts`` as soon
+    as it returns, and a retried task or a restart reads it from there. Only calls that were open
+    at a stop are made again. That folder can be deleted once this function has returned.
+
+    A search that fails is tried up to ``attempts`` times in all. Each task keeps
+    ``parallel_calls`` calls open. Keep speculative execution off.
     """
 
     def landed() -> DataFrame:
@@ -47,12 +54,13 @@ def fetch_searches(
         return responses.where(f"run_ts = {timestamp_sql(run_ts)}")
 
     planned = searches.selectExpr("*", f"{timestamp_sql(run_ts)} AS run_ts")
+    receipts = files.uri(searches.sparkSession, f"{data_dir}/fetch_receipts/{run_label(run_ts)}")
     for _ in range(attempts):
         due = materialize(_due_searches(planned, landed(), attempts))
         tasks = math.ceil(due.count() / searches_per_task)
         if not tasks:
             break
-        responses = _call(due.repartition(tasks, "request_seq"), fetch, parallel_calls)
+        responses = _call(due.repartition(tasks, "request_seq"), fetch, parallel_calls, receipts)
         writer = responses.selectExpr(*RESPONSES).write.options(**_LAND_PER_TASK)
         writer.parquet(input_path(data_dir, "search_responses"), mode="append")
     return landed()
@@ -74,7 +82,7 @@ def _due_searches(planned: DataFrame, landed: DataFrame, attempts: int) -> DataF
     )
 
 
-def _call(searches: DataFrame, fetch: Fetcher, parallel_calls: int) -> DataFrame:
+def _call(searches: DataFrame, fetch: Fetcher, parallel_calls: int, receipts: str) -> DataFrame:
     added = {"body": pa.string(), "error": pa.string(), "received_at": pa.timestamp("us")}
 
     def attempt(search: dict) -> dict:
@@ -82,13 +90,29 @@ def _call(searches: DataFrame, fetch: Fetcher, parallel_calls: int) -> DataFrame
             outcome = {"body": fetch(search)}
         except Exception as failure:
             outcome = {"error": f"{type(failure).__name__}: {failure}"}
-        return {**search, **outcome, "received_at": datetime.now(timezone.utc).replace(tzinfo=None)}
+        return {**outcome, "received_at": datetime.now(timezone.utc).replace(tzinfo=None).isoformat()}
 
     def attempt_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, folder = pyarrow.fs.FileSystem.from_uri(receipts)
+        storage.create_dir(folder)
+
+        def attempt_once(search: dict) -> dict:
+            receipt = f"{folder}/{search['response_id']}.json"
+            if storage.get_file_info(receipt).is_file:
+                with storage.open_input_stream(receipt) as stream:
+                    outcome = json.loads(stream.read())
+            else:
+                outcome, draft = attempt(search), f"{folder}/draft-{uuid.uuid4().hex}"
+                with storage.open_output_stream(draft) as stream:
+                    stream.write(json.dumps(outcome).encode())
+                storage.move(draft, receipt)
+            received_at = datetime.fromisoformat(outcome["received_at"])
+            return {**search, **outcome, "received_at": received_at}
+
         with ThreadPoolExecutor(parallel_calls) as pool:
             for batch in batches:
-                fields = pa.schema([*batch.schema, *added.items()])
-                yield pa.RecordBatch.from_pylist(list(pool.map(attempt, batch.to_pylist())), fields)
+                answered = list(pool.map(attempt_once, batch.to_pylist()))
+                yield pa.RecordBatch.from_pylist(answered, pa.schema([*batch.schema, *added.items()]))
 
     schema = {**dict(searches.dtypes), **{name: RESPONSES[name] for name in added}}
     return searches.mapInArrow(attempt_all, ddl(schema))

@@ -53,7 +53,7 @@ def test_only_failed_searches_are_tried_again_and_only_so_often(spark, searches,
     assert len(set(rows_of(responses, "response_id"))) == 10
 
 
-def test_a_restart_fetches_only_what_has_not_landed(spark, searches, tmp_path):
+def test_a_restart_fetches_only_what_was_not_answered(spark, searches, tmp_path):
     def lose_a_machine(search):
         if search["request_seq"] == 5:
             # Wait for two files, since the first task writes one even if it has no rows.
@@ -71,5 +71,25 @@ def test_a_restart_fetches_only_what_has_not_landed(spark, searches, tmp_path):
 
     call_log = tmp_path / "calls.txt"
     responses = fetch_searches(searches, service(call_log), week(0), str(tmp_path))
-    assert sorted([*landed, *map(int, call_log.read_text().split())]) == list(range(6))
+    answered_before = [row.request_seq for row in responses.where("body = '{}'").collect()]
+    assert set(landed) <= set(answered_before)
+    assert sorted([*answered_before, *map(int, call_log.read_text().split())]) == list(range(6))
     assert responses.count() == 6
+
+
+def test_a_task_that_is_cut_off_repeats_only_its_open_calls(spark, tmp_path):
+    areas = frame(spark, INPUT_TABLES["search_areas"], enumerate(["North"] * 120))
+    searches = plan_searches(areas, frame(spark, INPUT_TABLES["search_types"], [(0, "bar")]))
+    call_log = tmp_path / "calls.txt"
+    fetch = service(call_log)
+
+    def lose_the_machine(search):
+        body = fetch(search)
+        if len(call_log.read_text().split()) >= 100:
+            os._exit(1)
+        return body
+
+    with pytest.raises(Py4JJavaError):
+        fetch_searches(searches, lose_the_machine, week(0), str(tmp_path))
+    assert fetch_searches(searches, fetch, week(0), str(tmp_path)).count() == 120
+    assert len(call_log.read_text().split()) <= 120 + 4
