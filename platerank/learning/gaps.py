@@ -9,9 +9,8 @@ from platerank.catalog import job
 from platerank.functions.text import words
 from platerank.learning.metrics import report
 from platerank.learning.naive_bayes import predict_held_out
-from platerank.operators.patterns import with_pattern_hits
-from platerank.scoring.staging import PRICE_LEVELS, read_staged_places
-from platerank.serving.choices import TYPES_TEXT_SQL
+from platerank.scoring.staging import read_staged_places
+from platerank.serving.choices import by_cuisine
 from platerank.sources.scratch import materialize
 from platerank.sources.store import publish
 from platerank.sources.tables import read_table
@@ -19,9 +18,6 @@ from platerank.sources.tables import read_table
 # The tier of a place when there is nothing to learn from.
 FALLBACK_TIER = 2
 
-# The model keeps a count per cuisine for every word, so it is meant for a menu of cuisines.
-MAX_CUISINES = 500
-
 
 def predict_tiers(places: DataFrame) -> DataFrame:
     """Each staged place's ``predicted_tier``, learned from the known tiers of the others.
@@ -34,8 +30,8 @@ def predict_tiers(places: DataFrame) -> DataFrame:
     examples = places.selectExpr(
         "place_id AS id", f"{features} AS features", "array_compact(array(price_level)) AS labels"
     )
-    predicted = predict_held_out(examples, len(PRICE_LEVELS)).withColumnRenamed("id", "place_id")
-    return places.join(predicted, "place_id").selectExpr(
+    predicted = predict_held_out(examples).withColumnRenamed("id", "place_id")
+    return places.join(predicted, "place_id", "left").selectExpr(
         "place_id",
         "price_level AS known_tier",
         f"coalesce(predicted, {FALLBACK_TIER}) AS predicted_tier",
@@ -62,21 +58,18 @@ def predict_cuisines(places: DataFrame, cuisines: DataFrame) -> DataFrame:
     ``known_terms`` counts the cuisines that its types match, and ``hit`` tells whether the
     prediction is one of them.
     """
-    terms = sorted(row.term for row in cuisines.where("term <> ''").take(MAX_CUISINES + 1))
-    if len(terms) > MAX_CUISINES:
-        raise ValueError(f"At most {MAX_CUISINES} cuisines can be learned at once.")
+    named = places.where("name <> ''").select("place_id", "name", "all_types")
     examples = materialize(
-        with_pattern_hits(places.where("name <> ''"), TYPES_TEXT_SQL, terms).select(
-            F.expr("place_id AS id"),
-            words("name").alias("features"),
-            F.expr("array_compact(transform(hits, (hit, i) -> nvl2(hit, i + 1, NULL))) AS labels"),
-        )
+        by_cuisine(named, cuisines)
+        .groupBy("place_id", "name")
+        .agg(F.expr("collect_list(nullif(cuisine, '')) AS labels"))
+        .select(F.expr("place_id AS id"), words("name").alias("features"), "labels")
     )
-    return examples.join(predict_held_out(examples, len(terms)), "id").select(
-        F.expr("id AS place_id"),
-        F.expr("size(labels) AS known_terms"),
-        F.try_element_at(F.lit(terms).cast("array<string>"), "predicted").alias("predicted_term"),
-        F.expr("array_contains(labels, predicted) AS hit"),
+    return examples.join(predict_held_out(examples), "id", "left").selectExpr(
+        "id AS place_id",
+        "size(labels) AS known_terms",
+        "predicted AS predicted_term",
+        "array_contains(labels, predicted) AS hit",
     )
 
 

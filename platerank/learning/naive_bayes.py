@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platerank.operators.sequence import number_rows
 from platerank.operators.skew import salted_join
 from platerank.sources.scratch import materialize
 
@@ -19,37 +20,39 @@ SMOOTHING = 8
 _UNITS = 1_000_000
 
 
-def predict_held_out(examples: DataFrame, classes: int, smoothing: float = SMOOTHING) -> DataFrame:
-    """Each row's likeliest class as ``predicted``; null if no other row has a label.
+def predict_held_out(examples: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
+    """Each row's likeliest label as ``predicted``; no row if no other row has a label.
 
-    ``examples`` has an ``id``, distinct text ``features`` and distinct ``labels``, which number
-    the classes from 1. A row may have several labels, or none.
+    ``examples`` has an ``id``, distinct text ``features`` and distinct ``labels``. A row may have
+    several labels, or none, and there may be any number of them. Ties go to the least label.
+
+    A row meets only the labels that one of its features was seen with. Among all others the
+    commonest would win, so it also meets as many of the commonest as it takes to include that one.
     """
-    numbers = range(1, classes + 1)
-    class_counts = f"array({', '.join(f'count_if(array_contains(labels, {c}))' for c in numbers)})"
-    sizes = examples.agg(F.expr(class_counts)).first()[0]
-    if not any(sizes):
-        return examples.selectExpr("id", "CAST(NULL AS int) AS predicted")
-
-    def own(c: int) -> str:
-        return f"int(array_contains(labels, {c}))"
-
-    def prior(c: int) -> str:
-        # Null where no other row is in the class, which rules the class out.
-        return f"try_divide(nullif({sizes[c - 1]} - {own(c)}, 0), {sum(sizes)} - size(labels))"
-
-    def log_odds(c: int) -> str:
-        support = f"coalesce(counts[{c - 1}] - {own(c)}, 0) / {prior(c)} + {smoothing}"
-        return f"sum(bigint({_UNITS} * ln({support}))) + bigint({_UNITS} * ln({prior(c)}))"
-
-    unfolded = ("id", "labels", "explode_outer(features) AS feature")
-    labelled = examples.where("size(labels) > 0").selectExpr(*unfolded)
-    model = materialize(labelled.groupBy("feature").agg(F.expr(f"{class_counts} AS counts")))
+    labelled = examples.selectExpr("features", "explode(labels) AS label")
+    sizes = labelled.groupBy("label").agg(F.expr("count(*) AS size"))
+    classes = materialize(number_rows(sizes, ["-size", "label"], "rank"))
+    total = classes.selectExpr("coalesce(sum(size), 0)").first()[0]
+
+    counts = labelled.selectExpr("label", "explode(features) AS feature").groupBy("label", "feature")
+    model = materialize(
+        salted_join(counts.count(), classes.drop("rank"), ["label"], spread_by="feature")
+        .selectExpr("*", "0L AS rank")
+        .unionByName(classes.selectExpr("*", "'' AS feature", "0L AS count"))
+    )
+    clues = """inline(concat(
+        transform(coalesce(features, array()), f -> named_struct('feature', f, 'rank', 0L)),
+        transform(sequence(1L, size(labels) + 1), r -> named_struct('feature', '', 'rank', r))))"""
     # Where the model is small enough to broadcast, this is the only shuffle of the examples.
-    features = examples.repartition("id").selectExpr(*unfolded)
+    asked = examples.repartition("id").selectExpr("id", "labels", clues)
+    evidence = f"sum(bigint({_UNITS} * log1p(greatest(count - own, 0) / prior / {smoothing})))"
     return (
-        salted_join(features, model, ["feature"], spread_by="id", how="left")
-        .groupBy("id", "labels")
-        .agg(F.expr(f"array({', '.join(map(log_odds, numbers))}) AS odds"))
-        .selectExpr("id", "int(array_position(odds, array_max(odds))) AS predicted")
+        salted_join(asked, model, ["feature", "rank"], spread_by="id")
+        .selectExpr("*", "int(array_contains(labels, label)) AS own")
+        .where("size > own")
+        .selectExpr("*", f"(size - own) / ({total} - size(labels)) AS prior")
+        .groupBy("id", "label", "prior")
+        .agg(F.expr(f"{evidence} + bigint({_UNITS} * ln(prior)) AS odds"))
+        .groupBy("id")
+        .agg(F.expr("min(struct(-odds, label)).label AS predicted"))
     )

@@ -10,8 +10,11 @@ from platerank.changes.history import placed_changes
 from platerank.changes.observations import read_sightings
 from platerank.functions.json_text import with_parsed
 from platerank.operators.ranking import first_per_key
+from platerank.operators.sequence import with_sequence
+from platerank.operators.skew import ROWS_PER_TASK, has_hot_key, salted_join
 from platerank.scoring.rules import exact_rating_sql
 from platerank.scoring.staging import stage_events
+from platerank.sources.scratch import materialize
 from platerank.sources.tables import read_table
 
 # A burst exceeds the expected gain by this many standard deviations of a Poisson count, and is
@@ -27,6 +30,7 @@ PURGE_SHARE = 0.02
 MIN_STEPS = 4
 
 _SECONDS_PER_DAY = 86_400
+_KEY = ["place_id"]
 
 
 def days_between_sql(start: str, end: str) -> str:
@@ -34,29 +38,24 @@ def days_between_sql(start: str, end: str) -> str:
     return f"double(CAST({end} - {start} AS decimal(24, 6))) / {_SECONDS_PER_DAY}"
 
 
-def review_steps(readings: DataFrame) -> DataFrame:
+def review_steps(readings: DataFrame, split: bool = False) -> DataFrame:
     """Each review count beside the place's one before, and whether the step is out of line.
 
     ``readings`` has one row per ``place_id`` and ``run_ts``, with a ``rating`` and a
     ``review_count``. The usual pace is the median of a place's steps, which a burst cannot
-    drag along. ``anomaly`` is 'burst', 'purge' or null. A first reading has no step.
+    drag along. ``anomaly`` is 'burst', 'purge' or null. A first reading has no step. Pass
+    ``split`` if a place may have too many readings for one task.
     """
-    previous = """lag(struct(run_ts, rating, review_count))
-                  OVER (PARTITION BY place_id ORDER BY run_ts) AS previous"""
-    whole_place = "OVER (PARTITION BY place_id)"
+    reading = ["run_ts", "rating", "review_count"]
+    counted = readings.where("review_count IS NOT NULL").select("place_id", *reading)
+    steps = with_sequence(counted, _KEY, ["run_ts"], reading, split=split).selectExpr(
+        "* EXCEPT (position, following)",
+        "review_count - previous.review_count AS gained",
+        f"{days_between_sql('previous.run_ts', 'run_ts')} AS days",
+    )
     return (
-        readings.where("review_count IS NOT NULL")
-        .selectExpr("place_id", "run_ts", "rating", "review_count", previous)
-        .selectExpr(
-            "*",
-            "review_count - previous.review_count AS gained",
-            f"{days_between_sql('previous.run_ts', 'run_ts')} AS days",
-        )
-        .selectExpr(
-            "*",
-            f"count(gained) {whole_place} AS steps",
-            f"greatest(median(gained / days) {whole_place}, 0) * days AS expected",
-        )
+        _with_median_pace(steps, split)
+        .selectExpr("* EXCEPT (pace)", "greatest(pace, 0) * days AS expected")
         .selectExpr("*", "(gained - expected) / sqrt(expected + greatest(days / 7, 1)) AS surprise")
         .selectExpr(
             "*",
@@ -69,11 +68,32 @@ def review_steps(readings: DataFrame) -> DataFrame:
     )
 
 
-def unusual_review_steps(seen: DataFrame, events: DataFrame) -> DataFrame:
+def _with_median_pace(steps: DataFrame, split: bool) -> DataFrame:
+    if not split:
+        over = "OVER (PARTITION BY place_id)"
+        return steps.selectExpr(
+            "*", f"count(gained) {over} AS steps", f"median(gained / days) {over} AS pace"
+        )
+    steps = materialize(steps)
+    rates = steps.where("gained IS NOT NULL").selectExpr(*_KEY, "run_ts", "gained / days AS rate")
+    ranked = materialize(with_sequence(rates, _KEY, ["rate", "run_ts"], ["rate"], split=True))
+    counts = rates.groupBy(*_KEY).agg(F.expr("count(*) AS steps"))
+    paces = (
+        salted_join(ranked, counts, _KEY, spread_by="run_ts")
+        .where("position IN ((steps + 1) div 2, steps div 2 + 1)")
+        .groupBy(*_KEY, "steps")
+        .agg(F.expr("avg(rate) AS pace"))
+    )
+    return salted_join(steps, paces, _KEY, spread_by="run_ts", how="left")
+
+
+def unusual_review_steps(
+    seen: DataFrame, events: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """The bursts and purges among sightings and logged changes, with what they did to the rating.
 
-    A place has one reading a day, the last, so its history is bounded by the calendar. A step
-    that ``lifts_rating`` feeds the velocity score and can put the place on the hot board.
+    Every time at which a place was read counts; a sighting beats an event of the same time. A
+    step that ``lifts_rating`` feeds the velocity score and can put the place on the hot board.
     """
     numbers = F.expr("struct(new_rating AS rating, new_review_count AS review_count)")
     logged = with_parsed(stage_events(placed_changes(events)), "numbers", numbers)
@@ -82,12 +102,12 @@ def unusual_review_steps(seen: DataFrame, events: DataFrame) -> DataFrame:
         .union(logged.select("place_id", "detected_at", "numbers.*", "event_id"))
         .where("review_count IS NOT NULL")
     )
-    daily = first_per_key(
-        readings, ["place_id", "date(run_ts)"], "run_ts DESC, event_id DESC NULLS FIRST"
-    )
+    distinct = first_per_key(readings, [*_KEY, "run_ts"], "event_id DESC NULLS FIRST")
+    # A place has one sighting per run, so only the log can make it hot.
+    split = has_hot_key(placed_changes(events), _KEY, rows_per_task)
     change = f"{exact_rating_sql('rating')} - {exact_rating_sql('previous.rating')}"
     return (
-        review_steps(daily)
+        review_steps(distinct, split)
         .where("anomaly IS NOT NULL")
         .selectExpr(
             "place_id",

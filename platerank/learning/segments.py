@@ -17,15 +17,16 @@ SEGMENTS = 6
 
 _POINT = ("rating_z", "exposure_z")
 
-# Refinement ends when no more than this share of places would still change segment.
+# Refinement ends when no more than this share of places would still change segment. Each
+# pass until then lowers the scatter, so that point is always reached.
 _SETTLED_SHARE = 0.005
-_MAX_PASSES = 30
 
 # Starting centres are tried on a histogram with this many bins per standard deviation, reaching
 # this far from the mean. It has at most 257 * 257 cells, however many places there are.
 _BINS_PER_UNIT = 16
 _HISTOGRAM_REACH = 8
 _TRIES = 8
+_PASSES_PER_TRY = 30
 
 
 def standardize(places: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def segment_places(places: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     points = standardize(places)
     weighted = materialize(points.groupBy(*_POINT).count())
     centres = _starting_centres(weighted, segments)
-    for _ in range(_MAX_PASSES):
+    while True:
         assigned = weighted.selectExpr("*", f"{_nearest_sql(centres)} AS segment")
         means = centres.copy()
         for row in segment_means(assigned, weight="count").collect():
@@ -99,7 +100,7 @@ def _starting_centres(weighted: DataFrame, segments: int) -> np.ndarray:
         while len(centres) < min(segments, len(spots)):
             pull = weights * distances(centres).min(axis=1)
             centres = np.vstack([centres, random.choice(spots, p=pull / pull.sum())])
-        for _ in range(_MAX_PASSES):
+        for _ in range(_PASSES_PER_TRY):
             nearest = distances(centres).argmin(axis=1)
             for i in np.unique(nearest):
                 centres[i] = np.average(spots[nearest == i], axis=0, weights=weights[nearest == i])

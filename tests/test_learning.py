@@ -55,6 +55,13 @@ def test_cuisines_are_learned_from_names(spark, large_sample_dir, tmp_path):
     assert read_published(spark, str(tmp_path), "cuisine_metrics").first().hit_rate >= 0.7
 
 
+def test_thousands_of_cuisines_are_learned(spark):
+    kinds = [f"kind{number:04}" for number in range(2000)]
+    named = [place(f"{kind} {i}", name=f"The {kind}", types=[kind]) for kind in kinds for i in range(3)]
+    cuisines = frame(spark, {"term": "string"}, [(kind,) for kind in kinds])
+    assert predict_cuisines(staged(spark, *named), cuisines).where("hit").count() == len(named)
+
+
 def test_names_count_in_any_script_and_case(spark):
     names = {"すし太郎": "sushi", "Große Pizza": "pizza", "花すし": "food", "GROSSE ECKE": "food"}
     places = staged(spark, *(place(name, name=name, types=[kind]) for name, kind in names.items()))
@@ -129,6 +136,22 @@ def test_bursts_and_purges_stand_out_from_each_places_own_pace(spark):
     ]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("rows_per_task", [5, 1000])
+def test_a_burst_that_is_purged_on_the_same_day_shows(spark, rows_per_task):
+    logged = [
+        event(str(hour), "a", f"2024-07-07T{hour:02}:00", new={"review_count": 100 + hour + bought})
+        for hour in range(21)
+        for bought in [800 * (hour == 9)]
+    ]
+    seen, events = frame(spark, OBSERVATIONS, []), frame(spark, EVENTS, logged)
+    flagged = unusual_review_steps(seen, events, rows_per_task)
+    assert rows_of(flagged, "anomaly", "reviews_gained", "expected_gain") == [
+        ("burst", 801, pytest.approx(1)),
+        ("purge", -799, pytest.approx(1)),
+    ]
+
+
 def test_segments_are_tight_and_settled(spark, large_sample_dir, tmp_path):
     segmented = place_segments(spark, large_sample_dir, str(tmp_path))
     places = segmented.toPandas()
