@@ -7,6 +7,10 @@ best few members. A rare element starts few tails because few sets hold it; a co
 few because only still commoner elements can follow it. The work thus grows with the variety of
 a group's sets, and not with their number.
 
+Where very many tails start alike, the short ones are not compared at all. Each is listed under
+its subsets, where the smallest sets are the best partners. So a tail costs the lesser of its
+number of subsets and the number of tails beside it, and that stops growing with the group.
+
 Comparing tails that start after the first shared element understates a similarity. That is
 harmless: whatever outranks a member there outranks it in truth too.
 """
@@ -17,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platerank.operators.ranking import top_per_group
-from platerank.operators.skew import salted_join
+from platerank.operators.skew import has_hot_key, salted_join
 from platerank.sources.scratch import materialize
 
 # This many elements are ordered by frequency, and the rest before them by hash. Any fixed order
@@ -26,11 +30,18 @@ _RANKED_ELEMENTS = 500
 
 _TAILS_PER_TASK = 1000
 
+# Listing a tail under one subset costs about as much as this many comparisons.
+SUBSET_COST = 16
+_LONGEST_LISTED_TAIL = 16
+
 # Names a tail and set size within a group. The number comes first because it sorts faster.
 _TAIL = ("tail_id", "group")
+_START = ("head", "group")
+
+_MINUS_SIMILARITY = "-shared / (size + other_size - shared)"
 
 
-def most_similar_sets(members: DataFrame, count: int) -> DataFrame:
+def most_similar_sets(members: DataFrame, count: int, subset_cost: int = SUBSET_COST) -> DataFrame:
     """Each member's ``count`` most similar others in its group, among those it overlaps with.
 
     ``members`` has ``id``, ``group``, ``elements`` (distinct, not null) and a numeric ``merit``.
@@ -44,7 +55,7 @@ def most_similar_sets(members: DataFrame, count: int) -> DataFrame:
         .selectExpr("*", "xxhash64(group, tail, size) AS tail_id")
     )
     # One more than asked for, since a member finds itself too.
-    shortlists = _shortlists(tails, count + 1)
+    shortlists = _shortlists(tails, count + 1, subset_cost)
     offers = (
         salted_join(tails.select("id", *_TAIL), shortlists, _TAIL, spread_by="id")
         .groupBy("id")
@@ -75,26 +86,65 @@ def _rarest_first(members: DataFrame) -> DataFrame:
     )
 
 
-def _shortlists(tails: DataFrame, length: int) -> DataFrame:
+def _shortlists(tails: DataFrame, length: int, subset_cost: int) -> DataFrame:
     """Per distinct tail, its best ``length`` offers, as structs that sort best first."""
     distinct = materialize(
         top_per_group(tails, _TAIL, "merit DESC, id", length)
         .groupBy(*_TAIL, "head", "tail", "size")
         .agg(F.expr("collect_list(struct(-merit AS minus_merit, id AS other_id)) AS best"))
     )
-    own = distinct.drop("best")
-    other = distinct.selectExpr("group", "head", "tail AS other_tail", "size AS other_size", "best")
+    if has_hot_key(distinct, _START, 16 * subset_cost):
+        crowds = distinct.groupBy(*_START).count()
+        sized = materialize(salted_join(distinct, crowds, _START, spread_by="tail_id"))
+        is_short = f"size(tail) <= least({_LONGEST_LISTED_TAIL}, 1 + log2(count / {subset_cost}))"
+        short, long = sized.where(is_short), sized.where(f"NOT {is_short}")
+        compared = _compared_offers(long, sized).union(_compared_offers(short, long))
+        offers = compared.union(_listed_offers(short, length))
+    else:
+        offers = _compared_offers(distinct, distinct)
+    order = "minus_similarity, minus_merit, other_id"
+    return (
+        top_per_group(offers, _TAIL, order, length)
+        .groupBy(*_TAIL)
+        .agg(F.expr(f"collect_list(struct({order})) AS offers"))
+    )
+
+
+def _compared_offers(own: DataFrame, others: DataFrame) -> DataFrame:
+    """Each tail of ``own`` is offered the members of all ``others`` that start alike."""
     pairs = salted_join(
-        own, other, ["head", "group"], spread_by="tail_id", rows_per_task=_TAILS_PER_TASK
+        own.drop("best"),
+        others.selectExpr(*_START, "tail AS other_tail", "size AS other_size", "best"),
+        _START,
+        spread_by="tail_id",
+        rows_per_task=_TAILS_PER_TASK,
+        fan_out=True,
     )
-    offers = (
+    return (
         pairs.selectExpr("*", "size(array_intersect(tail, other_tail)) AS shared")
-        .selectExpr(*_TAIL, "-shared / (size + other_size - shared) AS minus_similarity", "best")
+        .selectExpr(*_TAIL, f"{_MINUS_SIMILARITY} AS minus_similarity", "best")
         .selectExpr(*_TAIL, "minus_similarity", "inline(best)")
     )
-    order = "minus_similarity, minus_merit, other_id"
+
+
+def _listed_offers(tails: DataFrame, length: int) -> DataFrame:
+    """Each tail is offered the best members under each of its subsets that hold its head."""
+    subsets = materialize(
+        tails.repartition("tail_id")
+        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(tail)), 2)) AS choice")
+        .selectExpr(
+            *_TAIL,
+            "size",
+            "best",
+            "bit_count(choice) AS shared",
+            "xxhash64(group, filter(tail, (code, i) -> getbit(choice, i) = 1)) AS subset",
+        )
+    )
+    members = subsets.selectExpr("subset", "size AS other_size", "inline(best)")
+    best = top_per_group(members, ["subset"], "other_size, minus_merit, other_id", length)
     return (
-        top_per_group(offers, _TAIL, order, length)
-        .groupBy(*_TAIL)
-        .agg(F.expr(f"collect_list(struct({order})) AS offers"))
+        salted_join(subsets.drop("best"), best, ["subset"], spread_by="tail_id")
+        .groupBy(*_TAIL, "minus_merit", "other_id")
+        .agg(F.expr(f"min({_MINUS_SIMILARITY}) AS minus_similarity"))
+        .select(*_TAIL, "minus_similarity", "minus_merit", "other_id")
     )

@@ -139,7 +139,8 @@ def test_cover_is_complete_has_nothing_to_spare_and_ignores_row_order(spark):
     assert rows_of(minimal_cover(frame(spark, schema, pairs[::-1]))) == plan
 
 
-def test_most_similar_sets_equal_comparing_all_pairs(spark):
+@pytest.mark.parametrize("subset_cost", [1, 1000])
+def test_most_similar_sets_equal_comparing_all_pairs(spark, subset_cost):
     draw = random.Random(3)
     odds = {"common": 0.95, "usual": 0.6, **{f"rare{i}": 0.12 for i in range(12)}}
     members = [
@@ -157,7 +158,8 @@ def test_most_similar_sets_equal_comparing_all_pairs(spark):
             if other != own and their_group == group and set(elements) & set(theirs)
         )
         expected += [(own, n, other, -s) for n, (s, _, other) in enumerate(ranked[:5], 1)]
-    assert_same_rows(most_similar_sets(frame(spark, schema, members), 5).collect(), expected)
+    similar = most_similar_sets(frame(spark, schema, members), 5, subset_cost)
+    assert_same_rows(similar.collect(), expected)
 
 
 @pytest.mark.parametrize("max_bucket_sets", [1, 1000])
