@@ -18,6 +18,7 @@ from platerank.scoring.scores import SCORES_TABLE
 from platerank.search.fanout import fetch_searches
 from platerank.search.grid import search_grid
 from platerank.serving.choices import CATEGORIES, neighborhood_list
+from platerank.serving.dashboard import board_cards
 from platerank.serving.export import as_json
 from platerank.serving.recommend import recommend
 from platerank.serving.requests import DEFAULT_LIMIT
@@ -63,10 +64,11 @@ def _parser() -> argparse.ArgumentParser:
 
     asking = add("recommend", _recommend, "output")
     asking.add_argument("--category", choices=[category.name for category in CATEGORIES])
-    asking.add_argument("--neighborhood")
-    asking.add_argument("--cuisine")
-    asking.add_argument("--price", help="a tier from 1 to 4")
     asking.add_argument("--limit", type=int, default=DEFAULT_LIMIT)
+    for filtered in (asking, add("boards", _boards, "output")):
+        filtered.add_argument("--neighborhood")
+        filtered.add_argument("--cuisine")
+        filtered.add_argument("--price", help="a tier from 1 to 4")
 
     add("neighborhoods", _neighborhoods, "output")
     add("jobs", _jobs)
@@ -113,6 +115,12 @@ def _recommend(arguments: argparse.Namespace) -> int:
     return _print(recommend(_published_scores(arguments), *filters, arguments.limit))
 
 
+def _boards(arguments: argparse.Namespace) -> int:
+    """Print the cards of the four boards of the published score table as JSON lines."""
+    filters = (arguments.neighborhood, arguments.cuisine, arguments.price)
+    return _print(board_cards(_published_scores(arguments), *filters).orderBy("category", "rank"))
+
+
 def _neighborhoods(arguments: argparse.Namespace) -> int:
     """Print the neighborhoods of the published score table as JSON lines."""
     return _print(neighborhood_list(_published_scores(arguments)).orderBy("sort_order"))

@@ -47,6 +47,30 @@ def match_patterns(
     return texts.selectExpr("*", "'' AS pattern").unionByName(filtered).drop("_text")
 
 
+def match_scoped_patterns(
+    rows: DataFrame, text: str, patterns: DataFrame, scope: Sequence[str], *, row_key: str
+) -> DataFrame:
+    """As ``match_patterns``, but a row meets only the patterns that share its ``scope`` columns.
+
+    ``patterns`` has distinct rows, and here the pattern '' has to be among them to be matched.
+    """
+    scope = list(scope)
+    texts = materialize(rows.selectExpr("*", f"lower({text}) AS _text"))
+    crowded = materialize(patterns.groupBy(scope).count().where(f"count > {MAX_INLINE_PATTERNS}"))
+    sized = materialize(salted_join(patterns, crowded, scope, spread_by="pattern", how="left"))
+    by_anchor = "count IS NOT NULL AND pattern <> ''"
+
+    few = sized.where(f"NOT ({by_anchor})").drop("count")
+    tested = salted_join(texts, few, scope, spread_by=row_key)
+    matched = tested.where(f"pattern = '' OR {_occurs_sql('pattern')}")
+    if not crowded.isEmpty():
+        sought = salted_join(texts, crowded, scope, spread_by=row_key).select(*scope, "_text")
+        hits = _match_by_anchor(sought.distinct(), sized.where(by_anchor), scope)
+        found = salted_join(texts, hits, [*scope, "_text"], spread_by=row_key)
+        matched = matched.unionByName(found)
+    return matched.drop("_text")
+
+
 def with_pattern_hits(rows: DataFrame, text: str, patterns: Sequence[str]) -> DataFrame:
     """Add ``hits``: a few ``patterns`` in their order, with null for each that the text lacks."""
     # Patterns enter as values, never as SQL. The optimizer folds them into the tests.
@@ -69,23 +93,24 @@ def _occurs_sql(pattern: str) -> str:
                    contains(_text, lower({pattern})))"""
 
 
-def _match_by_anchor(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+def _match_by_anchor(texts: DataFrame, patterns: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Try each pattern only on the texts that hold its rarest run of literal characters."""
     runs = [character_runs("_text", length) for length in range(1, _ANCHOR_LENGTH + 1)]
     index = materialize(texts.withColumn("anchor", F.explode(F.concat(F.lit([""]), *runs))))
-    literals = patterns.selectExpr("pattern", "explode(split(lower(pattern), '[%_]')) AS literal")
+    literals = patterns.selectExpr("*", "explode(split(lower(pattern), '[%_]')) AS literal")
     anchors = F.when(F.length("literal") < _ANCHOR_LENGTH, F.array("literal")).otherwise(
         character_runs("literal", _ANCHOR_LENGTH)
     )
-    choices = literals.select("pattern", F.explode(anchors).alias("anchor"))
+    choices = literals.select(*scope, "pattern", F.explode(anchors).alias("anchor"))
     frequency = index.groupBy("anchor").count()
     rarest = (
         salted_join(choices, frequency, ["anchor"], spread_by="pattern", how="left")
-        .groupBy("pattern")
+        .groupBy(*scope, "pattern")
         .agg(F.expr("min(struct(coalesce(count, 0), anchor)).anchor AS anchor"))
     )
+    keys = [*scope, "anchor"]
     return (
-        salted_join(index, rarest, ["anchor"], spread_by="_text", rows_per_task=_TEXTS_PER_TASK)
+        salted_join(index, rarest, keys, spread_by="_text", rows_per_task=_TEXTS_PER_TASK)
         .where(_occurs_sql("pattern"))
-        .select("_text", "pattern")
+        .select(*scope, "_text", "pattern")
     )

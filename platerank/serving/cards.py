@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,14 @@ DEFAULT_PHOTO_BASE = "https://photos.example/v1"
 PHOTO_HEIGHT_PX = 400
 
 
-def place_cards(scores: DataFrame, photo_base: str = DEFAULT_PHOTO_BASE) -> DataFrame:
-    """One card per scored place. Photo links hold no access key; the client adds its own."""
+def place_cards(
+    scores: DataFrame, photo_base: str = DEFAULT_PHOTO_BASE, lead: Sequence[str] = ()
+) -> DataFrame:
+    """A card after the ``lead`` columns of each row. The client adds its key to the photo link."""
     price_label = "if(price_level BETWEEN 1 AND 4, repeat('$', price_level), 'N/A')"
     badges = ", ".join(f"if({c.flag}, '{c.badge}', NULL)" for c in CATEGORIES)
     return scores.withColumn("photo_base", F.lit(photo_base)).selectExpr(
+        *lead,
         "place_id",
         "name",
         f"{price_label} AS price_label",

@@ -30,7 +30,7 @@ def filters_without_places(requests: DataFrame, scores: DataFrame) -> DataFrame:
             F.expr("max(requested_at) AS last_requested_at"),
         )
     )
-    served = candidates(scores, asked).select(*FILTERS).distinct()
+    served = candidates(scores, asked, depth=1).select(*FILTERS).distinct()
     return asked.join(served, FILTERS, "left_anti").selectExpr(
         *(f"nullif({f}, '') AS {f}" for f in ("category", "neighborhood", "cuisine", "price")),
         "requests",

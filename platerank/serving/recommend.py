@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,13 @@ from pyspark.sql import functions as F
 
 from platerank.catalog import job
 from platerank.functions.times import DEFAULT_NOW
-from platerank.operators.patterns import with_pattern_hits
+from platerank.operators.patterns import (
+    MAX_INLINE_PATTERNS,
+    match_scoped_patterns,
+    with_pattern_hits,
+)
 from platerank.operators.ranking import MAX_TOP_ROWS, top_per_group
-from platerank.operators.sequence import with_sequence
+from platerank.operators.sequence import number_rows, with_sequence
 from platerank.operators.skew import salted_join
 from platerank.scoring.scores import compute_scores
 from platerank.serving.choices import (
@@ -62,6 +67,8 @@ _MAX_BROADCAST_QUESTIONS = 1_000_000
 
 _REQUESTS_PER_TASK = 10_000
 
+_SCOPE = [name for name in FILTERS if name != "cuisine"]
+
 
 def category_named(name: str | None) -> Category:
     """The category of exactly that name. Any other name stands for all places by rating."""
@@ -100,18 +107,46 @@ def recommend(
     """The best ``limit`` places that pass the filters, best first, with ties by id."""
     if limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
-    return (
-        filter_places(scores, category, neighborhood, cuisine, price)
-        .orderBy(F.desc(category_named(category).score), "place_id")
-        .limit(limit)
-        .selectExpr(*RECORD_COLUMNS)
-    )
+    places = filter_places(scores, category, neighborhood, cuisine, price).select(*RECORD_COLUMNS)
+    score = category_named(category).score
+    if limit <= MAX_TOP_ROWS:
+        return places.orderBy(F.desc(score), "place_id").limit(limit)
+    # A plain limit would reserve room for all its rows, and gather them, in one task.
+    ranked = number_rows(places, [f"{score} IS NULL", f"-{score}", "place_id"], "rank")
+    return ranked.where(f"rank <= {min(limit, sys.maxsize)}").orderBy("rank").drop("rank")
 
 
-def candidates(scores: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each place and its ``score`` under every combination of filters that it passes."""
-    fitted = by_filters(scores, requests.select("cuisine"), RANKING_COLUMNS)
-    return by_category(fitted, (ANY_CATEGORY, *CATEGORIES)).select(*FILTERS, "place_id", "score")
+def candidates(scores: DataFrame, questions: DataFrame, depth: int | None) -> DataFrame:
+    """Places and their ``score`` under the filters of ``questions`` that they pass.
+
+    Each combination has its best ``depth`` places at least, or all. A few cuisine patterns are
+    tested in the scan. Of many, each meets only the category, neighborhood and tier that it was
+    asked with, and there only the best places of each list of types.
+    """
+    categories = (ANY_CATEGORY, *CATEGORIES)
+    asked, patterns = questions.selectExpr("count(*)", "count(DISTINCT cuisine)").first()
+
+    def thinned(rows: DataFrame, keys: list[str]) -> DataFrame:
+        if asked > _MAX_BROADCAST_QUESTIONS:
+            return rows
+        code = f"xxhash64({', '.join(keys)}) AS code"
+        wanted = F.broadcast(questions.selectExpr(code))
+        return rows.selectExpr("*", code).join(wanted, "code", "left_semi").drop("code")
+
+    if patterns <= MAX_INLINE_PATTERNS:
+        fitted = by_filters(scores, questions.select("cuisine"), RANKING_COLUMNS)
+        pool = thinned(by_category(fitted, categories), FILTERS)
+    else:
+        fitted = by_filters(scores, questions.select("cuisine").limit(0), RANKING_COLUMNS)
+        listed = thinned(by_category(fitted, categories), _SCOPE).selectExpr(
+            *_SCOPE, "place_id", "score", f"{TYPES_TEXT_SQL} AS types"
+        )
+        if depth:
+            listed = top_per_group(listed, [*_SCOPE, "types"], BEST_FIRST, depth)
+        sought = questions.selectExpr(*_SCOPE, "cuisine AS pattern").distinct()
+        matched = match_scoped_patterns(listed, "types", sought, _SCOPE, row_key="place_id")
+        pool = matched.withColumnRenamed("pattern", "cuisine")
+    return pool.select(*FILTERS, "place_id", "score")
 
 
 def answer_questions(accepted: DataFrame, scores: DataFrame, page: int = MAX_TOP_ROWS) -> DataFrame:
@@ -123,17 +158,12 @@ def answer_questions(accepted: DataFrame, scores: DataFrame, page: int = MAX_TOP
     questions = materialize(
         accepted.where("row_limit > 0").groupBy(*QUESTION).agg(F.expr("count(*) AS requests"))
     )
-    asked, depth = questions.selectExpr("count(*)", "coalesce(max(row_limit), 1)").first()
-    pool = candidates(scores, questions)
-    if asked <= _MAX_BROADCAST_QUESTIONS:
-        code = f"xxhash64({', '.join(FILTERS)}) AS code"
-        wanted = F.broadcast(questions.selectExpr(code))
-        pool = pool.selectExpr("*", code).join(wanted, "code", "left_semi").drop("code")
-
+    depth = questions.selectExpr("coalesce(max(row_limit), 1)").first()[0]
+    pool = candidates(scores, questions, min(depth, page))
     answers = top_per_group(pool, FILTERS, BEST_FIRST, min(depth, page)).join(questions, FILTERS)
     if depth > page:
         deep = questions.where(f"row_limit > {page}")
-        answers = answers.unionByName(_later_pages(deep, pool, page))
+        answers = answers.unionByName(_later_pages(deep, candidates(scores, deep, None), page))
     return answers.where("rank <= row_limit").select(*QUESTION, "requests", "rank", "place_id")
 
 

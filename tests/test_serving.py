@@ -1,14 +1,25 @@
 """Single recommendations, long lists, opening hours and the export."""
 
 import json
+from itertools import cycle, islice
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from platerank.scoring.scores import compute_scores
+from platerank.serving.cards import place_cards
+from platerank.serving.choices import CATEGORIES
+from platerank.serving.dashboard import dashboard_page
 from platerank.serving.export import write_records
 from platerank.serving.hours import hours_for_display, weekly_ranges
-from platerank.serving.recommend import RECORD_COLUMNS, answer_questions, answer_requests, recommend
+from platerank.serving.recommend import (
+    RECORD_COLUMNS,
+    answer_questions,
+    answer_requests,
+    candidates,
+    recommend,
+)
 from platerank.serving.requests import accepted_requests, rejected_requests
 from platerank.sources.schemas import REQUESTS
 from platerank.sources.scratch import materialize
@@ -47,6 +58,37 @@ def test_lists_beyond_the_first_page_are_whole(spark, scores):
     assert rows_of(paged) == rows_of(answer_questions(accepted, scores))
 
 
+def test_many_broad_patterns_meet_only_the_places_that_they_were_asked_for(spark, scores):
+    labelled = scores.where("neighborhood <> ''").groupBy(F.lower("neighborhood"))
+    sizes = dict(labelled.count().where("count < 10").collect())
+    labels = list(islice(cycle(sizes), 300))
+    asked = [(None, label, "%" * (i + 1), None, 5) for i, label in enumerate(labels)]
+    pool = candidates(scores, accepted_requests(requests_for(spark, asked)), depth=5)
+    assert 0 < pool.count() <= sum(map(sizes.get, labels))
+
+
+def test_many_patterns_without_other_filters_are_answered_exactly(spark, scores):
+    asked = [(None, None, f"{a}%{b}", None, 3) for a in "abcikprst_" for b in "aeghnouz_"] + ASKED
+    answers = answer_requests(requests_for(spark, asked), scores).orderBy("rank").collect()
+    for number in range(0, len(asked), 5):
+        alone = recommend(scores, *asked[number]).collect()
+        assert alone == [row[2:] for row in answers if row.request_id == number]
+
+
+def test_a_huge_limit_gives_every_match_in_order(scores):
+    everything = recommend(scores, limit=1000).collect()
+    assert len(everything) == scores.count()
+    assert recommend(scores, limit=10**9).collect() == everything
+
+
+def test_a_dashboard_page_equals_four_requests(spark, sample_dir, scores):
+    page = dashboard_page(spark, sample_dir).orderBy("rank").collect()
+    assert len({row.category for row in page}) > 1
+    for category in CATEGORIES:
+        cards = place_cards(recommend(scores, category.name, ASKED[3][1], "restaurant", 2, 5))
+        assert cards.collect() == [row[3:] for row in page if row.category == category.name]
+
+
 @pytest.mark.parametrize("mistake", [{"price": "2.5"}, {"price": "$$"}, {"limit": -1}])
 def test_a_bad_parameter_is_refused(scores, mistake):
     with pytest.raises(ValueError):
