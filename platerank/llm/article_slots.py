@@ -1,7 +1,7 @@
 """Decides which of a wrapper's text slots hold the article, from what all its pages put in them.
 
-A slot's weight is the length of its distinct texts outside links. Template text repeats, and so
-weighs next to nothing on a site of any size. On a lone page, length and markup have to decide.
+A slot's weight is the length per page of its distinct texts outside links. Template text repeats,
+and so weighs next to nothing on a site of any size. On a lone page, length and markup decide.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
-from platerank.llm.markup import ARTICLE, FURNITURE, HEADINGS, MAIN, PROSE, SUSPECT, role_of, tag_of
+from platerank.llm.markup import ARTICLE, FURNITURE, MAIN, PROSE, SUSPECT, kind_of, role_of, tag_of
 from platerank.llm.wrappers import SLOT, Term
 
 # Shares of a region's weight: what a marked or titled part needs to be taken for the article, and
@@ -19,40 +19,39 @@ _MARKED_SHARE = 0.2
 _OWN_PROSE_SHARE = 0.1
 _MAX_LINK_SHARE = 0.8
 # A slot is template if its texts repeat this many times as often as those of the heaviest slot.
-_TEMPLATE_REPEATS = 3
+_TEMPLATE_REPEATS = 2
 
 
 class Evidence(NamedTuple):
-    """One slot over all pages: its blocks, its distinct texts, and their characters."""
+    """One slot over the pages that have it: blocks, distinct texts, and those texts' characters."""
 
+    pages: int
     blocks: int
     texts: int
     chars: int
     link_chars: int
 
 
-class _Site:
-    def __init__(self, wrapper: Term, evidence: Sequence[Evidence]) -> None:
-        self.evidence = dict(zip(wrapper.slots(), evidence))
-        self.gross: dict[Term, int] = {}
-        self.titled: dict[Term, bool] = {}
-        self.holds_main: dict[Term, bool] = {}
-        self.weight: dict[Term, int] = {}
-        total = sum(slot.chars - slot.link_chars for slot in evidence)
-        self.furniture = set()
-        for term in reversed(list(wrapper.walk())):
-            slot, role, inner = self.evidence.get(term), role_of(term), term.children
-            own = slot.chars - slot.link_chars if slot else 0
-            self.gross[term] = own + sum(map(self.gross.get, inner))
-            self.titled[term] = tag_of(term) == "h1" or any(map(self.titled.get, inner))
-            self.holds_main[term] = role == MAIN or any(map(self.holds_main.get, inner))
+class _Outline:
+    """The part of a wrapper that one layout fills, with the weight of each term."""
+
+    def __init__(self, root: Term, evidence: dict[Term, Evidence]) -> None:
+        self.root, self.evidence = root, evidence
+        own = {slot: (e.chars - e.link_chars) / e.pages for slot, e in evidence.items()}
+        total = sum(own.values())
+        gross, holds_main, self.titled, self.weight, self.furniture = {}, {}, {}, {}, set()
+        for term in reversed(list(root.walk())):
+            tag, role, inner = tag_of(term), role_of(term), term.children
+            gross[term] = own.get(term, 0) + sum(map(gross.get, inner))
+            holds_main[term] = role == MAIN or any(map(holds_main.get, inner))
+            self.titled[term] = tag == "h1" or any(map(self.titled.get, inner))
             # A form or a "sidebar-layout" may wrap the whole page.
-            wraps = self.holds_main[term] or self.titled[term] and 2 * self.gross[term] > total
-            if role == FURNITURE or role == SUSPECT and not wraps:
+            wraps = (self.titled[term] or tag == "form") and 2 * gross[term] > total
+            if role == FURNITURE or role == SUSPECT and not (wraps or holds_main[term]):
                 self.furniture.add(term)
-            self.weight[term] = 0 if term in self.furniture else own + self.weigh(inner)
+            self.weight[term] = (own.get(term, 0) + self.weigh(inner)) * (term not in self.furniture)
 
-    def weigh(self, terms: Iterable[Term]) -> int:
+    def weigh(self, terms: Iterable[Term]) -> float:
         return sum(map(self.weight.get, terms))
 
     def parts(self, terms: Iterable[Term]) -> Iterator[Term]:
@@ -63,19 +62,19 @@ class _Site:
             elif child not in self.furniture:
                 yield child
 
-    def outermost(self, terms: Iterable[Term], wanted: str) -> Iterator[Term]:
+    def outermost(self, term: Term, wanted: str) -> Iterator[Term]:
         """The outermost elements that have ``wanted`` as their role or tag."""
-        for part in self.parts(terms):
+        for part in self.parts([term]):
             if wanted in (role_of(part), tag_of(part)):
                 yield part
             else:
-                yield from self.outermost([part], wanted)
+                yield from self.outermost(part, wanted)
 
-    def best_kind(self, terms: Iterable[Term], total: int) -> tuple[bool, int, list[Term]]:
-        """Of terms grouped by label, a titled group of some weight, or else the heaviest."""
+    def best_kind(self, terms: Iterable[Term], total: float) -> tuple[bool, float, list[Term]]:
+        """Of terms grouped by kind, a titled group of some weight, or else the heaviest."""
         kinds = defaultdict(list)
         for term in terms:
-            kinds[term.label].append(term)
+            kinds[kind_of(term)].append(term)
         rated = (
             (weight >= _MARKED_SHARE * total and any(map(self.titled.get, kind)), weight, kind)
             for kind in kinds.values()
@@ -83,61 +82,91 @@ class _Site:
         )
         return max(rated, key=lambda rating: rating[:2], default=(False, 0, []))
 
-    def region(self, wrapper: Term) -> list[Term]:
+    def region(self) -> list[Term]:
         """The elements that hold the article: marked ones, or where the weight stops gathering."""
-        region = list(self.outermost([wrapper], MAIN)) or [wrapper]
+        region = list(self.outermost(self.root, MAIN)) or [self.root]
         total = self.weigh(region)
-        articles = list(self.outermost([wrapper], ARTICLE))
-        _, weight, articles = self.best_kind(list(filter(self.titled.get, articles)) or articles, total)
-        if articles and (self.titled[articles[0]] or weight >= _MARKED_SHARE * total):
-            return articles
+        marked = list(self.outermost(self.root, ARTICLE))
+        _, weight, marked = self.best_kind([*filter(self.titled.get, marked)] or marked, total)
+        if marked and (self.titled[marked[0]] or weight >= _MARKED_SHARE * total):
+            return marked
         while total:
-            containers = [p for p in self.parts(region) if p.label != SLOT and tag_of(p) not in PROSE]
-            titles = [p for p in self.parts(region) if tag_of(p) == "h1"]
+            parts = list(self.parts(region))
+            containers = [p for p in parts if p.label != SLOT and tag_of(p) not in PROSE]
             titled, weight, kind = self.best_kind(containers, total)
-            own_prose = total - self.weigh(containers + titles)
-            if own_prose >= _OWN_PROSE_SHARE * total or not (titled or 2 * weight > total):
+            own_prose = total - self.weigh(containers + [p for p in parts if tag_of(p) == "h1"])
+            if not titled and (own_prose >= _OWN_PROSE_SHARE * total or 2 * weight <= total):
                 break
             region, total = kind, weight
         return region
 
-    def slots_in(self, term: Term, tag: str, marked: bool) -> Iterator[tuple[Term, str]]:
-        """The slots outside furniture, each with the tag that encloses it."""
-        tag = tag if term.is_group else tag_of(term)
-        for child in term.children:
+    def paths(self, path: tuple[Term, ...]) -> Iterator[tuple[Term, ...]]:
+        """The elements down to each slot outside furniture, and to a headline in a header."""
+        # An article within an article is a comment on it.
+        nested = ARTICLE if role_of(path[0]) == ARTICLE else None
+        for child in path[-1].children:
             if child.label == SLOT:
-                yield child, tag
-            elif marked and tag_of(child) == "header":
-                yield from (s for s in self.slots_in(child, tag, False) if s[1] in HEADINGS)
-            # An article within an article is a comment on it.
-            elif child not in self.furniture and not (marked and role_of(child) == ARTICLE):
-                yield from self.slots_in(child, tag, marked)
-
-
-def article_slots(wrapper: Term, evidence: Sequence[Evidence], pages: int) -> list[bool]:
-    """For each slot of a wrapper with this many pages, whether its text belongs to the article."""
-    site = _Site(wrapper, evidence)
-    region = site.region(wrapper)
-    marked = role_of(region[0]) == ARTICLE
-    tags = dict(slot for term in region for slot in site.slots_in(term, "", marked))
-    if not tags:
-        return [False] * len(evidence)
-    heaviest = max(tags, key=site.weight.get)
-    usual_repeats = site.evidence[heaviest].blocks / site.evidence[heaviest].texts
-
-    def is_template(slot: Term) -> bool:
-        blocks, texts, _, _ = site.evidence[slot]
-        return 2 * blocks >= pages and min(blocks, pages) >= _TEMPLATE_REPEATS * usual_repeats * texts
-
-    def is_menu(slot: Term) -> bool:
-        return site.evidence[slot].link_chars > _MAX_LINK_SHARE * site.evidence[slot].chars
-
-    chosen = {
-        slot
-        for slot, tag in tags.items()
-        if tag == "h1" and marked or not (is_template(slot) or tag not in PROSE and is_menu(slot))
-    }
-    if "h1" not in tags.values():
-        headlines = (slot for title in site.outermost([wrapper], "h1") for slot in title.slots())
-        chosen.update(slot for slot in headlines if not (is_template(slot) or is_menu(slot)))
-    return [slot in chosen for slot in site.evidence]
+                yield (*(term for term in path if not term.is_group), child)
+            elif child not in self.furniture and role_of(child) != nested:
+                yield from self.paths((*path, child))
+            elif "header" in child.label and path[0] is not self.root:
+                yield from (p for p in self.paths((*path, child)) if tag_of(p[-2]) == "h1")
+
+    def article(self) -> set[Term]:
+        """The slots of the article."""
+        paths = {path[-1]: path for term in self.region() for path in self.paths((term,))}
+        if not paths:
+            return set()
+        heaviest = max(paths, key=self.weight.get)
+        usual_repeats = self.evidence[heaviest].blocks / self.evidence[heaviest].texts
+
+        def is_template(slot: Term) -> bool:
+            seen = self.evidence[slot]
+            return seen.pages > 1 and seen.blocks >= _TEMPLATE_REPEATS * usual_repeats * seen.texts
+
+        def is_menu(slot: Term) -> bool:
+            return self.evidence[slot].link_chars > _MAX_LINK_SHARE * self.evidence[slot].chars
+
+        def is_comment(slot: Term) -> bool:
+            """Whether it lies in a list of boxes that has a box of its own after the body."""
+            apart = [term for term in paths[slot][1:] if term not in paths[heaviest]]
+            listed = any(term.repeated and tag_of(term) == "div" for term in apart[1:])
+            return listed and slot.members > heaviest.members
+
+        def belongs(slot: Term, tag: str) -> bool:
+            if tag == "h1" and role_of(paths[slot][0]) == ARTICLE:
+                return True
+            return not (is_template(slot) or is_comment(slot) or tag not in PROSE and is_menu(slot))
+
+        tags = {slot: tag_of(path[-2]) for slot, path in paths.items()}
+        chosen = {slot for slot, tag in tags.items() if belongs(slot, tag)}
+        if "h1" not in tags.values():
+            titles = (slot for title in self.outermost(self.root, "h1") for slot in title.slots())
+            chosen.update(slot for slot in titles if not (is_template(slot) or is_menu(slot)))
+        return chosen
+
+
+def article_slots(
+    wrapper: Term, evidence: Sequence[Evidence], slot_maps: Iterable[Sequence[int]]
+) -> Iterator[list[bool]]:
+    """For each layout, given as the wrapper's slots that it fills: which hold the article.
+
+    Layouts are judged one by one, since a host may put its articles into several designs.
+    """
+    slots = wrapper.slots()
+    parents = {child: term for term in wrapper.walk() for child in term.children}
+
+    def copied(term: Term, copies: dict[Term, Term]) -> Term:
+        if term not in copies:
+            copies[term] = Term(term.label, repeated=term.repeated)
+            copied(parents[term], copies).children.append(copies[term])
+        return copies[term]
+
+    for slot_map in slot_maps:
+        copies = {wrapper: Term(wrapper.label)}
+        filled = {number: copied(slots[number], copies) for number in sorted(slot_map)}
+        for number, slot in filled.items():
+            slot.members = [number]
+        outline = _Outline(copies[wrapper], {slot: evidence[n] for n, slot in filled.items()})
+        chosen = outline.article()
+        yield [filled[number] in chosen for number in slot_map]

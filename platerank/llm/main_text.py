@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,14 +88,11 @@ def infer_wrappers(read: DataFrame, layouts_per_wrapper: int = LAYOUTS_PER_WRAPP
     return (
         join_stored(layouts, hosts, ["host"], spread_by="layout_id")
         .groupBy("host", F.expr("xxhash64(host, pmod(layout_id, parts)) AS wrapper_id"))
-        .agg(
-            F.expr("sum(pages) AS pages"),
-            F.expr("sort_array(collect_list(struct(pages, layout_id, layout)), false) AS members"),
-        )
-        .selectExpr("* EXCEPT (members)", "members.layout_id layout_ids", "members.layout layouts")
+        .agg(F.expr("sort_array(collect_list(struct(pages, layout_id, layout)), false) AS all"))
+        .selectExpr("* EXCEPT (all)", "all.pages", "all.layout_id layout_ids", "all.layout layouts")
         .mapInArrow(
             _induce,
-            "host string, wrapper_id bigint, pages bigint, layout_ids array<bigint>, "
+            "host string, wrapper_id bigint, pages array<bigint>, layout_ids array<bigint>, "
             "wrapper string, slot_maps array<array<int>>",
         )
     )
@@ -124,10 +123,12 @@ def _slot_evidence(read: DataFrame, inferred: DataFrame) -> DataFrame:
 def _choose_slots(batches: Batches) -> Batches:
     for batch in slices(batches, "wrapper"):
         kept = []
-        for wrapper, evidence, pages, slot_maps in rows_in([batch.drop_columns("layout_ids")]):
-            slots = [Evidence(*totals) for totals in evidence or ()]
-            chosen = article_slots(wrappers.from_json(wrapper), slots, pages)
-            kept += ([chosen[slot] for slot in slot_map] for slot_map in slot_maps)
+        for wrapper, totals, pages, slot_maps in rows_in([batch.drop_columns("layout_ids")]):
+            filled = Counter()
+            for count, slot_map in zip(pages, slot_maps):
+                filled.update(dict.fromkeys(slot_map, count))
+            evidence = [Evidence(filled[slot], *sums) for slot, sums in enumerate(totals or ())]
+            kept += article_slots(wrappers.from_json(wrapper), evidence, slot_maps)
         masks = pa.array(kept, pa.list_(pa.bool_()))
         yield pa.record_batch({"layout_id": batch["layout_ids"].flatten(), "kept": masks})
 

@@ -1,7 +1,8 @@
 """Reads a page as a stream of block tags and text blocks, however broken its markup is.
 
 Inline tags vanish into the text. An element's label is ``tag.names/role``: its class names tell
-look-alike elements apart, and its role is what the markup itself says about its purpose.
+look-alike elements apart, and its role is what the markup itself says about its purpose. A box
+without names goes by what it begins with, as in ``div.^p+`` for a run of paragraphs.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ from platerank.llm.wrappers import SLOT, Term, append_folded
 ARTICLE, MAIN, FURNITURE, SUSPECT = "article", "main", "furniture", "suspect"
 
 # HTML elements by how they are laid out, and by what they are for.
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE = HEADINGS | set("p pre blockquote ul ol dl figure address".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = _HEADINGS | set("p pre blockquote ul ol dl figure address".split())
 _BLOCKS = PROSE | set(
     "article aside caption center dd details dialog div dt fieldset figcaption footer form header "
     "hgroup legend li main menu nav section summary table td th tr".split()
 )
+_BOXES = frozenset("center div section table td tr".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CONTROLS = frozenset("audio button canvas object select svg template video".split())
 _TAG_ROLES = {"article": ARTICLE, "main": MAIN, "form": SUSPECT} | dict.fromkeys(
@@ -32,14 +34,15 @@ _CLOSES = {
     "tr": {"tr", "td", "th"},
     **dict.fromkeys(("td", "th"), {"td", "th"}),
     **dict.fromkeys(("dt", "dd"), {"dt", "dd"}),
-    **dict.fromkeys(HEADINGS, HEADINGS),
+    **dict.fromkeys(_HEADINGS, _HEADINGS),
 }
 # Words in class names, ids and ARIA roles that mark page furniture.
 _FURNITURE_WORD = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent"
+    r"(?<![a-z0-9])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent"
     r"|contentinfo|cookies?|dialog|foot(?:er)?|gdpr|header|masthead|menu(?:bar)?|modal"
     r"|nav(?:bar|igation)?|newsletter|notice|pagination|popup|promo|related|repl(?:y|ies)|search"
-    r"|shar(?:e|ing)|side(?:bar)?|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?![a-z])"
+    r"|shar(?:e|ing)|side(?:bar)?|social|sponsor(?:ed)?|subscribe|toolbar|widget)"
+    r"[0-9]*(?![a-z0-9])"
 )
 # Class names that describe the page, as "has-sidebar" does, and not the element.
 _MODIFIER = re.compile(r"(?<!\S)(?:tag|category)-\S*|(?<![a-z])(?:has|with|without|no)[-_]\S*")
@@ -73,6 +76,11 @@ def tag_of(term: Term) -> str:
     return term.label.partition("/")[0].partition(".")[0]
 
 
+def kind_of(term: Term) -> str:
+    """What a term has in common with its like, however many paragraphs each begins with."""
+    return term.label.removesuffix("+")
+
+
 def role_of(term: Term) -> str:
     """The role in a term's label, or ''."""
     return "" if term.is_group else term.label.partition("/")[2]
@@ -148,6 +156,9 @@ class _Reader:
         if len(self.open_tags) <= self.muted_depth:
             self.muted_nesting = 0
         if (element := self.open_terms.pop()).children:
+            if element.label in _BOXES:
+                first = element.children[0]
+                element.label += f".^{'' if first.is_group else tag_of(first)}{'+' * first.repeated}"
             append_folded(self.open_terms[-1].children, element)
         self.in_link = False
         return self.open_tags.pop()

@@ -83,7 +83,7 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from():
 
     for _ in range(200):
         sources = ["".join(element(1) for _ in range(chance.randrange(7))) for _ in range(3)]
-        pattern = str(wrapper_of(*sources))
+        pattern = re.sub(r"\.\^[^>]*", "", str(wrapper_of(*sources)))
         for source in sources:
             assert re.fullmatch(pattern, re.sub(r"</\w+>", "</>", f"<html>{source}</html>"))
 
@@ -105,6 +105,41 @@ def test_a_site_without_hints_is_told_apart_by_its_pages(spark, too_large_to_bro
     assert_same(result, [(i, text) for i, (_, text) in enumerate(pages)])
 
 
+DESIGNS = [
+    "<div>{menu}</div><div><p>{notice}</div><div><h1>{title}</h1>{body}</div>{said}<div><p>{foot}",
+    "<div>{menu}</div><h1>{title}</h1><div>{body}</div><div><p>{foot}</div>",
+    "<div>{menu}</div><div>{notice}</div><h1>{title}</h1>{body}{said}<div>{foot}</div>",
+    "<table><tr><td>{notice}<tr><td>{menu}<td><h1>{title}</h1>{body}<td><p>{foot}<tr><td>{foot}",
+    "<div id=top>{menu}</div><div class=post><div class=post-header><h1>{title}</h1>By Ann</div>"
+    "{body}<div class=advert>{other}</div></div><div id=sidebar>{other}</div>",
+    "<header><h1>Site</h1>{menu}</header><main><article><h1>{title}</h1>{body}{said}</article>",
+]
+
+
+def designed_page(number, design):
+    chance = random.Random(number)
+    blocks = [prose(chance.random(), 40) for _ in range(chance.randrange(2, 7))]
+    comments = (f"<div><b>Ann</b><p>{prose(chance.random(), 20)}</div>" for _ in range(number % 4))
+    source = design.format(
+        menu="<ul>" + "".join(f"<li><a href=/{i}>{prose(chance.random(), 2)}</a>" for i in range(6)),
+        title=f"Title {number}",
+        body="".join(f"<p>{block}</p>" for block in blocks),
+        said=f"<div><h3>Replies</h3>{''.join(comments)}</div>",
+        notice=prose("notice", 30),
+        foot=prose("foot", 20),
+        other=prose(chance.random(), 30),
+    )
+    return source, "\n".join([f"Title {number}", *blocks])
+
+
+@pytest.mark.parametrize("hosts", [1, 6, 42])
+def test_unnamed_boxes_tables_and_several_designs_on_a_host(spark, hosts):
+    pages = [designed_page(i // 6 + 1000 * (i % 6), DESIGNS[i % 6]) for i in range(168)]
+    rows = [(i, f"//host{i % hosts}/{i}", source) for i, (source, _) in enumerate(pages)]
+    expected = [(i, text) for i, (_, text) in enumerate(pages)]
+    assert_same(extracted(spark, rows).select("page_id", "text"), expected)
+
+
 def test_odd_and_repeated_pages(spark):
     rows = [(None, f"//host{i}" if i else None, source) for i, source in enumerate(LONE_PAGES)] * 4
     assert_same(extracted(spark, rows).select("url", "text"), [(r[1], LONE_PAGES[r[2]]) for r in rows])
