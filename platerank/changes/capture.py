@@ -138,7 +138,9 @@ def capture_new_runs(observations: DataFrame, store: ChangeStore) -> None:
     """Capture new runs and late rows. Without any, write nothing."""
     seen, changed = pending_sightings(observations, store)
     if changed:
-        capture_changes(seen, store, (min(changed), max(changed)), observation_notes(store, changed))
+        capture_changes(
+            seen, store, (min(changed), max(changed)), observation_notes(store, changed)
+        )
 
 
 @job

@@ -34,7 +34,9 @@ def predict_held_out(examples: DataFrame, smoothing: float = SMOOTHING) -> DataF
     classes = materialize(number_rows(sizes, ["-size", "label"], "rank"))
     total = classes.selectExpr("coalesce(sum(size), 0)").first()[0]
 
-    counts = labelled.selectExpr("label", "explode(features) AS feature").groupBy("label", "feature")
+    counts = labelled.selectExpr("label", "explode(features) AS feature").groupBy(
+        "label", "feature"
+    )
     model = materialize(
         salted_join(counts.count(), classes.drop("rank"), ["label"], spread_by="feature")
         .selectExpr("*", "0L AS rank")

@@ -26,7 +26,7 @@ def publish_named(rows: DataFrame, out_dir: str, database: str, name: str) -> Da
     Readers of the name see the old rows or the new ones, and never half a table.
     """
     spark = rows.sparkSession
-    table = Table(spark, f"{out_dir}/{name}", dict(rows.dtypes))
+    table = Table(spark, f"{out_dir}/{database}.{name}", dict(rows.dtypes))
     table.replace(rows)
     folder = unquote(files.uri(spark, table.committed()[-1])).replace("`", "``")
     spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{folder}`")

@@ -22,7 +22,7 @@ from platerank.functions.times import DEFAULT_NOW
 from platerank.plans.loads import merge_photos, merge_places
 from platerank.quality.checks import all_passed, run_checks
 from platerank.scoring.rules import DEFAULT_RULES
-from platerank.scoring.scores import SCORES_TABLE, first_inserts, score_places
+from platerank.scoring.scores import SCORES_TABLE, first_inserts, score_basis, score_places
 from platerank.scoring.staging import EVENTS_VIEW, PLACES_VIEW, as_view, stage_events, stage_places
 from platerank.search.snapshots import Extracts
 from platerank.sources.runs import run_label, run_time
@@ -74,6 +74,7 @@ class Warehouse:
         self.first_seen = Table(spark, f"{self.out_dir}/first_inserts", _FIRST_SEEN)
         self.scores = Table(spark, f"{self.out_dir}/{SCORES_TABLE}", SCORES)
         self.quality = Table(spark, f"{self.out_dir}/quality_report", QUALITY_REPORT)
+        self._in_place = str(seed_dir).rstrip("/") == self.out_dir
         self._on_step = on_step
 
     def refresh(self, responses: DataFrame) -> bool:
@@ -118,7 +119,9 @@ class Warehouse:
         label = self.label()
         models = {PLACES_VIEW: self.staged_places(), EVENTS_VIEW: self.staged_events()}
         if not self.scores.covers(label):
-            self.scores.replace(self.current_scores(), label)
+            basis = score_basis(self.scores.spark, self.out_dir, self.now())
+            notes = {"basis": basis if self._in_place else None}
+            self.scores.replace(self.current_scores(), label, notes)
             self._on_step(Step.SCORES_PUBLISHED)
         models[SCORES_TABLE] = self.scores.read()
         for name, rows in models.items():
@@ -147,7 +150,7 @@ class Warehouse:
         return run_time(label) if label else DEFAULT_NOW
 
     def current_scores(self) -> DataFrame:
-        """The scores as of the last captured run. Of the captured runs, only recent ones are read."""
+        """The scores as of the last captured run. Only recent runs of the log are read."""
         now = self.now()
         recent = self.staged_events(run_label(now - timedelta(DEFAULT_RULES.velocity_days + 1)))
         return score_places(self.staged_places(), recent, now, first_seen=self._extend_first_seen())

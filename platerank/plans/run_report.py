@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from platerank.catalog import job
 from platerank.plans.loads import photos_of
 from platerank.plans.refresh import Warehouse
-from platerank.sources.store import publish
+from platerank.sources.store import Table
 from platerank.sources.tables import read_table
 
+_COUNTS = (
+    "responses failed_responses places photos inserts updates unchanged "
+    "place_rows photo_rows state_rows"
+)
+RUN_REPORT = {"run_ts": "timestamp_ntz", **dict.fromkeys(_COUNTS.split(), "bigint")}
+
 
 def report_runs(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     """One row per ingested run: what came in, what changed, and the tables' sizes after it."""
@@ -62,4 +68,7 @@ def ingest_and_capture(spark: SparkSession, data_dir: str, out_dir: str | None =
     warehouse = Warehouse(spark, out_dir, seed_dir=data_dir)
     responses = read_table(spark, data_dir, "search_responses")
     warehouse.ingest(responses)
-    return publish(report_runs(responses, warehouse), warehouse.out_dir, "run_report")
+    report = Table(spark, f"{warehouse.out_dir}/run_report", RUN_REPORT)
+    if not report.covers(warehouse.label()):
+        report.replace(report_runs(responses, warehouse), warehouse.label())
+    return report.read()

@@ -28,7 +28,9 @@ from platerank.scoring.staging import (
     stg_restaurants,
 )
 from platerank.sources.schemas import SCORES
-from platerank.sources.store import publish
+from platerank.sources.scratch import output_folder
+from platerank.sources.store import Table
+from platerank.sources.tables import table_stamp
 
 SCORES_TABLE = "mart_restaurant_scores"
 
@@ -121,8 +123,17 @@ def score_places(
     return explain_scores(places, events, now, rules, first_seen).selectExpr(*SCORES)
 
 
+def score_basis(spark: SparkSession, data_dir: str, now: datetime) -> list:
+    """All that the scores of a folder's tables depend on."""
+    stamps = (table_stamp(spark, data_dir, name) for name in ("raw_restaurants", "cdc_events"))
+    return [now.isoformat(), *stamps]
+
+
 def compute_scores(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
-    """The score table of the stored places and log, as a plan that callers can prune."""
+    """The scores of the stored places and log: the published table if that is still the same."""
+    published = Table(spark, f"{data_dir}/{SCORES_TABLE}", SCORES)
+    if (basis := published.notes().get("basis")) and basis == score_basis(spark, data_dir, now):
+        return published.read()
     events = stage_events(read_live_log(spark, data_dir, now))
     return score_places(read_staged_places(spark, data_dir), events, now)
 
@@ -134,8 +145,9 @@ def restaurant_scores(
     """Publish the staging views and replace the score table: one row per rated place."""
     stg_restaurants(spark, data_dir)
     stg_cdc_events(spark, data_dir)
-    scores = compute_scores(spark, data_dir, now)
-    return as_view(publish(scores, out_dir, SCORES_TABLE), SCORES_TABLE)
+    table = Table(spark, f"{output_folder(spark, out_dir)}/{SCORES_TABLE}", SCORES)
+    notes = {"basis": score_basis(spark, data_dir, now)}
+    return as_view(table.replace(compute_scores(spark, data_dir, now), notes=notes), SCORES_TABLE)
 
 
 @job

@@ -90,7 +90,9 @@ def _call(searches: DataFrame, fetch: Fetcher, parallel_calls: int, receipts: st
             outcome = {"body": fetch(search)}
         except Exception as failure:
             outcome = {"error": f"{type(failure).__name__}: {failure}"}
-        return {**outcome, "received_at": datetime.now(timezone.utc).replace(tzinfo=None).isoformat()}
+        return {
+            **outcome, "received_at": datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
+        }
 
     def attempt_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, folder = pyarrow.fs.FileSystem.from_uri(receipts)
@@ -112,7 +114,9 @@ def _call(searches: DataFrame, fetch: Fetcher, parallel_calls: int, receipts: st
         with ThreadPoolExecutor(parallel_calls) as pool:
             for batch in batches:
                 answered = list(pool.map(attempt_once, batch.to_pylist()))
-                yield pa.RecordBatch.from_pylist(answered, pa.schema([*batch.schema, *added.items()]))
+                yield pa.RecordBatch.from_pylist(
+                    answered, pa.schema([*batch.schema, *added.items()])
+                )
 
     schema = {**dict(searches.dtypes), **{name: RESPONSES[name] for name in added}}
     return searches.mapInArrow(attempt_all, ddl(schema))

@@ -15,7 +15,7 @@ from platerank.sources import files
 from platerank.sources.runs import changed_runs, in_runs
 from platerank.sources.schemas import ARRAY_FIELDS, REJECTS, SNAPSHOTS
 from platerank.sources.scratch import cached, output_folder
-from platerank.sources.store import RunTable, number_of, publish, run_of
+from platerank.sources.store import RunTable, Table, number_of, run_of
 from platerank.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -25,6 +25,8 @@ SNAPSHOT_KEY = ("run_ts", "place_id")
 # What decides which of a place's occurrences in a run came first.
 SEARCH_ORDER = {"request_seq": "bigint", "response_id": "bigint", "pos": "int"}
 
+_PLACES_PER_RUN = {"run_ts": "timestamp_ntz", "places": "bigint"}
+
 
 def first_occurrences(places: DataFrame) -> DataFrame:
     """Keep each run's first occurrence of a place, whole: later ones do not fill its gaps."""
@@ -72,7 +74,9 @@ class Extracts(RunTable):
 
     def runs(self, after_version: int = 0) -> list[str]:
         """The labels of the runs whose rows were stored after the numbered version, in order."""
-        return sorted({run_of(name) for name in self.run_folders() if number_of(name) > after_version})
+        return sorted(
+            {run_of(name) for name in self.run_folders() if number_of(name) > after_version}
+        )
 
     def snapshots(self, runs: Container[str] | None = None) -> DataFrame:
         """The snapshots of all runs or of the labelled ones, with real arrays."""
@@ -102,7 +106,9 @@ def build_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     extracts = Extracts(spark, f"{out_dir}/extracts")
     extracts.add(read_table(spark, data_dir, "search_responses"))
     snapshots = extracts.snapshots()
-    sizes = snapshots.groupBy("run_ts").agg(F.expr("count(*) AS places"))
-    for run_ts, places in sorted(publish(sizes, out_dir, "places_per_run").collect()):
+    sizes = Table(spark, f"{out_dir}/places_per_run", _PLACES_PER_RUN)
+    if not sizes.covers(label := f"{extracts.number():08d}"):
+        sizes.replace(snapshots.groupBy("run_ts").agg(F.expr("count(*) AS places")), label)
+    for run_ts, places in sorted(sizes.read().collect()):
         log.info("Run %s: %d unique places", run_ts, places)
     return snapshots

@@ -10,7 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platerank.sources.inputs import read_input, read_input_or_empty
+from platerank.sources import files
+from platerank.sources.inputs import input_path, read_input, read_input_or_empty
 from platerank.sources.schemas import CAPTURED_EVENTS, EVENTS, INPUT_TABLES, STATE
 from platerank.sources.store import RunTable, Table, Versions, run_of
 
@@ -28,6 +29,13 @@ def versions_of(spark: SparkSession, folder: str, name: str) -> Versions:
     return Versions(spark, f"{folder}/{_STORED_IN[name]}")
 
 
+def table_stamp(spark: SparkSession, data_dir: str, name: str) -> list:
+    """A value that changes whenever what ``read_table`` gives for one of the four tables may."""
+    versions = versions_of(spark, data_dir, name)
+    seed = files.stamp(spark, input_path(data_dir, name))
+    return [*seed, versions.notes().get("identity"), versions.number()]
+
+
 def _seed(spark: SparkSession, out_dir: str, seed_dir: str | None, name: str) -> DataFrame:
     """What a table in ``out_dir`` starts from: another folder's current table, or input files."""
     if seed_dir and (theirs := versions_of(spark, seed_dir, name)).committed():

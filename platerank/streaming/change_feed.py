@@ -28,7 +28,9 @@ def stream_change_log(spark: SparkSession, data_dir: str, sink: Versions) -> Dat
     inbox = f"{sink.path}/inbox"
     _relay(ChangeStore(spark, data_dir), inbox)
     captured = spark.readStream.schema(ddl({**EVENTS, **FEED_COLUMNS}))
-    seeded = stream_input(spark, data_dir, "cdc_events").selectExpr("*", "1 AS sign", "0 AS version")
+    seeded = stream_input(spark, data_dir, "cdc_events").selectExpr(
+        "*", "1 AS sign", "0 AS version"
+    )
     return seeded.union(captured.parquet(f"{files.escape_glob(inbox)}/v*"))
 
 

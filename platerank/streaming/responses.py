@@ -24,7 +24,7 @@ _LIVE_SNAPSHOTS = {"run_ts": "timestamp_ntz", **PLACES, **SEARCH_ORDER}
 def stream_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply each newly landed run by itself and in order, then publish and check the scores.
 
-    Runs have to land whole. The warehouse knows which runs it holds, so a replay is harmless.
+    Late responses amend their run. The warehouse knows what it holds, so a replay is harmless.
     """
     warehouse = Warehouse(spark, out_dir, seed_dir=data_dir)
 
@@ -41,7 +41,9 @@ def stream_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def stream_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each run's snapshot current while its responses land in any order, however late."""
     out_dir = output_folder(spark, out_dir)
-    snapshots = PartitionedTable(spark, f"{out_dir}/live_snapshots", _LIVE_SNAPSHOTS, "date(run_ts)")
+    snapshots = PartitionedTable(
+        spark, f"{out_dir}/live_snapshots", _LIVE_SNAPSHOTS, "date(run_ts)"
+    )
     rejects = live_rejects(spark, out_dir)
 
     def apply(responses: DataFrame, label: str) -> None:

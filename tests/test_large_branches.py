@@ -12,7 +12,9 @@ from tests.support import assert_matches_sql, rows_of
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 
-@pytest.mark.parametrize(("module", "name"), [(audit, "log_chain_audit"), (history, "place_history")])
+@pytest.mark.parametrize(
+    ("module", "name"), [(audit, "log_chain_audit"), (history, "place_history")]
+)
 def test_with_a_place_that_is_split_over_tasks(spark, odd_dir, monkeypatch, module, name):
     monkeypatch.setattr(module, "has_hot_key", lambda *_: True)
     assert_matches_sql(all_jobs()[name](spark, odd_dir), odd_dir, name)
@@ -20,7 +22,9 @@ def test_with_a_place_that_is_split_over_tasks(spark, odd_dir, monkeypatch, modu
 
 def test_with_a_graph_that_is_contracted_across_tasks(spark, sample_dir, monkeypatch):
     in_one_task = rows_of(coverage.search_zones(spark, sample_dir))
-    monkeypatch.setattr(coverage, "connected_components", lambda links: connected_components(links, 0))
+    monkeypatch.setattr(
+        coverage, "connected_components", lambda links: connected_components(links, 0)
+    )
     assert rows_of(coverage.search_zones(spark, sample_dir)) == in_one_task
 
 

@@ -6,7 +6,8 @@ import pytest
 
 from platerank.catalog import all_jobs
 from platerank.plans.refresh import Warehouse
-from platerank.scoring.scores import compute_scores
+from platerank.scoring.scores import compute_scores, score_places
+from platerank.scoring.staging import read_staged_events, read_staged_places
 from platerank.sources.store import read_published
 from platerank.sources.tables import read_table
 from tests.odd_tables import odd_tables
@@ -32,6 +33,7 @@ LATE = [response(4, 1, 1, [result("a", 3.0), result("b", 4.0), result("c", 2.5)]
         ("extract_and_load", "search_responses"),
         ("ingest_and_capture", "search_responses"),
         ("resume_refresh", "search_responses"),
+        ("stream_refresh", "search_responses"),
         ("cdc_cycle", "place_snapshots"),
         ("backfill_change_log", "place_snapshots"),
         ("upsert_photos", "place_snapshots"),
@@ -49,7 +51,7 @@ def test_a_second_call_takes_in_late_rows_of_every_run(spark, tmp_path, name, so
     results = [rows_of(JOBS[name](spark, data_dir, out_dir)) for out_dir in (resumed, fresh)]
     assert results[0] == results[1] != []
     assert contents(Warehouse(spark, resumed)) == contents(Warehouse(spark, fresh))
-    if name not in ("build_snapshot", "ingest_and_capture", "upsert_photos"):
+    if name not in ("stream_refresh", "upsert_photos"):
         before = files_under(resumed)
         JOBS[name](spark, data_dir, resumed)
         assert files_under(resumed) == before
@@ -76,7 +78,9 @@ def test_a_late_response_corrects_the_log_the_photos_and_all_readers(spark, tmp_
         ("c", "INSERT", week(1)),
     ]
     assert velocity == [("a", 1, 0.0), ("a", 1, 0.5), *[("a", 2, 0.5)] * 4]
-    assert rows_of(read_table(spark, folder, "raw_restaurant_photos")) == [("a", "old.jpg", week(0))]
+    assert rows_of(read_table(spark, folder, "raw_restaurant_photos")) == [
+        ("a", "old.jpg", week(0))
+    ]
     standings = read_published(spark, folder, "standings")
     assert rows_of(standings.where("is_hot_right_now"), "place_id") == [("a",)]
 
@@ -91,8 +95,12 @@ def test_two_feeds_in_one_folder_roll_nothing_back(spark, tmp_path):
 
     ratings = [("a", 5.0), ("b", 4.0), ("c", 2.5)]
     for name, last in [("weekly_refresh", 1.0), ("stream_upsert", 1.5), ("upsert_state", 1.5)]:
-        assert rows_of(JOBS[name](spark, folder, folder), "place_id", "rating") == [*ratings, ("d", last)]
-    assert rows_of(JOBS["scan_state"](spark, folder), "place_id", "rating") == [*ratings, ("d", 1.5)]
+        assert rows_of(JOBS[name](spark, folder, folder), "place_id", "rating") == [
+            *ratings, ("d", last)
+        ]
+    assert rows_of(JOBS["scan_state"](spark, folder), "place_id", "rating") == [
+        *ratings, ("d", 1.5)
+    ]
     history = JOBS["cdc_cycle"](spark, folder, folder).where("place_id = 'a'")
     assert [row.new_rating for row in history.orderBy("detected_at").collect()] == [3, 3, 3.5, 5]
 
@@ -109,13 +117,25 @@ def test_the_refresh_scores_without_opening_old_events(spark, tmp_path):
     JOBS["weekly_refresh"](spark, folder, folder)
     land(folder, "search_responses", [response(9, 20, 5, [result("a", 4.0)])])
     scores = JOBS["weekly_refresh"](spark, folder, folder)
-    assert rows_of(scores) == rows_of(compute_scores(spark, folder, week(20)))
+    staged = read_staged_places(spark, folder), read_staged_events(spark, folder)
+    assert rows_of(scores) == rows_of(score_places(*staged, week(20)))
     opened = Warehouse(spark, folder, folder).current_scores().inputFiles()
     assert len({file.rpartition("/")[0] for file in opened if "/events/" in file}) == 1
 
 
+def test_readers_use_the_published_scores_until_the_tables_move_on(spark, tmp_path):
+    flat = [observation(1, 3, "d", rating=1.0)]
+    folder = write_tables(tmp_path, {"search_responses": ON_TIME, "place_snapshots": flat})
+    published = JOBS["weekly_refresh"](spark, folder, folder)
+    assert compute_scores(spark, folder, week(2)).inputFiles() == published.inputFiles()
+    JOBS["upsert_restaurants"](spark, folder, folder)
+    assert compute_scores(spark, folder, week(2)).count() == published.count() + 1
+
+
 def test_scoring_reads_the_live_log_for_as_long_as_that_is_enough(spark, tmp_path):
-    log = [event("1", "a", "2023-01-01"), event("2", "a", "2024-06-01", {"rating": 2}, {"rating": 3})]
+    log = [
+        event("1", "a", "2023-01-01"), event("2", "a", "2024-06-01", {"rating": 2}, {"rating": 3})
+    ]
     tables = {"cdc_events": log, "raw_restaurants": [place("a", rating=3.0)]}
     folder = write_tables(tmp_path, {**tables, "search_responses": ON_TIME})
     JOBS["compact_change_log"](spark, folder, folder, week(0))
@@ -124,8 +144,8 @@ def test_scoring_reads_the_live_log_for_as_long_as_that_is_enough(spark, tmp_pat
     def reads_whole_log(now):
         return any("cdc_events" in file for file in compute_scores(spark, folder, now).inputFiles())
 
-    assert rows_of(compute_scores(spark, folder, week(2))) == rows_of(published)
-    assert not reads_whole_log(week(2)) and reads_whole_log(week(0) - timedelta(1))
+    assert rows_of(compute_scores(spark, folder, week(3))) == rows_of(published)
+    assert not reads_whole_log(week(3)) and reads_whole_log(week(0) - timedelta(1))
     land(folder, "cdc_events", [event("3", "a", "2022-01-01")])
     assert reads_whole_log(week(2))
 

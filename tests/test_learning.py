@@ -57,7 +57,9 @@ def test_cuisines_are_learned_from_names(spark, large_sample_dir, tmp_path):
 
 def test_thousands_of_cuisines_are_learned(spark):
     kinds = [f"kind{number:04}" for number in range(2000)]
-    named = [place(f"{kind} {i}", name=f"The {kind}", types=[kind]) for kind in kinds for i in range(3)]
+    named = [
+        place(f"{kind} {i}", name=f"The {kind}", types=[kind]) for kind in kinds for i in range(3)
+    ]
     cuisines = frame(spark, {"term": "string"}, [(kind,) for kind in kinds])
     assert predict_cuisines(staged(spark, *named), cuisines).where("hit").count() == len(named)
 

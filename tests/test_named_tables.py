@@ -9,7 +9,9 @@ from tests.support import assert_matches_sql, event, frame, place, rows_of
 def test_the_named_scores_equal_the_stored_ones(spark, odd_dir, tmp_path):
     spark.sql(f"CREATE DATABASE published LOCATION '{tmp_path}/database'")
     catalog_scores(spark, odd_dir, f"{tmp_path}/with space", database="published")
-    assert_matches_sql(spark.table("published.mart_restaurant_scores"), odd_dir, "restaurant_scores")
+    assert_matches_sql(
+        spark.table("published.mart_restaurant_scores"), odd_dir, "restaurant_scores"
+    )
 
 
 def test_another_session_follows_the_name_from_version_to_version(spark, tmp_path):
@@ -21,5 +23,7 @@ def test_another_session_follows_the_name_from_version_to_version(spark, tmp_pat
         score_named_tables(spark, "guide.places", "guide.log", str(tmp_path), "guide", DEFAULT_NOW)
 
         reader = spark.newSession()
-        assert rows_of(reader.table("guide.mart_restaurant_scores"), "rating_score") == [(2 * rating,)]
+        assert rows_of(reader.table("guide.mart_restaurant_scores"), "rating_score") == [
+            (2 * rating,)
+        ]
         assert rows_of(reader.table("guide.quality_report"), "passed") == [(True,)] * 19

@@ -115,7 +115,9 @@ def test_presence_spells(run):
 def test_reconcile_tables(run):
     problems = run(
         "reconcile_tables",
-        raw_restaurants=[place("fine", photo_url=""), place("stale", name=""), place("new", photo_url="p")],
+        raw_restaurants=[
+            place("fine", photo_url=""), place("stale", name=""), place("new", photo_url="p")
+        ],
         restaurant_hashes=[place("fine", photo_url=""), place("stale"), place("gone")],
         raw_restaurant_photos=[("fine", "old", MAY), ("gone", "p", MAY)],
         cdc_events=[event(name, name, None) for name in ("fine", "stale", "gone")],
@@ -152,7 +154,9 @@ def test_search_yield(run):
 
 
 def test_open_by_hour(run):
-    hours = {"late": (4.0, "Sunday: 11:00 PM – 2:00 AM"), "early": (4.5, "Monday: 12:30 AM – 3:00 AM")}
+    hours = {
+        "late": (4.0, "Sunday: 11:00 PM – 2:00 AM"), "early": (4.5, "Monday: 12:30 AM – 3:00 AM")
+    }
     places = [place(n, rating=r, hours=[h], neighborhood="North") for n, (r, h) in hours.items()]
     counts = run("open_by_hour", raw_restaurants=places)
     assert rows_of(counts, "weekday", "hour_of_day", "open_places", "best_place_id") == [
