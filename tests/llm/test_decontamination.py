@@ -12,7 +12,7 @@ from platerank.llm.decontamination import (
     find_contamination,
 )
 from tests.llm.corpus import assert_same, awkward, documents, prose, stored_rows
-from tests.support import frame
+from tests.support import assert_matches_sql, frame
 
 ITEMS = {"item_id": "bigint", "text": "string"}
 
@@ -50,7 +50,9 @@ def test_the_sample_corpus_equals_brute_force(spark, sample_dir):
     rows = stored_rows(sample_dir, "documents", "doc_id", "text")
     expected = list(brute_force(rows, stored_rows(sample_dir, "benchmark", *ITEMS)))
     assert any(row[-1] for row in expected)
-    assert_same(benchmark_overlap(spark, sample_dir), expected)
+    result = benchmark_overlap(spark, sample_dir)
+    assert_same(result, expected)
+    assert_matches_sql(result, sample_dir, "benchmark_overlap")
 
 
 def test_odd_rows_and_short_items_equal_brute_force(spark):
