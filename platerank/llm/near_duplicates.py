@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from platerank.llm.alignment import merge_similar
 from platerank.llm.batches import Batches, from_bytes, rows_in, slices, word_hashes
-from platerank.llm.order_minhash import label_occurrences, shingles_of, sketches_of
+from platerank.llm.order_minhash import shingles_of, sketches_of
+from platerank.llm.rare_shingles import rarest_shingles
 from platerank.llm.tables import join_findings, join_stored, keyed, read_corpus, shuffle_tasks, store
 from platerank.operators.components import connected_components
 from platerank.operators.ranking import first_per_key
@@ -50,16 +51,6 @@ def _sketch(batches: Batches) -> Batches:
         )
 
 
-def _shingles(words: bytes) -> np.ndarray:
-    return shingles_of(np.frombuffer(words, np.uint32))
-
-
-def _list_shingles(batches: Batches) -> Batches:
-    for batch in slices(batches, "words"):
-        sets = [label_occurrences(_shingles(w)).view(np.int64) for w in batch["words"].to_pylist()]
-        yield pa.record_batch({"node": batch["node"], "shingles": sets})
-
-
 def _gather(postings: DataFrame) -> DataFrame:
     """``(pivot, node, members)`` for the nodes under each shared ``key``; the least ``lot`` leads.
 
@@ -73,34 +64,6 @@ def _gather(postings: DataFrame) -> DataFrame:
     return postings.join(shared, "key").select("pivot", "node", "members")
 
 
-def _gather_by_rare_shingles(texts: DataFrame, similarity: float) -> DataFrame:
-    """Circles that hold every linked pair of ``texts``.
-
-    Linked texts share ``similarity`` of their shingles. So the rarest one that they share comes,
-    in both, before the commonest ``similarity`` of that text's shingles are all that is left.
-    """
-    postings = (
-        texts.select("node", "words")
-        .mapInArrow(_list_shingles, "node bigint, shingles array<bigint>")
-        .selectExpr("node", "size(shingles) AS size", "explode(shingles) AS key")
-    )
-    counts = store(postings.groupBy("key").count().where("count > 1"))
-    needed = f"int(ceil(size * {similarity}))"
-    prefixes = (
-        postings.join(counts, "key")
-        .groupBy("node", "size")
-        .agg(F.expr("collect_list(struct(count, key)) AS shared"))
-        .where(f"size(shared) >= {needed}")
-        .selectExpr(
-            "node",
-            # The text with the least share of its own is the likeliest to link to the others.
-            "shiftleft(1000L * (size - size(shared)) div size, 48) + pmod(node, 1L << 48) AS lot",
-            f"explode(slice(sort_array(shared).key, 1, size(shared) - {needed} + 1)) AS key",
-        )
-    )
-    return _gather(store(prefixes)).select("pivot", "node")
-
-
 def _verify(cells: DataFrame, similarity: float) -> DataFrame:
     """``(pivot, node, label)`` after each ``cell`` of each circle has aligned its probes."""
 
@@ -108,7 +71,7 @@ def _verify(cells: DataFrame, similarity: float) -> DataFrame:
         held = {"pivot": [], "node": [], "label": []}
         for (pivot, _), members in groupby(rows_in(slices(batches, "words")), lambda row: row[:2]):
             _, _, nodes, labels, probes, words = zip(*members)
-            texts = [_shingles(text) for text in words]
+            texts = [shingles_of(np.frombuffer(text, np.uint32)) for text in words]
             merged = merge_similar(texts, labels, np.flatnonzero(probes), pivot, similarity)
             for name, values in zip(held, ([pivot] * len(nodes), nodes, merged.tolist())):
                 held[name] += values
@@ -195,7 +158,8 @@ def classify_documents(
     )
     circles = meetings.where("NOT crowded").select("pivot", "node")
     if not candidates.where("crowded").isEmpty():
-        circles = circles.union(_gather_by_rare_shingles(texts.where("crowded"), similarity))
+        rare = store(rarest_shingles(texts.where("crowded"), similarity))
+        circles = circles.union(_gather(rare).select("pivot", "node"))
 
     links = _link_circles(circles, texts, similarity, tile_weight).toDF("a", "b")
     duplicated = store(
