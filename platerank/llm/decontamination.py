@@ -16,8 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platerank.functions.text import quoted
-from platerank.llm.expressions import ascii_lower, let
+from platerank.llm.expressions import ascii_lower, let, regex
 from platerank.llm.tables import (
     MAX_BROADCAST_BYTES,
     TEXT,
@@ -33,8 +32,8 @@ from platerank.operators.ranking import first_per_key
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 
-_WORD = quoted(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-_WORD_IN_ANY_CASE = quoted(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+_WORD = regex(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_WORD_IN_ANY_CASE = regex(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 def _words(text: str) -> str:
