@@ -41,7 +41,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         command = commands.add_parser(job.__name__, help=summary(job).replace("%", "%%"))
         command.set_defaults(job=job)
         for folder in ("input", "output"):
-            command.add_argument(f"--{folder}", required=True, help=f"folder of the {folder} tables")
+            command.add_argument(
+                f"--{folder}", required=True, help=f"folder of the {folder} tables"
+            )
     arguments = parser.parse_args(argv)
 
     spark, job = start_session(), arguments.job

@@ -35,7 +35,9 @@ def within_distance(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
         sliding = low + equal.nonzero()[0]
         while len(sliding):
             ahead = furthest[sliding, None] + _RUN
-            differ = a.take(ahead, mode="clip") != b.take(ahead + diagonals[sliding, None], mode="clip")
+            differ = a.take(ahead, mode="clip") != b.take(
+                ahead + diagonals[sliding, None], mode="clip"
+            )
             differ |= ahead >= last_rows[sliding, None]
             stops = differ.any(axis=1)
             furthest[sliding] += np.where(stops, differ.argmax(axis=1), len(_RUN))
@@ -101,6 +103,8 @@ def merge_similar(
         while len(others := others[labels[others] != labels[probe]]):
             other, others = others[0], others[1:]
             if within_distance(texts[probe], texts[other], int(limits[other])):
-                stays, goes = sorted((labels[probe], labels[other]), key=lambda label: label != core)
+                stays, goes = sorted(
+                    (labels[probe], labels[other]), key=lambda label: label != core
+                )
                 labels[labels == goes] = stays
     return labels

@@ -49,7 +49,9 @@ class _Outline:
             wraps = (self.titled[term] or tag == "form") and 2 * gross[term] > total
             if role == FURNITURE or role == SUSPECT and not (wraps or holds_main[term]):
                 self.furniture.add(term)
-            self.weight[term] = (own.get(term, 0) + self.weigh(inner)) * (term not in self.furniture)
+            self.weight[term] = (own.get(term, 0) + self.weigh(inner)) * (
+                term not in self.furniture
+            )
 
     def weigh(self, terms: Iterable[Term]) -> float:
         return sum(map(self.weight.get, terms))

@@ -47,7 +47,8 @@ WEAK = (
     ),
     Detector(
         "endpoint",
-        rf"(?i)(?<![a-z0-9+])(?:[a-z][a-z0-9+]*+://|(?:host|hostname|server|endpoint){_IS}){_VALUE}+",
+        rf"(?i)(?<![a-z0-9+])(?:[a-z][a-z0-9+]*+://|(?:host|hostname|server|endpoint){_IS})"
+        f"{_VALUE}+",
         needs="[:=]",
     ),
 )

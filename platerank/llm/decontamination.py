@@ -121,9 +121,9 @@ def find_contamination(
         for block in range(blocks)
     )
     covered = (
-        "aggregate(sort_array(spans), named_struct('words', 0, 'reach', 0), (so_far, s) -> "
-        "named_struct('words', so_far.words + greatest(s.end - greatest(s.start, so_far.reach), 0), "
-        "'reach', greatest(so_far.reach, s.end))).words"
+        "aggregate(sort_array(spans), named_struct('words', 0, 'reach', 0), (seen, s) -> "
+        "named_struct('words', seen.words + greatest(s.end - greatest(s.start, seen.reach), 0), "
+        "'reach', greatest(seen.reach, s.end))).words"
     )
     hits = store(
         reduce(DataFrame.union, found)

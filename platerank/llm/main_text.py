@@ -84,7 +84,9 @@ def _induce(batches: Batches) -> Batches:
 def infer_wrappers(read: DataFrame, layouts_per_wrapper: int = LAYOUTS_PER_WRAPPER) -> DataFrame:
     """One row per wrapper of the pages in ``read_layouts``, with a slot map for each layout."""
     layouts = store(read.groupBy("host", "layout_id", "layout").agg(F.expr("count(*) AS pages")))
-    hosts = store(layouts.groupBy("host").agg(F.expr(f"ceil(count(*) / {layouts_per_wrapper}) parts")))
+    hosts = store(
+        layouts.groupBy("host").agg(F.expr(f"ceil(count(*) / {layouts_per_wrapper}) parts"))
+    )
     return (
         join_stored(layouts, hosts, ["host"], spread_by="layout_id")
         .groupBy("host", F.expr("xxhash64(host, pmod(layout_id, parts)) AS wrapper_id"))
@@ -100,7 +102,9 @@ def infer_wrappers(read: DataFrame, layouts_per_wrapper: int = LAYOUTS_PER_WRAPP
 
 def _slot_evidence(read: DataFrame, inferred: DataFrame) -> DataFrame:
     layouts = store(
-        inferred.selectExpr("wrapper_id", "inline(arrays_zip(layout_ids, slot_maps)) (layout_id, map)")
+        inferred.selectExpr(
+            "wrapper_id", "inline(arrays_zip(layout_ids, slot_maps)) (layout_id, map)"
+        )
     )
     measured = read.selectExpr(
         "layout_id",
@@ -133,7 +137,9 @@ def _choose_slots(batches: Batches) -> Batches:
         yield pa.record_batch({"layout_id": batch["layout_ids"].flatten(), "kept": masks})
 
 
-def extract_main_text(pages: DataFrame, layouts_per_wrapper: int = LAYOUTS_PER_WRAPPER) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, layouts_per_wrapper: int = LAYOUTS_PER_WRAPPER
+) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for each row of ``(page_id, url, html)``.
 
     The text is the article's blocks in page order, one on each line; ``<br>`` ends a block. It is

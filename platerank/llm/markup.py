@@ -92,7 +92,9 @@ def _label(tag: str, source: str) -> str:
         given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
         hints = " ".join(given.get(name, "") for name in ("class", "id", "role"))
         hints = _MODIFIER.sub("", re.sub("(?<=[a-z])(?=[A-Z])", "-", hints).lower())
-        names = [re.sub(r"[^a-z-]", "", name) for name in (given.get("class") or hints).lower().split()]
+        names = [
+            re.sub(r"[^a-z-]", "", name) for name in (given.get("class") or hints).lower().split()
+        ]
         if "hidden" in given or _HIDDEN_STYLE.search(given.get("style", "").lower()):
             role = FURNITURE
         elif role not in (FURNITURE, MAIN) and _FURNITURE_WORD.search(hints):
@@ -158,7 +160,8 @@ class _Reader:
         if (element := self.open_terms.pop()).children:
             if element.label in _BOXES:
                 first = element.children[0]
-                element.label += f".^{'' if first.is_group else tag_of(first)}{'+' * first.repeated}"
+                element.label += ".^" if first.is_group else f".^{tag_of(first)}"
+                element.label += "+" * first.repeated
             append_folded(self.open_terms[-1].children, element)
         self.in_link = False
         return self.open_tags.pop()

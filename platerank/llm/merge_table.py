@@ -56,7 +56,7 @@ class MergeTable:
         self.node_tokens[list(ends)] = list(ends.values())
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of the words that ``bounds`` marks in ``data``, and the words' bounds in them."""
+        """The tokens of the words that ``bounds`` marks in ``data``, and their new bounds."""
         word = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
         tokens = self.speculate(data, bounds)
 

@@ -25,7 +25,14 @@ from platerank.llm.alignment import merge_similar
 from platerank.llm.batches import Batches, from_bytes, rows_in, slices, word_hashes
 from platerank.llm.order_minhash import shingles_of, sketches_of
 from platerank.llm.rare_shingles import rarest_shingles
-from platerank.llm.tables import join_findings, join_stored, keyed, read_corpus, shuffle_tasks, store
+from platerank.llm.tables import (
+    join_findings,
+    join_stored,
+    keyed,
+    read_corpus,
+    shuffle_tasks,
+    store,
+)
 from platerank.operators.components import connected_components
 from platerank.operators.ranking import first_per_key
 
@@ -96,7 +103,9 @@ def _link_circles(
     tiles = F.expr(f"ceil(sum(weight) / {tile_weight})")
     tile = "pmod(xxhash64(node), tiles)"
     weighed = store(circles.distinct().join(texts.select("node", "weight"), "node"))
-    members = store(weighed.join(store(weighed.groupBy("pivot").agg(tiles.alias("tiles"))), "pivot"))
+    members = store(
+        weighed.join(store(weighed.groupBy("pivot").agg(tiles.alias("tiles"))), "pivot")
+    )
     words = texts.select("node", "words")
 
     own_tiles = members.join(words, "node").selectExpr(
@@ -137,7 +146,9 @@ def classify_documents(
         raise ValueError(f"similarity must be above 0 and at most 1, got {similarity}")
     source = keyed(documents).select("doc_key", "text")
     schema = f"doc_key {source.dtypes[0][1]}, form binary, words binary, sketches array<bigint>"
-    rows = store(source.mapInArrow(_sketch, schema).withColumn("node", F.monotonically_increasing_id()))
+    rows = store(
+        source.mapInArrow(_sketch, schema).withColumn("node", F.monotonically_increasing_id())
+    )
     forms = store(
         rows.groupBy("form")
         .agg(
@@ -149,13 +160,12 @@ def classify_documents(
     )
 
     buckets = _gather(forms.selectExpr("node", "node AS lot", "explode(sketches) AS key"))
-    meetings = store(buckets.selectExpr("pivot", "node", f"members > {crowd} AS crowded").distinct())
-    candidates = store(meetings.groupBy("node").agg(F.expr("max(crowded) AS crowded")))
-    texts = store(
-        join_stored(rows.select("node", "words"), candidates, ["node"], spread_by="node").selectExpr(
-            "*", f"octet_length(words) div 4 + {_NODE_WEIGHT} AS weight"
-        )
+    meetings = store(
+        buckets.selectExpr("pivot", "node", f"members > {crowd} AS crowded").distinct()
     )
+    candidates = store(meetings.groupBy("node").agg(F.expr("max(crowded) AS crowded")))
+    texts = join_stored(rows.select("node", "words"), candidates, ["node"], spread_by="node")
+    texts = store(texts.selectExpr("*", f"octet_length(words) div 4 + {_NODE_WEIGHT} AS weight"))
     circles = meetings.where("NOT crowded").select("pivot", "node")
     if not candidates.where("crowded").isEmpty():
         rare = store(rarest_shingles(texts.where("crowded"), similarity))

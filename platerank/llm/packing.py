@@ -124,7 +124,8 @@ def _pack_pool(
     input_ids = np.full((len(firsts), length), end_id, CELL)
     position_ids = np.zeros_like(input_ids)
     ramp = np.arange(length, dtype=CELL)
-    for row, at, source, n in np.stack([sequence, column, bounds[document] + offset, size], 1).tolist():
+    moves = np.stack([sequence, column, bounds[document] + offset, size], axis=1)
+    for row, at, source, n in moves.tolist():
         input_ids[row, at : at + n] = tokens[source : source + n]
         position_ids[row, at : at + n] = ramp[:n]
 

@@ -99,7 +99,9 @@ def trusted_patterns(edges: DataFrame, min_confidence: float) -> DataFrame:
     """
     # Decimal sums do not depend on the order of the rows.
     support = ", ".join(
-        f"sum(CAST(if(rank = {rank}, confidence, 0) AS decimal(7, 6)))" for rank in range(len(SEEDS))
+        f"sum(CAST(if(rank = {rank}, confidence, 0) AS decimal(7, 6)))" for rank in range(
+            len(SEEDS)
+        )
     )
     margin = f"{_Z} * sqrt(hits * (n - hits) / n + {_Z**2 / 4})"
     return (
@@ -117,7 +119,9 @@ def trusted_patterns(edges: DataFrame, min_confidence: float) -> DataFrame:
 
 def discover_instances(mentions: DataFrame, min_confidence: float, passes: int) -> DataFrame:
     """``(instance, rank, confidence)`` of the instances that only trusted patterns vouch for."""
-    edges = store(mentions.selectExpr("instance", "seed", "explode(patterns) AS pattern").distinct())
+    edges = store(
+        mentions.selectExpr("instance", "seed", "explode(patterns) AS pattern").distinct()
+    )
     unseen = edges.where("seed IS NULL")
     believed = edges.selectExpr("pattern", "seed AS rank", "1D AS confidence")
     known = 0
@@ -154,7 +158,8 @@ def find_personal_data(
     discovered = discover_instances(mentions, min_confidence, passes)
     kinds = quoted(*(f"{seed.kind}_like" for seed in SEEDS))
     added = join_stored(mentions, discovered, ["instance"], spread_by="doc_key").selectExpr(
-        "doc_key", f"struct(start, rank + {len(SEEDS)} AS rank, end, array({kinds})[rank] AS kind) span"
+        "doc_key",
+        f"struct(start, rank + {len(SEEDS)} AS rank, end, array({kinds})[rank] AS kind) AS span",
     )
     return with_spans(documents, SEEDS, added)
 

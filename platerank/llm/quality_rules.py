@@ -26,17 +26,17 @@ def _count(pattern: str) -> str:
 
 
 def _repeated_words() -> str:
-    window = ", ".join(f"words[i + {step}]" for step in range(_WINDOW_WORDS))
+    window = f"concat_ws(' ', {', '.join(f'words[i + {step}]' for step in range(_WINDOW_WORDS))})"
     covered = let(
         f"aggregate(transform(starts, (start, i) -> least({_WINDOW_WORDS}, "
         "get(starts, i + 1) - start)), 0, (a, b) -> a + b)",
-        sorted="sort_array(transform(windows, (phrase, i) -> named_struct('phrase', phrase, 'i', i)))",
+        sorted="sort_array(transform(windows, (w, i) -> named_struct('phrase', w, 'i', i)))",
         starts="sort_array(filter(sorted, (one, i) -> one.phrase = get(sorted, i - 1).phrase "
         "OR one.phrase = get(sorted, i + 1).phrase).i)",
     )
     counted = let(
         f"if(size(array_distinct(windows)) = size(windows), 0, {covered})",
-        windows=f"transform(sequence(0, size(words) - {_WINDOW_WORDS}), i -> concat_ws(' ', {window}))",
+        windows=f"transform(sequence(0, size(words) - {_WINDOW_WORDS}), i -> {window})",
     )
     return f"if(size(words) <= {_WINDOW_WORDS}, 0, {counted})"
 

@@ -48,7 +48,7 @@ def _add_stripes(batches: Batches) -> Batches:
 
 
 def rarest_shingles(texts: DataFrame, similarity: float) -> DataFrame:
-    """``(node, lot, key)`` such that texts which share ``similarity`` of their shingles share a key.
+    """``(node, lot, key)`` so that texts with ``similarity`` in common share a key.
 
     ``texts`` has a ``node`` and its ``words``. The lot is least for the texts that have the least
     of their own, and so are likeliest to link to the others.

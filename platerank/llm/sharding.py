@@ -25,7 +25,7 @@ _BYTES = "CAST(coalesce(CAST(text AS string), '') AS binary)"
 
 
 def deal_equal_groups(heap: list[tuple[int, int]], size: int, count: int) -> list[int]:
-    """Place ``count`` groups of one size on a heap of ``(load, shard)``; give each shard's quota."""
+    """Place ``count`` equal groups on a heap of ``(load, shard)``; give each shard's quota."""
     quotas = [0] * len(heap)
     # Many groups first fill the shards up to the highest common level that they can reach.
     low, high = heap[0][0], heap[0][0] + size * count
@@ -111,5 +111,5 @@ def assign_shards(
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all documents into 16 shards of nearly equal bytes, with equal texts together."""
     return assign_shards(read_corpus(spark, data_dir)).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "* EXCEPT (shard, slot)", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )

@@ -17,7 +17,7 @@ from platerank.llm.tables import join_findings, keyed, store
 
 
 class Detector(NamedTuple):
-    """Finds the leftmost, non-overlapping matches of ``pattern`` and drops those that fail ``test``.
+    """Finds the leftmost, non-overlapping matches of ``pattern``, less those that fail ``test``.
 
     ``test`` is SQL over ``found.value``. A text with no match of ``needs`` is not searched.
     """
@@ -29,7 +29,7 @@ class Detector(NamedTuple):
 
 
 def matches(pattern: str, needs: str = "") -> str:
-    """Each match as ``(start, end, value)``, with the unmatched text ``before`` and ``after`` it."""
+    """Each match as ``(start, end, value)``, with the gaps ``before`` and ``after`` it."""
     literal = regex(pattern)
     located = let(
         "transform(values, (value, i) -> named_struct('start', ends[i] - length(value), "
@@ -38,7 +38,8 @@ def matches(pattern: str, needs: str = "") -> str:
         ends=running("transform(values, (value, i) -> length(gaps[i]) + length(value))", "{} + {}"),
     )
     found = let(
-        f"if(size(values) = 0, array(), {located})", values=f"regexp_extract_all(text, {literal}, 0)"
+        f"if(size(values) = 0, array(), {located})",
+        values=f"regexp_extract_all(text, {literal}, 0)",
     )
     return f"if(text RLIKE {regex(needs)}, {found}, array())" if needs else found
 

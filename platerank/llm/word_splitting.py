@@ -1,7 +1,9 @@
 r"""Cuts a batch of texts into the words within which byte-level BPE merges.
 
-The cuts are those of ``'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+``,
-but are found for all bytes at once, from the classes of neighboring characters.
+The cuts are found for all bytes at once, from the classes of neighboring characters. They are
+those of the pattern::
+
+    's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Wrappers: union-free regular expressions over the tokens of a site's pages.
 
 An expression is a sequence of terms. A term is a text slot, an element (its start tag, an inner
-sequence and its end tag) or a group, and may be optional or repeated; there is no "or". Aligning two
-expressions resolves each mismatch into one of those forms, and gives an expression that matches
+sequence and its end tag) or a group, and may be optional or repeated; there is no "or". Aligning
+two expressions resolves each mismatch into one of those forms, and gives an expression that matches
 the pages of both (Crescenzi, Mecca and Merialdo, "RoadRunner", 2001).
 """
 
@@ -53,7 +53,9 @@ class Term:
 
     def __str__(self) -> str:
         inner = "".join(map(str, self.children))
-        body = SLOT if self.label == SLOT else inner if self.is_group else f"<{self.label}>{inner}</>"
+        body = (
+            SLOT if self.label == SLOT else inner if self.is_group else f"<{self.label}>{inner}</>"
+        )
         mark = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
         return f"({body}){mark}" if mark else body
 
@@ -83,8 +85,9 @@ def append_folded(terms: list[Term], term: Term) -> None:
     period = 1
     while period < len(terms) and period <= _MAX_PERIOD:
         before, tail = terms[-period - 1], terms[-period:]
-        if before.label == tail[-1].label and _labels(terms[-2 * period : -period]) == _labels(tail):
-            terms[-2 * period :] = [_group(terms[-2 * period : -period])]
+        earlier = terms[-2 * period : -period]
+        if before.label == tail[-1].label and _labels(earlier) == _labels(tail):
+            terms[-2 * period :] = [_group(earlier)]
         elif before.is_group and _labels(before.children) == _labels(tail):
             del terms[-period:]
         else:
@@ -110,8 +113,9 @@ def _align(ours: list[Term], theirs: list[Term]) -> list[Term]:
         return ours
 
     ours, theirs = _bracket(ours, like=theirs), _bracket(theirs, like=ours)
+    matcher = SequenceMatcher(None, _labels(ours), _labels(theirs))
     aligned = []
-    for step, a, a_end, b, b_end in SequenceMatcher(None, _labels(ours), _labels(theirs)).get_opcodes():
+    for step, a, a_end, b, b_end in matcher.get_opcodes():
         if step == "equal":
             aligned += _align(ours[a:a_end], theirs[b:b_end])
             continue

@@ -19,7 +19,9 @@ def prose(seed, length, vocabulary=5000):
     """Random words without digits, the same for the same seed."""
     chance = random.Random(seed)
     letters = str.maketrans("0123456789", "aeioubkmrt")
-    return " ".join(str(100 + chance.randrange(vocabulary)).translate(letters) for _ in range(length))
+    return " ".join(
+        str(100 + chance.randrange(vocabulary)).translate(letters) for _ in range(length)
+    )
 
 
 def documents(spark, rows):

@@ -47,7 +47,9 @@ def test_odd_rows_equal_the_library(spark, vocabulary, library):
 def test_random_fragments_equal_the_library(vocabulary, library, monkeypatch):
     monkeypatch.setattr(bpe, "_MEMORY_BYTES", 50_000)
     chance = random.Random(1)
-    parts = [*"   ''\n\t\x1c\x85\xa0\u3000sStdmaé1²!😀\u0301", "re", "ll", "ve", "<|endoftext|>", "<|"]
+    parts = [
+        *"   ''\n\t\x1c\x85\xa0\u3000sStdmaé1²!😀\u0301", "re", "ll", "ve", "<|endoftext|>", "<|"
+    ]
     texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(20_000)]
     assert_encodes_alike(vocabulary, library, texts)
 

@@ -53,7 +53,9 @@ def test_the_sample_corpus_equals_brute_force(spark, sample_dir):
 
 def test_odd_rows_and_random_fragments_equal_brute_force(spark, too_large_to_broadcast):
     chance = random.Random(1)
-    parts = [*"=: \"'\né😀", "Token", "API_key=", "ſecret=", "passwd: ", "AKIA", "QWERTY123", "00ff11aa"]
+    parts = [
+        *"=: \"'\né😀", "Token", "API_key=", "ſecret=", "passwd: ", "AKIA", "QWERTY123", "00ff11aa"
+    ]
     rows = [(i, "".join(chance.choices(parts, k=30))) for i in range(600)]
     rows += [(700, "a" * 200_000), (701, "user=a pwd=abcd " * 3000), *awkward(f"token={'ab' * 9}")]
     assert_same(report(spark, rows).select(*BASE_COLUMNS), [brute_force(*row) for row in rows])

@@ -32,7 +32,8 @@ LONE_PAGES = {
     ),
     "<header><h1>Site</h1></header><article><header><h1>T</h1><p>By A</header><p>One<ul><li>x<li>y"
     "</ul><table><tr><td>1<td>2</table><form>Mail</form><article>Nice!</article></article>"
-    f"<section class='comments'><p>{prose(1, 300)}</section><aside>More</aside>": "T\nOne\nx\ny\n1\n2",
+    f"<section class='comments'><p>{prose(1, 300)}</section>"
+    "<aside>More</aside>": "T\nOne\nx\ny\n1\n2",
     "<div>" * 5000 + "deep": "deep",
     f"<p>&#{'9' * 5000};": "\ufffd",
     "<h2>h</h2><p>long" * 20_000: "\n".join(["h\nlong"] * 20_000),
@@ -121,7 +122,9 @@ def designed_page(number, design):
     blocks = [prose(chance.random(), 40) for _ in range(chance.randrange(2, 7))]
     comments = (f"<div><b>Ann</b><p>{prose(chance.random(), 20)}</div>" for _ in range(number % 4))
     source = design.format(
-        menu="<ul>" + "".join(f"<li><a href=/{i}>{prose(chance.random(), 2)}</a>" for i in range(6)),
+        menu="<ul>" + "".join(
+            f"<li><a href=/{i}>{prose(chance.random(), 2)}</a>" for i in range(6)
+        ),
         title=f"Title {number}",
         body="".join(f"<p>{block}</p>" for block in blocks),
         said=f"<div><h3>Replies</h3>{''.join(comments)}</div>",
@@ -142,7 +145,9 @@ def test_unnamed_boxes_tables_and_several_designs_on_a_host(spark, hosts):
 
 def test_odd_and_repeated_pages(spark):
     rows = [(None, f"//host{i}" if i else None, source) for i, source in enumerate(LONE_PAGES)] * 4
-    assert_same(extracted(spark, rows).select("url", "text"), [(r[1], LONE_PAGES[r[2]]) for r in rows])
+    assert_same(
+        extracted(spark, rows).select("url", "text"), [(r[1], LONE_PAGES[r[2]]) for r in rows]
+    )
 
 
 def test_an_empty_table_gives_no_rows(spark):

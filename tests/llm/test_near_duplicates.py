@@ -87,7 +87,9 @@ def test_sketches_follow_order_and_repetition():
         for name, variant in {**variants, "doubled": np.r_[words, words]}.items():
             same = sketches_of(shingles_of(words)) == sketches_of(shingles_of(variant))
             shared[name] += same.mean() / 100
-    assert dict(shared) == pytest.approx({"edited": 0.296, "rotated": 0.25, "doubled": 0.125}, abs=0.03)
+    assert dict(shared) == pytest.approx(
+        {"edited": 0.296, "rotated": 0.25, "doubled": 0.125}, abs=0.03
+    )
     assert len(set(label_occurrences(shingles_of(np.zeros(50, np.uint32))))) == 46
 
 

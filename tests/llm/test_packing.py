@@ -41,14 +41,18 @@ def test_the_tree_fills_sequences_as_a_linear_search_does(capacity):
 
 def test_the_stored_sample_corpus_is_dense_and_complete(spark, sample_dir, vocabulary, tmp_path):
     packed = packed_sequences(spark, sample_dir, str(tmp_path))
-    assert_same(texts_in(packed, vocabulary), stored_rows(sample_dir, "documents", "doc_id", "text"))
+    assert_same(
+        texts_in(packed, vocabulary), stored_rows(sample_dir, "documents", "doc_id", "text")
+    )
 
     stored = pq.read_table(next(tmp_path.glob("packed_sequences/v*")))
     ids, positions = (as_matrix(stored[n].combine_chunks()) for n in ("input_ids", "position_ids"))
     assert ids.shape == positions.shape == (len(stored), SEQUENCE_TOKENS)
     assert stored["n_tokens"].to_numpy().sum() > 0.98 * ids.size
     for row, bounds in enumerate(stored["cu_seqlens"].to_pylist()):
-        assert positions[row, : bounds[-1]].tolist() == [i for n in np.diff(bounds) for i in range(n)]
+        assert positions[row, : bounds[-1]].tolist() == [
+            i for n in np.diff(bounds) for i in range(n)
+        ]
         assert (ids[row, bounds[-1] :] == END).all()
 
 

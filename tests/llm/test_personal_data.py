@@ -72,7 +72,9 @@ def contexts():
     texts = [f"{prose(i, 5)} call me on +1 202 555 {i:04} {prose(-i, 5)}" for i in range(200)]
     texts += [f"{lead} 555 01{i:02} 9" for i in range(30) for lead in ("Call me on", "landline:")]
     texts += [f"order number {700_000 + i}" for i in range(30)]
-    probes = [(1, "so call me on 555-0199."), (2, "landline: 555 7777"), (3, "order number 555 8888")]
+    probes = [
+        (1, "so call me on 555-0199."), (2, "landline: 555 7777"), (3, "order number 555 8888")
+    ]
     return [*enumerate(texts, 100), *probes]
 
 

@@ -10,7 +10,9 @@ QUESTION = prose("question", 15)
 
 
 def corpus(spark, folder, rows):
-    documents(spark, rows).selectExpr("*", "0L AS n_chars").write.parquet(f"{folder}/documents.parquet")
+    documents(spark, rows).selectExpr("*", "0L AS n_chars").write.parquet(
+        f"{folder}/documents.parquet"
+    )
     benchmark = frame(spark, {"item_id": "bigint", "text": "string"}, [(1, QUESTION), (None, None)])
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

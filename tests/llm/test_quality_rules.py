@@ -44,7 +44,9 @@ def brute_force(doc_id, text):
     counts = Counter(windows)
     repeated = {i + step for i, w in enumerate(windows) if counts[w] > 1 for step in range(5)}
     symbols = sum(map(text.count, "#*$%&|<>"))
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
+    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(
+        repeated
+    )
 
 
 def test_the_sample_corpus_equals_brute_force_and_keeps_good_documents(spark, sample_dir):
