@@ -1,8 +1,8 @@
 """From raw documents to token ids that are fit for training.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
-works on all that the stage before it kept. All but the last return the columns of ``docs``, whatever
-other columns it has. Texts are handled whole, ids may be null or repeated, and an empty table stays
+works on all that the stage before it kept. All but the last return the columns of ``docs``,
+whatever their names. Texts are handled whole, ids may be null or repeated, and an empty table stays
 empty.
 """
 
