@@ -36,9 +36,10 @@ def word_bounds(
     """The bounds of all words in the UTF-8 bytes ``data``. A special token is a word of its own."""
     longest_first = sorted(specials, key=len, reverse=True)
     special = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
-    special_spans = [found.span() for found in special.finditer(data.data)]
     walls = np.zeros(len(data) + 1, bool)
     walls[text_bounds] = True
+    spelled = (found.span() for found in special.finditer(data.data))
+    special_spans = [(start, end) for start, end in spelled if not walls[start + 1 : end].any()]
     walls[np.array(special_spans, np.int64).ravel()] = True
 
     kind = _byte_classes(data, classes)

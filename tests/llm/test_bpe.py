@@ -54,6 +54,12 @@ def test_random_fragments_equal_the_library(vocabulary, library, monkeypatch):
     assert_encodes_alike(vocabulary, library, texts)
 
 
+def test_nothing_reaches_from_one_text_into_the_next(vocabulary, library):
+    assert_encodes_alike(
+        vocabulary, library, ["<|endof", "text|>", "it'", "s", "a ", "b", "'l", "l"]
+    )
+
+
 def test_every_code_point_is_classed_as_by_the_library(vocabulary, library):
     points = [*range(0xD800), *range(0xE000, 0x34000)]
     texts = ["a".join(map(chr, points[start : start + 64])) for start in range(0, len(points), 64)]
