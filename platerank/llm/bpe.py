@@ -22,6 +22,9 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # A task remembers the words that it has encoded, and starts afresh when they take this much.
 _MEMORY_BYTES = 32 << 20
 
+_DECODED = "doc_id bigint, ids array<int>, text string"
+_DECODED_NAMES = ["doc_id", "ids", "text"]
+
 
 class Vocabulary:
     """A byte-level BPE vocabulary, read from a file of the ``tokenizers`` library.
@@ -110,12 +113,19 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield batch.append_column("text", vocabulary.decode(batch["ids"]))
 
     lists = encoded.selectExpr("bigint(doc_id) doc_id", "nvl(CAST(ids AS array<int>), array()) ids")
-    return lists.mapInArrow(decode, "doc_id bigint, ids array<int>, text string")
+    return lists.mapInArrow(decode, _DECODED)
 
 
 def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each row's token count, digests of its ids and of their decoded text, and the ids."""
-    return decode_documents(encode_documents(documents, vocabulary), vocabulary).selectExpr(
+
+    # Both directions share one Python worker. Chained, they would take two for each core.
+    def there_and_back(batches: Batches) -> Batches:
+        for batch, ids in vocabulary.encode_batches(batches):
+            yield pa.record_batch([batch["doc_id"], ids, vocabulary.decode(ids)], _DECODED_NAMES)
+
+    decoded = id_and_text(documents).mapInArrow(there_and_back, _DECODED)
+    return decoded.selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
