@@ -82,17 +82,17 @@ def sum_by_key(parts: Iterable[Entries]) -> Entries:
 
     def summed(held: list[Entries]) -> Entries:
         keys, counts = map(np.concatenate, zip(*held))
-        order = np.argsort(keys)
+        order = np.argsort(keys, kind="stable")
         starts = run_starts(keys[order])
         return keys[order[starts]], np.add.reduceat(counts[order], starts)
 
-    held, waiting = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
+    held, waiting = [], 0
     for part in parts:
         held.append(part)
         waiting += len(part[0])
         if waiting > _ENTRIES_BEFORE_SUMMING:
             held, waiting = [summed(held)], 0
-    return summed(held)
+    return summed(held or [(np.empty(0, np.int64), np.empty(0, np.int64))])
 
 
 def counts_of_counts(counts: np.ndarray) -> list[int]:

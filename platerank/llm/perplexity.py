@@ -21,18 +21,20 @@ from pyspark.sql import functions as F
 
 from platerank.llm import kneser_ney as kn
 from platerank.llm.batches import Batches, offsets_of, rows_in, slices, word_hashes
-from platerank.llm.tables import TEXT, join_stored, read_corpus, shuffle_tasks, store
+from platerank.llm.tables import TEXT, join_stored, read_corpus, store
 
 KEEP_QUANTILE = 0.9
-# The next three only divide the work. Each wave scores a share of the documents and then releases
+# The next four only divide the work. Each wave scores a share of the documents and then releases
 # its shuffle files. The sample shows which shards are asked so much that they need several tasks.
 TOKENS_PER_SHARD = 1_000_000
+REQUESTS_PER_LANE = 4_000_000
 WAVES = 4
 _LOAD_SAMPLE = 0.02
 
 # Log probabilities are summed as integers, so that no score depends on the order of the sums.
 _UNITS_PER_NAT = 1 << 24
 _BINS_PER_NAT = 1000
+_PACKETS_PER_REPLY = 500
 _DOC = "xxhash64(doc_id, text) AS doc"
 _COUNTS = "shard bigint, spread bigint, packet binary, counts_of_counts array<bigint>"
 
@@ -94,8 +96,7 @@ def _sum_shards(
             for copies, *part in kn.to_packets(keys, counts, spread(keys)):
                 yield shard, copies, kn.pack(*part), kn.counts_of_counts(part[1])
 
-    tasks = max(shards, shuffle_tasks(packets.sparkSession))
-    return store(_map_rows(packets.repartition(tasks, "shard").sortWithinPartitions("shard"), add_up, _COUNTS))
+    return store(_map_rows(packets.repartitionById(shards, F.expr("int(shard)")), add_up, _COUNTS))
 
 
 def _discounts(counts: DataFrame) -> tuple[float, ...]:
@@ -142,7 +143,7 @@ def train_model(trusted: DataFrame, tokens_per_shard: int = TOKENS_PER_SHARD) ->
     )
 
 
-def _plan_lanes(texts: DataFrame, lexicon: kn.Lexicon) -> np.ndarray:
+def _plan_lanes(texts: DataFrame, lexicon: kn.Lexicon, waves: int) -> np.ndarray:
     """For each shard, the number of tasks that share its requests, each with a copy of it."""
 
     def count_requests(batches: Batches) -> Batches:
@@ -152,9 +153,17 @@ def _plan_lanes(texts: DataFrame, lexicon: kn.Lexicon) -> np.ndarray:
 
     sampled = texts.sample(_LOAD_SAMPLE, seed=0).mapInArrow(count_requests, "shard bigint, n bigint")
     shards, requests = (c.to_numpy() for c in sampled.groupBy("shard").sum("n").toArrow().columns)
-    shares = np.bincount(shards, requests, lexicon.shards) / max(requests.sum(), 1)
-    tasks = max(lexicon.shards, shuffle_tasks(texts.sparkSession))
-    return np.maximum(np.rint(shares * tasks), 1).astype(np.int64)
+    per_wave = np.bincount(shards, requests, lexicon.shards) / _LOAD_SAMPLE / waves
+    return np.maximum(np.ceil(per_wave / REQUESTS_PER_LANE), 1).astype(np.int64)
+
+
+def _total_replies(batches: Batches) -> Batches:
+    """Each document's perplexity from the shards' counts of its tokens and sums of their costs."""
+    replies = (np.frombuffer(sums, np.int64).reshape(3, -1) for _, sums in rows_in(batches))
+    docs, totals = kn.sum_by_key((reply[0], reply[1:].T) for reply in replies)
+    if len(docs):
+        nats = totals[:, 1] / totals[:, 0] / _UNITS_PER_NAT
+        yield pa.record_batch({"doc": docs, "perplexity": np.exp(nats)})
 
 
 def score_documents(documents: DataFrame, model: LanguageModel, waves: int = WAVES) -> DataFrame:
@@ -167,8 +176,8 @@ def score_documents(documents: DataFrame, model: LanguageModel, waves: int = WAV
     texts = documents.selectExpr(_DOC, f"{TEXT} AS text")
     lexicon, discounts = model.lexicon, {2: model.bigram_discounts, 3: model.trigram_discounts}
     unigrams = spark.sparkContext.broadcast(model.unigram_probabilities)
-    lanes = _plan_lanes(texts, lexicon)
-    first_lanes = offsets_of(lanes)
+    lanes = _plan_lanes(texts, lexicon, waves)
+    first_lanes, tasks = offsets_of(lanes), int(lanes.sum())
 
     def address_counts(batches: Batches) -> Iterator[tuple]:
         for shard, spread, order, packet in rows_in(slices(batches, "packet")):
@@ -187,7 +196,7 @@ def score_documents(documents: DataFrame, model: LanguageModel, waves: int = WAV
                 packet = kn.pack(asked, (np.cumsum(present) - 1)[askers])
                 yield lane, 0, packet, docs[present].tobytes()
 
-    def answer(batches: Batches) -> Batches:
+    def look_up(batches: Batches) -> Iterator[np.ndarray]:
         for _, rows in groupby(rows_in(slices(batches, "packet")), lambda row: row[0]):
             orders = {order: kn.Order(kn.sum_by_key([]), discounts[order]) for order in discounts}
             for order, packets in groupby(rows, lambda row: row[1]):
@@ -201,7 +210,14 @@ def score_documents(documents: DataFrame, model: LanguageModel, waves: int = WAV
                     chance = orders[2].probability(kn.without_first_word(keys), chance)
                     cost = np.rint(-np.log(orders[3].probability(keys, chance)) * _UNITS_PER_NAT)
                     sums = [np.bincount(askers), np.bincount(askers, cost).astype(np.int64)]
-                    yield pa.record_batch([np.frombuffer(docs, np.int64), *sums], ["doc", "n", "cost"])
+                    yield np.stack([np.frombuffer(docs, np.int64), *sums], axis=1)
+
+    def answer(batches: Batches) -> Iterator[tuple]:
+        replies = look_up(batches)
+        while held := list(islice(replies, _PACKETS_PER_REPLY)):
+            sums = np.concatenate(held)
+            for home, _, part in kn.to_packets(sums[:, 0], sums, (sums[:, 0] >> 32) % tasks):
+                yield home, part.T.tobytes()
 
     sent = "lane bigint, order bigint, packet binary, docs binary"
     counts = model.bigrams.selectExpr("shard", "spread", "2", "packet").union(
@@ -209,15 +225,15 @@ def score_documents(documents: DataFrame, model: LanguageModel, waves: int = WAV
     )
 
     def score_wave(wave: int) -> DataFrame:
-        return store(
+        requests = (
             _map_rows(texts.where(f"pmod(doc, {waves}) = {wave}"), ask, sent)
             .union(_map_rows(counts, address_counts, sent))
-            .repartition(int(first_lanes[-1]), "lane")
+            .repartitionById(tasks, F.expr("int(lane)"))
             .sortWithinPartitions("lane", F.desc("order"))
-            .mapInArrow(answer, "doc bigint, n bigint, cost bigint")
-            .groupBy("doc")
-            .agg(F.expr(f"exp(sum(cost) / sum(n) / {_UNITS_PER_NAT}) AS perplexity"))
         )
+        replies = _map_rows(requests, answer, "home bigint, sums binary")
+        at_home = replies.repartitionById(tasks, F.expr("int(home)"))
+        return store(at_home.mapInArrow(_total_replies, "doc bigint, perplexity double"))
 
     scores = reduce(DataFrame.union, map(score_wave, range(waves)))
     unigrams.unpersist()

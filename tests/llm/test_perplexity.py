@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platerank.llm import kneser_ney as kn
+from platerank.llm import perplexity
 from platerank.llm.perplexity import (
     apply_thresholds,
     perplexity_verdicts,
@@ -78,7 +79,8 @@ def test_an_order_is_a_distribution_in_seen_and_unseen_contexts():
 
 
 @pytest.mark.parametrize("tokens_per_shard", [1000, 10**9])
-def test_odd_rows_score_as_by_the_formulas_with_any_shards(spark, tokens_per_shard):
+def test_odd_rows_score_as_by_the_formulas_with_any_shards(spark, monkeypatch, tokens_per_shard):
+    monkeypatch.setattr(perplexity, "REQUESTS_PER_LANE", tokens_per_shard // 10)
     chance = random.Random(1)
     trusted = [None, "", *(zipf_text(chance) for _ in range(600))]
     rows = [(i, zipf_text(chance)) for i in range(200)] + awkward(trusted[5].upper())
