@@ -34,10 +34,11 @@ class Vocabulary:
     """
 
     def __init__(self, path: str | None = None) -> None:
-        spec = json.loads(Path(path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_FILE}").read_bytes())
-        splitter = spec["pre_tokenizer"] or {}
-        if spec["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
-            raise ValueError("Only byte-level BPE without normalization or prefix space is supported.")
+        path = path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_FILE}"
+        spec = json.loads(Path(path).read_bytes())
+        split = spec["pre_tokenizer"] or {}
+        if spec["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"]:
+            raise ValueError(f"{path} is not byte-level BPE without normalizer or prefix space.")
 
         ids = spec["model"]["vocab"]
         self.specials = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}

@@ -169,7 +169,9 @@ def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
 def unpack(packet: bytes) -> Entries:
     """The inverse of ``pack``."""
     widths = packet[:4]
-    planes = iter(np.frombuffer(zstandard.decompress(packet[4:]), np.uint8).reshape(sum(widths), -1))
+    planes = iter(
+        np.frombuffer(zstandard.decompress(packet[4:]), np.uint8).reshape(sum(widths), -1)
+    )
     *ids, values = (
         sum(next(planes).astype(np.int64) << 8 * byte for byte in range(width)) for width in widths
     )

@@ -35,6 +35,8 @@ _LOAD_SAMPLE = 0.02
 _UNITS_PER_NAT = 1 << 24
 _BINS_PER_NAT = 1000
 _PACKETS_PER_REPLY = 500
+# Packets of counts carry their n-gram order. Packets of documents' trigrams carry this.
+_REQUEST = 0
 _DOC = "xxhash64(doc_id, text) AS doc"
 _COUNTS = "shard bigint, spread bigint, packet binary, counts_of_counts array<bigint>"
 
@@ -50,7 +52,9 @@ class LanguageModel(NamedTuple):
     trigram_discounts: tuple[float, ...]
 
 
-def _map_rows(rows: DataFrame, work: Callable[[Batches], Iterable[tuple]], schema: str) -> DataFrame:
+def _map_rows(
+    rows: DataFrame, work: Callable[[Batches], Iterable[tuple]], schema: str
+) -> DataFrame:
     """``mapInArrow`` for a function that yields a few large rows."""
     names = [column.split()[0] for column in schema.split(",")]
 
@@ -100,7 +104,8 @@ def _sum_shards(
 
 
 def _discounts(counts: DataFrame) -> tuple[float, ...]:
-    return kn.estimate_discounts(counts.agg(*(F.sum(counts.counts_of_counts[i]) for i in range(4))).first())
+    totals = (F.sum(counts.counts_of_counts[i]) for i in range(4))
+    return kn.estimate_discounts(counts.agg(*totals).first())
 
 
 def train_model(trusted: DataFrame, tokens_per_shard: int = TOKENS_PER_SHARD) -> LanguageModel:
@@ -117,7 +122,8 @@ def train_model(trusted: DataFrame, tokens_per_shard: int = TOKENS_PER_SHARD) ->
     # The lower orders count the distinct words that an n-gram follows, not its occurrences.
     def count_bigrams(batches: Batches) -> Iterator[tuple]:
         for (packet,) in rows_in(slices(batches, "packet")):
-            keys, counts = np.unique(kn.without_first_word(kn.unpack(packet)[0]), return_counts=True)
+            distinct, _ = kn.unpack(packet)
+            keys, counts = np.unique(kn.without_first_word(distinct), return_counts=True)
             for shard, *part in kn.to_packets(keys, counts, lexicon.shard(keys >> kn.ID_BITS)):
                 yield shard, kn.pack(*part)
 
@@ -151,12 +157,29 @@ def _plan_lanes(texts: DataFrame, lexicon: kn.Lexicon, waves: int) -> np.ndarray
         summed = kn.sum_by_key(np.unique(shards, return_counts=True) for shards in asked)
         yield pa.record_batch(list(summed), ["shard", "n"])
 
-    sampled = texts.sample(_LOAD_SAMPLE, seed=0).mapInArrow(count_requests, "shard bigint, n bigint")
-    shards, requests = (c.to_numpy() for c in sampled.groupBy("shard").sum("n").toArrow().columns)
+    sample = texts.sample(_LOAD_SAMPLE, seed=0)
+    load = sample.mapInArrow(count_requests, "shard bigint, n bigint").groupBy("shard").sum("n")
+    shards, requests = (column.to_numpy() for column in load.toArrow().columns)
     per_wave = np.bincount(shards, requests, lexicon.shards) / _LOAD_SAMPLE / waves
     return np.maximum(np.ceil(per_wave / REQUESTS_PER_LANE), 1).astype(np.int64)
 
 
+def _look_up(batches: Batches, unigrams: np.ndarray, discounts: dict) -> Iterator[np.ndarray]:
+    """Rows of ``(doc, tokens, cost)`` for each request of one lane. Its counts arrive first."""
+    orders = {order: kn.Order(kn.sum_by_key([]), discounts[order]) for order in discounts}
+    for order, rows in groupby(rows_in(slices(batches, "packet")), lambda row: row[1]):
+        if order != _REQUEST:
+            entries = kn.sum_by_key(kn.unpack(packet) for _, _, packet, _ in rows)
+            orders[order] = kn.Order(entries, discounts[order])
+            continue
+        for _, _, packet, docs in rows:
+            keys, askers = kn.unpack(packet)
+            chance = orders[2].probability(kn.without_first_word(keys), unigrams[keys % kn.IDS])
+            cost = np.rint(-np.log(orders[3].probability(keys, chance)) * _UNITS_PER_NAT)
+            sums = [np.bincount(askers), np.bincount(askers, cost).astype(np.int64)]
+            yield np.stack([np.frombuffer(docs, np.int64), *sums], axis=1)
+
+
 def _total_replies(batches: Batches) -> Batches:
     """Each document's perplexity from the shards' counts of its tokens and sums of their costs."""
     replies = (np.frombuffer(sums, np.int64).reshape(3, -1) for _, sums in rows_in(batches))
@@ -194,26 +217,10 @@ def score_documents(documents: DataFrame, model: LanguageModel, waves: int = WAV
             for lane, asked, askers in kn.to_packets(keys, owners, targets):
                 present = np.bincount(askers, minlength=len(docs)) > 0
                 packet = kn.pack(asked, (np.cumsum(present) - 1)[askers])
-                yield lane, 0, packet, docs[present].tobytes()
-
-    def look_up(batches: Batches) -> Iterator[np.ndarray]:
-        for _, rows in groupby(rows_in(slices(batches, "packet")), lambda row: row[0]):
-            orders = {order: kn.Order(kn.sum_by_key([]), discounts[order]) for order in discounts}
-            for order, packets in groupby(rows, lambda row: row[1]):
-                if order:
-                    entries = kn.sum_by_key(kn.unpack(row[2]) for row in packets)
-                    orders[order] = kn.Order(entries, discounts[order])
-                    continue
-                for *_, packet, docs in packets:
-                    keys, askers = kn.unpack(packet)
-                    chance = unigrams.value[keys % kn.IDS]
-                    chance = orders[2].probability(kn.without_first_word(keys), chance)
-                    cost = np.rint(-np.log(orders[3].probability(keys, chance)) * _UNITS_PER_NAT)
-                    sums = [np.bincount(askers), np.bincount(askers, cost).astype(np.int64)]
-                    yield np.stack([np.frombuffer(docs, np.int64), *sums], axis=1)
+                yield lane, _REQUEST, packet, docs[present].tobytes()
 
     def answer(batches: Batches) -> Iterator[tuple]:
-        replies = look_up(batches)
+        replies = _look_up(batches, unigrams.value, discounts)
         while held := list(islice(replies, _PACKETS_PER_REPLY)):
             sums = np.concatenate(held)
             for home, _, part in kn.to_packets(sums[:, 0], sums, (sums[:, 0] >> 32) % tasks):
