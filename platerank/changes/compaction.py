@@ -50,10 +50,13 @@ class CompactedLog(Versions):
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         super().__init__(spark, f"{out_dir}/compacted_log")
 
-    def replace(self, events: DataFrame, now: datetime, sources: dict) -> None:
-        """Split ``events`` and store both parts, unless rows were lost or doubled on the way."""
+    def replace(self, events: DataFrame, now: datetime, sources: dict | None = None) -> None:
+        """Split ``events`` and store both parts, unless rows were lost or doubled on the way.
+
+        Scoring uses the live log only if ``sources`` says which log it was made from.
+        """
         live, archive = split_log(events, now)
-        with self.commit(run_label(now), sources) as folder:
+        with self.commit(run_label(now), sources or {"seed": None}) as folder:
             live.write.parquet(f"{folder}/live")
             archive.write.parquet(f"{folder}/archive")
             given, written = events.count(), self.scan([folder], EVENTS).count()
