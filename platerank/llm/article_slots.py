@@ -10,7 +10,17 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
-from platerank.llm.markup import ARTICLE, FURNITURE, MAIN, PROSE, SUSPECT, kind_of, role_of, tag_of
+from platerank.llm.markup import (
+    ARTICLE,
+    FURNITURE,
+    MAIN,
+    PROSE,
+    SUSPECT,
+    is_plain,
+    kind_of,
+    role_of,
+    tag_of,
+)
 from platerank.llm.wrappers import SLOT, Term
 
 # Shares of a region's weight: what a marked or titled part needs to be taken for the article, and
@@ -20,6 +30,8 @@ _OWN_PROSE_SHARE = 0.1
 _MAX_LINK_SHARE = 0.8
 # A slot is template if its texts repeat this many times as often as those of the heaviest slot.
 _TEMPLATE_REPEATS = 2
+# Repeats on this share of the pages are never put down to copies of an article.
+_TEMPLATE_PAGE_SHARE = 0.9
 
 
 class Evidence(NamedTuple):
@@ -119,35 +131,72 @@ class _Outline:
         paths = {path[-1]: path for term in self.region() for path in self.paths((term,))}
         if not paths:
             return set()
-        heaviest = max(paths, key=self.weight.get)
-        usual_repeats = self.evidence[heaviest].blocks / self.evidence[heaviest].texts
-
-        def is_template(slot: Term) -> bool:
-            seen = self.evidence[slot]
-            return seen.pages > 1 and seen.blocks >= _TEMPLATE_REPEATS * usual_repeats * seen.texts
-
-        def is_menu(slot: Term) -> bool:
-            return self.evidence[slot].link_chars > _MAX_LINK_SHARE * self.evidence[slot].chars
-
-        def is_comment(slot: Term) -> bool:
-            """Whether it lies in a list of boxes that has a box of its own after the body."""
-            apart = [term for term in paths[slot][1:] if term not in paths[heaviest]]
-            listed = any(term.repeated and tag_of(term) == "div" for term in apart[1:])
-            return listed and slot.members > heaviest.members
-
-        def belongs(slot: Term, tag: str) -> bool:
-            if tag == "h1" and role_of(paths[slot][0]) == ARTICLE:
-                return True
-            return not (is_template(slot) or is_comment(slot) or tag not in PROSE and is_menu(slot))
-
-        tags = {slot: tag_of(path[-2]) for slot, path in paths.items()}
-        chosen = {slot for slot, tag in tags.items() if belongs(slot, tag)}
-        if "h1" not in tags.values():
+        region = _Region(paths, max(paths, key=self.weight.get), self.evidence)
+        chosen = region.article()
+        if "h1" not in region.tags.values():
             titles = (slot for title in self.outermost(self.root, "h1") for slot in title.slots())
-            chosen.update(slot for slot in titles if not (is_template(slot) or is_menu(slot)))
+            chosen.update(s for s in titles if not (region.repeats(s) or region.is_linked(s)))
         return chosen
 
 
+class _Region:
+    """The slots around an article's ``body``, its heaviest slot, each with the path down to it."""
+
+    def __init__(
+        self, paths: dict[Term, tuple[Term, ...]], body: Term, evidence: dict[Term, Evidence]
+    ) -> None:
+        self.paths, self.body, self.evidence = paths, body, evidence
+        self.tags = {slot: tag_of(path[-2]) for slot, path in paths.items()}
+        # Each path from where it leaves that of the body.
+        self.branches = {
+            slot: [term for term in path[1:] if term not in paths[body]] or [slot]
+            for slot, path in paths.items()
+        }
+
+    def repeats(self, slot: Term) -> bool:
+        """Whether its texts recur far more than those of the body, as a template's do."""
+        seen, body = self.evidence[slot], self.evidence[self.body]
+        usual_repeats = body.blocks / body.texts
+        return seen.pages > 1 and seen.blocks >= _TEMPLATE_REPEATS * usual_repeats * seen.texts
+
+    def is_copied(self, slot: Term) -> bool:
+        """Whether only some articles have it, and copies of articles can explain its repeats."""
+        seen, body = self.evidence[slot], self.evidence[self.body]
+        explained = seen.pages - seen.texts <= body.blocks - body.texts
+        return explained and seen.pages < _TEMPLATE_PAGE_SHARE * body.pages
+
+    def is_linked(self, slot: Term) -> bool:
+        return self.evidence[slot].link_chars > _MAX_LINK_SHARE * self.evidence[slot].chars
+
+    def is_menu(self, slot: Term) -> bool:
+        return self.tags[slot] not in PROSE and self.is_linked(slot)
+
+    def is_comment(self, slot: Term) -> bool:
+        """Whether it lies in a list of boxes that has a box of its own after the body."""
+        listed = any(term.repeated and tag_of(term) == "div" for term in self.branches[slot][1:])
+        return listed and slot.members > self.body.members
+
+    def is_headline(self, slot: Term) -> bool:
+        return self.tags[slot] == "h1" and role_of(self.paths[slot][0]) == ARTICLE
+
+    def running_text(self, slots: Iterable[Term]) -> set[Term]:
+        """The plain slots beside the body that are its text, even where they repeat.
+
+        A stock heading stands amid text of the article's own, and a stock cell in a table of it.
+        """
+        plain = [slot for slot in slots if all(map(is_plain, self.branches[slot]))]
+        own = [self.body, *(s for s in plain if not self.repeats(s) or self.is_copied(s))]
+        elements = {self.branches[slot][0] for slot in own}
+        first, last = min(slot.members for slot in own), max(slot.members for slot in own)
+        return {s for s in plain if self.branches[s][0] in elements or first < s.members < last}
+
+    def article(self) -> set[Term]:
+        """The slots that are neither template, nor menu, nor comment."""
+        slots = [slot for slot in self.paths if not (self.is_menu(slot) or self.is_comment(slot))]
+        varying = (slot for slot in slots if not self.repeats(slot))
+        return {*filter(self.is_headline, self.paths), *varying, *self.running_text(slots)}
+
+
 def article_slots(
     wrapper: Term, evidence: Sequence[Evidence], slot_maps: Iterable[Sequence[int]]
 ) -> Iterator[list[bool]]:

@@ -4,7 +4,7 @@
    folded. Most pages of a host share a few layouts, so only the distinct ones are shuffled.
 2. A host's layouts are aligned, one after another, into a wrapper. A host with very many gets
    several wrappers, so that every layout takes part and no task holds a whole host.
-3. What all pages put in each slot is aggregated, and shows which slots hold the article.
+3. What all distinct pages put in each slot is aggregated, and shows which slots hold the article.
 4. Each page keeps the blocks that fall into those slots.
 """
 
@@ -67,6 +67,7 @@ def read_layouts(pages: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"{_HOST} AS host")
         .selectExpr("*", "xxhash64(host, layout) AS layout_id")
+        .selectExpr("*", "xxhash64(blocks, slots, link_chars) AS content")
     )
 
 
@@ -83,7 +84,8 @@ def _induce(batches: Batches) -> Batches:
 
 def infer_wrappers(read: DataFrame, layouts_per_wrapper: int = LAYOUTS_PER_WRAPPER) -> DataFrame:
     """One row per wrapper of the pages in ``read_layouts``, with a slot map for each layout."""
-    layouts = store(read.groupBy("host", "layout_id", "layout").agg(F.expr("count(*) AS pages")))
+    pages = read.groupBy("layout_id").agg(F.expr("count(DISTINCT content) AS pages"))
+    layouts = store(read.select("host", "layout_id", "layout").distinct().join(pages, "layout_id"))
     hosts = store(
         layouts.groupBy("host").agg(F.expr(f"ceil(count(*) / {layouts_per_wrapper}) parts"))
     )
@@ -108,12 +110,12 @@ def _slot_evidence(read: DataFrame, inferred: DataFrame) -> DataFrame:
     )
     measured = read.selectExpr(
         "layout_id",
-        "page_id",
+        "content",
         "transform(blocks, (block, i) -> named_struct('slot', slots[i], 'text', xxhash64(block), "
         "'chars', length(block), 'link_chars', link_chars[i])) AS blocks",
-    )
+    ).distinct()
     return (
-        join_stored(measured, layouts, ["layout_id"], spread_by="page_id")
+        join_stored(measured, layouts, ["layout_id"], spread_by="content")
         .selectExpr("wrapper_id", "inline(transform(blocks, b -> struct(map[b.slot] AS slot, b)))")
         .groupBy("wrapper_id", "slot", "b.text", "b.chars")
         .agg(F.expr("count(*) AS blocks"), F.expr("min(b.link_chars) AS link_chars"))
@@ -145,7 +147,7 @@ def extract_main_text(
     The text is the article's blocks in page order, one on each line; ``<br>`` ends a block. It is
     empty for null or empty HTML and for a page of furniture alone. Pages of any length are read
     whole. Pages without a URL form one host. Of equally heavy regions the first is taken. Repeated
-    rows get the same text, and null ids and other columns do not matter.
+    rows get the same text and count once as evidence. Null ids and other columns do not matter.
     """
     read = store(read_layouts(pages))
     inferred = store(infer_wrappers(read, layouts_per_wrapper))

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from platerank.llm.wrappers import SLOT, Term, append_folded
 
 ARTICLE, MAIN, FURNITURE, SUSPECT = "article", "main", "furniture", "suspect"
+_MUTED = (f"/{FURNITURE}", f"/{SUSPECT}")
 
 # HTML elements by how they are laid out, and by what they are for.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -22,6 +23,7 @@ _BLOCKS = PROSE | set(
     "article aside caption center dd details dialog div dt fieldset figcaption footer form header "
     "hgroup legend li main menu nav section summary table td th tr".split()
 )
+_TEXT_ELEMENTS = PROSE | set("caption dd dt figcaption li table td th tr".split())
 _BOXES = frozenset("center div section table td tr".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CONTROLS = frozenset("audio button canvas object select svg template video".split())
@@ -86,10 +88,18 @@ def role_of(term: Term) -> str:
     return "" if term.is_group else term.label.partition("/")[2]
 
 
-def _label(tag: str, source: str) -> str:
+def is_plain(term: Term) -> bool:
+    """Whether a term is a slot, or a paragraph, heading, list or table without names."""
+    return term.label == SLOT or term.label.partition(".^")[0] in _TEXT_ELEMENTS
+
+
+def _label(tag: str, source: str, block: str) -> str:
     role, names = _TAG_ROLES.get(tag, ""), []
     if source and _TELLING.search(source):
         given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
+        # An id in a heading is an anchor made of its words, and says nothing about its purpose.
+        if block in _HEADINGS:
+            given.pop("id", None)
         hints = " ".join(given.get(name, "") for name in ("class", "id", "role"))
         hints = _MODIFIER.sub("", re.sub("(?<=[a-z])(?=[A-Z])", "-", hints).lower())
         names = [
@@ -139,14 +149,14 @@ class _Reader:
             return
         if self.muted_nesting:
             self.muted_nesting += (tag == self.muted_tag) * (-1 if closing else 1)
-        elif not closing and _label(tag, attributes).endswith((f"/{FURNITURE}", f"/{SUSPECT}")):
+        elif not closing and _label(tag, attributes, self.open_tags[-1]).endswith(_MUTED):
             self.muted_tag, self.muted_nesting, self.muted_depth = tag, 1, len(self.open_tags)
 
     def start_element(self, tag: str, attributes: str) -> None:
         while self.open_tags[-1] == "p" or self.open_tags[-1] in _CLOSES.get(tag, ()):
             self.close_innermost()
         if len(self.open_tags) < _MAX_DEPTH:
-            self.open_terms.append(Term(_label(tag, attributes)))
+            self.open_terms.append(Term(_label(tag, attributes, tag)))
             self.open_tags.append(tag)
 
     def end_element(self, tag: str) -> None:

@@ -34,6 +34,10 @@ LONE_PAGES = {
     "</ul><table><tr><td>1<td>2</table><form>Mail</form><article>Nice!</article></article>"
     f"<section class='comments'><p>{prose(1, 300)}</section>"
     "<aside>More</aside>": "T\nOne\nx\ny\n1\n2",
+    "<article><h1>T</h1><p>One<h2 id=side-effects>Side effects</h2><p>Two<h2>"
+    "<span id=Related_work>Related work</span></h2><p>Three": (
+        "T\nOne\nSide effects\nTwo\nRelated work\nThree"
+    ),
     "<div>" * 5000 + "deep": "deep",
     f"<p>&#{'9' * 5000};": "\ufffd",
     "<h2>h</h2><p>long" * 20_000: "\n".join(["h\nlong"] * 20_000),
@@ -121,10 +125,9 @@ def designed_page(number, design):
     chance = random.Random(number)
     blocks = [prose(chance.random(), 40) for _ in range(chance.randrange(2, 7))]
     comments = (f"<div><b>Ann</b><p>{prose(chance.random(), 20)}</div>" for _ in range(number % 4))
+    links = (f"<li><a href=/{i}>{prose(chance.random(), 2)}</a>" for i in range(6))
     source = design.format(
-        menu="<ul>" + "".join(
-            f"<li><a href=/{i}>{prose(chance.random(), 2)}</a>" for i in range(6)
-        ),
+        menu=f"<ul>{''.join(links)}",
         title=f"Title {number}",
         body="".join(f"<p>{block}</p>" for block in blocks),
         said=f"<div><h3>Replies</h3>{''.join(comments)}</div>",
@@ -143,6 +146,43 @@ def test_unnamed_boxes_tables_and_several_designs_on_a_host(spark, hosts):
     assert_same(extracted(spark, rows).select("page_id", "text"), expected)
 
 
+def site(host, box, extras):
+    """Rows and expected texts of one page per ``(story, markup after its body, its blocks)``."""
+    for number, (story, markup, blocks) in enumerate(extras):
+        body = [prose(f"{story} {i}", 40) for i in range(3)]
+        source = (
+            f"<div class=ad>{prose(number, 9)}</div><{box}><h1>Title {story}</h1>"
+            f"<p>{'<p>'.join(body)}</p>{markup}<div class=x>Tell a friend</div>"
+        )
+        url = f"//{host}/{number}"
+        yield (number, url, source), (url, "\n".join([f"Title {story}", *body, *blocks]))
+
+
+@pytest.mark.parametrize("box", ["article", "div class=story"])
+def test_article_text_that_repeats_on_a_site_stays(spark, box):
+    quoting = ("copied", "<blockquote>Said so</blockquote><ul><li>x</ul>", ["Said so", "x"])
+    stories = [f"story {i}" for i in range(20)]
+    others = [(i, "", []) for i in stories]
+    tables = [(i, f"<table><tr><th>{i}<td>yes<td>no</table>", [i, "yes", "no"]) for i in stories]
+    recipes = [(i, f"<h2>Method</h2><ol><li>{i}</ol>", ["Method", i]) for i in stories]
+    signed = [(i, "<h4>Thanks for reading</h4>", []) for i in stories]
+    rows, expected = zip(
+        *site("twice", box, others + [quoting] * 2),
+        *site("often", box, others + [quoting] * 40),
+        *site("tables", box, tables),
+        *site("recipes", box, recipes),
+        *site("signed", box, signed),
+    )
+    assert_same(extracted(spark, rows).select("url", "text"), expected)
+
+
+def test_repeating_a_page_changes_no_text(spark):
+    boxed = ("copied", "<div class=facts>Founded in 1901</div>", ["Founded in 1901"])
+    pages = list(site("host", "article", [boxed, *((i, "", []) for i in range(20))]))
+    rows, expected = zip(*pages, *pages[:1] * 500)
+    assert_same(extracted(spark, rows).select("url", "text"), expected)
+
+
 def test_odd_and_repeated_pages(spark):
     rows = [(None, f"//host{i}" if i else None, source) for i, source in enumerate(LONE_PAGES)] * 4
     assert_same(
