@@ -9,6 +9,8 @@ numbers follow "call me on" elsewhere.
 
 from __future__ import annotations
 
+from itertools import count, islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,9 +58,8 @@ _INSTANCE = (
 _INSTANCE_NEEDS = r"[0-9@\[(]"
 _CONTEXT_CHARS = 64
 
+# Confidence falls with each step away from the seeds, so this also limits how far meaning drifts.
 MIN_CONFIDENCE = 0.6
-# Each pass reaches one step further from the seeds, and so drifts further from their meaning.
-PASSES = 3
 _Z = 1.96
 
 
@@ -99,9 +100,8 @@ def trusted_patterns(edges: DataFrame, min_confidence: float) -> DataFrame:
     """
     # Decimal sums do not depend on the order of the rows.
     support = ", ".join(
-        f"sum(CAST(if(rank = {rank}, confidence, 0) AS decimal(7, 6)))" for rank in range(
-            len(SEEDS)
-        )
+        f"sum(CAST(if(rank = {rank}, confidence, 0) AS decimal(7, 6)))"
+        for rank in range(len(SEEDS))
     )
     margin = f"{_Z} * sqrt(hits * (n - hits) / n + {_Z**2 / 4})"
     return (
@@ -117,15 +117,19 @@ def trusted_patterns(edges: DataFrame, min_confidence: float) -> DataFrame:
     )
 
 
-def discover_instances(mentions: DataFrame, min_confidence: float, passes: int) -> DataFrame:
-    """``(instance, rank, confidence)`` of the instances that only trusted patterns vouch for."""
+def discover_instances(mentions: DataFrame, min_confidence: float, passes: int | None) -> DataFrame:
+    """``(instance, rank, confidence)`` of the instances that only trusted patterns vouch for.
+
+    Patterns and instances are scored in turn until a pass finds no more instances, or for at most
+    ``passes`` passes if that is given.
+    """
     edges = store(
         mentions.selectExpr("instance", "seed", "explode(patterns) AS pattern").distinct()
     )
     unseen = edges.where("seed IS NULL")
     believed = edges.selectExpr("pattern", "seed AS rank", "1D AS confidence")
     known = 0
-    for _ in range(passes):
+    for _ in islice(count(), passes):
         patterns = store(trusted_patterns(believed, min_confidence))
         discovered = store(
             join_stored(unseen, patterns, ["pattern"], spread_by="instance")
@@ -134,7 +138,7 @@ def discover_instances(mentions: DataFrame, min_confidence: float, passes: int)
             .select("instance", "best.*")
         )
         before, known = known, discovered.count()
-        if known == before:
+        if known <= before:
             break
         believed = join_stored(
             edges, discovered, ["instance"], spread_by="pattern", how="left"
@@ -143,7 +147,7 @@ def discover_instances(mentions: DataFrame, min_confidence: float, passes: int)
 
 
 def find_personal_data(
-    documents: DataFrame, min_confidence: float = MIN_CONFIDENCE, passes: int = PASSES
+    documents: DataFrame, min_confidence: float = MIN_CONFIDENCE, passes: int | None = None
 ) -> DataFrame:
     """One row per input row, with the validated spans as ``base`` and all spans as ``spans``.
 
@@ -152,7 +156,7 @@ def find_personal_data(
     and texts of any length are searched whole. Repeated rows get the same spans and, like copies
     of a text, count once as evidence. Null ids and other columns do not matter.
     """
-    if passes < 1:
+    if passes is not None and passes < 1:
         raise ValueError(f"passes must be at least 1, got {passes}")
     mentions = store(find_mentions(documents))
     discovered = discover_instances(mentions, min_confidence, passes)

@@ -88,6 +88,20 @@ def test_a_context_of_discovered_identifiers_needs_a_second_pass(spark):
     assert_same(found, [(1, 1), (2, 0)])
 
 
+def test_a_long_chain_of_contexts_is_followed_to_its_end(spark):
+    """Each lead shares three quarters of its numbers with the one before it, or with the seeds."""
+    numbers = [f"+1 202 555 {i:04}" for i in range(900)] + [f"555 {i:04}" for i in range(1500)]
+    leads = ["phone", "call", "dial", "ring", "fax"]
+    rows = [
+        (300 * step + place, f"{lead} {number}")
+        for step, lead in enumerate(leads)
+        for place, number in enumerate(numbers[300 * step :][:1200])
+    ]
+    unmarked = report(spark, rows, min_confidence=0.52).where("spans = ''")
+    assert unmarked.isEmpty()
+    assert not report(spark, rows, min_confidence=0.52, passes=4).where("spans = ''").isEmpty()
+
+
 def test_copies_of_one_seed_teach_nothing(spark):
     rows = [*((i, "write to ann@example.org") for i in range(100)), (100, "write to AB12345")]
     assert report(spark, rows).where("n_added > 0").isEmpty()
