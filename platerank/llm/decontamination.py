@@ -4,14 +4,15 @@ Each benchmark item is cut into windows, and each window is a set of shingles. A
 a window only if it has all of them, so the necessary prefix is a single shingle: the one that is
 rarest in the corpus. Only that one is joined. Length and position bounds then discard windows that
 cannot fit, and the rest are compared word by word (Xiao et al., "Efficient similarity joins for
-near duplicate detection", 2008). The corpus is scanned, but never shuffled.
+near duplicate detection", 2008).
+
+The corpus is scanned twice, however large the benchmark is. A small benchmark is broadcast. Of a
+large one only a Bloom filter is, and the few words around each shingle that passes are shuffled.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,12 @@ from platerank.llm.tables import (
     store,
 )
 from platerank.operators.ranking import first_per_key
+from platerank.operators.skew import salted_join
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
+# The Bloom filter's cells of 64 bits. With ten million shingles in it, about 6% of others pass.
+_FILTER_CELLS = 1 << 20
 
 _WORD = regex(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _WORD_IN_ANY_CASE = regex(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -73,30 +77,63 @@ def _document_shingles(documents: DataFrame, widths: Sequence[int]) -> DataFrame
     )
 
 
-def _occurrences(documents: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``(doc_key, start, end, phrase)`` for a block of phrases small enough to broadcast."""
-    wanted = store(_window_shingles(phrases))
-    widths = [row.width for row in wanted.select("width").distinct().collect()]
-    seen = _document_shingles(documents, widths or [SHINGLE_WORDS])
+def _sift(seen: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``shingle`` is wanted, and a few others: a Bloom filter of fixed size."""
+    cell = f"pmod(shingle, {_FILTER_CELLS}) AS cell"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {at}) & 63))" for at in (40, 46, 52))
+    cells = wanted.groupBy(F.expr(cell)).agg(F.expr(f"bit_or({bits}) AS bits"))
+    probed = seen.selectExpr("*", cell).join(F.broadcast(cells), "cell")
+    return probed.where(f"(({bits}) & ~bits) = 0").select(seen.columns)
+
+
+def _prefixes(seen: DataFrame, wanted: DataFrame, small: bool) -> DataFrame:
+    """Each phrase's rarest shingle. A phrase with a shingle that no document has is left out."""
+    uses = wanted.groupBy("shingle").agg(F.expr("count(*) AS uses"))
+    frequency = F.expr("count(*) AS frequency")
+    if small:
+        counted = seen.join(F.broadcast(uses), "shingle").groupBy("shingle", "uses").agg(frequency)
+    else:
+        counted = _sift(seen, wanted).groupBy("shingle").agg(frequency).join(uses, "shingle")
+    rated = join_stored(wanted, store(counted), ["shingle"], spread_by="phrase", how="left")
+    rarest = first_per_key(rated, ["phrase"], "frequency NULLS FIRST, uses, offset")
+    return rarest.where("frequency > 0").select("shingle", "offset", "length", "phrase")
 
-    frequencies = store(
-        seen.join(F.broadcast(wanted.groupBy("shingle").agg(F.count("*").alias("uses"))), "shingle")
-        .groupBy("shingle", "uses")
-        .agg(F.count("*").alias("frequency"))
+
+def _candidates(seen: DataFrame, prefixes: DataFrame, window_words: int, small: bool) -> DataFrame:
+    """Each prefix where it occurs: at ``position`` in the ``words`` after the ``skipped`` ones."""
+    if small:
+        return seen.selectExpr("*", "0 AS skipped").join(F.broadcast(prefixes), "shingle")
+    prefixes = store(prefixes)
+    excerpts = store(
+        _sift(seen, prefixes)
+        .selectExpr("*", f"greatest(position - {window_words - 1}, 0) AS skipped")
+        .selectExpr(
+            "doc_key",
+            "shingle",
+            "skipped",
+            f"slice(words, skipped + 1, position - skipped + {window_words}) AS words",
+            "position - skipped AS position",
+        )
+        .distinct()
     )
-    rated = wanted.join(F.broadcast(frequencies), "shingle", "left")
-    rarest = first_per_key(rated, ["phrase"], "frequency NULLS FIRST, uses, offset")
-    prefixes = rarest.where("frequency > 0").select("shingle", "offset", "length", "phrase")
+    return salted_join(excerpts, prefixes, ["shingle"], spread_by="doc_key, skipped")
 
-    return store(
-        seen.join(F.broadcast(prefixes), "shingle")
+
+def _occurrences(
+    documents: DataFrame, phrases: DataFrame, window_words: int, small: bool
+) -> DataFrame:
+    """``(doc_key, start, end, phrase)``. Only a ``small`` set of phrases is broadcast."""
+    wanted = store(_window_shingles(phrases))
+    widths = [row.width for row in wanted.select("width").distinct().collect()]
+    seen = _document_shingles(documents, widths or [SHINGLE_WORDS])
+    return (
+        _candidates(seen, _prefixes(seen, wanted, small), window_words, small)
         .where(
             "CASE WHEN position >= offset AND position - offset + length <= size(words) "
             "THEN array_join(slice(words, position - offset + 1, length), ' ') = phrase END"
         )
-        .selectExpr(
-            "doc_key", "position - offset AS start", "position - offset + length AS end", "phrase"
-        )
+        .selectExpr("*", "skipped + position - offset AS start")
+        .selectExpr("doc_key", "start", "start + length AS end", "phrase")
     )
 
 
@@ -104,30 +141,25 @@ def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
-    block_bytes: int = MAX_BROADCAST_BYTES,
+    broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """``(doc_key, n_hit, item_ids)`` for each document in which a benchmark window occurs.
 
-    ``n_hit`` counts the words inside any occurrence. Windows are broadcast in blocks of about
-    ``block_bytes``, so a larger benchmark takes more scans and no more memory. Null and empty
-    texts have no words, and long ones are searched whole. Repeated items count once. An item with
-    a null id hits words, but is not listed.
+    ``n_hit`` counts the words inside any occurrence. The windows are broadcast if they measure at
+    most ``broadcast_bytes``; the result is the same either way. Null and empty texts have no words,
+    and long ones are searched whole. Repeated items count once. An item with a null id hits words,
+    but is not listed.
     """
     windows = store(item_windows(benchmark, window_words))
-    blocks = max(1, math.ceil(measured_bytes(windows) / block_bytes))
-    phrases = windows.select("phrase").distinct()
-    found = (
-        _occurrences(documents, phrases.where(f"pmod(xxhash64(phrase), {blocks}) = {block}"))
-        for block in range(blocks)
-    )
+    small = measured_bytes(windows) <= broadcast_bytes
+    found = store(_occurrences(documents, windows.select("phrase").distinct(), window_words, small))
     covered = (
         "aggregate(sort_array(spans), named_struct('words', 0, 'reach', 0), (seen, s) -> "
         "named_struct('words', seen.words + greatest(s.end - greatest(s.start, seen.reach), 0), "
         "'reach', greatest(seen.reach, s.end))).words"
     )
     hits = store(
-        reduce(DataFrame.union, found)
-        .groupBy("doc_key")
+        found.groupBy("doc_key")
         .agg(F.expr("collect_set(struct(start, end)) spans"), F.expr("collect_set(phrase) phrases"))
         .selectExpr("doc_key", f"bigint({covered}) AS n_hit", "phrases")
         .selectExpr("doc_key", "n_hit", "explode(phrases) AS phrase")

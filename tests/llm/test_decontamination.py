@@ -5,6 +5,8 @@ import re
 from collections import defaultdict
 from hashlib import sha256
 
+import pytest
+
 from platerank.llm.decontamination import (
     benchmark_overlap,
     contamination_report,
@@ -15,6 +17,7 @@ from tests.llm.corpus import assert_same, awkward, documents, prose, stored_rows
 from tests.support import assert_matches_sql, frame
 
 ITEMS = {"item_id": "bigint", "text": "string"}
+SMALL_AND_LARGE = [{}, {"broadcast_bytes": -1}]
 
 
 def words_of(text):
@@ -55,20 +58,37 @@ def test_the_sample_corpus_equals_brute_force(spark, sample_dir):
     assert_matches_sql(result, sample_dir, "benchmark_overlap")
 
 
-def test_odd_rows_and_short_items_equal_brute_force(spark):
+@pytest.mark.parametrize("options", SMALL_AND_LARGE)
+def test_odd_rows_and_short_items_equal_brute_force(spark, options):
     passage = prose(1, 14)
     items = [(9, passage), (10, passage), (10, passage), (None, "no name"), (1, None), (2, "?!")]
     items += [(3, "Élan"), (4, "two_Words"), (5, "a b c d")]
     texts = ["élan", "ÉLAN!", "TWO, words", "two", "a b c", "b c d", "a b c d a b c d", "no name"]
     rows = [*enumerate(texts), (20, " ".join(passage.split()[:9])), *awkward(passage.upper())]
-    assert_same(report(spark, rows, items), brute_force(rows, items))
+    assert_same(report(spark, rows, items, **options), brute_force(rows, items))
 
 
-def test_a_benchmark_in_blocks_over_few_words_equals_brute_force(spark, too_large_to_broadcast):
+@pytest.mark.parametrize("options", SMALL_AND_LARGE)
+def test_texts_over_few_words_equal_brute_force(spark, too_large_to_broadcast, options):
     chance = random.Random(1)
     items = [(i, prose(-i, chance.randrange(6, 16), vocabulary=3)) for i in range(1, 40)]
     rows = [(i, prose(f"text {i}", chance.randrange(80), vocabulary=3)) for i in range(300)]
-    assert_same(report(spark, rows, items, block_bytes=5000), brute_force(rows, items))
+    assert_same(report(spark, rows, items, **options), brute_force(rows, items))
+
+
+def test_a_large_benchmark_takes_two_scans_of_the_corpus(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    table = documents(spark, [(i, prose(i, 40)) for i in range(50)]).select("doc_id", "text")
+    benchmark = frame(spark, ITEMS, [(i, prose(i, 20)) for i in range(40, 400)])
+    found = find_contamination(table.mapInArrow(counting, table.schema), benchmark, 10, 1000)
+    assert_same(found.select("doc_key.doc_id", "n_hit"), [(i, 20) for i in range(40, 50)])
+    assert scanned.value == 2 * 50
 
 
 def test_dropping_keeps_the_clean_rows_whole(spark):
@@ -79,6 +99,7 @@ def test_dropping_keeps_the_clean_rows_whole(spark):
     assert_same(kept, [row for row in table.collect() if passage not in (row.text or "")])
 
 
-def test_empty_tables(spark):
-    assert report(spark, [], [(1, "a b")]).isEmpty()
-    assert_same(report(spark, [(1, "a b")], []), brute_force([(1, "a b")], []))
+@pytest.mark.parametrize("options", SMALL_AND_LARGE)
+def test_empty_tables(spark, options):
+    assert report(spark, [], [(1, "a b")], **options).isEmpty()
+    assert_same(report(spark, [(1, "a b")], [], **options), brute_force([(1, "a b")], []))
