@@ -22,7 +22,7 @@ from platerank.functions.times import DEFAULT_NOW
 from platerank.plans.loads import merge_photos, merge_places
 from platerank.quality.checks import all_passed, run_checks
 from platerank.scoring.rules import DEFAULT_RULES
-from platerank.scoring.scores import SCORES_TABLE, first_inserts, score_basis, score_places
+from platerank.scoring.scores import SCORES_TABLE, first_inserts, score_basis, score_table
 from platerank.scoring.staging import EVENTS_VIEW, PLACES_VIEW, as_view, stage_events, stage_places
 from platerank.search.snapshots import Extracts
 from platerank.sources.runs import run_label, run_time
@@ -153,7 +153,7 @@ class Warehouse:
         """The scores as of the last captured run. Only recent runs of the log are read."""
         now = self.now()
         recent = self.staged_events(run_label(now - timedelta(DEFAULT_RULES.velocity_days + 1)))
-        return score_places(self.staged_places(), recent, now, first_seen=self._extend_first_seen())
+        return score_table(self.staged_places(), recent, now, first_seen=self._extend_first_seen())
 
     def unused_folders(self) -> list[str]:
         """The folders that can be deleted once the queries now running have ended."""

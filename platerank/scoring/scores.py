@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,19 +123,37 @@ def score_places(
     return explain_scores(places, events, now, rules, first_seen).selectExpr(*SCORES)
 
 
+def score_table(
+    places: DataFrame, events: DataFrame, now: datetime, first_seen: DataFrame | None = None
+) -> DataFrame:
+    """``score_places`` for writing all columns of places whose ids are unique and not null.
+
+    Only the scored columns travel to their neighborhood, so the texts are shuffled just once.
+    """
+    scored_by = ["rating", "review_count", "neighborhood"]
+    narrow = places.select("place_id", *scored_by)
+    scored = explain_scores(narrow, events, now, first_seen=first_seen)
+    return places.drop(*scored_by).join(scored, "place_id").selectExpr(*SCORES)
+
+
 def score_basis(spark: SparkSession, data_dir: str, now: datetime) -> list:
     """All that the scores of a folder's tables depend on."""
     stamps = (table_stamp(spark, data_dir, name) for name in ("raw_restaurants", "cdc_events"))
     return [now.isoformat(), *stamps]
 
 
-def compute_scores(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def compute_scores(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = DEFAULT_NOW,
+    score: Callable[[DataFrame, DataFrame, datetime], DataFrame] = score_places,
+) -> DataFrame:
     """The scores of the stored places and log: the published table if that is still the same."""
     published = Table(spark, f"{data_dir}/{SCORES_TABLE}", SCORES)
     if (basis := published.notes().get("basis")) and basis == score_basis(spark, data_dir, now):
         return published.read()
     events = stage_events(read_live_log(spark, data_dir, now))
-    return score_places(read_staged_places(spark, data_dir), events, now)
+    return score(read_staged_places(spark, data_dir), events, now)
 
 
 @job
@@ -147,7 +165,8 @@ def restaurant_scores(
     stg_cdc_events(spark, data_dir)
     table = Table(spark, f"{output_folder(spark, out_dir)}/{SCORES_TABLE}", SCORES)
     notes = {"basis": score_basis(spark, data_dir, now)}
-    return as_view(table.replace(compute_scores(spark, data_dir, now), notes=notes), SCORES_TABLE)
+    scores = compute_scores(spark, data_dir, now, score_table)
+    return as_view(table.replace(scores, notes=notes), SCORES_TABLE)
 
 
 @job

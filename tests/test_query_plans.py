@@ -7,7 +7,7 @@ import pytest
 from platerank.catalog import all_jobs
 from platerank.operators.ranking import MAX_TOP_ROWS, top_per_group
 from platerank.operators.skew import salted_join
-from platerank.scoring.scores import compute_scores
+from platerank.scoring.scores import compute_scores, score_table
 from platerank.search.responses import read_responses, rejected_responses
 from platerank.search.snapshots import snapshot_rows
 
@@ -67,6 +67,11 @@ def test_scoring_reads_images_only_of_recent_updates(spark, sample_dir, plan_of)
     assert "GreaterThanOrEqual(detected_at,2024-06-07T00:00)" in with_images
 
 
+def test_publishing_the_scores_shuffles_the_texts_once(spark, sample_dir, plan_of):
+    steps = plan_of(compute_scores(spark, sample_dir, score=score_table)).split("\n\n")
+    assert sum(bool(re.match(r"\(\d+\) Exchange\n.*hours#", step)) for step in steps) == 1
+
+
 def test_a_score_that_needs_no_events_does_not_read_the_log(spark, sample_dir, plan_of):
     assert "cdc_events" not in plan_of(all_jobs()["popularity_score"](spark, sample_dir))
 
