@@ -1,4 +1,8 @@
-"""Ingestion as a job of its own, with an account of what each run did."""
+"""Ingestion as a job of its own, with an account of what each run did.
+
+A call counts only the new runs, or all from the earliest one that late rows have changed. The rows
+of the runs before stay as they were reported.
+"""
 
 from __future__ import annotations
 
@@ -10,46 +14,93 @@ from pyspark.sql import functions as F
 from platerank.catalog import job
 from platerank.plans.loads import photos_of
 from platerank.plans.refresh import Warehouse
-from platerank.sources.store import Table
+from platerank.sources.runs import in_runs, run_label_sql
+from platerank.sources.store import Table, run_of
 from platerank.sources.tables import read_table
 
-_COUNTS = (
-    "responses failed_responses places photos inserts updates unchanged "
-    "place_rows photo_rows state_rows"
-)
-RUN_REPORT = {"run_ts": "timestamp_ntz", **dict.fromkeys(_COUNTS.split(), "bigint")}
+_COUNTS = "responses failed_responses places photos inserts updates unchanged".split()
+# Each table's size, and the count by which it grows.
+_GROWS_BY = {"place_rows": "new_places", "photo_rows": "new_photos", "state_rows": "inserts"}
+RUN_REPORT = {"run_ts": "timestamp_ntz", **dict.fromkeys([*_COUNTS, *_GROWS_BY], "bigint")}
+
+# The run in which a place entered the place table or the photo table.
+_ARRIVALS = {"place_id": "string", "kind": "string", "run_ts": "timestamp_ntz"}
 
 
-def report_runs(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+def update_report(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     """One row per ingested run: what came in, what changed, and the tables' sizes after it."""
-    snapshots = warehouse.extracts.snapshots()
-    events = warehouse.changes.captured_events().withColumnRenamed("detected_at", "run_ts")
+    report = Table(responses.sparkSession, f"{warehouse.out_dir}/run_report", RUN_REPORT)
+    ingested = {"tallies": warehouse.extracts.tallies(), "events": warehouse.changes.run_folders()}
+    since = _first_changed_run(report.notes(), ingested)
+    if since is None:
+        return report.read()
+
+    earlier = _before(report.read(), since)
+    if last := earlier.orderBy(F.desc("run_ts")).first():
+        sizes = [last[name] for name in _GROWS_BY]
+    else:
+        seeds = warehouse.places.seed, warehouse.photos.seed, warehouse.changes.seed_state
+        sizes = [seed.count() for seed in seeds]
+    # The window holds one row per run.
+    grown = (
+        f"{size} + sum({added}) OVER (ORDER BY run_ts) AS {name}"
+        for size, (name, added) in zip(sizes, _GROWS_BY.items())
+    )
+    counted = _count_runs(responses, warehouse, since)
+    later = counted.selectExpr("*", "places - inserts - updates AS unchanged", *grown)
+    return report.replace(earlier.union(later.select(*RUN_REPORT)), warehouse.label(), ingested)
+
+
+def _first_changed_run(reported: dict, ingested: dict) -> str | None:
+    """The label from which the report is out of date; None if it is current."""
+    if "tallies" not in reported:
+        return ""
+    tallies = ingested["tallies"]
+    runs = [run for run in tallies if tallies[run] != reported["tallies"].get(run)]
+    runs += map(run_of, set(ingested["events"]) ^ set(reported["events"]))
+    return min(runs, default=None)
+
+
+def _count_runs(responses: DataFrame, warehouse: Warehouse, since: str) -> DataFrame:
+    runs = [run for run in warehouse.extracts.tallies() if run >= since]
+    snapshots = warehouse.extracts.snapshots(runs)
     counts = [
-        _per_run(responses, responses="count(DISTINCT response_id)"),
-        _per_run(warehouse.extracts.rejects(), failed_responses="count(*)"),
+        _per_run(in_runs(responses, runs), responses="count(DISTINCT response_id)"),
+        _per_run(warehouse.extracts.rejects(runs), failed_responses="count(*)"),
         _per_run(snapshots, places="count(*)", photos="count_if(photo_url <> '')"),
         _per_run(
-            events,
+            warehouse.changes.captured_events(since).withColumnRenamed("detected_at", "run_ts"),
             inserts="count_if(change_type = 'INSERT')",
             updates="count_if(change_type = 'UPDATE')",
         ),
-        _per_run(_newcomers(snapshots, warehouse.places.seed), new_places="count(*)"),
-        _per_run(_newcomers(photos_of(snapshots), warehouse.photos.seed), new_photos="count(*)"),
+        _per_run(
+            _record_arrivals(snapshots, warehouse, since),
+            new_places="count_if(kind = 'place')",
+            new_photos="count_if(kind = 'photo')",
+        ),
     ]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
-    runs = _per_run(stacked, **{name: f"coalesce(sum({name}), 0)" for name in stacked.columns[1:]})
-
-    def size_after(seed: DataFrame, added: str) -> str:
-        # The window holds one row per run.
-        return f"{seed.count()} + sum({added}) OVER (ORDER BY run_ts)"
-
-    return runs.selectExpr(
-        "* EXCEPT (new_places, new_photos)",
-        "places - inserts - updates AS unchanged",
-        f"{size_after(warehouse.places.seed, 'new_places')} AS place_rows",
-        f"{size_after(warehouse.photos.seed, 'new_photos')} AS photo_rows",
-        f"{size_after(warehouse.changes.seed_state, 'inserts')} AS state_rows",
-    )
+    return _per_run(stacked, **{name: f"coalesce(sum({name}), 0)" for name in stacked.columns[1:]})
+
+
+def _record_arrivals(snapshots: DataFrame, warehouse: Warehouse, since: str) -> DataFrame:
+    """Replace the stored arrivals from the labelled run on, and return those."""
+
+    def by_kind(places: DataFrame, photos: DataFrame, *columns: str) -> DataFrame:
+        rows = places.selectExpr("place_id", "'place' AS kind", *columns)
+        return rows.union(photos.selectExpr("place_id", "'photo'", *columns))
+
+    key = ["place_id", "kind"]
+    arrivals = Table(snapshots.sparkSession, f"{warehouse.out_dir}/arrivals", _ARRIVALS)
+    earlier = _before(arrivals.read(), since)
+    known = by_kind(warehouse.places.seed, warehouse.photos.seed).union(earlier.select(key))
+    seen = by_kind(snapshots, photos_of(snapshots), "run_ts")
+    later = seen.groupBy(key).agg(F.min("run_ts")).join(known, key, "left_anti")
+    return arrivals.replace(earlier.union(later)).where(f"{run_label_sql('run_ts')} >= '{since}'")
+
+
+def _before(rows: DataFrame, run: str) -> DataFrame:
+    return rows.where(f"{run_label_sql('run_ts')} < '{run}'")
 
 
 def _per_run(rows: DataFrame, **measures: str) -> DataFrame:
@@ -57,18 +108,10 @@ def _per_run(rows: DataFrame, **measures: str) -> DataFrame:
     return rows.groupBy("run_ts").agg(*aggregates)
 
 
-def _newcomers(snapshots: DataFrame, seed: DataFrame) -> DataFrame:
-    first_runs = snapshots.groupBy("place_id").agg(F.expr("min(run_ts) AS run_ts"))
-    return first_runs.join(seed.select("place_id"), "place_id", "left_anti")
-
-
 @job
 def ingest_and_capture(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract, merge and capture the new runs without scoring, and report on every run."""
     warehouse = Warehouse(spark, out_dir, seed_dir=data_dir)
     responses = read_table(spark, data_dir, "search_responses")
     warehouse.ingest(responses)
-    report = Table(spark, f"{warehouse.out_dir}/run_report", RUN_REPORT)
-    if not report.covers(warehouse.label()):
-        report.replace(report_runs(responses, warehouse), warehouse.label())
-    return report.read()
+    return update_report(responses, warehouse)

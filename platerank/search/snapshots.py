@@ -12,7 +12,7 @@ from platerank.catalog import job
 from platerank.operators.ranking import first_per_key
 from platerank.search.responses import flat_places, parse_responses, rejected_responses
 from platerank.sources import files
-from platerank.sources.runs import changed_runs, in_runs
+from platerank.sources.runs import Tallies, changed_runs, in_runs
 from platerank.sources.schemas import ARRAY_FIELDS, REJECTS, SNAPSHOTS
 from platerank.sources.scratch import cached, output_folder
 from platerank.sources.store import RunTable, Table, number_of, run_of
@@ -54,7 +54,7 @@ class Extracts(RunTable):
 
     def add(self, responses: DataFrame) -> bool:
         """Extract the runs that are new or have gained responses. False if there are none."""
-        taken = self.notes().get("responses", {})
+        taken = self.tallies()
         changed = changed_runs(responses, "response_id", taken)
         if not changed:
             return False
@@ -72,6 +72,10 @@ class Extracts(RunTable):
                 notes["runs"] += self.write_runs(rejects, "run_ts", folder, "rejects")
         return True
 
+    def tallies(self) -> Tallies:
+        """The count and checksum of the responses that have been taken from each run."""
+        return self.notes().get("responses", {})
+
     def runs(self, after_version: int = 0) -> list[str]:
         """The labels of the runs whose rows were stored after the numbered version, in order."""
         return sorted(
@@ -83,9 +87,9 @@ class Extracts(RunTable):
         arrays = {name: F.from_json(name, "array<string>") for name in ARRAY_FIELDS}
         return self._read("snapshots", runs).drop(*SEARCH_ORDER).withColumns(arrays)
 
-    def rejects(self) -> DataFrame:
-        """Every failed response, with its body and the reason."""
-        return self._read("rejects", None)
+    def rejects(self, runs: Container[str] | None = None) -> DataFrame:
+        """The failed responses of all runs or of the labelled ones, with bodies and reasons."""
+        return self._read("rejects", runs)
 
     def unused(self) -> list[str]:
         """The failed writes, and the folders of runs that were extracted again."""

@@ -8,7 +8,8 @@ from platerank.catalog import all_jobs
 from platerank.plans.refresh import Warehouse
 from platerank.scoring.scores import compute_scores, score_places
 from platerank.scoring.staging import read_staged_events, read_staged_places
-from platerank.sources.store import read_published
+from platerank.sources.runs import run_label
+from platerank.sources.store import Table, read_published
 from platerank.sources.tables import read_table
 from tests.odd_tables import odd_tables
 from tests.support import event, land, observation, place, response, rows_of, week, write_tables
@@ -85,6 +86,34 @@ def test_a_late_response_corrects_the_log_the_photos_and_all_readers(spark, tmp_
     assert rows_of(standings.where("is_hot_right_now"), "place_id") == [("a",)]
 
 
+def test_the_run_report_recounts_only_from_the_first_changed_run(spark, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path, {"search_responses": ON_TIME})
+    columns = "run_ts", "responses", "inserts", "place_rows", "photo_rows", "state_rows"
+    assert rows_of(JOBS["ingest_and_capture"](spark, folder, folder), *columns) == [
+        (week(0), 1, 1, 1, 1, 1),
+        (week(1), 1, 1, 2, 2, 2),
+        (week(2), 1, 1, 3, 2, 3),
+    ]
+
+    opened, replace = [], Table.replace
+
+    def recording(table, rows, *rest):
+        if table.path.endswith(("run_report", "arrivals")):
+            opened.extend(rows.inputFiles())
+        return replace(table, rows, *rest)
+
+    monkeypatch.setattr(Table, "replace", recording)
+    land(folder, "search_responses", [*LATE, response(5, 3, 5, [])])
+    assert rows_of(JOBS["ingest_and_capture"](spark, folder, folder), *columns) == [
+        (week(0), 1, 1, 1, 1, 1),
+        (week(1), 2, 2, 3, 1, 3),
+        (week(2), 1, 0, 3, 1, 3),
+        (week(3), 1, 0, 3, 1, 3),
+    ]
+    runs = {file.split("run=")[1].partition("/")[0] for file in opened if "run=" in file}
+    assert runs == {run_label(week(1)), run_label(week(2))}
+
+
 def test_two_feeds_in_one_folder_roll_nothing_back(spark, tmp_path):
     flat = [observation(1, 3, "a", rating=5.0), observation(2, 3, "d", rating=1.0)]
     folder = write_tables(tmp_path, {"search_responses": ON_TIME, "place_snapshots": flat})
