@@ -11,48 +11,65 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platerank.functions.text import quoted
-from platerank.llm.expressions import let
+from platerank.llm.expressions import let, regex
 from platerank.llm.tables import keyed, read_corpus, store
 
-_WORD = quoted(r"[^\x20\x09-\x0D]+")
+_WORD = regex(r"[^\x20\x09-\x0D]")
 _WINDOW_WORDS = 5
 # Common English insults.
 _INSULTS = "disgusting|dumb|idiot|imbecile|loser|moron|pathetic|scum|stupid|worthless"
 
 
 def _count(pattern: str) -> str:
-    return f"regexp_count(text, {quoted(pattern)})"
+    return f"regexp_count(text, {regex(pattern)})"
+
+
+def _words() -> str:
+    # Splitting at one plain character needs no regular expression.
+    spaced = "text"
+    for code in range(0x09, 0x0E):
+        spaced = f"replace({spaced}, char({code}), ' ')"
+    return f"array_remove(split({spaced}, ' '), '')"
+
+
+def _windows() -> str:
+    """Each run of five ``words``, joined by spaces. The look-ahead lets the runs overlap."""
+    run = " ".join(["[^ ]++"] * _WINDOW_WORDS)
+    return f"regexp_extract_all(concat(' ', array_join(words, ' ')), ' (?=({run}))', 1)"
 
 
 def _repeated_words() -> str:
-    window = f"concat_ws(' ', {', '.join(f'words[i + {step}]' for step in range(_WINDOW_WORDS))})"
+    # A window carries its place as a last word, since strings sort far faster than structs.
     covered = let(
         f"aggregate(transform(starts, (start, i) -> least({_WINDOW_WORDS}, "
         "get(starts, i + 1) - start)), 0, (a, b) -> a + b)",
-        sorted="sort_array(transform(windows, (w, i) -> named_struct('phrase', w, 'i', i)))",
-        starts="sort_array(filter(sorted, (one, i) -> one.phrase = get(sorted, i - 1).phrase "
-        "OR one.phrase = get(sorted, i + 1).phrase).i)",
+        placed="sort_array(transform(windows, (phrase, i) -> concat(phrase, ' ', string(i))))",
+        phrases=f"transform(placed, one -> substring_index(one, ' ', {_WINDOW_WORDS}))",
+        repeats="filter(placed, (one, i) -> phrases[i] = get(phrases, i - 1) "
+        "OR phrases[i] = get(phrases, i + 1))",
+        starts="sort_array(transform(repeats, one -> int(substring_index(one, ' ', -1))))",
     )
-    counted = let(
-        f"if(size(array_distinct(windows)) = size(windows), 0, {covered})",
-        windows=f"transform(sequence(0, size(words) - {_WINDOW_WORDS}), i -> {window})",
-    )
-    return f"if(size(words) <= {_WINDOW_WORDS}, 0, {counted})"
+    return f"if(size(array_distinct(windows)) = size(windows), 0, {covered})"
+
 
+def _insults() -> str:
+    # Testing the first letter rules out most places at once.
+    initials = "".join(sorted({word[0] for word in _INSULTS.split("|")}))
+    return _count(f"(?=[{initials}{initials.upper()}])(?i)(?<![a-z])(?:{_INSULTS})s?(?![a-z])")
 
-# SQL over ``text``, its ``words``, and its ``lines`` that hold a word.
+
+# SQL over ``text``, its ``words``, their ``windows`` and ``chars``, and its ``lines`` with a word.
 MEASUREMENTS = {
     "n_words": "size(words)",
-    "word_chars": "length(array_join(words, ''))",
+    "word_chars": "length(chars)",
     "n_symbols": _count("[#*$%&|<>]"),
     "n_dup_lines": "size(lines) - size(array_distinct(lines))",
     "n_repeat_words": _repeated_words(),
     "n_lines": "size(lines)",
-    "n_letters": r"length(regexp_replace(text, r'[^\p{L}\p{M}]+', ''))",
+    "n_letters": r"length(regexp_replace(chars, r'[^\p{L}\p{M}]+', ''))",
     "n_capitals": _count(r"\p{Lu}"),
     "n_garbled": _count(r"[\x00-\x08\x0E-\x1F\uFFFD]"),
-    "n_insults": _count(rf"(?i)(?<![a-z])(?:{_INSULTS})s?(?![a-z])"),
+    "n_insults": _insults(),
 }
 
 # When each rule fails. A rule's place is its bit in stored ledgers, so new rules go at the end.
@@ -92,16 +109,16 @@ STRICT = Policy("strict-1", (*STANDARD.rules, "short", "insults"))
 
 
 def _with_ledger(documents: DataFrame) -> DataFrame:
-    measured = let(
-        f"struct({', '.join(f'bigint({sql}) AS {name}' for name, sql in MEASUREMENTS.items())})",
-        words=f"regexp_extract_all(text, {_WORD}, 0)",
-        lines=rf"filter(split(text, '\n'), line -> line RLIKE {_WORD})",
-    )
+    measured = ", ".join(f"bigint({sql}) AS {name}" for name, sql in MEASUREMENTS.items())
+    lines = rf"filter(split(text, '\n'), line -> line RLIKE {_WORD})"
     bits = " | ".join(f"if({fails}, {BITS[name]}L, 0L)" for name, fails in RULES.items())
+    # Work per word stays outside lambdas, which are interpreted and not compiled.
     # No filter is pushed below a generator, where it would repeat the measuring for each rule.
     return (
         keyed(documents)
-        .selectExpr("original", f"inline(array({measured}))")
+        .selectExpr("*", f"{_words()} AS words")
+        .selectExpr("*", f"{_windows()} AS windows", "array_join(words, '') AS chars")
+        .selectExpr("original", f"inline(array({let(f'struct({measured})', lines=lines)}))")
         .selectExpr("*", f"{bits} AS failure_bits")
     )
 

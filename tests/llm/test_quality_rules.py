@@ -70,6 +70,20 @@ def test_odd_rows_and_random_fragments_equal_brute_force(spark):
     assert_same(ledger.select(*BASE_COLUMNS), [brute_force(*row) for row in rows])
 
 
+def test_words_that_look_like_separators_or_places_do_not_confuse_windows(spark):
+    chance = random.Random(2)
+    words = ["a", "a,", ",", "{a", "a}", "}", "a\x01", "a}\x00", "1", "10", "null"]
+    rows = [(i, " ".join(chance.choices(chance.sample(words, 3), k=i % 90))) for i in range(600)]
+    clashing = documents(spark, rows).selectExpr("*", "1 AS windows", "2 AS chars")
+    assert_same(rule_ledger(clashing).select(*BASE_COLUMNS), [brute_force(*row) for row in rows])
+    assert keep_passing(clashing).dtypes == clashing.dtypes
+
+
+def test_insults_count_as_whole_words_in_any_case(spark):
+    rows = [(4, "IDIOTS, Dumb loser_scum"), (0, "closer oxymoron dumbbell Xidiot idiotSX")]
+    assert rule_ledger(documents(spark, rows)).where("doc_id <> n_insults").collect() == []
+
+
 def test_each_rule_sets_its_own_bit(spark):
     rows = [(0, CLEAN), *((BITS[rule], text) for rule, text in BREAKING.items())]
     assert rule_ledger(documents(spark, rows)).where("doc_id <> failure_bits").collect() == []
