@@ -61,6 +61,8 @@ _CONTEXT_CHARS = 64
 # Confidence falls with each step away from the seeds, so this also limits how far meaning drifts.
 MIN_CONFIDENCE = 0.6
 _Z = 1.96
+# What an instance adds to a pattern's support. Decimal sums do not depend on the order of the rows.
+_WEIGHT = "CAST(confidence AS decimal(7, 6))"
 
 
 def find_mentions(documents: DataFrame) -> DataFrame:
@@ -98,11 +100,7 @@ def trusted_patterns(edges: DataFrame, min_confidence: float) -> DataFrame:
     A pattern's confidence is the lower Wilson bound of the share of its instances that its best
     kind has. A few lucky instances are therefore not enough.
     """
-    # Decimal sums do not depend on the order of the rows.
-    support = ", ".join(
-        f"sum(CAST(if(rank = {rank}, confidence, 0) AS decimal(7, 6)))"
-        for rank in range(len(SEEDS))
-    )
+    support = ", ".join(f"sum(if(rank = {rank}, {_WEIGHT}, 0))" for rank in range(len(SEEDS)))
     margin = f"{_Z} * sqrt(hits * (n - hits) / n + {_Z**2 / 4})"
     return (
         edges.groupBy("pattern")
@@ -117,18 +115,26 @@ def trusted_patterns(edges: DataFrame, min_confidence: float) -> DataFrame:
     )
 
 
+def _fingerprint(discovered: DataFrame) -> tuple:
+    """A count and a checksum of all that the next pass depends on."""
+    checksum = f"sum(CAST(xxhash64(instance, rank, {_WEIGHT}) AS decimal(38, 0)))"
+    return tuple(discovered.selectExpr("count(*)", f"nvl({checksum}, 0)").first())
+
+
 def discover_instances(mentions: DataFrame, min_confidence: float, passes: int | None) -> DataFrame:
     """``(instance, rank, confidence)`` of the instances that only trusted patterns vouch for.
 
-    Patterns and instances are scored in turn until a pass finds no more instances, or for at most
-    ``passes`` passes if that is given.
+    Patterns and instances are scored in turn until the instances, their kinds and their confidences
+    have all settled, or for at most ``passes`` passes if that is given. A pass that adds no
+    instance may still raise confidences, and so let a later one trust another pattern.
     """
     edges = store(
         mentions.selectExpr("instance", "seed", "explode(patterns) AS pattern").distinct()
     )
     unseen = edges.where("seed IS NULL")
     believed = edges.selectExpr("pattern", "seed AS rank", "1D AS confidence")
-    known = 0
+    # An instance can change its kind, so a state might recur later than in the very next pass.
+    reached = {(0, 0)}
     for _ in islice(count(), passes):
         patterns = store(trusted_patterns(believed, min_confidence))
         discovered = store(
@@ -137,9 +143,9 @@ def discover_instances(mentions: DataFrame, min_confidence: float, passes: int |
             .agg(F.expr("max(struct(confidence, rank)) AS best"))
             .select("instance", "best.*")
         )
-        before, known = known, discovered.count()
-        if known <= before:
+        if (state := _fingerprint(discovered)) in reached:
             break
+        reached.add(state)
         believed = join_stored(
             edges, discovered, ["instance"], spread_by="pattern", how="left"
         ).selectExpr("pattern", "nvl(seed, rank) AS rank", "nvl(confidence, 1) AS confidence")

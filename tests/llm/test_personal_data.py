@@ -97,9 +97,9 @@ def test_a_long_chain_of_contexts_is_followed_to_its_end(spark):
         for step, lead in enumerate(leads)
         for place, number in enumerate(numbers[300 * step :][:1200])
     ]
-    unmarked = report(spark, rows, min_confidence=0.52).where("spans = ''")
-    assert unmarked.isEmpty()
-    assert not report(spark, rows, min_confidence=0.52, passes=4).where("spans = ''").isEmpty()
+    unmarked = report(spark, rows).where("spans = ''")
+    assert unmarked.count() == 0
+    assert not report(spark, rows, passes=4).where("spans = ''").isEmpty()
 
 
 def test_copies_of_one_seed_teach_nothing(spark):
