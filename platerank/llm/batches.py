@@ -68,8 +68,8 @@ def from_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit hashes of all words, and each text's bounds in them.
+def word_hashes(texts: pa.Array, wide: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, of 64 bits if ``wide`` and else 32, and each text's bounds in them.
 
     Words are split at ASCII white space and compared in lower case.
     """
@@ -79,5 +79,6 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     real = pc.binary_length(words).to_numpy() > 0
     coded = words.dictionary_encode()
     distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, distinct), np.uint32, len(distinct))
+    digest = xxhash.xxh3_64_intdigest if wide else xxhash.xxh32_intdigest
+    hashes = np.fromiter(map(digest, distinct), np.uint64 if wide else np.uint32, len(distinct))
     return hashes[coded.indices.to_numpy()[real]], offsets_of(real)[split.offsets.to_numpy()]

@@ -1,8 +1,8 @@
 """What one task needs for an interpolated modified Kneser-Ney trigram model.
 
-A trigram "u v w" is the integer key ``(v, u, w)``, and a bigram "v w" the key ``(v, w)``. So a key
-without its last id is its context. Shards go by ``v``: all that P(w | u v) needs, short of the
-unigrams, then lies in one shard. The formulas are those of Chen and Goodman, 1998.
+A trigram "u v w" is the column of ids ``(v, u, w)``, and a bigram "v w" the column ``(v, w)``. So
+an n-gram without its last id is its context. Shards go by ``v``: all that P(w | u v) needs, short
+of the unigrams, then lies in one shard. The formulas are those of Chen and Goodman, 1998.
 """
 
 from __future__ import annotations
@@ -19,35 +19,45 @@ from platerank.llm.batches import offsets_of, run_starts, word_hashes
 ID_BITS = 21
 IDS = 1 << ID_BITS
 START, END, FIRST_WORD = range(3)
-# The commonest words have ids of their own. All others are hashed onto the ids that are left.
+# The commonest words are named by short ids, which only saves space. The id of any other word is
+# its 64-bit hash with the sign bit set, so the vocabulary has no bound.
 NAMED_WORDS = IDS // 2
+# Stands for a hashed id in a packet's keys.
+_HASHED = IDS - 1
 
 _FALLBACK_DISCOUNTS = (0, 0.5, 1, 1.5)
 _ENTRIES_BEFORE_SUMMING = 2 << 20
 
 # Sorted keys, and a number for each.
 Entries = tuple[np.ndarray, np.ndarray]
+# A matrix with an n-gram in each column, and a number for each.
+Grams = tuple[np.ndarray, np.ndarray]
+
+
+def hashed_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed id of each word, which is negative, and each text's bounds in them."""
+    hashes, bounds = word_hashes(texts, wide=True)
+    return hashes.view(np.int64) | np.iinfo(np.int64).min, bounds
 
 
 class Lexicon:
-    """Turns texts into trigram keys, and keys into shards.
+    """Turns texts into trigrams, and trigrams into shards.
 
     ``hashes`` are the named words, commonest first, and ``shares`` their parts of all tokens. A
     word too common for one shard is spread over several, by the word before it.
     """
 
     def __init__(self, hashes: np.ndarray, shares: np.ndarray, start_share: float, shards: int):
-        self.words = pd.Index(hashes.astype(np.uint32))
+        self.words = pd.Index(hashes)
         self.shards = shards
         spreads = np.clip(np.ceil(4 * shards * np.r_[start_share, 0, shares, 0]), 1, shards)
         self.spreads = spreads[: FIRST_WORD + (spreads[FIRST_WORD:] > 1).sum() + 1].astype(np.int64)
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A key for each word and for each text's end, and the text that each key comes from."""
-        hashes, bounds = word_hashes(texts)
+        """A trigram for each word and for each text's end, and the text that each comes from."""
+        hashes, bounds = hashed_ids(texts)
         named = self.words.get_indexer(hashes)
-        first_hashed = FIRST_WORD + NAMED_WORDS
-        ids = np.where(named < 0, first_hashed + hashes % (IDS - first_hashed), FIRST_WORD + named)
+        ids = np.where(named < 0, hashes, FIRST_WORD + named)
 
         lengths = np.diff(bounds)
         owners = np.flatnonzero(lengths)
@@ -57,11 +67,11 @@ class Lexicon:
         middle[firsts] = START
         first = np.roll(middle, 1)
         first[firsts] = START
-        return (middle << ID_BITS | first) << ID_BITS | last, np.repeat(owners, lengths[owners] + 1)
+        return np.stack([middle, first, last]), np.repeat(owners, lengths[owners] + 1)
 
     def spread(self, middle: np.ndarray) -> np.ndarray:
         """The number of consecutive shards that each middle word has."""
-        return self.spreads.take(middle, mode="clip")
+        return np.where(middle < 0, 1, self.spreads.take(middle, mode="clip"))
 
     def shard(self, middle: np.ndarray, first: np.ndarray | int = 0) -> np.ndarray:
         """Where a context lies. Without ``first``, this is the middle word's first shard."""
@@ -69,12 +79,64 @@ class Lexicon:
 
     def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
         """Where each trigram lies."""
-        return self.shard(trigrams >> 2 * ID_BITS, trigrams >> ID_BITS & IDS - 1)
+        return self.shard(trigrams[0], trigrams[1])
 
 
 def without_first_word(trigrams: np.ndarray) -> np.ndarray:
     """The bigram that each trigram ends with."""
-    return trigrams >> 2 * ID_BITS << ID_BITS | trigrams & IDS - 1
+    return trigrams[::2]
+
+
+class _Numbering:
+    """Gives each of some n-grams an integer key of its own, whose last ``bits`` are its last word.
+
+    Any other n-gram gets a key that none of them has, and likewise for its context.
+    """
+
+    def __init__(self, grams: np.ndarray) -> None:
+        self.hashed = pd.Index(pd.unique(grams[grams < 0]))
+        self.bits = (FIRST_WORD + NAMED_WORDS + len(self.hashed)).bit_length()
+        # Where the words are too many for three to fit into a key, the contexts are numbered too.
+        self.contexts = None
+        if len(grams) * self.bits > 63:
+            self.contexts = pd.Index(pd.unique(self.keys(grams[:-1])))
+
+    def keys(self, grams: np.ndarray) -> np.ndarray:
+        keys = np.zeros(grams.shape[1], np.int64)
+        for ids in grams[:-1]:
+            keys = keys << self.bits | self._numbers(ids)
+        if self.contexts is not None:
+            keys = self.contexts.get_indexer(keys) + 1
+        return keys << self.bits | self._numbers(grams[-1])
+
+    def _numbers(self, ids: np.ndarray) -> np.ndarray:
+        numbers, hashed = ids.copy(), np.flatnonzero(ids < 0)
+        numbers[hashed] = FIRST_WORD + NAMED_WORDS + 1 + self.hashed.get_indexer(ids[hashed])
+        return numbers
+
+
+def sum_by_gram(parts: Iterable[Grams], order: int) -> Grams:
+    """The parts' distinct n-grams with their totals, in memory that follows the distinct ones."""
+
+    def summed(held: list[Grams]) -> Grams:
+        grams, counts = (np.concatenate(arrays, axis=-1) for arrays in zip(*held))
+        keys = _Numbering(grams).keys(grams)
+        places = np.argsort(keys)
+        starts = run_starts(keys[places])
+        return grams.take(places[starts], axis=1), np.add.reduceat(counts[places], starts)
+
+    held, waiting = [(np.empty((order, 0), np.int64), np.empty(0, np.int64))], 0
+    for part in parts:
+        held.append(part)
+        waiting += len(part[1])
+        if waiting > _ENTRIES_BEFORE_SUMMING:
+            held, waiting = [summed(held)], 0
+    return summed(held)
+
+
+def count_grams(grams: np.ndarray) -> Grams:
+    """The distinct n-grams, and how often each occurs."""
+    return sum_by_gram([(grams, np.ones(grams.shape[1], np.int64))], len(grams))
 
 
 def sum_by_key(parts: Iterable[Entries]) -> Entries:
@@ -112,22 +174,75 @@ def estimate_discounts(n: Sequence[int]) -> tuple[float, ...]:
 class Order:
     """The counts of one n-gram order for some contexts, each context complete."""
 
-    def __init__(self, entries: Entries, discounts: Sequence[float]) -> None:
+    def __init__(self, entries: Entries, discounts: Sequence[float], bits: int = ID_BITS) -> None:
         keys, counts = entries
+        self.bits = bits
         taken = np.array(discounts).take(counts, mode="clip")
-        starts = run_starts(keys >> ID_BITS)
+        starts = run_starts(keys >> bits)
         # A last entry stands for everything that was never seen.
         self.keys, self.kept = np.append(keys, -1), np.append(counts - taken, 0)
-        self.contexts = np.append(keys[starts] >> ID_BITS, -1)
+        self.contexts = np.append(keys[starts] >> bits, -1)
         self.totals = np.append(np.add.reduceat(counts, starts), 1)
         self.freed = np.append(np.add.reduceat(taken, starts), 1)
 
     def probability(self, keys: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
         """Each key's probability, interpolated with its probability in the order below."""
-        entry, context = _find(self.keys, keys), _find(self.contexts, keys >> ID_BITS)
+        entry, context = _find(self.keys, keys), _find(self.contexts, keys >> self.bits)
         return (self.kept[entry] + self.freed[context] * lower) / self.totals[context]
 
 
+class GramOrder:
+    """An ``Order`` of n-grams, under keys that hold only within this task."""
+
+    def __init__(self, entries: Grams, discounts: Sequence[float]) -> None:
+        grams, counts = entries
+        self.numbering = _Numbering(grams)
+        keyed = sum_by_key([(self.numbering.keys(grams), counts)])
+        self.order = Order(keyed, discounts, self.numbering.bits)
+
+    def probability(self, grams: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+        """Each n-gram's probability, interpolated with its probability in the order below."""
+        return self.order.probability(self.numbering.keys(grams), lower)
+
+
+class Unigrams:
+    """The lowest order. Of the words that are not ``named``, it knows only the totals.
+
+    ``histogram`` is the number of words with a count of 1, 2, 3, 4 and more, and ``total`` the sum
+    of all counts. The discounted mass is spread over twice as many words, and ``IDS`` at least.
+    """
+
+    def __init__(self, named: Entries, histogram: Sequence[int], total: int) -> None:
+        self.discounts = np.array(estimate_discounts(histogram[:4]))
+        freed = self.discounts.take(range(1, 6), mode="clip") @ histogram if total else 1
+        self.unseen, self.total = freed / max(IDS, 2 * sum(histogram)), total or 1
+        self.named = self.of_counts(np.bincount(*named, minlength=FIRST_WORD).astype(np.int64))
+
+    def of_counts(self, counts: np.ndarray) -> np.ndarray:
+        """The probabilities of words with these counts."""
+        return (counts - self.discounts.take(counts, mode="clip") + self.unseen) / self.total
+
+
+class ShardUnigrams:
+    """The unigrams of the named words, and of the hashed words that occur in one shard.
+
+    ``entries`` give the count of a hashed word ``w`` under each bigram ``(v, w)`` of the shard, and
+    under ``(w, START)`` if this is its own shard.
+    """
+
+    def __init__(self, unigrams: Unigrams, entries: Grams) -> None:
+        (middle, last), counts = entries
+        words, places = np.unique(np.where(last == START, middle, last), return_index=True)
+        self.named, self.words = unigrams.named, np.append(words, 0)
+        self.hashed = unigrams.of_counts(np.append(counts[places], 0))
+
+    def probability(self, ids: np.ndarray) -> np.ndarray:
+        """Each word's probability. A hashed word that the shard lacks is taken as unseen."""
+        chances, hashed = self.named.take(ids, mode="clip"), np.flatnonzero(ids < 0)
+        chances[hashed] = self.hashed[_find(self.words, ids[hashed])]
+        return chances
+
+
 def _find(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
     at = np.searchsorted(known[:-1], keys)
     return np.where(known[at] == keys, at, -1)
@@ -142,6 +257,37 @@ def to_packets(keys: np.ndarray, values: np.ndarray, targets: np.ndarray) -> Ite
         yield int(targets[part[0]]), keys[part], values[part]
 
 
+def pack_grams(grams: np.ndarray, values: np.ndarray, targets: np.ndarray) -> Iterator[tuple]:
+    """``(target, packet)`` for each target."""
+    for target, *part in split_grams(grams, values, targets):
+        yield target, pack_part(*part)
+
+
+def split_grams(grams: np.ndarray, values: np.ndarray, targets: np.ndarray) -> Iterator[tuple]:
+    """``(target, keys, hashed, values)`` for each target: short keys and the ids they omit."""
+    keys = np.zeros(len(values), np.int64)
+    for ids in grams:
+        keys = keys << ID_BITS | np.where(ids < 0, _HASHED, ids)
+    has_hashed = (grams < 0).any(axis=0)
+    for target, part, places in to_packets(keys, np.arange(len(keys)), targets):
+        ids = grams.take(places[has_hashed[places]], axis=1)
+        yield target, part, ids[ids < 0], values[places]
+
+
+def pack_part(keys: np.ndarray, hashed: np.ndarray, values: np.ndarray) -> bytes:
+    """One part of ``split_grams`` as a packet."""
+    return len(hashed).to_bytes(4, "little") + hashed.tobytes() + pack(keys, values)
+
+
+def unpack_grams(packet: bytes, order: int) -> Grams:
+    """The n-grams and values in a packet of ``pack_grams`` or ``pack_part``."""
+    hashed = np.frombuffer(packet, np.int64, int.from_bytes(packet[:4], "little"), 4)
+    keys, values = unpack(packet[4 + hashed.nbytes :])
+    grams = keys >> ID_BITS * np.arange(order)[::-1, None] & IDS - 1
+    grams[grams == _HASHED] = hashed
+    return grams, values
+
+
 def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
     """Sorted entries in about five bytes each, where a shuffled row would take over twenty.
 

@@ -2,8 +2,8 @@
 
 The model counts every n-gram of all trusted text, and grows by more shards. It is never in one
 place: the documents' trigrams travel to the shards as packets, and only sums per document come
-back. Words are split at white space and compared in lower case. Only the word list and the unigram
-probabilities are broadcast, and ``kneser_ney.IDS`` bounds both.
+back. Words are split at white space and compared in lower case. Only the commonest words and their
+unigram probabilities are broadcast. All others go by a hash, and their unigrams lie in the shards.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platerank.llm import kneser_ney as kn
-from platerank.llm.batches import Batches, offsets_of, rows_in, slices, word_hashes
+from platerank.llm.batches import Batches, offsets_of, rows_in, slices
 from platerank.llm.tables import TEXT, join_stored, read_corpus, store
 
 KEEP_QUANTILE = 0.9
@@ -38,14 +38,16 @@ _PACKETS_PER_REPLY = 500
 # Packets of counts carry their n-gram order. Packets of documents' trigrams carry this.
 _REQUEST = 0
 _DOC = "xxhash64(doc_id, text) AS doc"
+_SENT = "shard bigint, packet binary"
 _COUNTS = "shard bigint, spread bigint, packet binary, counts_of_counts array<bigint>"
 
 
 class LanguageModel(NamedTuple):
-    """Two stored tables of counts, their discounts, and the parts of bounded size."""
+    """Three stored tables of counts, their discounts, and the parts of bounded size."""
 
     lexicon: kn.Lexicon
-    unigram_probabilities: np.ndarray
+    unigrams: kn.Unigrams
+    hashed_unigrams: DataFrame
     bigrams: DataFrame
     bigram_discounts: tuple[float, ...]
     trigrams: DataFrame
@@ -69,20 +71,21 @@ def _map_rows(
 def _fit_lexicon(texts: DataFrame, tokens_per_shard: int) -> kn.Lexicon:
     def count_words(batches: Batches) -> Batches:
         def counted(batch: pa.RecordBatch) -> kn.Entries:
-            hashes, bounds = word_hashes(batch["text"])
-            starts = np.full(np.count_nonzero(np.diff(bounds)), -1)
+            hashes, bounds = kn.hashed_ids(batch["text"])
+            starts = np.full(np.count_nonzero(np.diff(bounds)), kn.START)
             return np.unique(np.concatenate([starts, hashes]), return_counts=True)
 
         yield pa.record_batch(list(kn.sum_by_key(map(counted, slices(batches)))), ["word", "n"])
 
     counts = texts.mapInArrow(count_words, "word bigint, n bigint")
     counts = store(counts.groupBy("word").agg(F.sum("n").alias("n")))
-    tokens, starts = counts.selectExpr("nvl(sum(n), 1)", "nvl(sum(if(word < 0, n, 0)), 0)").first()
+    totals = "nvl(sum(n), 1)", f"nvl(sum(if(word = {kn.START}, n, 0)), 0)"
+    tokens, starts = counts.selectExpr(*totals).first()
 
     # Cutting at the count of the last named word spares the top-k from sorting the rare words.
     ranked = counts.groupBy("n").count().orderBy(F.desc("n")).limit(kn.NAMED_WORDS).toArrow()
     reached = ranked["n"].to_numpy()[np.cumsum(ranked["count"].to_numpy()) > kn.NAMED_WORDS]
-    words = counts.where(f"word >= 0 AND n >= {reached.max(initial=0)}")
+    words = counts.where(f"word < 0 AND n >= {reached.max(initial=0)}")
     named = words.orderBy(F.desc("n"), "word").limit(kn.NAMED_WORDS).toArrow()
     shares = named["n"].to_numpy() / tokens
     shards = math.ceil(tokens / tokens_per_shard)
@@ -90,19 +93,59 @@ def _fit_lexicon(texts: DataFrame, tokens_per_shard: int) -> kn.Lexicon:
 
 
 def _sum_shards(
-    packets: DataFrame, shards: int, spread: Callable[[np.ndarray], np.ndarray]
+    packets: DataFrame, order: int, shards: int, spread: Callable[[np.ndarray], np.ndarray]
 ) -> DataFrame:
     """Add up each shard's packets. A stored packet is meant for ``spread`` consecutive shards."""
 
     def add_up(batches: Batches) -> Iterator[tuple]:
         for shard, rows in groupby(rows_in(slices(batches, "packet")), lambda row: row[0]):
-            keys, counts = kn.sum_by_key(kn.unpack(packet) for _, packet in rows)
-            for copies, *part in kn.to_packets(keys, counts, spread(keys)):
-                yield shard, copies, kn.pack(*part), kn.counts_of_counts(part[1])
+            grams, counts = _sum_packets((packet for _, packet in rows), order)
+            for copies, *part in kn.split_grams(grams, counts, spread(grams[0])):
+                yield shard, copies, kn.pack_part(*part), kn.counts_of_counts(part[-1])
 
     return store(_map_rows(packets.repartitionById(shards, F.expr("int(shard)")), add_up, _COUNTS))
 
 
+def _sum_packets(packets: Iterable[bytes], order: int) -> kn.Grams:
+    return kn.sum_by_gram((kn.unpack_grams(packet, order) for packet in packets), order)
+
+
+def _fit_unigrams(bigrams: DataFrame) -> kn.Unigrams:
+    def count_unigrams(batches: Batches) -> Batches:
+        packets = rows_in(slices(batches, "packet"))
+        words = (kn.unpack_grams(packet, 2)[0][1] for (packet,) in packets)
+        summed = kn.sum_by_key(np.unique(ids, return_counts=True) for ids in words)
+        yield pa.record_batch(list(summed), ["id", "n"])
+
+    counts = bigrams.select("packet").mapInArrow(count_unigrams, "id bigint, n bigint")
+    counts = store(counts.groupBy("id").agg(F.sum("n").alias("n")))
+    bins = (f"count_if(least(n, 5) = {n})" for n in range(1, 6))
+    *histogram, total = counts.selectExpr(*bins, "nvl(sum(n), 0)").first()
+    named = tuple(column.to_numpy() for column in counts.where("id >= 0").toArrow().columns)
+    return kn.Unigrams(named, histogram, total)
+
+
+def _share_hashed_unigrams(bigrams: DataFrame, lexicon: kn.Lexicon) -> DataFrame:
+    """The entries of each shard's ``ShardUnigrams``. A word is counted in its own shard."""
+
+    def to_last_word(batches: Batches) -> Iterator[tuple]:
+        for (packet,) in rows_in(slices(batches, "packet")):
+            grams, _ = kn.unpack_grams(packet, 2)
+            grams = grams[:, grams[1] < 0]
+            yield from kn.pack_grams(grams, np.ones_like(grams[1]), lexicon.shard(grams[1]))
+
+    def send_counts(batches: Batches) -> Iterator[tuple]:
+        for _, rows in groupby(rows_in(slices(batches, "packet")), lambda row: row[0]):
+            grams, _ = _sum_packets((packet for _, packet in rows), 2)
+            words, places, counts = np.unique(grams[1], return_inverse=True, return_counts=True)
+            grams = np.hstack([grams, [words, np.full_like(words, kn.START)]])
+            yield from kn.pack_grams(grams, np.r_[counts[places], counts], lexicon.shard(grams[0]))
+
+    gathered = _map_rows(bigrams.select("packet"), to_last_word, _SENT)
+    gathered = gathered.repartitionById(lexicon.shards, F.expr("int(shard)"))
+    return _sum_shards(_map_rows(gathered, send_counts, _SENT), 2, lexicon.shards, lexicon.spread)
+
+
 def _discounts(counts: DataFrame) -> tuple[float, ...]:
     totals = (F.sum(counts.counts_of_counts[i]) for i in range(4))
     return kn.estimate_discounts(counts.agg(*totals).first())
@@ -115,37 +158,30 @@ def train_model(trusted: DataFrame, tokens_per_shard: int = TOKENS_PER_SHARD) ->
 
     def count_trigrams(batches: Batches) -> Iterator[tuple]:
         for batch in slices(batches):
-            keys, counts = np.unique(lexicon.trigrams(batch["text"])[0], return_counts=True)
-            for shard, *part in kn.to_packets(keys, counts, lexicon.shard_of(keys)):
-                yield shard, kn.pack(*part)
+            grams, counts = kn.count_grams(lexicon.trigrams(batch["text"])[0])
+            yield from kn.pack_grams(grams, counts, lexicon.shard_of(grams))
 
     # The lower orders count the distinct words that an n-gram follows, not its occurrences.
     def count_bigrams(batches: Batches) -> Iterator[tuple]:
         for (packet,) in rows_in(slices(batches, "packet")):
-            distinct, _ = kn.unpack(packet)
-            keys, counts = np.unique(kn.without_first_word(distinct), return_counts=True)
-            for shard, *part in kn.to_packets(keys, counts, lexicon.shard(keys >> kn.ID_BITS)):
-                yield shard, kn.pack(*part)
-
-    def count_unigrams(batches: Batches) -> Batches:
-        words = (kn.unpack(packet)[0] % kn.IDS for (packet,) in rows_in(slices(batches, "packet")))
-        summed = kn.sum_by_key(np.unique(ids, return_counts=True) for ids in words)
-        yield pa.record_batch(list(summed), ["id", "n"])
+            distinct, _ = kn.unpack_grams(packet, 3)
+            grams, counts = kn.count_grams(kn.without_first_word(distinct))
+            yield from kn.pack_grams(grams, counts, lexicon.shard(grams[0]))
 
-    sent = "shard bigint, packet binary"
-    trigrams = _sum_shards(_map_rows(texts, count_trigrams, sent), lexicon.shards, np.ones_like)
+    shards = lexicon.shards
+    trigrams = _sum_shards(_map_rows(texts, count_trigrams, _SENT), 3, shards, np.ones_like)
     bigrams = _sum_shards(
-        _map_rows(trigrams.select("packet"), count_bigrams, sent),
-        lexicon.shards,
-        lambda keys: lexicon.spread(keys >> kn.ID_BITS),
+        _map_rows(trigrams.select("packet"), count_bigrams, _SENT), 2, shards, lexicon.spread
     )
-    unigrams = bigrams.select("packet").mapInArrow(count_unigrams, "id bigint, n bigint")
-    unigrams = unigrams.groupBy("id").sum("n").toArrow()
-    entries = kn.sum_by_key([tuple(column.to_numpy() for column in unigrams.columns)])
-    lowest = kn.Order(entries, kn.estimate_discounts(kn.counts_of_counts(entries[1])))
-    probabilities = lowest.probability(np.arange(kn.IDS), 1 / kn.IDS)
+    all_named = len(lexicon.words) < kn.NAMED_WORDS
     return LanguageModel(
-        lexicon, probabilities, bigrams, _discounts(bigrams), trigrams, _discounts(trigrams)
+        lexicon,
+        _fit_unigrams(bigrams),
+        bigrams.limit(0) if all_named else _share_hashed_unigrams(bigrams, lexicon),
+        bigrams,
+        _discounts(bigrams),
+        trigrams,
+        _discounts(trigrams),
     )
 
 
@@ -164,18 +200,30 @@ def _plan_lanes(texts: DataFrame, lexicon: kn.Lexicon, waves: int) -> np.ndarray
     return np.maximum(np.ceil(per_wave / REQUESTS_PER_LANE), 1).astype(np.int64)
 
 
-def _look_up(batches: Batches, unigrams: np.ndarray, discounts: dict) -> Iterator[np.ndarray]:
+def _look_up(batches: Batches, unigrams: kn.Unigrams, discounts: dict) -> Iterator[np.ndarray]:
     """Rows of ``(doc, tokens, cost)`` for each request of one lane. Its counts arrive first."""
-    orders = {order: kn.Order(kn.sum_by_key([]), discounts[order]) for order in discounts}
+
+    def load(order: int, packets: Iterable[bytes]) -> kn.ShardUnigrams | kn.GramOrder:
+        if order == 1:
+            return kn.ShardUnigrams(unigrams, _sum_packets(packets, 2))
+        return kn.GramOrder(_sum_packets(packets, order), discounts[order])
+
+    orders = {order: load(order, []) for order in (1, 2, 3)}
     for order, rows in groupby(rows_in(slices(batches, "packet")), lambda row: row[1]):
         if order != _REQUEST:
-            entries = kn.sum_by_key(kn.unpack(packet) for _, _, packet, _ in rows)
-            orders[order] = kn.Order(entries, discounts[order])
+            orders[order] = load(order, (packet for _, _, packet, _ in rows))
             continue
         for _, _, packet, docs in rows:
-            keys, askers = kn.unpack(packet)
-            chance = orders[2].probability(kn.without_first_word(keys), unigrams[keys % kn.IDS])
-            cost = np.rint(-np.log(orders[3].probability(keys, chance)) * _UNITS_PER_NAT)
+            grams, askers = kn.unpack_grams(packet, 3)
+            middle, _, last = grams
+            lowest = orders[1].probability(last)
+            chance = orders[2].probability(kn.without_first_word(grams), lowest)
+            chance = orders[3].probability(grams, chance)
+            # A shard lacks a hashed word's unigram only after an unseen bigram, where it is a mere
+            # factor. So that factor is always left to the next trigram, in the word's own shard.
+            chance[last < 0] /= lowest[last < 0]
+            chance[middle < 0] *= orders[1].probability(middle[middle < 0])
+            cost = np.rint(-np.log(chance) * _UNITS_PER_NAT)
             sums = [np.bincount(askers), np.bincount(askers, cost).astype(np.int64)]
             yield np.stack([np.frombuffer(docs, np.int64), *sums], axis=1)
 
@@ -198,7 +246,7 @@ def score_documents(documents: DataFrame, model: LanguageModel, waves: int = WAV
     spark = documents.sparkSession
     texts = documents.selectExpr(_DOC, f"{TEXT} AS text")
     lexicon, discounts = model.lexicon, {2: model.bigram_discounts, 3: model.trigram_discounts}
-    unigrams = spark.sparkContext.broadcast(model.unigram_probabilities)
+    unigrams = spark.sparkContext.broadcast(model.unigrams)
     lanes = _plan_lanes(texts, lexicon, waves)
     first_lanes, tasks = offsets_of(lanes), int(lanes.sum())
 
@@ -211,12 +259,12 @@ def score_documents(documents: DataFrame, model: LanguageModel, waves: int = WAV
     def ask(batches: Batches) -> Iterator[tuple]:
         for batch in slices(batches):
             docs = batch["doc"].to_numpy()
-            keys, owners = lexicon.trigrams(batch["text"])
-            shards = lexicon.shard_of(keys)
+            grams, owners = lexicon.trigrams(batch["text"])
+            shards = lexicon.shard_of(grams)
             targets = first_lanes[shards] + (docs >> 32)[owners] % lanes[shards]
-            for lane, asked, askers in kn.to_packets(keys, owners, targets):
+            for lane, *asked, askers in kn.split_grams(grams, owners, targets):
                 present = np.bincount(askers, minlength=len(docs)) > 0
-                packet = kn.pack(asked, (np.cumsum(present) - 1)[askers])
+                packet = kn.pack_part(*asked, (np.cumsum(present) - 1)[askers])
                 yield lane, _REQUEST, packet, docs[present].tobytes()
 
     def answer(batches: Batches) -> Iterator[tuple]:
@@ -227,8 +275,10 @@ def score_documents(documents: DataFrame, model: LanguageModel, waves: int = WAV
                 yield home, part.T.tobytes()
 
     sent = "lane bigint, order bigint, packet binary, docs binary"
-    counts = model.bigrams.selectExpr("shard", "spread", "2", "packet").union(
-        model.trigrams.selectExpr("shard", "spread", "3", "packet")
+    tables = enumerate((model.hashed_unigrams, model.bigrams, model.trigrams), 1)
+    counts = reduce(
+        DataFrame.union,
+        (table.select("shard", "spread", F.lit(order), "packet") for order, table in tables),
     )
 
     def score_wave(wave: int) -> DataFrame:

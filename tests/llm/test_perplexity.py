@@ -94,6 +94,29 @@ def test_odd_rows_score_as_by_the_formulas_with_any_shards(spark, monkeypatch, t
     assert np.array(found) == pytest.approx(np.array(expected), rel=1e-6)
 
 
+def test_words_beyond_the_broadcast_list_keep_their_own_counts(spark, monkeypatch):
+    monkeypatch.setattr(kn, "NAMED_WORDS", 20)
+    chance = random.Random(2)
+    trusted = [zipf_text(chance) for _ in range(1500)]
+    texts = [*trusted[:50], *(zipf_text(chance) for _ in range(200))]
+    model = train_model(documents(spark, list(enumerate(trusted))), tokens_per_shard=10_000)
+    assert len(model.lexicon.words) == 20
+
+    scores = score_documents(with_language(spark, list(enumerate(texts))), model, waves=1)
+    found = [row.perplexity for row in sorted(scores.collect())]
+    assert found == pytest.approx(list(map(PlainModel(trusted).perplexity, texts)), rel=1e-6)
+
+
+def test_one_task_tells_apart_more_words_than_there_are_short_ids():
+    grams = -1 - np.arange(3 * kn.IDS // 2).reshape(3, -1)
+    counted = kn.count_grams(np.hstack([grams, grams[:, :1]]))
+    [(_, packet)] = kn.pack_grams(*counted, np.zeros_like(grams[0]))
+    order = kn.GramOrder(kn.unpack_grams(packet, 3), (0, 0.5, 0.5, 0.5))
+    asked = grams[:, :4].copy()
+    asked[2, 2], asked[1, 3] = grams[2, 0], grams[1, 0]
+    assert order.probability(asked, 0.1) == pytest.approx([0.775, 0.55, 0.05, 0.1])
+
+
 def test_each_language_has_its_own_threshold_and_ties_stay(spark, too_large_to_broadcast):
     rows = [(i, "en", 10.0 + i, i < 8) for i in range(10)] + [(1, "en", None, False)]
     rows += [(i, None, 1000.0 * (i + 1), i < 4) for i in range(5)] + [(7, "de", 55.0, True)] * 9
