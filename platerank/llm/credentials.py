@@ -2,8 +2,8 @@
 
 A credential has up to three parts: who (an identifier), proof (a secret) and where (an endpoint).
 Strong shapes are always reported. Weak ones, such as a short password, a user name or a link, are
-far too common for that, and are reported only where a complementary part stands nearby in the same
-*scope*: a paragraph, or a section of a configuration file.
+far too common for that, and are reported only where a complementary part stands anywhere in the
+same *scope*: a paragraph, or a section of a configuration file.
 """
 
 from __future__ import annotations
@@ -59,8 +59,7 @@ ENDPOINTS = ("endpoint",)
 # Hashes and random paths stand beside links all the time, so these need an identifier.
 UNLABELLED_SECRETS = ("hex", "bare_secret")
 
-# The most code points that may lie between two parts of one credential.
-REACH = 200
+_IS_PARTNER = f"span.kind IN ({quoted(*IDENTIFIERS, *ENDPOINTS)})"
 
 
 def find_parts(documents: DataFrame) -> DataFrame:
@@ -79,8 +78,48 @@ def find_parts(documents: DataFrame) -> DataFrame:
     )
 
 
-def link_credentials(documents: DataFrame, reach: int = REACH) -> DataFrame:
-    """``(doc_key, secret, partner)``: each secret with each identifier or endpoint within reach.
+def link_credentials(documents: DataFrame, reach: int | None = None) -> DataFrame:
+    """``(doc_key, secret, partner)``: secrets with identifiers or endpoints of their scope.
+
+    Each part is linked to the nearest complementary part on either side, at any distance. With
+    ``reach``, the links are instead all pairs that have at most so many code points between them.
+    """
+    return _nearest_links(documents) if reach is None else _links_within(documents, reach)
+
+
+def _nearest_links(documents: DataFrame) -> DataFrame:
+    """One sweep of each scope in either direction, so a part makes at most two links."""
+
+    def nearest(direction: str) -> str:
+        def last(condition: str) -> str:
+            return (
+                f"last(if({condition}, span, NULL), true) OVER (PARTITION BY doc_key, scope "
+                f"ORDER BY span.start {direction}, span.rank {direction} ROWS UNBOUNDED PRECEDING)"
+            )
+
+        is_identifier = f"span.kind IN ({quoted(*IDENTIFIERS)})"
+        is_unlabelled = f"span.kind IN ({quoted(*UNLABELLED_SECRETS)})"
+        return (
+            f"CASE WHEN {is_identifier} THEN {last(f'NOT {_IS_PARTNER}')} "
+            f"WHEN {_IS_PARTNER} THEN {last(f'NOT ({_IS_PARTNER} OR {is_unlabelled})')} "
+            f"WHEN {is_unlabelled} THEN {last(is_identifier)} ELSE {last(_IS_PARTNER)} END"
+        )
+
+    return (
+        find_parts(documents)
+        .selectExpr("doc_key", "span", f"array({nearest('ASC')}, {nearest('DESC')}) AS others")
+        .selectExpr("doc_key", "span", "explode(array_compact(others)) AS other")
+        .selectExpr(
+            "doc_key",
+            f"if({_IS_PARTNER}, other, span) AS secret",
+            f"if({_IS_PARTNER}, span, other) AS partner",
+        )
+        .distinct()
+    )
+
+
+def _links_within(documents: DataFrame, reach: int) -> DataFrame:
+    """Each secret with each identifier or endpoint within reach.
 
     The interval join runs on bins as wide as the reach. Spans of one kind do not overlap, so a
     bin holds a bounded number of them, however many the document has.
@@ -88,15 +127,14 @@ def link_credentials(documents: DataFrame, reach: int = REACH) -> DataFrame:
     if reach < 1:
         raise ValueError(f"reach must be at least 1, got {reach}")
     parts = store(find_parts(documents))
-    is_partner = f"span.kind IN ({quoted(*IDENTIFIERS, *ENDPOINTS)})"
 
     def binned(rows: DataFrame, name: str, margin: int) -> DataFrame:
         first, last = f"greatest(span.start - {margin}, 0)", f"(span.end + {margin})"
         bins = f"explode(sequence({first} div {reach}, {last} div {reach})) AS bin"
         return rows.selectExpr("doc_key", "scope", bins, f"span AS {name}")
 
-    secrets = binned(parts.where(f"NOT {is_partner}"), "secret", reach)
-    partners = binned(parts.where(is_partner), "partner", 0)
+    secrets = binned(parts.where(f"NOT {_IS_PARTNER}"), "secret", reach)
+    partners = binned(parts.where(_IS_PARTNER), "partner", 0)
     return (
         secrets.join(partners, ["doc_key", "scope", "bin"])
         .where(f"partner.start <= secret.end + {reach} AND partner.end >= secret.start - {reach}")
@@ -110,7 +148,7 @@ def link_credentials(documents: DataFrame, reach: int = REACH) -> DataFrame:
     )
 
 
-def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
+def find_secrets(documents: DataFrame, reach: int | None = None) -> DataFrame:
     """One row per input row, with the strong spans as ``base`` and all spans as ``spans``.
 
     An assignment's span runs from its name to the end of its value. Null and empty texts have no

@@ -68,6 +68,7 @@ def test_weak_parts_count_only_beside_a_complement_in_their_scope(spark):
         f"{ACCESS} and {BARE}": "[access] and [bare_secret]",
         "see postgres://ann:hunter2@db.example.org/x now": "see [endpoint] now",
         "login: ann, token = abcdefghijklmnop": "[account], [assign]",
+        f"user = ann {'far ' * 60} pwd = hunter2": f"[account] {'far ' * 60} [short_secret]",
     }
     alone = [
         "pwd = hunter2",
@@ -75,7 +76,6 @@ def test_weak_parts_count_only_beside_a_complement_in_their_scope(spark):
         "user = ann, host = db.example.org",
         "user = ann\n\npwd = hunter2",
         "user = ann\n[other]\npwd = hunter2",
-        f"user = ann {'far ' * 60} pwd = hunter2",
         f"https://example.org/ {BARE}",
         None,
     ]
@@ -83,6 +83,20 @@ def test_weak_parts_count_only_beside_a_complement_in_their_scope(spark):
     assert_same(result.select("text"), [(text,) for text in (*linked.values(), *alone)])
 
 
+def test_parts_of_one_scope_link_at_any_distance(spark):
+    settings = "\nretries = 3" * 500 + "\n"
+    # Made-up parts of configuration files, and what becomes of them.
+    masked = {
+        ("user = ann", "pwd = hunter2"): ("[account]", "[short_secret]"),
+        ("pin=1234", "host=db", "uid=7"): ("[short_secret]", "[endpoint]", "[account]"),
+        (BARE, "host=db", "user=ann"): ("[bare_secret]", "host=db", "[account]"),
+        ("host=db", BARE, "pwd=abcd"): ("[endpoint]", BARE, "[short_secret]"),
+        ("user=ann", "[other]", "pwd=abcd"): ("user=ann", "[other]", "pwd=abcd"),
+    }
+    result = mask_secrets(documents(spark, [(1, settings.join(parts)) for parts in masked]))
+    assert {tuple(row.text.split(settings)) for row in result.collect()} == set(masked.values())
+
+
 def test_the_interval_join_equals_a_comparison_of_all_pairs(spark):
     chance = random.Random(2)
     parts = ["user=ann", f"user={'n' * 90}", "pwd=abcd", "filler", "more filler", "\n\n"]
