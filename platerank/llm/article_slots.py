@@ -44,11 +44,24 @@ class Evidence(NamedTuple):
     link_chars: int
 
 
+class _Branch(NamedTuple):
+    """The terms down to a term, from where they leave the path to the article's body."""
+
+    first: Term
+    all_plain: bool
+    in_list_of_boxes: bool
+
+
 class _Outline:
     """The part of a wrapper that one layout fills, with the weight of each term."""
 
     def __init__(self, root: Term, evidence: dict[Term, Evidence]) -> None:
         self.root, self.evidence = root, evidence
+        # The element around each term, seen through groups.
+        self.parents: dict[Term, Term] = {}
+        for term in root.walk():
+            for child in term.children:
+                self.parents[child] = self.parents[term] if term.is_group else term
         own = {slot: (e.chars - e.link_chars) / e.pages for slot, e in evidence.items()}
         total = sum(own.values())
         gross, holds_main, self.titled, self.weight, self.furniture = {}, {}, {}, {}, set()
@@ -78,11 +91,13 @@ class _Outline:
 
     def outermost(self, term: Term, wanted: str) -> Iterator[Term]:
         """The outermost elements that have ``wanted`` as their role or tag."""
-        for part in self.parts([term]):
+        waiting = list(self.parts([term]))[::-1]
+        while waiting:
+            part = waiting.pop()
             if wanted in (role_of(part), tag_of(part)):
                 yield part
             else:
-                yield from self.outermost(part, wanted)
+                waiting += list(self.parts([part]))[::-1]
 
     def best_kind(self, terms: Iterable[Term], total: float) -> tuple[bool, float, list[Term]]:
         """Of terms grouped by kind, a titled group of some weight, or else the heaviest."""
@@ -104,6 +119,7 @@ class _Outline:
         _, weight, marked = self.best_kind([*filter(self.titled.get, marked)] or marked, total)
         if marked and (self.titled[marked[0]] or weight >= _MARKED_SHARE * total):
             return marked
+        entered, passed_prose = {}, 0
         while total:
             parts = list(self.parts(region))
             containers = [p for p in parts if p.label != SLOT and tag_of(p) not in PROSE]
@@ -112,26 +128,36 @@ class _Outline:
             if not titled and (own_prose >= _OWN_PROSE_SHARE * total or 2 * weight <= total):
                 break
             region, total = kind, weight
+            # Unclosed boxes of one kind nest in one another, so their paragraphs count together.
+            passed_prose += own_prose
+            if titled:
+                entered.clear()
+            outer, before = entered.setdefault(kind_of(kind[0]), (kind, passed_prose))
+            if passed_prose - before >= _OWN_PROSE_SHARE * self.weigh(outer):
+                return outer
         return region
 
-    def paths(self, path: tuple[Term, ...]) -> Iterator[tuple[Term, ...]]:
-        """The elements down to each slot outside furniture, and to a headline in a header."""
+    def slots_in(self, top: Term) -> Iterator[Term]:
+        """The slots outside furniture, and those of a headline in a header."""
         # An article within an article is a comment on it.
-        nested = ARTICLE if role_of(path[0]) == ARTICLE else None
-        for child in path[-1].children:
-            if child.label == SLOT:
-                yield (*(term for term in path if not term.is_group), child)
-            elif child not in self.furniture and role_of(child) != nested:
-                yield from self.paths((*path, child))
-            elif "header" in child.label and path[0] is not self.root:
-                yield from (p for p in self.paths((*path, child)) if tag_of(p[-2]) == "h1")
+        nested = ARTICLE if role_of(top) == ARTICLE else None
+        waiting = [(child, False) for child in reversed(top.children)]
+        while waiting:
+            term, in_header = waiting.pop()
+            if term.label == SLOT:
+                if not in_header or tag_of(self.parents[term]) == "h1":
+                    yield term
+            elif term not in self.furniture and role_of(term) != nested:
+                waiting += ((child, in_header) for child in reversed(term.children))
+            elif "header" in term.label and top is not self.root:
+                waiting += ((child, True) for child in reversed(term.children))
 
     def article(self) -> set[Term]:
         """The slots of the article."""
-        paths = {path[-1]: path for term in self.region() for path in self.paths((term,))}
-        if not paths:
+        tops = {slot: top for top in self.region() for slot in self.slots_in(top)}
+        if not tops:
             return set()
-        region = _Region(paths, max(paths, key=self.weight.get), self.evidence)
+        region = _Region(tops, self.parents, max(tops, key=self.weight.get), self.evidence)
         chosen = region.article()
         if "h1" not in region.tags.values():
             titles = (slot for title in self.outermost(self.root, "h1") for slot in title.slots())
@@ -140,18 +166,30 @@ class _Outline:
 
 
 class _Region:
-    """The slots around an article's ``body``, its heaviest slot, each with the path down to it."""
+    """The slots around an article's ``body``, its heaviest slot, each with its top element."""
 
     def __init__(
-        self, paths: dict[Term, tuple[Term, ...]], body: Term, evidence: dict[Term, Evidence]
+        self,
+        tops: dict[Term, Term],
+        parents: dict[Term, Term],
+        body: Term,
+        evidence: dict[Term, Evidence],
     ) -> None:
-        self.paths, self.body, self.evidence = paths, body, evidence
-        self.tags = {slot: tag_of(path[-2]) for slot, path in paths.items()}
-        # Each path from where it leaves that of the body.
-        self.branches = {
-            slot: [term for term in path[1:] if term not in paths[body]] or [slot]
-            for slot, path in paths.items()
-        }
+        self.tops, self.body, self.evidence = tops, body, evidence
+        self.tags = {slot: tag_of(parents[slot]) for slot in tops}
+        trunk, term = set(tops.values()), body
+        while (term := parents[term]) not in trunk:
+            trunk.add(term)
+        self.branches: dict[Term, _Branch] = {}
+        for term in (term for top in set(tops.values()) for term in top.walk()):
+            if term in trunk or term.is_group:
+                continue
+            if parents[term] in trunk:
+                self.branches[term] = _Branch(term, is_plain(term), False)
+            else:
+                first, plain, listed = self.branches[parents[term]]
+                listed = listed or term.repeated and tag_of(term) == "div"
+                self.branches[term] = _Branch(first, plain and is_plain(term), listed)
 
     def repeats(self, slot: Term) -> bool:
         """Whether its texts recur far more than those of the body, as a template's do."""
@@ -173,28 +211,27 @@ class _Region:
 
     def is_comment(self, slot: Term) -> bool:
         """Whether it lies in a list of boxes that has a box of its own after the body."""
-        listed = any(term.repeated and tag_of(term) == "div" for term in self.branches[slot][1:])
-        return listed and slot.members > self.body.members
+        return self.branches[slot].in_list_of_boxes and slot.members > self.body.members
 
     def is_headline(self, slot: Term) -> bool:
-        return self.tags[slot] == "h1" and role_of(self.paths[slot][0]) == ARTICLE
+        return self.tags[slot] == "h1" and role_of(self.tops[slot]) == ARTICLE
 
     def running_text(self, slots: Iterable[Term]) -> set[Term]:
         """The plain slots beside the body that are its text, even where they repeat.
 
         A stock heading stands amid text of the article's own, and a stock cell in a table of it.
         """
-        plain = [slot for slot in slots if all(map(is_plain, self.branches[slot]))]
+        plain = [slot for slot in slots if self.branches[slot].all_plain]
         own = [self.body, *(s for s in plain if not self.repeats(s) or self.is_copied(s))]
-        elements = {self.branches[slot][0] for slot in own}
+        elements = {self.branches[slot].first for slot in own}
         first, last = min(slot.members for slot in own), max(slot.members for slot in own)
-        return {s for s in plain if self.branches[s][0] in elements or first < s.members < last}
+        return {s for s in plain if self.branches[s].first in elements or first < s.members < last}
 
     def article(self) -> set[Term]:
         """The slots that are neither template, nor menu, nor comment."""
-        slots = [slot for slot in self.paths if not (self.is_menu(slot) or self.is_comment(slot))]
+        slots = [slot for slot in self.tops if not (self.is_menu(slot) or self.is_comment(slot))]
         varying = (slot for slot in slots if not self.repeats(slot))
-        return {*filter(self.is_headline, self.paths), *varying, *self.running_text(slots)}
+        return {*filter(self.is_headline, self.tops), *varying, *self.running_text(slots)}
 
 
 def article_slots(
@@ -208,9 +245,12 @@ def article_slots(
     parents = {child: term for term in wrapper.walk() for child in term.children}
 
     def copied(term: Term, copies: dict[Term, Term]) -> Term:
-        if term not in copies:
-            copies[term] = Term(term.label, repeated=term.repeated)
-            copied(parents[term], copies).children.append(copies[term])
+        path = [term]
+        while path[-1] not in copies:
+            path.append(parents[path[-1]])
+        for missing in reversed(path[:-1]):
+            copies[missing] = Term(missing.label, repeated=missing.repeated)
+            copies[parents[missing]].children.append(copies[missing])
         return copies[term]
 
     for slot_map in slot_maps:

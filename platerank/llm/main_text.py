@@ -145,9 +145,10 @@ def extract_main_text(
     """``(page_id, url, text, n_chars)`` for each row of ``(page_id, url, html)``.
 
     The text is the article's blocks in page order, one on each line; ``<br>`` ends a block. It is
-    empty for null or empty HTML and for a page of furniture alone. Pages of any length are read
-    whole. Pages without a URL form one host. Of equally heavy regions the first is taken. Repeated
-    rows get the same text and count once as evidence. Null ids and other columns do not matter.
+    empty for null or empty HTML and for a page of furniture alone. Pages of any length and depth
+    are read whole. Pages without a URL form one host. Of equally heavy regions the first is taken.
+    Repeated rows get the same text and count once as evidence. Null ids and other columns do not
+    matter.
     """
     read = store(read_layouts(pages))
     inferred = store(infer_wrappers(read, layouts_per_wrapper))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from typing import NamedTuple
 
 from platerank.llm.wrappers import SLOT, Term, append_folded
@@ -61,9 +62,6 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TELLING = re.compile(r"\s(?:class|id|role|itemprop|style|hidden)\b", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
-# Elements that lie deeper only separate blocks, so that no walk of a page runs out of stack.
-_MAX_DEPTH = 80
-
 
 class Page(NamedTuple):
     """A page's folded token stream. Its slots' members are places in the two lists."""
@@ -120,6 +118,7 @@ class _Reader:
     def __init__(self) -> None:
         self.page = Page(Term("html"), [], [])
         self.open_terms, self.open_tags = [self.page.layout], [""]
+        self.open_counts: dict[str, int] = defaultdict(int)
         self.pending: list[str] = []
         self.linked, self.in_link = 0, False
         # The inline furniture whose text is being skipped: its tag, nesting and block depth.
@@ -155,12 +154,12 @@ class _Reader:
     def start_element(self, tag: str, attributes: str) -> None:
         while self.open_tags[-1] == "p" or self.open_tags[-1] in _CLOSES.get(tag, ()):
             self.close_innermost()
-        if len(self.open_tags) < _MAX_DEPTH:
-            self.open_terms.append(Term(_label(tag, attributes, tag)))
-            self.open_tags.append(tag)
+        self.open_terms.append(Term(_label(tag, attributes, tag)))
+        self.open_tags.append(tag)
+        self.open_counts[tag] += 1
 
     def end_element(self, tag: str) -> None:
-        if tag in self.open_tags:
+        if self.open_counts[tag]:
             while self.close_innermost() != tag:
                 pass
 
@@ -174,6 +173,7 @@ class _Reader:
                 element.label += "+" * first.repeated
             append_folded(self.open_terms[-1].children, element)
         self.in_link = False
+        self.open_counts[self.open_tags[-1]] -= 1
         return self.open_tags.pop()
 
 

@@ -4,6 +4,8 @@ An expression is a sequence of terms. A term is a text slot, an element (its sta
 sequence and its end tag) or a group, and may be optional or repeated; there is no "or". Aligning
 two expressions resolves each mismatch into one of those forms, and gives an expression that matches
 the pages of both (Crescenzi, Mecca and Merialdo, "RoadRunner", 2001).
+
+Elements may nest to any depth, so no walk of an expression recurses into them.
 """
 
 from __future__ import annotations
@@ -45,38 +47,40 @@ class Term:
 
     def absorb(self, other: Term) -> None:
         """Generalize this term so that it also matches ``other``, which has the same label."""
-        self.optional |= other.optional
-        self.repeated |= other.repeated
-        self.members += other.members
-        if self.children or other.children:
-            self.children = _align(self.children, other.children)
+        waiting = [(self, other)]
+        while waiting:
+            mine, other = waiting.pop()
+            mine.optional |= other.optional
+            mine.repeated |= other.repeated
+            mine.members += other.members
+            if mine.children or other.children:
+                mine.children, matched = _align(mine.children, other.children)
+                waiting += matched
 
     def __str__(self) -> str:
-        inner = "".join(map(str, self.children))
-        body = (
-            SLOT if self.label == SLOT else inner if self.is_group else f"<{self.label}>{inner}</>"
-        )
-        mark = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
-        return f"({body}){mark}" if mark else body
+        written = []
+        for term in reversed(list(self.walk())):
+            body = "".join(written.pop() for _ in term.children)
+            if not term.is_group:
+                body = SLOT if term.label == SLOT else f"<{term.label}>{body}</>"
+            mark = ("", "?", "+", "*")[term.optional + 2 * term.repeated]
+            written.append(f"({body}){mark}" if mark else body)
+        return written.pop()
 
 
 def to_json(term: Term) -> str:
-    """The expression without its members."""
-
-    def plain(term: Term) -> list:
-        return [term.label, term.optional + 2 * term.repeated, *map(plain, term.children)]
-
-    return json.dumps(plain(term), separators=(",", ":"))
+    """The expression without its members, as a flat list of its terms."""
+    plain = [(t.label, t.optional + 2 * t.repeated, len(t.children)) for t in term.walk()]
+    return json.dumps(plain, separators=(",", ":"))
 
 
 def from_json(text: str) -> Term:
     """The inverse of ``to_json``."""
-
-    def build(plain: list) -> Term:
-        label, marks, *children = plain
-        return Term(label, map(build, children), optional=marks % 2 == 1, repeated=marks > 1)
-
-    return build(json.loads(text))
+    built = []
+    for label, marks, size in reversed(json.loads(text)):
+        children = [built.pop() for _ in range(size)]
+        built.append(Term(label, children, optional=marks % 2 == 1, repeated=marks > 1))
+    return built.pop()
 
 
 def append_folded(terms: list[Term], term: Term) -> None:
@@ -106,23 +110,23 @@ def _group(terms: Sequence[Term]) -> Term:
     return terms[0] if len(terms) == 1 else Term(f"({' '.join(_labels(terms))})", terms)
 
 
-def _align(ours: list[Term], theirs: list[Term]) -> list[Term]:
+def _align(ours: list[Term], theirs: list[Term]) -> tuple[list[Term], list[tuple[Term, Term]]]:
+    """A sequence for both, and the pairs in which our term has yet to absorb theirs."""
     if _labels(ours) == _labels(theirs):
-        for mine, other in zip(ours, theirs):
-            mine.absorb(other)
-        return ours
+        return ours, list(zip(ours, theirs))
 
     ours, theirs = _bracket(ours, like=theirs), _bracket(theirs, like=ours)
     matcher = SequenceMatcher(None, _labels(ours), _labels(theirs))
-    aligned = []
+    aligned, matched = [], []
     for step, a, a_end, b, b_end in matcher.get_opcodes():
         if step == "equal":
-            aligned += _align(ours[a:a_end], theirs[b:b_end])
+            aligned += ours[a:a_end]
+            matched += zip(ours[a:a_end], theirs[b:b_end])
             continue
         for unmatched in ours[a:a_end] + theirs[b:b_end]:
             unmatched.optional = True
             aligned.append(unmatched)
-    return aligned
+    return aligned, matched
 
 
 def _bracket(terms: list[Term], like: list[Term]) -> list[Term]:

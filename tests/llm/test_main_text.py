@@ -190,5 +190,23 @@ def test_odd_and_repeated_pages(spark):
     )
 
 
+def test_elements_keep_their_roles_and_end_tags_at_any_depth(spark):
+    rows, expected = [], []
+    for depth in (3, 79, 5000):
+        opened, closed = "<div>" * depth, "</div>" * depth
+        blocks = [prose(i, 8) for i in range(depth)]
+        pages = {
+            f"{opened}<nav>Menu</nav><article><h1>T</h1><p>One</article><footer>Imprint": "T\nOne",
+            f"<div class=sidebar>{opened}Menu{closed}More menu</div><p>One": "One",
+            f"<article><p>One{opened}<aside>More</aside>Two{closed}<p>Three": "One\nTwo\nThree",
+            f"<article>{opened}One{closed}{opened}Two{closed}": "One\nTwo",
+            "".join(f"<div><p>{block}" for block in blocks) + "<footer>Imprint": "\n".join(blocks),
+        }
+        for source, text in pages.items():
+            expected.append((len(rows), text))
+            rows.append((len(rows), f"//host{len(rows)}", source))
+    assert_same(extracted(spark, rows).select("page_id", "text"), expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extracted(spark, []).isEmpty()
