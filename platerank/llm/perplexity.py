@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,9 +44,13 @@ _COUNTS = "shard bigint, spread bigint, packet binary, counts_of_counts array<bi
 
 
 class LanguageModel(NamedTuple):
-    """Three stored tables of counts, their discounts, and the parts of bounded size."""
+    """Three stored tables of counts, their discounts, and the parts of bounded size.
 
-    lexicon: kn.Lexicon
+    Tasks reach the lexicon through ``shared_lexicon``. Each function that held the lexicon itself
+    would leave another copy of it on the disk of every machine, in every wave.
+    """
+
+    shared_lexicon: Broadcast[kn.Lexicon]
     unigrams: kn.Unigrams
     hashed_unigrams: DataFrame
     bigrams: DataFrame
@@ -53,6 +58,11 @@ class LanguageModel(NamedTuple):
     trigrams: DataFrame
     trigram_discounts: tuple[float, ...]
 
+    @property
+    def lexicon(self) -> kn.Lexicon:
+        """The lexicon itself, for use outside tasks."""
+        return self.shared_lexicon.value
+
 
 def _map_rows(
     rows: DataFrame, work: Callable[[Batches], Iterable[tuple]], schema: str
@@ -125,25 +135,31 @@ def _fit_unigrams(bigrams: DataFrame) -> kn.Unigrams:
     return kn.Unigrams(named, histogram, total)
 
 
-def _share_hashed_unigrams(bigrams: DataFrame, lexicon: kn.Lexicon) -> DataFrame:
+def _sum_bigrams(packets: DataFrame, lexicon: Broadcast[kn.Lexicon]) -> DataFrame:
+    """Add up packets of bigrams, each of which is meant for all shards of its first word."""
+    return _sum_shards(packets, 2, lexicon.value.shards, lambda words: lexicon.value.spread(words))
+
+
+def _share_hashed_unigrams(bigrams: DataFrame, lexicon: Broadcast[kn.Lexicon]) -> DataFrame:
     """The entries of each shard's ``ShardUnigrams``. A word is counted in its own shard."""
 
     def to_last_word(batches: Batches) -> Iterator[tuple]:
         for (packet,) in rows_in(slices(batches, "packet")):
             grams, _ = kn.unpack_grams(packet, 2)
             grams = grams[:, grams[1] < 0]
-            yield from kn.pack_grams(grams, np.ones_like(grams[1]), lexicon.shard(grams[1]))
+            yield from kn.pack_grams(grams, np.ones_like(grams[1]), lexicon.value.shard(grams[1]))
 
     def send_counts(batches: Batches) -> Iterator[tuple]:
         for _, rows in groupby(rows_in(slices(batches, "packet")), lambda row: row[0]):
             grams, _ = _sum_packets((packet for _, packet in rows), 2)
             words, places, counts = np.unique(grams[1], return_inverse=True, return_counts=True)
             grams = np.hstack([grams, [words, np.full_like(words, kn.START)]])
-            yield from kn.pack_grams(grams, np.r_[counts[places], counts], lexicon.shard(grams[0]))
+            shards = lexicon.value.shard(grams[0])
+            yield from kn.pack_grams(grams, np.r_[counts[places], counts], shards)
 
     gathered = _map_rows(bigrams.select("packet"), to_last_word, _SENT)
-    gathered = gathered.repartitionById(lexicon.shards, F.expr("int(shard)"))
-    return _sum_shards(_map_rows(gathered, send_counts, _SENT), 2, lexicon.shards, lexicon.spread)
+    gathered = gathered.repartitionById(lexicon.value.shards, F.expr("int(shard)"))
+    return _sum_bigrams(_map_rows(gathered, send_counts, _SENT), lexicon)
 
 
 def _discounts(counts: DataFrame) -> tuple[float, ...]:
@@ -154,26 +170,24 @@ def _discounts(counts: DataFrame) -> tuple[float, ...]:
 def train_model(trusted: DataFrame, tokens_per_shard: int = TOKENS_PER_SHARD) -> LanguageModel:
     """Fit the model on every word of ``trusted``. With no words at all, it is uniform."""
     texts = trusted.selectExpr(f"{TEXT} AS text")
-    lexicon = _fit_lexicon(texts, tokens_per_shard)
+    lexicon = trusted.sparkSession.sparkContext.broadcast(_fit_lexicon(texts, tokens_per_shard))
 
     def count_trigrams(batches: Batches) -> Iterator[tuple]:
         for batch in slices(batches):
-            grams, counts = kn.count_grams(lexicon.trigrams(batch["text"])[0])
-            yield from kn.pack_grams(grams, counts, lexicon.shard_of(grams))
+            grams, counts = kn.count_grams(lexicon.value.trigrams(batch["text"])[0])
+            yield from kn.pack_grams(grams, counts, lexicon.value.shard_of(grams))
 
     # The lower orders count the distinct words that an n-gram follows, not its occurrences.
     def count_bigrams(batches: Batches) -> Iterator[tuple]:
         for (packet,) in rows_in(slices(batches, "packet")):
             distinct, _ = kn.unpack_grams(packet, 3)
             grams, counts = kn.count_grams(kn.without_first_word(distinct))
-            yield from kn.pack_grams(grams, counts, lexicon.shard(grams[0]))
+            yield from kn.pack_grams(grams, counts, lexicon.value.shard(grams[0]))
 
-    shards = lexicon.shards
+    shards = lexicon.value.shards
     trigrams = _sum_shards(_map_rows(texts, count_trigrams, _SENT), 3, shards, np.ones_like)
-    bigrams = _sum_shards(
-        _map_rows(trigrams.select("packet"), count_bigrams, _SENT), 2, shards, lexicon.spread
-    )
-    all_named = len(lexicon.words) < kn.NAMED_WORDS
+    bigrams = _sum_bigrams(_map_rows(trigrams.select("packet"), count_bigrams, _SENT), lexicon)
+    all_named = len(lexicon.value.words) < kn.NAMED_WORDS
     return LanguageModel(
         lexicon,
         _fit_unigrams(bigrams),
@@ -185,18 +199,19 @@ def train_model(trusted: DataFrame, tokens_per_shard: int = TOKENS_PER_SHARD) ->
     )
 
 
-def _plan_lanes(texts: DataFrame, lexicon: kn.Lexicon, waves: int) -> np.ndarray:
+def _plan_lanes(texts: DataFrame, lexicon: Broadcast[kn.Lexicon], waves: int) -> np.ndarray:
     """For each shard, the number of tasks that share its requests, each with a copy of it."""
 
     def count_requests(batches: Batches) -> Batches:
-        asked = (lexicon.shard_of(lexicon.trigrams(batch["text"])[0]) for batch in slices(batches))
+        grams = (lexicon.value.trigrams(batch["text"])[0] for batch in slices(batches))
+        asked = map(lexicon.value.shard_of, grams)
         summed = kn.sum_by_key(np.unique(shards, return_counts=True) for shards in asked)
         yield pa.record_batch(list(summed), ["shard", "n"])
 
     sample = texts.sample(_LOAD_SAMPLE, seed=0)
     load = sample.mapInArrow(count_requests, "shard bigint, n bigint").groupBy("shard").sum("n")
     shards, requests = (column.to_numpy() for column in load.toArrow().columns)
-    per_wave = np.bincount(shards, requests, lexicon.shards) / _LOAD_SAMPLE / waves
+    per_wave = np.bincount(shards, requests, lexicon.value.shards) / _LOAD_SAMPLE / waves
     return np.maximum(np.ceil(per_wave / REQUESTS_PER_LANE), 1).astype(np.int64)
 
 
@@ -245,22 +260,23 @@ def score_documents(documents: DataFrame, model: LanguageModel, waves: int = WAV
     """
     spark = documents.sparkSession
     texts = documents.selectExpr(_DOC, f"{TEXT} AS text")
-    lexicon, discounts = model.lexicon, {2: model.bigram_discounts, 3: model.trigram_discounts}
+    lexicon = model.shared_lexicon
+    discounts = {2: model.bigram_discounts, 3: model.trigram_discounts}
     unigrams = spark.sparkContext.broadcast(model.unigrams)
     lanes = _plan_lanes(texts, lexicon, waves)
     first_lanes, tasks = offsets_of(lanes), int(lanes.sum())
 
     def address_counts(batches: Batches) -> Iterator[tuple]:
         for shard, spread, order, packet in rows_in(slices(batches, "packet")):
-            for copy in (shard + np.arange(spread)) % lexicon.shards:
+            for copy in (shard + np.arange(spread)) % len(lanes):
                 for lane in range(*first_lanes[copy : copy + 2]):
                     yield lane, order, packet, b""
 
     def ask(batches: Batches) -> Iterator[tuple]:
         for batch in slices(batches):
             docs = batch["doc"].to_numpy()
-            grams, owners = lexicon.trigrams(batch["text"])
-            shards = lexicon.shard_of(grams)
+            grams, owners = lexicon.value.trigrams(batch["text"])
+            shards = lexicon.value.shard_of(grams)
             targets = first_lanes[shards] + (docs >> 32)[owners] % lanes[shards]
             for lane, *asked, askers in kn.split_grams(grams, owners, targets):
                 present = np.bincount(askers, minlength=len(docs)) > 0

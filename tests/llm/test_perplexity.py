@@ -107,6 +107,21 @@ def test_words_beyond_the_broadcast_list_keep_their_own_counts(spark, monkeypatc
     assert found == pytest.approx(list(map(PlainModel(trusted).perplexity, texts)), rel=1e-6)
 
 
+def test_the_word_list_is_shipped_once_for_all_steps_and_waves(spark, monkeypatch):
+    shipped = []
+
+    def state(lexicon):
+        shipped.append(len(lexicon.words))
+        return vars(lexicon)
+
+    monkeypatch.setattr(kn.Lexicon, "__getstate__", state, raising=False)
+    monkeypatch.setattr(kn, "NAMED_WORDS", 2)
+    table = with_language(spark, [(1, "a b c d"), (2, "b c e")]).coalesce(1)
+    scores = score_documents(table, train_model(table), waves=2)
+    assert scores.where("perplexity > 1").count() == 2
+    assert shipped == [2]
+
+
 def test_one_task_tells_apart_more_words_than_there_are_short_ids():
     grams = -1 - np.arange(3 * kn.IDS // 2).reshape(3, -1)
     counted = kn.count_grams(np.hstack([grams, grams[:, :1]]))
